@@ -24,7 +24,7 @@ numbered AS (
     FROM depths WINDOW so_far AS (PARTITION BY file_name ORDER BY position)),
 objects AS (
     SELECT file_name, report_no, try_cast(string_agg(token, '' ORDER BY position) AS JSON) AS report
-    FROM numbered GROUP BY file_name, report_no)
+    FROM numbered WHERE depth > 0 OR token = '}}' GROUP BY file_name, report_no)
 SELECT file_name, report_no, report ->> '$.runId' AS run_id,
     (report ->> '$.batchId')::BIGINT AS batch_no,
     {instant_in("report ->> '$.timestamp'")} AS triggered_at,
