@@ -32,6 +32,7 @@ from millrace.operators import (
     WindowCount,
 )
 from millrace.replay import Replay
+from millrace.replay.landing import archived_arrival, land_files
 from millrace.sinks import ConsoleSink, KeyedTableSink, Route, RoutedSink, SnapshotSink, TopicSink
 from millrace.sinks.base import COMPLETE, UPDATE
 from millrace.sources import FileSource
@@ -77,9 +78,10 @@ def events_sliding_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def arrival_rate_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show the rate of the people CSV feed, which has no event time, by when its files arrived."""
     replay = Replay(spark, sf_dir, "arrival_rate_count")
-    source = FileSource(f"{replay.files_of('people_csv')}/*.csv", "csv", PERSON_CSV_SCHEMA)
+    folder = replay.folder_of("people_csv", land_files)
+    source = FileSource(f"{folder}/*.csv", "csv", PERSON_CSV_SCHEMA)
     steps = [
-        Select(["_metadata.file_modification_time AS arrived_at"]),
+        Select([archived_arrival().alias("arrived_at")]),
         AddConstants({"dummy_num1": "1"}),
         *last_two_minutes("arrived_at", "dummy_num1"),
     ]

@@ -15,11 +15,17 @@ from millrace.functions.times import utc_date
 from millrace.jobs.common import BOUNDED_BATCHES, RUN_TIME, described
 from millrace.operators import CheckCsv, Filter, Select
 from millrace.replay import Replay
-from millrace.replay.landing import archived_file_name, restore_backlog
+from millrace.replay.landing import (
+    archived_file_name,
+    land_backlog,
+    land_files,
+    land_lines_with_header,
+)
 from millrace.schemas import Schema
 from millrace.sinks import FileSink, Route, RoutedSink
 from millrace.sources import FileSource
 
+ALL_FILES = {"recursiveFileLookup": True}
 PERSON_CSV_SCHEMA = "name string, surname string, age int"
 PERSON_JSON_SCHEMA = (
     "name string, surname string, age int, address struct<town: string, district: int>,"
@@ -81,8 +87,8 @@ def name_prefix_extract(
 def json_feed_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read JSON files by a nested schema. A line that is no JSON object gives a row of nulls."""
     replay = Replay(spark, sf_dir, "json_feed_by_name")
-    files = f"{replay.folder_of('people_json')}/*"
-    source = FileSource(files, "json", PERSON_JSON_SCHEMA, strict=True)
+    folder = replay.folder_of("people_json")
+    source = FileSource(folder, "json", PERSON_JSON_SCHEMA, ALL_FILES, strict=True)
     flat = Select(["name", "surname", "age", "address.*", "aliases", "prefs['lang'] AS lang"])
     return replay.run(replay.job(source, [flat]))
 
@@ -90,12 +96,14 @@ def json_feed_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_options_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the semicolon account export into dates, decimals and booleans."""
     replay = Replay(spark, sf_dir, "csv_options_typed")
-    return replay.run(described(replay, accounts=replay.folder_of("account_csv", headers=True)))
+    accounts = replay.folder_of("account_csv", land_lines_with_header)
+    return replay.run(described(replay, accounts=accounts))
 
 
 def quarantine_job(replay: Replay) -> Job:
     """One stream with two routes: typed records to a folder, bad lines to a quarantine."""
-    lines = FileSource(f"{replay.files_of('people_csv')}/*.csv", "text", options=BOUNDED_BATCHES)
+    folder = replay.folder_of("people_csv", land_files)
+    lines = FileSource(f"{folder}/*.csv", "text", options=BOUNDED_BATCHES)
     steps = [
         Filter([~is_blank(F.col("value"))]),
         Select([archived_file_name().alias("file_name"), "value AS raw_line"]),
@@ -120,7 +128,7 @@ def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_files_without_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collect every line of the roster files as it is, with its file and its length."""
     replay = Replay(spark, sf_dir, "text_files_without_schema")
-    lines = FileSource(replay.files_of("roster_csv"), "text")
+    lines = FileSource(replay.folder_of("roster_csv", land_files), "text", options=ALL_FILES)
     noted = Select([archived_file_name().alias("file_name"), "value", "length(value) AS chars"])
     return replay.run(replay.job(lines, [noted]))
 
@@ -131,11 +139,12 @@ def paced_file_catch_up(spark: SparkSession, sf_dir: str, batches: int = 4) -> D
     The limit of files per batch is chosen so that `batches` batches are enough.
     """
     replay = Replay(spark, sf_dir, "paced_file_catch_up")
-    backlog, file_count = restore_backlog(replay.table("people_json"), replay.place("backlog"))
+    backlog = replay.place("backlog")
+    file_count = land_backlog(replay.table("people_json"), backlog)
     # Without its cache of listed files, Spark fills every batch but the last.
     pace = {"maxFilesPerTrigger": max(1, math.ceil(file_count / batches)), "maxCachedFiles": 0}
     job = replay.job(
-        FileSource(backlog, "text", options=pace),
+        FileSource(backlog, "text", options=ALL_FILES | pace),
         [Select([archived_file_name().alias("file_name"), "value"])],
         FileSink(replay.place("lines"), batch_column="batch_no"),
     )
@@ -159,7 +168,7 @@ def inferred_schema_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     replay = Replay(spark, sf_dir, "inferred_schema_feed")
     options = {"inferSchema": True, "columnNameOfCorruptRecord": "unreadable_line"}
-    source = FileSource(f"{replay.folder_of('people_json')}/*", "json", options=options)
+    source = FileSource(replay.folder_of("people_json"), "json", options=ALL_FILES | options)
     job = replay.job(source, [distinct_ignoring_case], settings={"spark.sql.caseSensitive": True})
     return replay.run(job)
 

@@ -1,7 +1,8 @@
 """Jobs that join streams.
 
-Every input is narrowed to the columns needed before it is stored, and every join on a name or an
-id measures its hot keys and spreads them.
+Every input is narrowed to the columns needed before it is stored. A join with watermarks keeps its
+bounded past in the state store, and measures its hot keys to spread them. A join without keeps its
+whole past in tables, where Spark splits large keys as it finds them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from millrace.jobs.common import (
 )
 from millrace.operators import Filter, KeyMatch, Select, TimeRange, Watermark, WindowCount
 from millrace.replay import Replay
-from millrace.sources import JoinedSource, JoinInput, Source
+from millrace.sources import HistoryJoin, JoinedSource, JoinInput, Source
 
 EVENT_COLUMNS = ("event_id", "name", "event_time")
 FOLLOWUP_COLUMNS = ("followup_id", "namerino", "event_time")
@@ -82,7 +83,7 @@ def equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair each event with every change made to an account of that name up to then."""
     replay = Replay(spark, sf_dir, "equi_join")
     change = Select(["change_id", "name", "tier", "updated_at"])
-    source = JoinedSource(
+    source = HistoryJoin(
         [
             JoinInput("events", replay.stream("people_events"), [Select(EVENT_COLUMNS)]),
             JoinInput("changes", replay.stream("account_changes"), [change]),
@@ -136,7 +137,6 @@ def multi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
         followups=replay.path_of("people_followups"),
         changes=replay.path_of("account_changes"),
         sites=replay.path_of("sites"),
-        site_copies=replay.affordable_copies("sites"),
     )
     return replay.run(job)
 
@@ -175,32 +175,25 @@ def view_then_click_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_feeds_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Widen each order line with its order, that order's customer, and the customer's nation.
-
-    The chain is bracketed from its small end. That gives the same rows, but the lines, by far the
-    largest feed, are shuffled and stored once instead of three times.
-    """
+    """Widen each order line with its order, that order's customer, and the customer's nation."""
     replay = Replay(spark, sf_dir, "order_feeds_join")
 
     def feed(table: str, *columns: str) -> JoinInput:
         return JoinInput(table, replay.stream(table), [Select(columns)])
 
-    def widened(many: JoinInput, key: str, one: JoinInput, its_key: str) -> JoinInput:
-        match = KeyMatch(f"{many.name}.{key}", f"{one.name}.{its_key}", right_is_unique=True)
-        return JoinInput(many.name, JoinedSource([many, one], [match]))
-
-    line_columns = ("l_orderkey", "l_linenumber", "l_partkey", "l_returnflag")
-    lines = feed("lineitem", *line_columns)
-    order_day = "date(o_orderdate) AS order_day"
-    orders = feed("orders", "o_orderkey", "o_custkey", order_day, "o_orderstatus")
-    customers = feed("customer", "c_custkey", "c_name", "c_nationkey")
-    nations = feed("nation", "n_nationkey", "n_name")
-
-    customers = widened(customers, "c_nationkey", nations, "n_nationkey")
-    orders = widened(orders, "o_custkey", customers, "c_custkey")
-    lines = widened(lines, "l_orderkey", orders, "o_orderkey")
-    wide = Select([*line_columns, "order_day", "o_orderstatus", "c_custkey", "c_name", "n_name"])
-    return replay.run(replay.job(lines.source, [wide]))
+    line = ("l_orderkey", "l_linenumber", "l_partkey", "l_returnflag")
+    order = ("o_orderkey", "o_custkey", "date(o_orderdate) AS order_day", "o_orderstatus")
+    source = HistoryJoin(
+        [
+            feed("lineitem", *line),
+            feed("orders", *order),
+            feed("customer", "c_custkey", "c_name", "c_nationkey"),
+            feed("nation", "n_nationkey", "n_name"),
+        ],
+        ["l_orderkey = o_orderkey", "o_custkey = c_custkey", "c_nationkey = n_nationkey"],
+    )
+    wide = Select([*line, "order_day", "o_orderstatus", "c_custkey", "c_name", "n_name"])
+    return replay.run(replay.job(source, [wide]))
 
 
 def join_then_count(spark: SparkSession, sf_dir: str) -> DataFrame:

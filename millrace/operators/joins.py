@@ -11,6 +11,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -68,7 +69,6 @@ class KeyMatch:
     ones come from any one earlier input. Hot keys are measured unless `slices` is given. Then
     every key's left rows are dealt over that many slices and the right input is stored that many
     times, which suits a small right input, or a feed that has no rows to measure yet.
-    `right_is_unique` spares measuring a right input that has one row per key.
     """
 
     left: str | Sequence[str]
@@ -76,7 +76,6 @@ class KeyMatch:
     where: str | None = None
     within: TimeRange | None = None
     slices: int | None = None
-    right_is_unique: bool = False
 
     def __post_init__(self):
         for side in ("left", "right"):
@@ -147,24 +146,32 @@ def measures_hot_keys(condition: Condition) -> bool:
     return isinstance(condition, KeyMatch) and condition.slices is None
 
 
-def find_hot_keys(
-    inputs: Mapping[str, DataFrame], conditions: Sequence[Condition], partitions: int
-) -> list[HotKeys]:
+def reuses_a_key(conditions: Sequence[Condition]) -> bool:
+    """Whether a join is on the very keys by which the join before it has partitioned its rows."""
+    return any(
+        isinstance(earlier, KeyMatch)
+        and isinstance(later, KeyMatch)
+        and not (earlier.within or later.within)
+        and later.left in (earlier.left, earlier.right)
+        for earlier, later in pairwise(conditions)
+    )
+
+
+def find_hot_keys(inputs: Mapping[str, DataFrame], conditions: Sequence[Condition]) -> list[HotKeys]:
     """Measure the hot keys of each join on static inputs, reading only their key columns."""
     inputs = _named(inputs)
     hashes: dict[Sequence[str], DataFrame] = {}
     for match in filter(measures_hot_keys, conditions):
-        sides = [match.left] if match.right_is_unique else [match.left, match.right]
-        for names, keys in zip(sides, _comparable_keys(inputs, match)):
+        for names, keys in zip((match.left, match.right), _comparable_keys(inputs, match)):
             hashes[names] = _with_keys(inputs[_input_of(names)], keys).select(F.xxhash64(*keys))
-    hot = dict(zip(hashes, skew.measure_hot_keys(list(hashes.values()), partitions)))
+    hot = dict(zip(hashes, skew.measure_hot_keys(list(hashes.values()))))
 
     found = []
     for match in conditions:
         if not measures_hot_keys(match):
             found.append(HotKeys())
             continue
-        left, right = hot[match.left], hot.get(match.right, {})
+        left, right = hot[match.left], hot[match.right]
         found.append(HotKeys(left, right))
         # A key that was hot on either side is hot among the joined rows, too.
         joined = {key: max(left.get(key, 1), right.get(key, 1)) for key in {*left, *right}}

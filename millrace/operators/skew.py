@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.tasks import shuffle_partitions
 from millrace.functions.text import quoted
 
 # The number of slices for each hot key, by the key's hash.
@@ -32,12 +33,15 @@ def slices_for(share: float, partitions: int) -> int:
     return 2 ** math.ceil(math.log2(max(1.0, share * partitions * SLICES_PER_PARTITION)))
 
 
-def measure_hot_keys(key_hashes: Sequence[DataFrame], partitions: int) -> list[dict[int, int]]:
+def measure_hot_keys(key_hashes: Sequence[DataFrame]) -> list[dict[int, int]]:
     """The slices needed in each of several static one-column tables of key hashes.
 
     A key is hot above one part in `partitions * SLICES_PER_PARTITION`, so fewer than that many
     keys of a table can be. Only that many, and the table's total, are fetched.
     """
+    if not key_hashes:
+        return []
+    partitions = shuffle_partitions(key_hashes[0].sparkSession)
     most_hot_keys = partitions * SLICES_PER_PARTITION
     largest = [
         hashes.toDF("key_hash")
@@ -49,7 +53,7 @@ def measure_hot_keys(key_hashes: Sequence[DataFrame], partitions: int) -> list[d
         .withColumn("table_no", F.lit(number))
         for number, hashes in enumerate(key_hashes)
     ]
-    groups = reduce(DataFrame.union, largest).collect() if largest else []
+    groups = reduce(DataFrame.union, largest).collect()
     totals = {group.table_no: group.size for group in groups if group.key_hash is None}
     found: list[dict[int, int]] = [{} for _ in key_hashes]
     for group in groups:

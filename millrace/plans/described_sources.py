@@ -8,7 +8,7 @@ from millrace.operators.joins import Condition, KeyMatch, TimeRange
 from millrace.options import find_option, without_options
 from millrace.plans.described_steps import described_schema, described_steps
 from millrace.plans.section import Section, choose
-from millrace.sources import FileSource, JoinedSource, JoinInput, Source, TopicSource
+from millrace.sources import FileSource, HistoryJoin, JoinedSource, JoinInput, Source, TopicSource
 
 
 def described_source(kind: str, section: Section, run_time: datetime) -> Source:
@@ -49,7 +49,8 @@ def _join(section: Section, run_time: datetime) -> Source:
         return JoinInput(name, source, described_steps(entry, run_time))
 
     conditions = section.list("joinConditions")
-    return JoinedSource(
+    kinds = {"state": JoinedSource, "tables": HistoryJoin}
+    return choose(section.text("history", "state"), kinds, "place for a join's history")(
         inputs=tuple(map(join_input, section.texts("toJoin"))),
         conditions=tuple(_condition(conditions, position) for position in conditions),
     )

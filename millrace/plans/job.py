@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from millrace.errors import InvalidJob
 from millrace.functions.times import duration_micros
-from millrace.operators.chain import Step, apply_steps
+from millrace.operators import Step, WindowCount, apply_steps
 from millrace.options import Options
 from millrace.sinks.base import APPEND, Sink
-from millrace.sources.base import ReadContext, Source
+from millrace.sources import HistoryJoin, ReadContext, Source
 from millrace.streaming.listeners import Listener
 
 AVAILABLE_NOW = "availableNow"
@@ -60,6 +60,12 @@ class Job:
                 f"the sink of {self.name} cannot write in output mode {self.output_mode};"
                 f" it can in: {', '.join(self.sink.output_modes) or 'none'}"
             )
+        counts = any(isinstance(step, WindowCount) for step in self.steps)
+        if isinstance(self.source, HistoryJoin) and (counts or self.output_mode != APPEND):
+            raise InvalidJob(
+                f"{self.name} keeps its join's history in tables, so it can only append rows;"
+                " count each batch in a route instead"
+            )
         if self.trigger not in (None, AVAILABLE_NOW):
             duration_micros(self.trigger)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -22,10 +22,10 @@ from millrace.streaming.session import STATE_IN_MEMORY, STATE_STORE, job_session
 TOPIC_TABLE = "topic_records"
 IN_UTC = {"spark.sql.session.timeZone": "UTC"}
 
-# A byte of Parquet becomes up to some 60 bytes of join state, and that may fill a quarter of the heap.
-HEAP_BYTES_PER_INPUT_BYTE = 256
-# How large all copies of a small join input may be together, as Parquet.
-MOST_COPIED_BYTES = 64 * 2**20
+# A byte of Parquet becomes up to some 25 bytes of state, which may fill a quarter of the heap.
+HEAP_BYTES_PER_INPUT_BYTE = 100
+# Nobody watches the size of a replay's state, and counting it costs a lookup for every write.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False}
 
 
 class Replay:
@@ -68,13 +68,12 @@ class Replay:
         subscription = {"subscribe": name, "startingOffsets": "earliest", **(options or {})}
         return TopicSource(self.archived_broker, subscription, keep)
 
-    def folder_of(self, table: str, headers: bool = False) -> str:
-        """Archived lines as a folder of files."""
-        return landing.land_lines(self.table(table), self.place(table), headers)
-
-    def files_of(self, table: str) -> str:
-        """Archived lines as a folder of files that have their own names and times of arrival."""
-        return landing.restore_files(self.table(table), self.place(table))
+    def folder_of(
+        self, table: str, land: Callable[[DataFrame, str], object] = landing.land_lines
+    ) -> str:
+        """A table of archived lines as a folder of text files."""
+        land(self.table(table), self.place(table))
+        return self.place(table)
 
     def deliveries(
         self,
@@ -95,12 +94,6 @@ class Replay:
         numbered = numbered_by_offset(records.where(records["topic"] == name), cuts)
         return Deliveries.prepare(numbered, len(cuts) + 1, self.place(name))
 
-    def affordable_copies(self, table: str) -> int:
-        """How often a join may store a table: once per partition, or less if it is too large."""
-        size = Storage(self.spark).size_in_bytes(self.path_of(table))
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(1, min(partitions, MOST_COPIED_BYTES // max(1, size)))
-
     def _state_fits_in_memory(self) -> bool:
         if not runs_on_one_machine(self.spark) or self.spark.conf.get(STATE_STORE, None):
             return False
@@ -111,7 +104,7 @@ class Replay:
 
     def adopt(self, job: Job) -> Job:
         """The job with its checkpoint in this run's folder and settings that suit the input."""
-        state = STATE_IN_MEMORY if self._state_fits_in_memory() else {}
+        state = STATE_IN_MEMORY if self._state_fits_in_memory() else UNCOUNTED_STATE
         return replace(
             job,
             checkpoint=self.place(f"checkpoints/{job.name}"),

@@ -1,121 +1,97 @@
-"""Writing archived lines back out as files.
+"""Writing archived lines back out as text files.
 
 An archive of text files has one row per line: `file_name`, `line_no`, `raw_line` and `landed_at`.
-Spark writes the lines out unchanged. A long file is cut into pieces that keep its name and lie in
-different subfolders, so no task has to write all of it.
+Spark's tasks write the lines out unchanged, as part files in subfolders that end as the original
+names do. So `<folder>/*.csv` picks the lines that it would pick among the original files.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.text import is_blank, source_file_name
+from millrace.functions.tasks import row_in_task, shuffle_partitions
+from millrace.functions.text import is_blank
 from millrace.functions.times import floor_div
 from millrace.operators.timeline import Timeline
 from millrace.storage import Storage
 
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 100_000
 PIECE = ["file_name", "piece"]
-NAMING_THREADS = 16
-
-
-def _name_on_disk(name: Column) -> Column:
-    """Ordinary names stay. Others are escaped, lest they be hidden or read as a path or glob."""
-    escaped = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(escaped, "_$", "%5F"), "^(?=[._]|$)", "~")
 
 
-def archived_file_name() -> Column:
-    """For a row read from a restored file: the name that the file has in the archive."""
-    return F.url_decode(F.ltrim(source_file_name(), F.lit("~")))
-
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Write the lines out by file ending, without a shuffle. Which file held which is lost."""
+    ending = F.regexp_extract("file_name", r"\.[A-Za-z0-9]{1,16}\z", 0)
+    lines.select(ending.alias("ending"), "raw_line").write.partitionBy("ending").text(folder)
 
-def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    return lines.withColumn("piece", floor_div(F.col("line_no") - 1, lines_per_piece))
 
+def land_lines_with_header(lines: DataFrame, folder: str) -> None:
+    """Write out files whose line 1 is their common header. Every part file starts with it."""
+    is_header, line = F.col("line_no") == 1, F.col("raw_line")
+    found = lines.where(is_header & ~is_blank(line)).select(line).first()
+    header = found.raw_line if found else "header"
+    headed = F.when(row_in_task() == 0, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
+    lines.where(~is_header).select(headed).write.option("maxRecordsPerFile", 0).text(folder)
 
-def _with_header_in_each_piece(lines: DataFrame) -> DataFrame:
-    """A CSV reader skips each file's first line that is not blank, so every piece needs one."""
-    is_header = F.col("line_no") == 1
-    usable = F.max(F.when(is_header & ~is_blank(F.col("raw_line")), F.col("raw_line")))
-    header = F.coalesce(F.max(usable).over(Window.partitionBy("file_name")), F.lit("header"))
-    headers = lines.groupBy(*PIECE).agg(
-        header.alias("raw_line"), (F.min("line_no") - 1).alias("line_no")
-    )
-    return lines.where(~is_header).select(headers.columns).union(headers)
 
+def land_files(lines: DataFrame, folder: str) -> None:
+    """Write one subfolder per file, from which its name and its time of arrival can be read.
 
-def _write(lines: DataFrame, folder: str, **subfolders: Column) -> None:
-    """Write one text file, in line order, for each combination of subfolders."""
-    spark = lines.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        lines.withColumns(subfolders)
-        .repartition(tasks, *subfolders)
-        .sortWithinPartitions(*subfolders, "line_no")
-        .select(*subfolders, "raw_line")
-        .write.partitionBy(*subfolders)
-        .text(folder)
-    )
+    A long file is written in pieces by many tasks. Its arrival is its least `landed_at`.
+    """
+    pieces = lines.withColumn("piece", floor_div(F.col("line_no"), LINES_PER_PIECE))
+    arrival = F.min(F.min("landed_at")).over(Window.partitionBy("file_name"))
+    arrivals = pieces.groupBy(*PIECE).agg(F.unix_millis(arrival).alias("arrival_ms"))
+    spread = pieces.repartition(shuffle_partitions(lines.sparkSession), *PIECE)
+    _write_by_file(spread.join(arrivals, PIECE), folder)
 
 
-def land_lines(
-    lines: DataFrame, folder: str, headers: bool = False, lines_per_piece: int = LINES_PER_PIECE
-) -> str:
-    """Write the lines out, and return a glob to use in place of the feed's folder.
+def land_backlog(lines: DataFrame, folder: str) -> int:
+    """Like `land_files`, for jobs that take so many files at a time. Returns the number of files.
 
-    Each file becomes a subfolder that ends in its name, so `<glob>/*.csv` picks what it would pick
-    among the original files. With `headers`, line 1 of each file is its header.
+    Each file has to be one physical file, and Spark takes those in order of modification time, to
+    the millisecond. Adding a file's rank to its arrival orders them by arrival and then by name.
     """
-    lines = _in_pieces(lines, lines_per_piece)
-    if headers:
-        lines = _with_header_in_each_piece(lines)
-    _write(lines, folder, piece=F.col("piece"), file=_name_on_disk(F.col("file_name")))
-    return f"{folder}/piece=*"
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("arrived_at"))
+    ranked = Timeline([], "arrived_at", ["file_name"]).with_position(files, "rank")
+    arrivals = ranked.selectExpr("file_name", "unix_millis(arrived_at) + rank AS arrival_ms")
+    whole = lines.repartition(shuffle_partitions(lines.sparkSession), "file_name")
+    _write_by_file(whole.join(arrivals, "file_name"), folder)
 
+    storage = Storage(lines.sparkSession)
+    written = storage.matching(f"{folder}/file=*/part-*")
+    for path in written:
+        storage.set_modified(path, int(path.split("/")[-2].removeprefix("file=").partition("@")[0]))
+    return len(written)
 
-def _restore(lines: DataFrame, folder: str) -> int:
-    """Write each piece, then give it its name and its time `modified_ms`. Returns how many."""
-    storage, written = Storage(lines.sparkSession), f"{folder}/_written"
-    label = F.concat_ws(",", "piece", "modified_ms", _name_on_disk(F.col("file_name")))
-    _write(lines, written, file=label)
 
-    def give_name(subfolder: str) -> None:
-        piece, modified_ms, name = unquote(subfolder.removeprefix("file=")).split(",")
-        [part] = storage.names_in(f"{written}/{subfolder}")
-        storage.make_folder(f"{folder}/piece={piece}")
-        storage.move(f"{written}/{subfolder}/{part}", f"{folder}/piece={piece}/{name}")
-        storage.set_modified(f"{folder}/piece={piece}/{name}", int(modified_ms))
+def _write_by_file(lines: DataFrame, folder: str) -> None:
+    """Subfolders are named `file=<arrival>@<name>`.
 
-    subfolders = [name for name in storage.names_in(written) if name.startswith("file=")]
-    with ThreadPoolExecutor(NAMING_THREADS) as threads:
-        return len(list(threads.map(give_name, subfolders)))
+    The name is URL-encoded with '!' for '%', which leaves nothing for paths or URLs to escape.
+    """
+    encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+    subfolder = F.concat_ws("@", "arrival_ms", F.translate(encoded, "%", "!"))
+    (
+        lines.withColumn("file", subfolder)
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "raw_line")
+        .write.partitionBy("file")
+        .option("maxRecordsPerFile", 0)
+        .text(folder)
+    )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Like `land_lines`, for jobs that ask a file for its name or its time of arrival.
+def _subfolder() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/file=", -1), "/", 1)
 
-    A file's modification time is its least `landed_at`. This costs one rename per file.
-    """
-    lines = _in_pieces(lines, lines_per_piece)
-    arrival = F.min(F.min("landed_at")).over(Window.partitionBy("file_name"))
-    arrivals = lines.groupBy(*PIECE).agg(F.unix_millis(arrival).alias("modified_ms"))
-    _restore(lines.join(arrivals, PIECE), folder)
-    return f"{folder}/piece=*"
 
+def archived_file_name() -> Column:
+    """For a row read from `land_files` or `land_backlog`: the name of its original file."""
+    return F.url_decode(F.replace(F.substring_index(_subfolder(), "@", -1), F.lit("!"), F.lit("%")))
 
-def restore_backlog(lines: DataFrame, folder: str) -> tuple[str, int]:
-    """Like `restore_files`, for jobs that count files: none is cut. Also returns their number.
 
-    Spark takes files in order of modification time, to the millisecond. Adding each file's rank to
-    its time makes that the order of arrival and then of name, without ties.
-    """
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("arrived_at"))
-    ranked = Timeline([], "arrived_at", ["file_name"]).with_position(files, "rank")
-    times = ranked.selectExpr("file_name", "unix_millis(arrived_at) + rank AS modified_ms")
-    count = _restore(lines.join(times, "file_name").withColumn("piece", F.lit(0)), folder)
-    return f"{folder}/piece=*", count
+def archived_arrival() -> Column:
+    """For a row read from `land_files`: when its original file arrived."""
+    return F.timestamp_millis(F.substring_index(_subfolder(), "@", 1).cast("bigint"))

@@ -40,10 +40,15 @@ class Sink(ABC):
 
     def stream_writer(self, rows: DataFrame, pins: Pins) -> DataStreamWriter:
         """A writer that lacks only the job's name, mode, trigger and checkpoint."""
-        writer_id = pins.writer_id()
-        return rows.writeStream.foreachBatch(
-            lambda batch_rows, number: self.write_batch(batch_rows, Batch(writer_id, number))
-        )
+        return batch_writer(rows, pins, self.write_batch)
+
+
+def batch_writer(
+    rows: DataFrame, pins: Pins, write: Callable[[DataFrame, Batch], None]
+) -> DataStreamWriter:
+    """A writer that hands each batch of a stream to `write`, as a static table."""
+    writer_id = pins.writer_id()
+    return rows.writeStream.foreachBatch(lambda static, number: write(static, Batch(writer_id, number)))
 
 
 def discard(rows: DataFrame) -> None:

@@ -12,14 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.checkpoint import Pins
 from millrace.functions.json_text import compact_json
+from millrace.functions.tasks import row_in_task
 from millrace.options import Options, folder_behind, merge_options
 from millrace.sinks.base import Batch, Sink
 from millrace.sources.topics import TopicSource
 from millrace.storage import Storage
 
-# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
-ROW_IN_TASK_MASK = 2**33 - 1
-
 
 @dataclass(frozen=True)
 class TopicSink(Sink):
@@ -61,11 +59,10 @@ class TopicSink(Sink):
         # Offsets count on from the clock's nanoseconds. No task writes faster than that, so they
         # rise from one write to the next, with holes, and writers need not agree on anything.
         first_offset = time.time_ns()
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
         records = messages.select(
             F.lit(self.topic).alias("topic"),
             F.spark_partition_id().cast("bigint").alias("partition_no"),
-            (row_in_task + first_offset).alias("record_offset"),
+            (row_in_task() + first_offset).alias("record_offset"),
             F.lit(None).cast("binary").alias("record_key"),
             F.col("value").cast("binary").alias("payload"),
             F.current_timestamp().alias("sent_at"),

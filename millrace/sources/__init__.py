@@ -2,7 +2,16 @@
 
 from millrace.sources.base import ReadContext, Source
 from millrace.sources.files import FileSource
+from millrace.sources.history import HistoryJoin
 from millrace.sources.joined import JoinedSource, JoinInput
 from millrace.sources.topics import TopicSource
 
-__all__ = ["FileSource", "JoinInput", "JoinedSource", "ReadContext", "Source", "TopicSource"]
+__all__ = [
+    "FileSource",
+    "HistoryJoin",
+    "JoinInput",
+    "JoinedSource",
+    "ReadContext",
+    "Source",
+    "TopicSource",
+]

@@ -41,9 +41,10 @@ class JoinedSource(Source):
 
     def read(self, context: ReadContext) -> DataFrame:
         hot_keys = self._hot_keys(context) if context.streaming else None
-        return joins.join_inputs(self._read_inputs(context), self.conditions, hot_keys)
+        return joins.join_inputs(self.read_inputs(context), self.conditions, hot_keys)
 
-    def _read_inputs(self, context: ReadContext) -> dict[str, DataFrame]:
+    def read_inputs(self, context: ReadContext) -> dict[str, DataFrame]:
+        """Each input by name, after its own steps."""
         return {
             item.name: apply_steps(item.source.read(context.within(item.name)), item.steps)
             for item in self.inputs
@@ -54,9 +55,7 @@ class JoinedSource(Source):
             return None
 
         def measure() -> list:
-            partitions = int(context.spark.conf.get("spark.sql.shuffle.partitions"))
-            present = self._read_inputs(context.static())
-            found = joins.find_hot_keys(present, self.conditions, partitions)
+            found = joins.find_hot_keys(self.read_inputs(context.static()), self.conditions)
             return [[sorted(hot.left.items()), sorted(hot.right.items())] for hot in found]
 
         pinned = context.pins.value("hot_keys", measure)

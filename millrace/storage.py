@@ -39,6 +39,10 @@ class Storage:
         system, located = self._locate(pattern)
         return bool(system.globStatus(located))
 
+    def matching(self, pattern: str) -> list[str]:
+        system, located = self._locate(pattern)
+        return [status.getPath().toString() for status in system.globStatus(located) or []]
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, located = self._locate(folder)

@@ -10,15 +10,18 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.checkpoint import Pins
 from millrace.errors import InvalidJob
+from millrace.operators import apply_steps
 from millrace.plans.job import AVAILABLE_NOW, Job
 from millrace.sinks import Batch, FileSink
-from millrace.sources import ReadContext
+from millrace.sinks.base import batch_writer
+from millrace.sources import HistoryJoin, ReadContext
+from millrace.sources.history import JoinHistory
 from millrace.storage import CHECKPOINT_DIR_SETTING
 from millrace.streaming.listeners import EventRecorder
 from millrace.streaming.session import job_session
@@ -71,14 +74,28 @@ def checkpoint_of(spark: SparkSession, job: Job) -> str:
     return f"{shared}/{job.name}"
 
 
+def _writer(session: SparkSession, job: Job, checkpoint: str) -> tuple[DataStreamWriter, StructType]:
+    """The job's source, steps and sink put together, and the schema of what it writes."""
+    context = ReadContext(session, Pins.in_checkpoint(session, checkpoint))
+    if not isinstance(job.source, HistoryJoin):
+        rows = job.rows(context)
+        return job.sink.stream_writer(rows, context.pins), rows.schema
+
+    history = JoinHistory(job.source, context, f"{checkpoint}/history")
+    schema = apply_steps(history.no_rows(), job.steps).schema
+
+    def join_and_write(arrived: DataFrame, batch: Batch) -> None:
+        job.sink.write_batch(apply_steps(history.add(arrived, batch.number), job.steps), batch)
+
+    return batch_writer(history.arrivals, context.pins, join_and_write), schema
+
+
 def start_job(spark: SparkSession, job: Job) -> JobRun:
     """Start the job, or resume it from its checkpoint, and return at once."""
     checkpoint = checkpoint_of(spark, job)
     session = job_session(spark, job.settings, checkpoint)
-    pins = Pins.in_checkpoint(session, checkpoint)
-    rows = job.rows(ReadContext(session, pins))
-
-    writer = job.sink.stream_writer(rows, pins).queryName(job.name).outputMode(job.output_mode)
+    writer, schema = _writer(session, job, checkpoint)
+    writer = writer.queryName(job.name).outputMode(job.output_mode)
     if job.trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     elif job.trigger:
@@ -87,7 +104,7 @@ def start_job(spark: SparkSession, job: Job) -> JobRun:
     recorder = EventRecorder(session, job.name, job.listeners) if job.listeners else None
     if recorder:
         session.streams.addListener(recorder)
-    return JobRun(writer.start(checkpointLocation=checkpoint), rows.schema, recorder)
+    return JobRun(writer.start(checkpointLocation=checkpoint), schema, recorder)
 
 
 def run_job(spark: SparkSession, job: Job, stop: threading.Event | None = None) -> JobRun:

@@ -11,17 +11,26 @@ _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SPARK_DEFAULT_PARTITIONS = 200
 
-# State that can outgrow memory. Each batch uploads only its changes, and a join keeps one store
-# per partition instead of four.
+# State that can outgrow memory. Each batch uploads only its changes.
 STATE_ON_DISK = {
     STATE_STORE: f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.join.stateFormatVersion": 3,
 }
 
 # Quicker, but all state must fit in the executors' heaps.
 STATE_IN_MEMORY = {STATE_STORE: f"{_STREAMING_CLASSES}.state.HDFSBackedStateStoreProvider"}
 
+# In joins of static tables, split any partition of twice the usual size, even if the next step
+# then needs a shuffle of its own.
+SPLIT_LARGE_KEYS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
+
+# A task that writes to a few subfolders keeps a file open in each instead of sorting its rows.
+WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 # A local disk renames atomically, and Hadoop checksums its files already. Spark's general way of
 # ensuring both starts several processes for every checkpoint file there.
 CHECKPOINT_ON_LOCAL_DISK = {
@@ -35,7 +44,7 @@ CHECKPOINT_ON_LOCAL_DISK = {
 def _defaults(spark: SparkSession, checkpoint: str | None) -> dict[str, object]:
     """What a job runs with where neither it nor the caller's session has a setting."""
     cores = spark.sparkContext.defaultParallelism
-    defaults: dict[str, object] = {} if spark.conf.get(STATE_STORE, None) else dict(STATE_ON_DISK)
+    defaults = STATE_ON_DISK | SPLIT_LARGE_KEYS | WRITE_WITHOUT_SORTING
     if not runs_on_one_machine(spark):
         return defaults | {"spark.sql.shuffle.partitions": max(SPARK_DEFAULT_PARTITIONS, 2 * cores)}
 
