@@ -33,7 +33,8 @@ def duration_micros(duration: str) -> int:
     text = duration.lower()
     if not re.fullmatch(f"(?:{DURATION_PART})+", text):
         raise InvalidJob(f"{duration!r} is not a duration such as '10 minutes'")
-    return sum(int(count) * MICROS_PER_UNIT[unit] for count, unit in re.findall(DURATION_PART, text))
+    parts = re.findall(DURATION_PART, text)
+    return sum(int(count) * MICROS_PER_UNIT[unit] for count, unit in parts)
 
 
 def floor_div(number: Column, divisor: int) -> Column:

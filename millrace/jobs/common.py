@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from millrace import Job, load_job
-from millrace.operators import Select
+from millrace.operators import AddConstants, Constant, Select
 from millrace.replay import Replay
-from millrace.schemas import Schema
-from millrace.sinks import TopicSink
 
 DESCRIPTIONS = files("millrace.jobs") / "descriptions"
 
@@ -38,6 +35,9 @@ def with_window_bounds(*columns: str) -> Select:
     return Select(["window.start AS window_start", "window.end AS window_end", *columns])
 
 
-def published_rows(spark: SparkSession, sink: TopicSink, schema: Schema) -> DataFrame:
-    """The messages on a sink's topic, as the rows that they were made from."""
-    return sink.read(spark).select(F.from_json("value", schema).alias("row")).select("row.*")
+def numbered_runs(jobs: Sequence[Job]) -> list[Job]:
+    """The jobs for successive starts, each adding its own `run_no`, from 1, to what it writes."""
+    return [
+        replace(job, steps=[*job.steps, AddConstants({"run_no": Constant(number, "int")})])
+        for number, job in enumerate(jobs, start=1)
+    ]

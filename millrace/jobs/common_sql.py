@@ -1,6 +1,6 @@
 """DuckDB SQL for the archived feeds as typed rows, shared by the `*_sql` modules.
 
-Each constant is an entry for a WITH clause. Times come out as UTC without a zone.
+The constants named after feeds are entries for a WITH clause. Times are UTC, without a zone.
 """
 
 RUN_TIME = "TIMESTAMP '2025-03-07 06:30:15'"
@@ -48,11 +48,13 @@ def csv_fields(separator: str) -> str:
 
 
 def whole_number(text: str, sql_type: str = "INTEGER") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
+    is_plain = f"regexp_full_match({text}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {is_plain} THEN try_cast({text} AS {sql_type}) END"
 
 
 def json_object_in(text: str) -> str:
-    return f"CASE WHEN json_valid({text}) AND regexp_matches({text}, '^\\s*\\{{') THEN {text}::JSON END"
+    is_object = f"json_valid({text}) AND regexp_matches({text}, '^\\s*\\{{')"
+    return f"CASE WHEN {is_object} THEN {text}::JSON END"
 
 
 def json_integer(path: str) -> str:
@@ -109,7 +111,9 @@ MESSAGES = f"""messages AS (
         FROM ({in_utc("topic_records", "sent_at")})))"""
 
 # Needs EVENTS and FOLLOWUPS, or tables with their columns, as `e` and `f`.
-FOLLOWED_UP = "e.name = f.namerino AND f.event_time BETWEEN e.event_time AND e.event_time + INTERVAL 1 HOUR"
+FOLLOWED_UP = (
+    "e.name = f.namerino AND f.event_time BETWEEN e.event_time AND e.event_time + INTERVAL 1 HOUR"
+)
 
 STAMP_AND_TAGS = f"{RUN_TIME} AS spark_process_time, '1' AS dummy_num1, '2' AS dummy_num2"
 STAMP_AND_TAGS_AS_JSON = {

@@ -6,7 +6,7 @@ row is ever late, and the counts that a batch changed are upserted into a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import run_job
@@ -17,7 +17,6 @@ from millrace.jobs.common import (
     DAY_BREAKS,
     RUN_TIME,
     described,
-    published_rows,
     with_window_bounds,
 )
 from millrace.jobs.file_feeds import PERSON_CSV_SCHEMA
@@ -112,8 +111,7 @@ def topic_counts_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
         *last_two_minutes("event_time", "activity"),
     ]
     sink = TopicSink(replay.service("broker"), "enriched")
-    run = run_job(spark, replay.job(replay.topic("intake"), steps, sink))
-    return published_rows(spark, sink, run.schema)
+    return replay.run(replay.job(replay.topic("intake"), steps, sink))
 
 
 def stacked_window_counts(spark: SparkSession, sf_dir: str, burst_rows: int = 5) -> DataFrame:
@@ -161,15 +159,15 @@ def rolling_day_count(spark: SparkSession, sf_dir: str) -> DataFrame:
         SnapshotSink(replay.place("counts")),
         [RollUp("24 hours", slide="5 minutes"), with_window_bounds("count AS row_count")],
     )
-    steps = [WindowCount("event_time", "5 minutes")]
-    job = replay.job(replay.stream("people_events"), steps, RoutedSink([days]), output_mode=COMPLETE)
+    source, steps = replay.stream("people_events"), [WindowCount("event_time", "5 minutes")]
+    job = replay.job(source, steps, RoutedSink([days]), output_mode=COMPLETE)
     return days.read(spark, run_job(spark, job).schema)
 
 
 def running_profile(events: DataFrame) -> DataFrame:
     """One row of totals and estimates. Its sketches keep a fixed size however long the feed is."""
 
-    def distinct(name: str):
+    def distinct(name: str) -> Column:
         # Hashing first makes the empty text count, which the sketch itself would skip.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_SIZE_BITS))

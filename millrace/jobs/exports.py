@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import run_job, run_jobs
-from millrace.jobs.common import DAY_BREAKS, described, published_rows
+from millrace.jobs.common import DAY_BREAKS, described
 from millrace.operators import Filter, Select
 from millrace.replay import Replay
 from millrace.sinks import FileSink, SearchSink, TopicSink
@@ -47,13 +47,14 @@ def nested_rows_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     message = Select(["event_id", "name", "amount", "tags", "device", "note", "event_time"])
     sink = TopicSink(replay.service("broker"), "enriched")
     run_job(spark, replay.job(replay.stream("people_events"), [message], sink))
-    return sink.read(spark)
+    return sink.messages(spark)
 
 
 def chained_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count payments per day and territory with two jobs that share only a topic."""
     replay = Replay(spark, sf_dir, "chained_jobs")
-    brokers, events, sites = replay.service("broker"), replay.path_of("people_events"), replay.path_of("sites")
+    brokers = replay.service("broker")
+    events, sites = replay.path_of("people_events"), replay.path_of("sites")
     run_job(spark, described(replay, "publish_payments", events=events, brokers=brokers))
 
     counting = described(replay, "count_payments", sites=sites, brokers=brokers)
@@ -66,20 +67,21 @@ def chained_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fan_out_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all events, publish the payments and index the alarming ones, all at the same time."""
+    """Archive all events, publish the payments and index the alarming ones, side by side."""
     replay = Replay(spark, sf_dir, "fan_out_jobs")
     events = replay.stream("people_events")
     topic = TopicSink(replay.service("broker"), "enriched")
     index = SearchSink("spark", "people", replay.service("search"))
     archive = replay.job(events, name="archive")
     payments = replay.job(events, [Filter(["activity = 'pay'"])], topic, name="payments")
-    alerts = replay.job(events, [Filter(["activity = 'error' OR amount < 0"])], index, name="alerts")
+    alarming = Filter(["activity = 'error' OR amount < 0"])
+    alerts = replay.job(events, [alarming], index, name="alerts")
     run_jobs(spark, [archive, payments, alerts])
 
     shown = "event_id bigint, activity string, amount decimal(12,2)"
     delivered = {
         archive.name: archive.sink.read(spark, shown),
-        payments.name: published_rows(spark, topic, shown),
+        payments.name: topic.read(spark, shown),
         alerts.name: index.read(spark, shown),
     }
     labelled = [

@@ -21,7 +21,7 @@ from millrace.replay.landing import (
     land_files,
     land_lines_with_header,
 )
-from millrace.schemas import Schema
+from millrace.schemas import Schema, no_rows
 from millrace.sinks import FileSink, Route, RoutedSink
 from millrace.sources import FileSource
 
@@ -71,7 +71,7 @@ def csv_people_to_topic(spark: SparkSession, sf_dir: str, run_time: str = RUN_TI
     people, brokers = replay.folder_of("people_csv"), replay.service("broker")
     job = described(replay, people=people, brokers=brokers, run_time=run_time)
     run_job(spark, job)
-    return job.sink.read(spark)
+    return job.sink.messages(spark)
 
 
 def name_prefix_extract(
@@ -134,7 +134,7 @@ def text_files_without_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def paced_file_catch_up(spark: SparkSession, sf_dir: str, batches: int = 4) -> DataFrame:
-    """Work off a backlog of files, oldest first, and report which batch took how many lines of each.
+    """Work off a backlog of files, oldest first, and report each file's batch and lines.
 
     The limit of files per batch is chosen so that `batches` batches are enough.
     """
@@ -163,12 +163,14 @@ def distinct_ignoring_case(rows: DataFrame) -> DataFrame:
 def inferred_schema_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream JSON files into a table whose columns and types the first files decide.
 
-    Nothing is lost: a field of mixed types becomes text, keys that differ only in case get a column
-    each, and a line that is not JSON is kept in `unreadable_line`.
+    A field of mixed types becomes text, top-level keys that differ only in case get a column each,
+    and a line that is no JSON object is kept in `unreadable_line`.
     """
     replay = Replay(spark, sf_dir, "inferred_schema_feed")
-    options = {"inferSchema": True, "columnNameOfCorruptRecord": "unreadable_line"}
-    source = FileSource(replay.folder_of("people_json"), "json", options=ALL_FILES | options)
+    if replay.table("people_json").isEmpty():
+        return no_rows(spark, "unreadable_line string")
+    options = {**ALL_FILES, "inferSchema": True, "columnNameOfCorruptRecord": "unreadable_line"}
+    source = FileSource(replay.folder_of("people_json"), "json", options=options, strict=True)
     job = replay.job(source, [distinct_ignoring_case], settings={"spark.sql.caseSensitive": True})
     return replay.run(job)
 

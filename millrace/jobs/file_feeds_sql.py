@@ -23,7 +23,8 @@ ENRICHED_PEOPLE = f"WITH {PEOPLE} SELECT name, surname, age, {STAMP_AND_TAGS} FR
 _PERSON_MESSAGE = json_message(
     name="to_json(name)", surname="to_json(surname)", age="age", **STAMP_AND_TAGS_AS_JSON
 )
-PEOPLE_MESSAGES = f"WITH {PEOPLE} SELECT 'enriched' AS topic, {_PERSON_MESSAGE} AS value FROM people"
+PEOPLE_MESSAGES = f"""
+WITH {PEOPLE} SELECT 'enriched' AS topic, {_PERSON_MESSAGE} AS value FROM people"""
 
 NAMES_WITH_PREFIX = f"""
 WITH {PEOPLE} SELECT {RUN_TIME} AS spark_process_time, name FROM people WHERE name LIKE 'k%'"""

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.monitoring import continuity, feeds, lineage, notices, state, throughput
-from millrace.replay import read_table
+from millrace.monitoring import continuity, feeds, lineage, notices, reports, state, throughput
+from millrace.replay import Replay, read_table
 
 REPORTS = "batch_progress"
 METRICS_FILES = "metrics_files"
@@ -28,8 +28,14 @@ def hourly_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     return throughput.per_hour(read_table(spark, sf_dir, REPORTS))
 
 
+def metrics_topic_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report the same straight from the JSON that jobs publish on the metrics topic."""
+    messages = Replay(spark, sf_dir, "metrics_topic_throughput").topic("metrics").snapshot(spark)
+    return throughput.per_hour(reports.from_json(messages))
+
+
 def batch_duration_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate typical and worst batch durations per sink, to find the sinks that slow jobs down."""
+    """Estimate typical and worst batch durations per sink, to find those that slow jobs down."""
     return throughput.duration_quantiles(read_table(spark, sf_dir, REPORTS))
 
 
@@ -59,7 +65,7 @@ def watermark_stall_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feed_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Trace the topics, folders and indexes downstream of each feed, to see what a bad one reaches."""
+    """Trace the places downstream of each feed, to see what a bad feed reaches."""
     return lineage.shortest_chains(lineage.direct_links(read_table(spark, sf_dir, REPORTS)))
 
 
@@ -69,3 +75,10 @@ def lateness_profile(
     """Show how many events each watermark delay would call late, so that one can be chosen."""
     events = read_table(spark, sf_dir, "people_events")
     return feeds.lateness(events, "event_time", "landed_at", delays_minutes)
+
+
+def join_key_profile(spark: SparkSession, sf_dir: str, top: int = 100) -> DataFrame:
+    """List the names that would cost most in a join of events (left) with follow-ups (right)."""
+    events = read_table(spark, sf_dir, "people_events")
+    followups = read_table(spark, sf_dir, "people_followups")
+    return feeds.costliest_keys(events, "name", followups, "namerino", top)

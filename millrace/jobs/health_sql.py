@@ -1,6 +1,6 @@
 """What the reports in `health` return, in DuckDB SQL."""
 
-from millrace.jobs.common_sql import EVENTS, in_utc, instant_in
+from millrace.jobs.common_sql import EVENTS, MESSAGES, in_utc, instant_in
 
 _REPORTS = f"""reports AS (
     SELECT DISTINCT *, duration_ms.trigger_execution AS ms
@@ -45,14 +45,26 @@ SELECT modified_at::DATE AS modified_day, outcome,
     count(*) AS file_count, last(file_name ORDER BY modified_at, file_name) AS latest_file
 FROM files GROUP BY ALL"""
 
-HOURLY_THROUGHPUT = f"""
-WITH {_REPORTS}
+_PER_HOUR = """
 SELECT query_id, date_trunc('hour', triggered_at) AS hour_start, count(*) AS reports,
     count(*) FILTER (r.input_rows = 0) AS idle_reports, sum(r.input_rows)::BIGINT AS input_rows,
     sum(ms)::BIGINT AS busy_ms,
     1000 * sum(r.input_rows) FILTER (ms IS NOT NULL) / nullif(busy_ms, 0) AS rows_per_second
 FROM reports r GROUP BY query_id, hour_start"""
 
+HOURLY_THROUGHPUT = f"WITH {_REPORTS} {_PER_HOUR}"
+
+PUBLISHED_THROUGHPUT = f"""
+WITH {MESSAGES},
+reports AS (
+    SELECT DISTINCT object ->> '$.id' AS query_id, object ->> '$.runId' AS run_id,
+        object ->> '$.batchId' AS batch_no,
+        {instant_in("object ->> '$.timestamp'")} AS triggered_at,
+        (object ->> '$.numInputRows')::BIGINT AS input_rows,
+        (object ->> '$.durationMs.triggerExecution')::BIGINT AS ms
+    FROM messages WHERE topic = 'metrics' AND run_id IS NOT NULL AND batch_no IS NOT NULL)
+{_PER_HOUR}"""
+
 BATCH_COSTS = f"""
 WITH {_REPORTS}
 SELECT query_id, count(*) AS reports, regr_intercept(ms, input_rows) AS overhead_ms,
@@ -126,7 +138,8 @@ chains(upstream, downstream, hops) USING KEY (upstream, downstream) AS (
     UNION ALL
     SELECT DISTINCT newest.upstream, sink, newest.hops + 1
     FROM chains newest JOIN links ON source = newest.downstream AND sink <> newest.upstream
-    ANTI JOIN recurring.chains known ON known.upstream = newest.upstream AND known.downstream = sink)
+    ANTI JOIN recurring.chains known
+        ON known.upstream = newest.upstream AND known.downstream = sink)
 SELECT * FROM chains"""
 
 LATE_ROWS_BY_DELAY = f"""
@@ -138,3 +151,10 @@ marked AS (
 SELECT delay_minutes, (SELECT count(*) FROM marked) AS timed_rows,
     (SELECT count(*) FROM marked WHERE event_time <= mark - to_minutes(delay_minutes)) AS late_rows
 FROM (VALUES (1), (10), (60), (360), (1440)) AS delays(delay_minutes)"""
+
+COSTLIEST_NAMES = """
+SELECT join_key, left_rows, right_rows, left_rows::DOUBLE * right_rows AS pairs
+FROM (SELECT name AS join_key, count(*) AS left_rows FROM people_events GROUP BY ALL)
+JOIN (SELECT namerino AS join_key, count(*) AS right_rows FROM people_followups GROUP BY ALL)
+    USING (join_key)
+ORDER BY pairs DESC, join_key LIMIT 100"""

@@ -42,7 +42,7 @@ def _keep_accounts(replay: Replay, index: KeyedTableSink, document: Select) -> D
 def index_upsert_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each account's newest change as its document, in whatever order the changes come."""
     replay = Replay(spark, sf_dir, "index_upsert_by_id")
-    index = KeyedTableSink(replay.place("index"), ["account_id"], version=["updated_at", "change_id"])
+    index = KeyedTableSink(replay.place("index"), ["account_id"], ["updated_at", "change_id"])
     document = Select(["account_id", "change_id", *ACCOUNT_FIELDS, "updated_at"])
     return _keep_accounts(replay, index, document)
 

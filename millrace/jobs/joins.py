@@ -16,14 +16,24 @@ from millrace.jobs.common import (
     DESCRIPTIONS,
     RUN_TIME,
     described,
+    numbered_runs,
     with_window_bounds,
 )
-from millrace.operators import Filter, KeyMatch, Select, TimeRange, Watermark, WindowCount
+from millrace.operators import (
+    Filter,
+    KeyMatch,
+    RemoveColumns,
+    Select,
+    TimeRange,
+    Watermark,
+    WindowCount,
+)
 from millrace.replay import Replay
 from millrace.sources import HistoryJoin, JoinedSource, JoinInput, Source
 
 EVENT_COLUMNS = ("event_id", "name", "event_time")
 FOLLOWUP_COLUMNS = ("followup_id", "namerino", "event_time")
+CHANGE_COLUMNS = ("change_id", "name", "tier", "updated_at")
 PAIR_COLUMNS = (
     "event_id",
     "followup_id",
@@ -51,7 +61,8 @@ def followed_up_within_an_hour(
     watermark = [Watermark("event_time", lateness)] if lateness else []
 
     def named(name: str, source: Source, key: str, columns: tuple[str, ...]) -> JoinInput:
-        return JoinInput(name, source, [Filter([f"{key} IS NOT NULL"]), Select(columns), *watermark])
+        steps = [Filter([f"{key} IS NOT NULL"]), Select(columns), *watermark]
+        return JoinInput(name, source, steps)
 
     next_hour = TimeRange("events.event_time", "followups.event_time", after="1 hour")
     return JoinedSource(
@@ -63,7 +74,9 @@ def followed_up_within_an_hour(
     )
 
 
-def joined_feeds_to_console(spark: SparkSession, sf_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+def joined_feeds_to_console(
+    spark: SparkSession, sf_dir: str, run_time: str = RUN_TIME
+) -> DataFrame:
     """Join the people and roster CSV feeds on name, show each batch, and keep every joined row."""
     replay = Replay(spark, sf_dir, "joined_feeds_to_console")
     people, roster = replay.folder_of("people_csv"), replay.folder_of("roster_csv")
@@ -79,19 +92,31 @@ def roster_joined_with_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay.run(described(replay, roster=roster, brokers=replay.archived_broker))
 
 
-def equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pair each event with every change made to an account of that name up to then."""
-    replay = Replay(spark, sf_dir, "equi_join")
-    change = Select(["change_id", "name", "tier", "updated_at"])
-    source = HistoryJoin(
+def _with_earlier_changes(events: Source, changes: Source) -> HistoryJoin:
+    return HistoryJoin(
         [
-            JoinInput("events", replay.stream("people_events"), [Select(EVENT_COLUMNS)]),
-            JoinInput("changes", replay.stream("account_changes"), [change]),
+            JoinInput("events", events, [Select(EVENT_COLUMNS)]),
+            JoinInput("changes", changes, [Select(CHANGE_COLUMNS)]),
         ],
         [KeyMatch("events.name", "changes.name", where="updated_at <= event_time")],
     )
-    pair = Select(["events.*", "change_id", "tier", "updated_at"])
-    return replay.run(replay.job(source, [pair]))
+
+
+def equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pair each event with every change made to an account of that name up to then."""
+    replay = Replay(spark, sf_dir, "equi_join")
+    source = _with_earlier_changes(replay.stream("people_events"), replay.stream("account_changes"))
+    return replay.run(replay.job(source, [RemoveColumns(["changes.name"])]))
+
+
+def daily_equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run that join once a day. Each run appends the pairs whose later row came that day."""
+    replay = Replay(spark, sf_dir, "daily_equi_join")
+    events = replay.deliveries("people_events", DAY_BREAKS, EVENT_COLUMNS)
+    changes = replay.deliveries("account_changes", DAY_BREAKS, CHANGE_COLUMNS, "logged_at")
+    source = _with_earlier_changes(events.source, changes.source)
+    job = replay.job(source, [RemoveColumns(["changes.name"])])
+    return replay.run_in_turn(numbered_runs([job] * len(events.numbers)), events, changes)
 
 
 def interval_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,18 +139,40 @@ def interval_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def interval_join_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Match events with follow-ups day by day in bounded state, dropping rows that come too late."""
+    """Match events with follow-ups day by day in bounded state, dropping late rows."""
     replay = Replay(spark, sf_dir, "interval_join_late_rows")
     events = replay.deliveries("people_events", DAY_BREAKS, EVENT_COLUMNS)
     followups = replay.deliveries("people_followups", DAY_BREAKS, FOLLOWUP_COLUMNS)
     source = followed_up_within_an_hour(events.source, followups.source)
     job = replay.job(source, [Select(PAIR_COLUMNS)])
     # A polling job could see one feed's day a batch before the other's, so it runs once per day.
-    for day in events.numbers:
-        events.deliver(day)
-        followups.deliver(day)
-        run = run_job(spark, job)
-    return job.sink.read(spark, run.schema)
+    return replay.run_in_turn([job] * len(events.numbers), events, followups)
+
+
+def followup_then_payment_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find carts followed up within an hour and paid within an hour of that, in bounded state."""
+    replay = Replay(spark, sf_dir, "followup_then_payment_join")
+
+    def timed(name: str, table: str, condition: str, *columns: str) -> JoinInput:
+        time = f"{name}_time"
+        steps = [Filter([condition]), Select([*columns, f"event_time AS {time}"])]
+        return JoinInput(name, replay.stream(table), [*steps, Watermark(time, ALLOWED_LATENESS)])
+
+    def next_hour(earlier: str, later: str) -> KeyMatch:
+        within = TimeRange(f"{earlier}_time", f"{later}_time", after="1 hour")
+        return KeyMatch(f"{earlier}.name", f"{later}.name", within=within)
+
+    accepted = "outcome = 'accepted'"
+    source = JoinedSource(
+        [
+            timed("cart", "people_events", "activity = 'cart'", "name", "event_id AS cart_id"),
+            timed("followup", "people_followups", accepted, "namerino AS name", "followup_id"),
+            timed("payment", "people_events", "activity = 'pay'", "name", "amount"),
+        ],
+        [next_hour("cart", "followup"), next_hour("followup", "payment")],
+    )
+    steps = [RemoveColumns(["followup.name", "payment.name"])]
+    return replay.run(replay.job(source, steps, settings=NO_CLOSING_BATCH))
 
 
 def multi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,7 +189,7 @@ def multi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def complete_visits_job(stages: str, work: str) -> Job:
-    """Join ten feeds, `<stages>/activity=<stage>`, to find visits that passed every stage in order."""
+    """Join ten feeds, `<stages>/activity=<stage>`, to find the visits that passed every stage."""
     return load_job(DESCRIPTIONS / "complete_visits.toml", {"stages": stages, "work": work})
 
 

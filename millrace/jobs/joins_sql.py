@@ -31,6 +31,21 @@ WITH {EVENTS}, {CHANGES}
 SELECT event_id, e.name, event_time, change_id, tier, updated_at
 FROM person_events e JOIN changes c ON e.name = c.name AND updated_at <= event_time"""
 
+EARLIER_CHANGES_BY_RUN = f"""
+WITH {EVENTS}, {CHANGES}
+SELECT event_id, e.name, event_time, change_id, tier, updated_at,
+    ({delivery_of("greatest(landed_at, logged_at)")} + 1)::INTEGER AS run_no
+FROM person_events e JOIN changes c ON e.name = c.name AND updated_at <= event_time"""
+
+RECOVERED_CARTS = f"""
+WITH {EVENTS}, {FOLLOWUPS}
+SELECT e.name, e.event_id AS cart_id, e.event_time AS cart_time, followup_id,
+    f.event_time AS followup_time, p.amount, p.event_time AS payment_time
+FROM person_events e JOIN followups f ON {FOLLOWED_UP}
+JOIN person_events p
+    ON p.name = e.name AND p.event_time BETWEEN f.event_time AND f.event_time + INTERVAL 1 HOUR
+WHERE e.activity = 'cart' AND outcome = 'accepted' AND p.activity = 'pay'"""
+
 FOLLOWED_UP_EVENTS = f"""
 WITH {EVENTS}, {FOLLOWUPS}
 SELECT event_id, name, e.surname, e.age, e.event_time, followup_id, f.surname AS followup_surname,

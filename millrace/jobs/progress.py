@@ -6,8 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace import MetricsFile, MetricsTopic, run_job, run_jobs, start_job
-from millrace.jobs.common import DAY_BREAKS, STOP_TIME, published_rows
+from millrace import MetricsFile, MetricsTopic, run_jobs, start_job
+from millrace.jobs.common import DAY_BREAKS, STOP_TIME
 from millrace.jobs.topic_feeds import POSITION
 from millrace.monitoring import events, notices
 from millrace.monitoring.throughput import BatchAlerts
@@ -41,14 +41,15 @@ def progress_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     topic = MetricsTopic(replay.service("broker"), "metrics")
     listeners = [topic, MetricsFile(replay.place("metrics.jsonl"))]
     feeds = {name: replay.stream(f"people_{name}") for name in ("events", "followups")}
-    run_jobs(spark, [replay.job(feed, name=name, listeners=listeners) for name, feed in feeds.items()])
+    jobs = [replay.job(feed, name=name, listeners=listeners) for name, feed in feeds.items()]
+    run_jobs(spark, jobs)
 
-    accounts = events.account(events.parse_events(topic.sink.read(spark)), "job_name", "topic")
+    accounts = events.account(events.parse_events(topic.sink.messages(spark)), "job_name", "topic")
     return accounts.select("job_name", "topic", "starts", "ends", "failures", "input_rows")
 
 
 def failed_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Let a job's sink fail halfway, restart the job, and report both runs from its metrics file."""
+    """Let a job's sink fail halfway, restart it, and report both runs from its metrics file."""
     replay = Replay(spark, sf_dir, "failed_run_report")
     feed = replay.deliveries("people_followups", [STOP_TIME])
     before_outage, during_outage = feed.numbers
@@ -91,5 +92,4 @@ def slow_batch_alerts(
     """Publish an alert for each progress report of a batch that is slow or holds much state."""
     replay = Replay(spark, sf_dir, "slow_batch_alerts")
     sink = TopicSink(replay.service("broker"), "alerts", exact_times=True)
-    run = run_job(spark, replay.job(replay.stream("batch_progress"), [limits], sink))
-    return published_rows(spark, sink, run.schema)
+    return replay.run(replay.job(replay.stream("batch_progress"), [limits], sink))

@@ -5,7 +5,6 @@ Rows carry `run_no`, the start of the job that wrote them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from millrace.jobs.common import (
     DAY_BREAKS,
     STOP_TIME,
     described,
-    published_rows,
+    numbered_runs,
     with_window_bounds,
 )
 from millrace.jobs.joins import (
@@ -27,7 +26,7 @@ from millrace.jobs.joins import (
     followed_up_within_an_hour,
 )
 from millrace.jobs.topic_feeds import POSITION
-from millrace.operators import AddConstants, Constant, Filter, Select, Watermark, WindowCount
+from millrace.operators import AddConstants, Filter, Select, Watermark, WindowCount
 from millrace.options import folder_address
 from millrace.replay import Deliveries, Replay
 from millrace.replay.faults import FaultySink
@@ -35,29 +34,16 @@ from millrace.sinks import FileSink, TopicSink
 from millrace.sources import TopicSource
 
 
-def _as_run(job: Job, run_no: int) -> Job:
-    return replace(job, steps=[*job.steps, AddConstants({"run_no": Constant(run_no, "int")})])
-
-
-def _run_in_turn(spark: SparkSession, jobs: Sequence[Job], *feeds: Deliveries) -> DataFrame:
-    """Let one more delivery arrive before each run, and return what all the runs wrote."""
-    for number, job in enumerate(jobs):
-        for feed in feeds:
-            feed.deliver(number)
-        run = run_job(spark, _as_run(job, number + 1))
-    return jobs[-1].sink.read(spark, run.schema)
-
-
 def restart_folder_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Copy the events over three starts of one job. The third finds nothing new and adds nothing."""
+    """Copy the events over three starts of one job. The third finds nothing new to add."""
     replay = Replay(spark, sf_dir, "restart_folder_delivery")
     columns = ["event_id", "name", "activity", "event_time", "landed_at"]
     feed = replay.deliveries("people_events", [STOP_TIME], columns)
-    return _run_in_turn(spark, [replay.job(feed.source)] * 3, feed)
+    return replay.run_in_turn(numbered_runs([replay.job(feed.source)] * 3), feed)
 
 
 def restart_window_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Restart an hourly count per site: open hours keep their counts, and closed ones stay closed."""
+    """Restart an hourly count per site: open hours keep their counts, closed ones stay closed."""
     replay = Replay(spark, sf_dir, "restart_window_count")
     feed = replay.deliveries("people_events", [STOP_TIME], ["site_id", "event_time"])
     steps = [
@@ -65,16 +51,17 @@ def restart_window_count(spark: SparkSession, sf_dir: str) -> DataFrame:
         WindowCount("event_time", "1 hour", keys=["site_id"]),
         with_window_bounds("site_id", "count AS row_count"),
     ]
-    return _run_in_turn(spark, [replay.job(feed.source, steps)] * 2, feed)
+    return replay.run_in_turn(numbered_runs([replay.job(feed.source, steps)] * 2), feed)
 
 
 def restart_interval_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Restart a join of events and follow-ups: stored rows meet partners that come after the stop."""
+    """Restart a join of events and follow-ups: stored rows meet partners from after the stop."""
     replay = Replay(spark, sf_dir, "restart_interval_join")
     events = replay.deliveries("people_events", [STOP_TIME], EVENT_COLUMNS)
     followups = replay.deliveries("people_followups", [STOP_TIME], FOLLOWUP_COLUMNS)
     source = followed_up_within_an_hour(events.source, followups.source, lateness=None)
-    return _run_in_turn(spark, [replay.job(source, [Select(PAIR_COLUMNS)])] * 2, events, followups)
+    job = replay.job(source, [Select(PAIR_COLUMNS)])
+    return replay.run_in_turn(numbered_runs([job] * 2), events, followups)
 
 
 def restart_with_changed_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +69,8 @@ def restart_with_changed_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(spark, sf_dir, "restart_with_changed_steps")
     feed = replay.deliveries("people_json", [STOP_TIME], ["raw_line"], file_format="text")
     editions = ["named_people", "named_people_with_town"]
-    return _run_in_turn(spark, [described(replay, e, people=feed.inbox) for e in editions], feed)
+    jobs = [described(replay, edition, people=feed.inbox) for edition in editions]
+    return replay.run_in_turn(numbered_runs(jobs), feed)
 
 
 def _intake(feed: Deliveries, starting_offsets: str) -> TopicSource:
@@ -91,18 +79,18 @@ def _intake(feed: Deliveries, starting_offsets: str) -> TopicSource:
 
 
 def restart_topic_from_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Follow a topic from 'latest' twice: older records are skipped, those sent in between are not."""
+    """Start at 'latest' twice: older records are skipped, but not those sent between the runs."""
     replay = Replay(spark, sf_dir, "restart_topic_from_latest")
     feed = replay.topic_deliveries("intake", DAY_BREAKS[:2])
     before_start, while_running, while_stopped = feed.numbers
-    job = replay.job(_intake(feed, "latest"))
+    first, second = numbered_runs([replay.job(_intake(feed, "latest"))] * 2)
 
     feed.deliver(before_start)
-    with start_job(spark, replace(_as_run(job, 1), trigger=None)) as first_run:
+    with start_job(spark, replace(first, trigger=None)) as first_run:
         feed.deliver(while_running)
         first_run.catch_up()
     feed.deliver(while_stopped)
-    return replay.run(_as_run(job, 2))
+    return replay.run(second)
 
 
 def crash_replay_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,7 +106,7 @@ def crash_replay_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number in feed.numbers:
         feed.deliver(number)
         run = run_job(spark, job)
-    messages = published_rows(spark, topic, run.schema)
+    messages = topic.read(spark, run.schema)
     return messages.groupBy(*POSITION, "value").agg(F.count("*").alias("copies"))
 
 

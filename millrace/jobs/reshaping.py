@@ -96,8 +96,8 @@ def masked_feed_export(spark: SparkSession, sf_dir: str, salt: str = "export-1:"
     """Export the events with a stable token in place of the name, and nothing else personal."""
     replay = Replay(spark, sf_dir, "masked_feed_export")
     token = stable_token(F.col("name"), salt).alias("name_token")
-    masked = Select(["event_id", token, "age >= 18 AS is_adult", "activity", "site_id", "event_time"])
-    return replay.run(replay.job(replay.stream("people_events"), [masked]))
+    masked = ["event_id", token, "age >= 18 AS is_adult", "activity", "site_id", "event_time"]
+    return replay.run(replay.job(replay.stream("people_events"), [Select(masked)]))
 
 
 def sampled_feed(spark: SparkSession, sf_dir: str, fraction: float = 0.1) -> DataFrame:

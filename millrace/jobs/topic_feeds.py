@@ -31,7 +31,9 @@ GATEWAY_LINE = (
 )
 
 
-def topic_to_enriched_topic(spark: SparkSession, sf_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+def topic_to_enriched_topic(
+    spark: SparkSession, sf_dir: str, run_time: str = RUN_TIME
+) -> DataFrame:
     """Relay the intake topic, wrapping each message, unparsed, with a stamp and constants."""
     replay = Replay(spark, sf_dir, "topic_to_enriched_topic")
     job = described(
@@ -41,7 +43,7 @@ def topic_to_enriched_topic(spark: SparkSession, sf_dir: str, run_time: str = RU
         run_time=run_time,
     )
     run_job(spark, job)
-    return job.sink.read(spark)
+    return job.sink.messages(spark)
 
 
 def topics_to_json_folder(spark: SparkSession, sf_dir: str, run_time: str = RUN_TIME) -> DataFrame:
@@ -66,7 +68,11 @@ def topic_replay_from_time(
 ) -> DataFrame:
     """Read the topics that match `pattern` again, each partition from its first record `since`."""
     replay = Replay(spark, sf_dir, "topic_replay_from_time")
-    options = {"subscribePattern": pattern, "startingTimestamp": round(since.timestamp() * 1000)}
+    options = {
+        "subscribePattern": pattern,
+        "startingTimestamp": round(since.timestamp() * 1000),
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
     source = TopicSource(replay.archived_broker, options, keep=["topic", *POSITION, "sent_at"])
     return replay.run(replay.job(source))
 
@@ -75,8 +81,8 @@ def flattening_job(replay: Replay) -> Job:
     """One stream with two routes: flat rows to a folder, unreadable records to another."""
     source = replay.topic("intake", [*POSITION, "payload"], BOUNDED_BATCHES)
     event_time = iso_instant(F.col("time")).alias("event_time")
-    person = ["name", "surname", "age", "activity"]
-    flat = Select([*POSITION, *person, event_time, "device.kind AS device_kind", "tags", "campaign"])
+    details = ["activity", event_time, "device.kind AS device_kind", "tags", "campaign"]
+    flat = Select([*POSITION, "name", "surname", "age", *details])
     set_aside = Select([*POSITION, "payload"])
     routes = [
         Route(FileSink(replay.place("flat")), [Filter(["readable"]), flat]),
@@ -92,7 +98,7 @@ def _bytes_only_if_unreadable(messages: DataFrame) -> DataFrame:
 
 
 def topic_json_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flatten the intake messages into typed columns, setting aside those that are no JSON object."""
+    """Flatten the intake messages into typed columns, setting the unreadable ones aside."""
     job = flattening_job(Replay(spark, sf_dir, "topic_json_flatten"))
     flat, _ = job.sink.routes
     return flat.read(spark, run_job(spark, job).schema)

@@ -37,12 +37,12 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 def account(events: DataFrame, *keys: str) -> DataFrame:
     """Per group of events: how often a run started, ended and failed, and the rows it read."""
-    kind = F.col("kind")
+    kind, failed_at = F.col("kind"), F.when(F.col("error").isNotNull(), F.col("happened_at"))
     return events.groupBy(*keys).agg(
         F.min("happened_at").alias("first_at"),
         F.count_if(kind == STARTED).alias("starts"),
         F.count_if(kind == TERMINATED).alias("ends"),
         F.count("error").alias("failures"),
-        F.max_by("error", F.when(F.col("error").isNotNull(), F.col("happened_at"))).alias("last_error"),
+        F.max_by("error", failed_at).alias("last_error"),
         F.coalesce(F.sum("input_rows"), F.lit(0)).alias("input_rows"),
     )

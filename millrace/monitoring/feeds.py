@@ -1,4 +1,4 @@
-"""What to find out about a feed before writing its job: its fields, and how late its rows come."""
+"""What to find out about feeds before writing their job: fields, lateness and join keys."""
 
 from __future__ import annotations
 
@@ -62,3 +62,24 @@ def lateness(
     ]
     totals = timed.join(_marks(timed), "arrived_at").agg(F.array(*per_delay).alias("per_delay"))
     return totals.select(F.inline("per_delay"))
+
+
+def costliest_keys(
+    left: DataFrame, left_key: str, right: DataFrame, right_key: str, top: int
+) -> DataFrame:
+    """The `top` keys that would give the most pairs in a join, found without forming any pair."""
+    sides = left.select(F.col(left_key).alias("join_key"), F.lit(True).alias("is_left")).union(
+        right.select(right_key, F.lit(False))
+    )
+    return (
+        sides.where("join_key IS NOT NULL")
+        .groupBy("join_key")
+        .agg(
+            F.count_if("is_left").alias("left_rows"),
+            F.count_if(~F.col("is_left")).alias("right_rows"),
+        )
+        .withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
+        .where("pairs > 0")
+        .orderBy(F.desc("pairs"), "join_key")
+        .limit(top)
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.storage import scratch_folder
@@ -26,8 +26,12 @@ def _longer_chains(known: DataFrame, reach: int) -> DataFrame:
     heads = known.where(F.col("hops") == reach).selectExpr("upstream", "downstream AS middle")
     tails = known.selectExpr("upstream AS middle", "downstream", f"hops + {reach} AS hops")
     joined = heads.join(tails, "middle").where("upstream <> downstream").select(known.columns)
-    shortest = joined.union(known).groupBy("upstream", "downstream").agg(F.min("hops").alias("hops"))
-    return shortest.where(F.col("hops") > reach)
+    return (
+        joined.union(known)
+        .groupBy("upstream", "downstream")
+        .agg(F.min("hops").alias("hops"))
+        .where(F.col("hops") > reach)
+    )
 
 
 def shortest_chains(links: DataFrame) -> DataFrame:
@@ -41,10 +45,9 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "lineage")
     found, reach, passes = links.withColumn("hops", F.lit(1)), 1, []
     while True:
-        longest = Observation()
         passes.append(f"{folder}/within-{reach}")
-        found.observe(longest, F.max("hops").alias("hops")).write.parquet(passes[-1])
+        found.write.parquet(passes[-1])
         known = spark.read.schema(CHAIN_SCHEMA).parquet(*passes)
-        if longest.get.get("hops") != reach:
+        if known.where(F.col("hops") == reach).isEmpty():
             return known
         found, reach = _longer_chains(known, reach), 2 * reach

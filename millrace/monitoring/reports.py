@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,11 @@ def trigger_ms() -> Column:
 def sum_of(numbers: Column) -> Column:
     """The sum of a list's non-null entries, or null if it has none."""
     present = F.array_compact(numbers)
-    return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0).cast("bigint"), lambda a, b: a + b))
+    return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0).cast("bigint"), add))
 
 
 def each_once(reports: DataFrame, *columns: Column | str) -> DataFrame:
-    """The reports' identity and the given columns, without the copies of reports that came twice."""
+    """The reports' identity and the given columns, once each, however often a report came."""
     return reports.select(*IDENTITY, *columns).distinct()
 
 

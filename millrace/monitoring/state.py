@@ -42,7 +42,8 @@ def state_growth(reports: DataFrame, fewest_reports: int = 5) -> DataFrame:
             F.count_if("fell").alias("falls"),
         )
     )
-    only_grows = F.expr("falls = 0 AND last_rows > first_rows") & (runs["reports"] >= fewest_reports)
+    long_enough = F.col("reports") >= fewest_reports
+    only_grows = long_enough & F.expr("falls = 0 AND last_rows > first_rows")
     return runs.withColumn("only_grows", only_grows).drop("falls")
 
 
@@ -79,7 +80,8 @@ def _worth_keeping(stalls: DataFrame) -> DataFrame:
 def watermark_stalls(reports: DataFrame) -> DataFrame:
     """Each run's longest series of batches that read rows under one and the same watermark."""
     watermarked = reports.where("input_rows > 0 AND watermark_at > timestamp_micros(0)")
-    parts = _worth_keeping(_stalls_within_slices(each_once(watermarked, "watermark_at", "input_rows")))
+    batches = each_once(watermarked, "watermark_at", "input_rows")
+    parts = _worth_keeping(_stalls_within_slices(batches))
 
     in_run = Window.partitionBy(*RUN).orderBy(SLICE, "stall_no")
     moved = (F.col("stall_no") > 0) | (F.col("watermark_at") != F.lag("watermark_at").over(in_run))

@@ -78,8 +78,9 @@ class BatchAlerts:
         state_bytes = F.coalesce(sum_of(F.col("state_operators.memory_bytes")), F.lit(0))
         slow = F.col("trigger_ms") > self.longest_ms
         large = F.col("state_bytes") > self.most_state_bytes
+        reason = F.when(slow & large, "both").when(slow, "slow").otherwise("large")
         return (
             reports.select(*IDENTITY, trigger_ms(), state_bytes.alias("state_bytes"))
             .where(slow | large)
-            .withColumn("reason", F.when(slow & large, "both").when(slow, "slow").otherwise("large"))
+            .withColumn("reason", reason)
         )

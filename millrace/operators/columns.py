@@ -43,12 +43,13 @@ class AddConstants:
 
 @dataclass(frozen=True)
 class RemoveColumns:
-    """Drop the named columns. A name that the rows do not have is ignored."""
+    """Drop the named columns, after a join also as `input.column`. Unknown names are ignored."""
 
     columns: Sequence[str]
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(*self.columns)
+        qualified = [F.col(name) for name in self.columns if "." in name]
+        return rows.drop(*self.columns, *qualified)
 
 
 @dataclass(frozen=True)

@@ -157,7 +157,9 @@ def reuses_a_key(conditions: Sequence[Condition]) -> bool:
     )
 
 
-def find_hot_keys(inputs: Mapping[str, DataFrame], conditions: Sequence[Condition]) -> list[HotKeys]:
+def find_hot_keys(
+    inputs: Mapping[str, DataFrame], conditions: Sequence[Condition]
+) -> list[HotKeys]:
     """Measure the hot keys of each join on static inputs, reading only their key columns."""
     inputs = _named(inputs)
     hashes: dict[Sequence[str], DataFrame] = {}
@@ -172,7 +174,7 @@ def find_hot_keys(inputs: Mapping[str, DataFrame], conditions: Sequence[Conditio
             found.append(HotKeys())
             continue
         left, right = hot[match.left], hot[match.right]
-        found.append(HotKeys(left, right))
+        found.append(HotKeys(*skew.share_slices(left, right)))
         # A key that was hot on either side is hot among the joined rows, too.
         joined = {key: max(left.get(key, 1), right.get(key, 1)) for key in {*left, *right}}
         hot[match.left] = hot[match.right] = joined
@@ -244,7 +246,9 @@ def join_inputs(
     """
     check_conditions(list(inputs), conditions)
     inputs = _named(inputs)
-    unbounded = [n for n, rows in inputs.items() if rows.isStreaming and not event_time_columns(rows)]
+    unbounded = [
+        name for name, rows in inputs.items() if rows.isStreaming and not event_time_columns(rows)
+    ]
     if conditions and unbounded:
         log.warning("no watermark on %s: the join's state will only grow", ", ".join(unbounded))
 

@@ -22,27 +22,46 @@ from millrace.functions.text import quoted
 # The number of slices for each hot key, by the key's hash.
 Slices = Mapping[int, int]
 
-# A slice should fill at most a quarter of a partition, so that chance collisions even out.
-SLICES_PER_PARTITION = 4
+# A key is hot if it alone would fill more than a quarter of an average partition.
+HOT_KEYS_PER_PARTITION = 4
 # A key with fewer rows than this is not worth splitting, whatever its share.
 FEWEST_HOT_ROWS = 1_000
+# Slices fall on partitions by chance, so they must be much smaller than one to even out.
+SLICES_PER_PARTITION = 16
 
 
 def slices_for(share: float, partitions: int) -> int:
-    """How many slices a key needs that holds `share` of the rows: a power of two, at least 1."""
-    return 2 ** math.ceil(math.log2(max(1.0, share * partitions * SLICES_PER_PARTITION)))
+    """How many slices a key needs that holds `share` of the rows: a power of two, 1 if not hot."""
+    partitions_filled = share * partitions
+    if partitions_filled * HOT_KEYS_PER_PARTITION <= 1:
+        return 1
+    return 2 ** math.ceil(math.log2(partitions_filled * SLICES_PER_PARTITION))
+
+
+def share_slices(left: Slices, right: Slices) -> tuple[dict[int, int], dict[int, int]]:
+    """Use fewer slices for the keys that are hot on both sides of a join.
+
+    Each slice of one side meets each of the other, and each row is copied once per slice of the
+    other side. So both numbers shrink alike until their product is about the larger of the two.
+    """
+    left, right = dict(left), dict(right)
+    for key in left.keys() & right.keys():
+        factor = 2 ** (int(math.log2(min(left[key], right[key]))) // 2)
+        left[key] //= factor
+        right[key] //= factor
+    return left, right
 
 
 def measure_hot_keys(key_hashes: Sequence[DataFrame]) -> list[dict[int, int]]:
     """The slices needed in each of several static one-column tables of key hashes.
 
-    A key is hot above one part in `partitions * SLICES_PER_PARTITION`, so fewer than that many
+    A key is hot above one part in `partitions * HOT_KEYS_PER_PARTITION`, so fewer than that many
     keys of a table can be. Only that many, and the table's total, are fetched.
     """
     if not key_hashes:
         return []
     partitions = shuffle_partitions(key_hashes[0].sparkSession)
-    most_hot_keys = partitions * SLICES_PER_PARTITION
+    most_hot_keys = partitions * HOT_KEYS_PER_PARTITION
     largest = [
         hashes.toDF("key_hash")
         .rollup("key_hash")

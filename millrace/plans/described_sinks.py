@@ -68,6 +68,7 @@ def _topic(section: Section) -> Sink:
         servers=section.text("kafka-bootstrap-servers"),
         topic=section.required_option("topic"),
         options=_writer_options(section, "topic"),
+        exact_times=section.flag("exactTimes"),
     )
 
 
@@ -85,7 +86,7 @@ def _search(section: Section) -> Sink:
 
 
 def _console(section: Section) -> Sink:
-    options = Section(section.connector_options(), {}, section.place_of("optional"))
+    options = section.table("optional", required=False)
     return ConsoleSink(
         num_rows=options.number("numRows", default=ConsoleSink.num_rows),
         truncate=options.flag("truncate", ConsoleSink.truncate),
@@ -98,6 +99,8 @@ def _keyed_table(section: Section) -> Sink:
         keys=section.texts("keys"),
         version=section.texts("version", required=False),
         sparse=section.flag("sparse"),
+        writes_column=section.text("writesColumn", None),
+        compact_after=section.number("compactAfter", default=KeyedTableSink.compact_after),
     )
 
 

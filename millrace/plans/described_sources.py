@@ -60,10 +60,13 @@ def _condition(conditions: Section, position: int) -> Condition:
     if not conditions.holds_table(position):
         return conditions.text(position)
     match = conditions.table(position)
-    left, right = (match.texts(s) if match.holds_list(s) else match.text(s) for s in ("left", "right"))
+
+    def keys(side: str) -> str | tuple[str, ...]:
+        return match.texts(side) if match.holds_list(side) else match.text(side)
+
     return KeyMatch(
-        left,
-        right,
+        left=keys("left"),
+        right=keys("right"),
         where=match.text("where", None),
         within=_time_range(match.table("within")) if "within" in match else None,
         slices=match.number("slices", default=None),

@@ -44,7 +44,7 @@ class Replay:
         return f"{self._folder}/{name}"
 
     def service(self, name: str) -> str:
-        """The address of a folder in this run that takes the place of a broker or search cluster."""
+        """The address of a folder of this run, in place of a broker or a search cluster."""
         return folder_address(self.place(name))
 
     def path_of(self, table: str) -> str:
@@ -63,7 +63,9 @@ class Replay:
     def archived_broker(self) -> str:
         return folder_address(self.path_of(TOPIC_TABLE))
 
-    def topic(self, name: str, keep: Sequence[str] = (), options: Options | None = None) -> TopicSource:
+    def topic(
+        self, name: str, keep: Sequence[str] = (), options: Options | None = None
+    ) -> TopicSource:
         """An archived topic from its earliest offsets, read where it lies."""
         subscription = {"subscribe": name, "startingOffsets": "earliest", **(options or {})}
         return TopicSource(self.archived_broker, subscription, keep)
@@ -112,16 +114,26 @@ class Replay:
             settings={**IN_UTC, **state, **job.settings},
         )
 
-    def job(self, source: Source, steps: Sequence[Step] = (), sink: Sink | None = None, **fields) -> Job:
+    def job(
+        self, source: Source, steps: Sequence[Step] = (), sink: Sink | None = None, **fields
+    ) -> Job:
         """A job of this run. By default it has the run's name and writes a Parquet folder."""
         name = fields.pop("name", self.name)
         sink = sink or FileSink(self.place(f"output/{name}"))
         return self.adopt(Job(name, source, sink, steps, **fields))
 
     def run(self, job: Job) -> DataFrame:
-        """Run a job that writes a folder, a table or bulk files, and return what it wrote."""
+        """Run a job to its end, and return what its sink holds."""
         return job.sink.read(self.spark, run_job(self.spark, job).schema)
 
+    def run_in_turn(self, jobs: Sequence[Job], *feeds: Deliveries) -> DataFrame:
+        """Start the jobs one after another, letting the next delivery arrive before each."""
+        for number, job in enumerate(jobs):
+            for feed in feeds:
+                feed.deliver(number)
+            run = run_job(self.spark, job)
+        return jobs[-1].sink.read(self.spark, run.schema)
+
     def follow(self, job: Job, feed: Deliveries) -> JobRun:
         """Keep one run of a job going while deliveries arrive, each after the last is done."""
         polling = replace(job, trigger=None) if job.trigger == AVAILABLE_NOW else job

@@ -3,30 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.checkpoint import Pins
-from millrace.storage import Storage
+from millrace.schemas import Schema
+from millrace.streaming.batches import Batch, batch_writer
 
 APPEND, UPDATE, COMPLETE = "append", "update", "complete"
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Identifies one write. A batch that runs again after a crash has the same identity."""
-
-    writer: str
-    number: int
-
-    @property
-    def label(self) -> str:
-        return f"{self.writer}-{self.number}"
-
-
 class Sink(ABC):
     """A destination. It takes static batches, and by default a stream as a series of those."""
 
@@ -42,24 +29,6 @@ class Sink(ABC):
         """A writer that lacks only the job's name, mode, trigger and checkpoint."""
         return batch_writer(rows, pins, self.write_batch)
 
-
-def batch_writer(
-    rows: DataFrame, pins: Pins, write: Callable[[DataFrame, Batch], None]
-) -> DataStreamWriter:
-    """A writer that hands each batch of a stream to `write`, as a static table."""
-    writer_id = pins.writer_id()
-    return rows.writeStream.foreachBatch(lambda static, number: write(static, Batch(writer_id, number)))
-
-
-def discard(rows: DataFrame) -> None:
-    """Compute a batch for the sake of its state, and write nothing."""
-    rows.write.format("noop").mode("append").save()
-
-
-def write_once(rows: DataFrame, folder: str, write: Callable[[str], None]) -> None:
-    """Make `folder` appear whole, unless an earlier attempt at this batch already did."""
-    storage = Storage(rows.sparkSession)
-    if storage.exists(folder):
-        discard(rows)
-    else:
-        storage.publish(folder, write)
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        """What has been written so far, given the schema of the rows that went in."""
+        raise NotImplementedError(f"a {type(self).__name__} cannot be read back")

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sinks.base import Batch, Sink
+from millrace.sinks.base import Sink
+from millrace.streaming.batches import Batch
 
 RULE = "-" * 43
 

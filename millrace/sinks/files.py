@@ -14,8 +14,9 @@ from millrace.checkpoint import Pins
 from millrace.functions.text import quoted
 from millrace.options import Options, merge_options
 from millrace.schemas import Schema, as_struct
-from millrace.sinks.base import APPEND, Batch, Sink, write_once
+from millrace.sinks.base import APPEND, Sink
 from millrace.sources.files import FileSource
+from millrace.streaming.batches import Batch, write_once
 
 BATCH_FOLDER = "millrace_batch"
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.errors import InvalidJob
 from millrace.operators.chain import Step, apply_steps
 from millrace.schemas import Schema, no_rows
-from millrace.sinks.base import Batch, Sink
+from millrace.sinks.base import Sink
+from millrace.streaming.batches import Batch
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,9 @@ from millrace.functions.json_text import compact_json
 from millrace.functions.text import quoted
 from millrace.options import Options, folder_behind, merge_options
 from millrace.schemas import Schema
-from millrace.sinks.base import APPEND, Batch, Sink
+from millrace.sinks.base import APPEND, Sink
 from millrace.sinks.files import FileSink
+from millrace.streaming.batches import Batch
 
 CONNECTOR = "org.elasticsearch.spark.sql"
 ACTION_SCHEMA = "index struct<_index: string, _type: string, _id: string>"
@@ -92,7 +93,7 @@ class SearchSink(Sink):
         """The requests in the bulk files: index_name, doc_type, document_id, then the fields."""
         bulk_files = self._bulk_files()
         if not bulk_files:
-            raise ValueError("only bulk files can be read back; query the cluster instead")
+            raise NotImplementedError("only bulk files can be read back; query the cluster instead")
         action = F.from_json(F.substring_index("value", "\n", 1), ACTION_SCHEMA)["index"]
         document = F.from_json(F.substring_index("value", "\n", -1), schema)
         return (

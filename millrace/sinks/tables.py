@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import InvalidJob
 from millrace.functions.text import quoted
 from millrace.operators import upserts
 from millrace.schemas import Schema, as_struct, no_rows
-from millrace.sinks.base import COMPLETE, Batch, Sink, discard
+from millrace.sinks.base import COMPLETE, Sink
 from millrace.storage import Storage
+from millrace.streaming.batches import Batch, discard
 
 TIMES_WRITTEN = "_times_written"
 PART_NAME = re.compile(r"(?P<position>\d+)-(?P<kind>whole|changes)-(?P<batch>.+)")
@@ -96,7 +97,7 @@ class KeyedTableSink(Sink):
     def _versioned_columns(self, stored: DataFrame) -> list[str]:
         return stored.drop(*self.keys, TIMES_WRITTEN).columns
 
-    def _one_per_key(self, stored: DataFrame, count_writes) -> DataFrame:
+    def _one_per_key(self, stored: DataFrame, count_writes: Callable[[str], Column]) -> DataFrame:
         return stored.groupBy(*self.keys).agg(
             *map(upserts.newest, self._versioned_columns(stored)),
             count_writes(TIMES_WRITTEN).alias(TIMES_WRITTEN),

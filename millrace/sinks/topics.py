@@ -14,9 +14,11 @@ from millrace.checkpoint import Pins
 from millrace.functions.json_text import compact_json
 from millrace.functions.tasks import row_in_task
 from millrace.options import Options, folder_behind, merge_options
-from millrace.sinks.base import Batch, Sink
-from millrace.sources.topics import TopicSource
+from millrace.schemas import Schema
+from millrace.sinks.base import Sink
+from millrace.sources.topics import CONNECTOR, TopicSource
 from millrace.storage import Storage
+from millrace.streaming.batches import Batch
 
 
 @dataclass(frozen=True)
@@ -35,20 +37,20 @@ class TopicSink(Sink):
     options: Options = field(default_factory=dict)
     exact_times: bool = False
 
-    def _messages(self, rows: DataFrame) -> DataFrame:
+    def _as_messages(self, rows: DataFrame) -> DataFrame:
         return rows.select(compact_json("*", exact_times=self.exact_times).alias("value"))
 
     def _to_brokers(self, writer: DataFrameWriter | DataStreamWriter):
         address = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        return writer.format("kafka").options(**merge_options(address, self.options))
+        return writer.format(CONNECTOR).options(**merge_options(address, self.options))
 
     def stream_writer(self, rows: DataFrame, pins: Pins) -> DataStreamWriter:
         if folder_behind(self.servers):
             return super().stream_writer(rows, pins)
-        return self._to_brokers(self._messages(rows).writeStream)
+        return self._to_brokers(self._as_messages(rows).writeStream)
 
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        self.publish(self._messages(rows))
+        self.publish(self._as_messages(rows))
 
     def publish(self, messages: DataFrame) -> None:
         """Publish the texts in the column `value` as they are."""
@@ -70,8 +72,12 @@ class TopicSink(Sink):
         segment = f"{folder}/segment-{first_offset}-{uuid.uuid4().hex}"
         Storage(messages.sparkSession).publish(segment, records.write.parquet)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def messages(self, spark: SparkSession) -> DataFrame:
         """The `topic` and `value` of every message that the topic holds."""
         subscription = {"subscribe": self.topic, "startingOffsets": "earliest"}
         options = merge_options(self.options, subscription)
         return TopicSource(self.servers, options, keep=["topic"]).snapshot(spark)
+
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        row = F.from_json("value", schema).alias("row")
+        return self.messages(spark).select(row).select("row.*")

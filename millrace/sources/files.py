@@ -29,7 +29,7 @@ class FileSource(Source):
 
     With `strict`, a JSON line gives a row of nulls unless it is exactly one well-formed object,
     and a CSV number is null unless written plainly. Spark's readers alone accept text behind the
-    object, or '1,5' as fifteen.
+    object, or '1,5' as fifteen. The option `columnNameOfCorruptRecord` keeps such a JSON line.
     """
 
     path: str
@@ -39,7 +39,8 @@ class FileSource(Source):
     strict: bool = False
 
     def __post_init__(self):
-        object.__setattr__(self, "format", self.format if "." in self.format else self.format.lower())
+        if self.format.lower() in (*FORMATS_WITHOUT_TYPES, "text"):
+            object.__setattr__(self, "format", self.format.lower())
         infers = find_option(self.options, "inferSchema", "false").lower() == "true"
         if self.format in FORMATS_WITHOUT_TYPES and not (self.schema or infers):
             raise InvalidJob(
@@ -78,13 +79,16 @@ class FileSource(Source):
     def _load_whole_objects(self, context: ReadContext, schema: StructType) -> DataFrame:
         lines = self._load(context, "text", "_line string").where(~is_blank(F.col("_line")))
         records = lines.transform(FlattenJson(schema, "_line", flag_column="_readable"))
+        if column := find_option(self.options, "columnNameOfCorruptRecord"):
+            records = records.withColumn(column, F.expr("IF(_readable, NULL, _line)"))
         return records.drop("_line", "_readable")
 
     def _load_plain_numbers(self, context: ReadContext, schema: StructType) -> DataFrame:
         numbers = {item.name: item.dataType for item in schema if is_exact_number(item.dataType)}
-        numbers_as_text = StructType(
-            [StructField(item.name, StringType()) if item.name in numbers else item for item in schema]
-        )
-        return self._load(context, "csv", numbers_as_text).withColumns(
+        numbers_as_text = [
+            StructField(item.name, StringType()) if item.name in numbers else item
+            for item in schema
+        ]
+        return self._load(context, "csv", StructType(numbers_as_text)).withColumns(
             {name: strict_cast(F.col(quoted(name)), kind) for name, kind in numbers.items()}
         )

@@ -27,6 +27,7 @@ from millrace.operators.timing import event_time_columns
 from millrace.sources.base import ReadContext
 from millrace.sources.joined import JoinedSource
 from millrace.storage import Storage
+from millrace.streaming.batches import write_once
 
 INPUT = "input_no"
 # Below this size no key is large enough to be worth a search for it.
@@ -49,7 +50,7 @@ class JoinHistory:
         self._storage = Storage(context.spark)
         inputs = join.read_inputs(context)
         if any(map(event_time_columns, inputs.values())):
-            raise InvalidJob("a join with its history in tables drops no row: remove the watermarks")
+            raise InvalidJob("a join with its history in tables cannot have watermarks")
         self._names = list(inputs)
         tagged = [
             rows.select(F.lit(number).alias(INPUT), F.struct("*").alias(name))
@@ -67,9 +68,8 @@ class JoinHistory:
         Each such row has a first input from which it takes a new row. It takes old rows from the
         inputs before that one and any from those after, so it comes out exactly once.
         """
-        batch_folder = f"{self._folder}/{batch_number}"
-        if not self._storage.exists(batch_folder):
-            self._storage.publish(batch_folder, arrived.write.partitionBy(INPUT).parquet)
+        by_input = arrived.write.partitionBy(INPUT)
+        write_once(arrived, f"{self._folder}/{batch_number}", by_input.parquet)
         old, new = self._folders(batch_number)
         everything = {name: old[name] + new[name] for name in self._names}
         hot_keys = self._hot_keys(everything)

@@ -17,6 +17,8 @@ from millrace.options import Options, find_option, folder_behind, merge_options
 from millrace.sources.base import ReadContext, Source
 from millrace.sources.files import FileSource
 
+CONNECTOR = "kafka"
+
 # The columns of a record: their names here, their types, and their names in the Kafka connector.
 RECORD_COLUMNS = {
     "topic": ("string", "topic"),
@@ -51,7 +53,7 @@ class TopicSource(Source):
 
     def __post_init__(self):
         if sum(bool(find_option(self.options, name)) for name in SUBSCRIPTION_OPTIONS) != 1:
-            raise InvalidJob(f"a topic source needs exactly one of {', '.join(SUBSCRIPTION_OPTIONS)}")
+            raise InvalidJob(f"a topic source needs exactly one of {SUBSCRIPTION_OPTIONS}")
         if unknown := [name for name in self.keep if name not in RECORD_COLUMNS]:
             raise InvalidJob(f"a record has no {unknown}; choose from {list(RECORD_COLUMNS)}")
 
@@ -73,10 +75,11 @@ class TopicSource(Source):
         if not context.streaming and self._starting_offsets.lower() == "latest":
             # Nothing lies beyond the latest offsets yet, so a static read takes what is retained.
             options = merge_options(options, {"startingOffsets": "earliest"})
-        messages = context.reader.format("kafka").options(**options).load()
-        return messages.select(
+        messages = context.reader.format(CONNECTOR).options(**options).load()
+        columns = [
             F.col(theirs).cast(kind).alias(ours) for ours, (kind, theirs) in RECORD_COLUMNS.items()
-        )
+        ]
+        return messages.select(*columns)
 
     def _from_folder(self, context: ReadContext, folder: str) -> DataFrame:
         options = merge_options(self.options, {"recursiveFileLookup": True})
@@ -103,18 +106,20 @@ class TopicSource(Source):
         if pattern := find_option(self.options, "subscribePattern"):
             return topic.rlike(rf"\A(?:{pattern})\z")
         assigned = json.loads(find_option(self.options, "assign"))
-        tests = [(topic == name) & F.col("partition_no").isin(nos) for name, nos in assigned.items()]
-        return reduce(or_, tests)
+        number = F.col("partition_no")
+        return reduce(or_, ((topic == name) & number.isin(assigned[name]) for name in assigned))
 
     def _start_offset(self) -> Column:
         """Where reading begins, as an aggregate over the present records of one partition."""
         end = F.max("record_offset") + 1
         if self._starting_time:
-            return F.coalesce(first_offset_from(F.timestamp_millis(F.lit(int(self._starting_time)))), end)
+            instant = F.timestamp_millis(F.lit(int(self._starting_time)))
+            return F.coalesce(first_offset_from(instant), end)
         if self._starting_offsets.lower() == "latest":
             return end
         given = F.from_json(F.lit(self._starting_offsets), "map<string, map<string, bigint>>")
-        offset = F.try_element_at(F.try_element_at(given, "topic"), F.col("partition_no").cast("string"))
+        of_topic = F.try_element_at(given, F.col("topic"))
+        offset = F.try_element_at(of_topic, F.col("partition_no").cast("string"))
         return F.when(offset == LATEST_OFFSET, end).otherwise(offset)
 
 

@@ -18,11 +18,11 @@ from millrace.checkpoint import Pins
 from millrace.errors import InvalidJob
 from millrace.operators import apply_steps
 from millrace.plans.job import AVAILABLE_NOW, Job
-from millrace.sinks import Batch, FileSink
-from millrace.sinks.base import batch_writer
+from millrace.sinks import FileSink
 from millrace.sources import HistoryJoin, ReadContext
 from millrace.sources.history import JoinHistory
 from millrace.storage import CHECKPOINT_DIR_SETTING
+from millrace.streaming.batches import Batch, batch_writer
 from millrace.streaming.listeners import EventRecorder
 from millrace.streaming.session import job_session
 
@@ -74,7 +74,9 @@ def checkpoint_of(spark: SparkSession, job: Job) -> str:
     return f"{shared}/{job.name}"
 
 
-def _writer(session: SparkSession, job: Job, checkpoint: str) -> tuple[DataStreamWriter, StructType]:
+def _writer(
+    session: SparkSession, job: Job, checkpoint: str
+) -> tuple[DataStreamWriter, StructType]:
     """The job's source, steps and sink put together, and the schema of what it writes."""
     context = ReadContext(session, Pins.in_checkpoint(session, checkpoint))
     if not isinstance(job.source, HistoryJoin):
