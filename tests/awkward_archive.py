@@ -49,7 +49,7 @@ def time(minutes, microseconds=0):
 
 
 def _some_time(rng):
-    """Near a midnight, and on or just beside a whole minute, so that borders and ties are common."""
+    """Near a midnight, and on or just beside a whole minute, so borders and ties abound."""
     minutes = rng.randrange(5) * DAY + rng.choice([-130, -70, -60, -20, -11, -10, -9, -1, 0, 1, 50])
     return time(minutes, rng.choice([0, 0, 0, 1, -1, 500, 30_000_000]))
 
@@ -177,7 +177,8 @@ def topic_records(rng):
             json.dumps(_report(3, durationMs=None, timestamp=None)),
         ],
     }
-    undecodable = [None, b"\xed\xa0\x80 \xf0\x9f\x99 \xc3", line.encode().replace(b"kim", b"k\xe9m")]
+    in_latin_1 = line.replace("kim", "kém").encode("latin-1")
+    undecodable = [None, b"\xed\xa0\x80 \xf0\x9f\x99 \xc3", in_latin_1]
     return [
         (topic, number % 3, 10 + number * 7, None, payload, _some_time(rng))
         for topic, messages in texts.items()
@@ -203,10 +204,13 @@ def people_events(rng):
         )
 
     activities = ["pay", "pay", "cart", "error", "pay ", "VIEW", "", None]
-    rows = [event(n, rng.choice([None, n]), rng.choice(activities), _timing(rng)) for n in range(500)]
+    rows = [
+        event(n, rng.choice([None, n]), rng.choice(activities), _timing(rng)) for n in range(500)
+    ]
     for session, step in [(1000, 1), (1001, 0), (1002, -1), (None, 1)]:
         rows += [
-            event(600 + n, session, stage, (time(n * step), time(60))) for n, stage in enumerate(STAGES)
+            event(600 + n, session, stage, (time(n * step), time(60)))
+            for n, stage in enumerate(STAGES)
         ]
     return [*rows, *rows[::7], (*[None] * 12, time(0))]
 
@@ -279,10 +283,8 @@ def batch_progress(rng):
                     rng.choice([f"place{(job + 1) % 3}"] * 5 + [f"place{job}", None]),
                 )
             )
-    long_chain = [
-        (f"link{n}", f"l{n}", None, 0, time(n), 0, None, None, None, [], [(f"p{n}", 0, 0, 0)], f"p{n + 1}")
-        for n in range(9)
-    ]
+    idle = (None, 0, time(0), 0, None, None, None, [])
+    long_chain = [(f"link{n}", f"l{n}", *idle, [(f"p{n}", 0, 0, 0)], f"p{n + 1}") for n in range(9)]
     return rows + rows[::6] + long_chain
 
 
@@ -306,12 +308,15 @@ def metrics_files(rng):
 
 def events(rng):
     types = ["view", "click", "error", "Error", "", None]
-    rows = [(n, _timing(rng)[0], rng.choice([1, 1, 2, None]), rng.choice(types)) for n in range(200)]
+    rows = [
+        (n, _timing(rng)[0], rng.choice([1, 1, 2, None]), rng.choice(types)) for n in range(200)
+    ]
     return rows + rows[::9]
 
 
 def documents(rng):
-    return [(n - 3, text, ["en", "DÉ", "", None][n % 4], TEXTS[n // 2]) for n, text in enumerate(TEXTS)]
+    languages = ["en", "DÉ", "", None]
+    return [(n - 3, text, languages[n % 4], TEXTS[n // 2]) for n, text in enumerate(TEXTS)]
 
 
 def lineitem(rng):

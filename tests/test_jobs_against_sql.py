@@ -54,8 +54,10 @@ EXPECTED = {
     joins.joined_feeds_to_console: joins_sql.PEOPLE_ON_ROSTER,
     joins.roster_joined_with_topic: joins_sql.ROSTER_ACTIVITIES,
     joins.equi_join: joins_sql.EVENTS_WITH_EARLIER_CHANGES,
+    joins.daily_equi_join: joins_sql.EARLIER_CHANGES_BY_RUN,
     joins.interval_join: joins_sql.FOLLOWED_UP_EVENTS,
     joins.interval_join_late_rows: joins_sql.TIMELY_PAIRS,
+    joins.followup_then_payment_join: joins_sql.RECOVERED_CARTS,
     joins.multi_join: joins_sql.EVENTS_AWAY_FROM_HOME,
     joins.pre_join_steps: joins_sql.ACCEPTED_PAYMENTS,
     joins.view_then_click_join: joins_sql.VIEWS_WITH_CLICKS,
@@ -96,6 +98,7 @@ EXPECTED = {
     health.metrics_file_split: health_sql.SINGLE_REPORTS,
     health.metrics_file_outcomes: health_sql.DAILY_OUTCOMES,
     health.hourly_throughput: health_sql.HOURLY_THROUGHPUT,
+    health.metrics_topic_throughput: health_sql.PUBLISHED_THROUGHPUT,
     health.batch_cost_fit: health_sql.BATCH_COSTS,
     health.restart_audit: health_sql.AUDITED_RUNS,
     health.offset_continuity: health_sql.OFFSET_BREAKS,
@@ -103,6 +106,7 @@ EXPECTED = {
     health.watermark_stall_by_run: health_sql.LONGEST_STALLS,
     health.feed_lineage: health_sql.SHORTEST_CHAINS,
     health.lateness_profile: health_sql.LATE_ROWS_BY_DELAY,
+    health.join_key_profile: health_sql.COSTLIEST_NAMES,
 }
 
 
