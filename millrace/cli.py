@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import logging
+import signal
 import sys
+import threading
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -17,6 +19,7 @@ from millrace.plans.job import AVAILABLE_NOW, Job
 from millrace.streaming.runner import backfill, output_schema, run_jobs
 
 JOB_FAILED, JOB_REFUSED = 1, 2
+STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
 
 def _parameter(text: str) -> tuple[str, str]:
@@ -34,7 +37,13 @@ def _check(spark: SparkSession, jobs: Sequence[Job], _: argparse.Namespace) -> N
 def _run(spark: SparkSession, jobs: Sequence[Job], arguments: argparse.Namespace) -> None:
     if arguments.once:
         jobs = [replace(job, trigger=AVAILABLE_NOW) for job in jobs]
-    run_jobs(spark, jobs)
+    stop = threading.Event()
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in STOP_SIGNALS}
+    try:
+        run_jobs(spark, jobs, stop)
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
 
 
 def _backfill(spark: SparkSession, jobs: Sequence[Job], arguments: argparse.Namespace) -> None:
@@ -62,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("check", _check, "check jobs and print their columns, writing nothing")
-    run = command("run", _run, "run jobs side by side")
+    run = command("run", _run, "run jobs side by side, until interrupted")
     run.add_argument("--once", action="store_true", help="stop when the waiting input is done")
     history = command("backfill", _backfill, "load all present input as one static batch")
     history.add_argument("--load", default="history", help="a name under which it loads only once")

@@ -29,7 +29,7 @@ def hourly_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def metrics_topic_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Report the same straight from the JSON that jobs publish on the metrics topic."""
+    """Report hourly throughput straight from the JSON that jobs publish on the metrics topic."""
     messages = Replay(spark, sf_dir, "metrics_topic_throughput").topic("metrics").snapshot(spark)
     return throughput.per_hour(reports.from_json(messages))
 

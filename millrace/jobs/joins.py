@@ -110,7 +110,7 @@ def equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run that join once a day. Each run appends the pairs whose later row came that day."""
+    """Run `equi_join` once a day. Each run appends the pairs whose later row came that day."""
     replay = Replay(spark, sf_dir, "daily_equi_join")
     events = replay.deliveries("people_events", DAY_BREAKS, EVENT_COLUMNS)
     changes = replay.deliveries("account_changes", DAY_BREAKS, CHANGE_COLUMNS, "logged_at")

@@ -134,11 +134,13 @@ def run_job(spark: SparkSession, job: Job, stop: threading.Event | None = None)
                 raise
 
 
-def run_jobs(spark: SparkSession, jobs: Sequence[Job]) -> list[JobRun]:
+def run_jobs(
+    spark: SparkSession, jobs: Sequence[Job], stop: threading.Event | None = None
+) -> list[JobRun]:
     """Run jobs side by side. One that fails does not stop the others, and is raised after them."""
     if len({checkpoint_of(spark, job) for job in jobs}) != len(jobs):
         raise InvalidJob("jobs that run side by side cannot share a checkpoint")
-    stop = threading.Event()
+    stop = stop or threading.Event()
     with ThreadPoolExecutor(max(1, len(jobs)), "job") as threads:
         try:
             runs = [
@@ -146,8 +148,9 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job]) -> list[JobRun]:
                 for job in jobs
             ]
             wait(runs)
-        finally:
+        except BaseException:
             stop.set()
+            raise
     return [run.result() for run in runs]
 
 
