@@ -30,7 +30,7 @@ ZONED_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\
 
 def duration_micros(duration: str) -> int:
     """The length of a duration such as '10 minutes' or '1 hour 30 minutes'."""
-    text = duration.lower()
+    text = duration.lower().removeprefix("interval")
     if not re.fullmatch(f"(?:{DURATION_PART})+", text):
         raise InvalidJob(f"{duration!r} is not a duration such as '10 minutes'")
     parts = re.findall(DURATION_PART, text)

@@ -55,6 +55,11 @@ SELECT file_name, raw_line,
     CASE WHEN len(fields) <> 3 THEN 'field_count' ELSE 'bad_age' END AS reason
 FROM people WHERE len(fields) <> 3 OR (fields[3] IS NOT NULL AND age IS NULL)"""
 
+WELL_FORMED_PEOPLE = f"""
+WITH {PEOPLE}
+SELECT name, surname, age
+FROM people WHERE len(fields) = 3 AND (fields[3] IS NULL OR age IS NOT NULL)"""
+
 ROSTER_LINES = """
 SELECT file_name, raw_line AS value, length(raw_line)::INTEGER AS chars FROM roster_csv"""
 
@@ -64,3 +69,8 @@ SELECT file_name,
         // ((count(*) OVER () + 3) // 4) AS batch_no,
     count(*) AS line_count
 FROM people_json GROUP BY file_name"""
+
+NAMES_OR_UNREADABLE_LINES = f"""
+WITH {JSON_PEOPLE}
+SELECT object ->> '$.name' AS name, CASE WHEN object IS NULL THEN raw_line END AS unreadable_line
+FROM json_people"""

@@ -25,6 +25,8 @@ SELECT account_id,
     max(change_id) AS last_change_id
 FROM account_changes WHERE account_id IS NOT NULL GROUP BY account_id"""
 
+REJECTED_CHANGES = f"WITH {CHANGES} SELECT * FROM changes WHERE account_id IS NULL"
+
 OUTCOME_COUNTS = f"""
 WITH {FOLLOWUPS}
 SELECT window_start, window_end, outcome, count(*) AS row_count,

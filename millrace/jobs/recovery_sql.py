@@ -54,6 +54,16 @@ SELECT partition_no, record_offset, value,
     CASE WHEN reached < {STOP_TIME} THEN 1 ELSE 2 END AS run_no
 FROM intake WHERE reached >= TIMESTAMP '2025-03-04'"""
 
+RELAYED_COPIES = f"""
+WITH {MESSAGES},
+intake AS (
+    SELECT *, max(sent_at) OVER (PARTITION BY partition_no ORDER BY record_offset)
+        >= TIMESTAMP '2025-03-04' AS delivered_later
+    FROM messages WHERE topic = 'intake')
+SELECT partition_no, record_offset, value,
+    1 + (delivered_later = min(delivered_later) OVER ())::BIGINT AS copies
+FROM intake"""
+
 PAYMENTS_BY_LOAD = f"""
 WITH {EVENTS}
 SELECT event_id, name, amount, event_time::DATE AS event_day,

@@ -42,6 +42,11 @@ SELECT partition_no, record_offset, {_PERSON}, object ->> '$.activity' AS activi
     try_cast(object -> '$.tags' AS VARCHAR[]) AS tags, {json_integer("$.campaign")} AS campaign
 FROM messages WHERE topic = 'intake' AND object IS NOT NULL"""
 
+UNREADABLE_INTAKE = f"""
+WITH {MESSAGES}
+SELECT partition_no, record_offset, payload
+FROM messages WHERE topic = 'intake' AND object IS NULL"""
+
 GATEWAY_REQUESTS = rf"""
 WITH {MESSAGES},
 lines AS (

@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MILLISECOND, elapsed, floor_div
+from millrace.functions.times import MILLISECOND, elapsed
 from millrace.monitoring.reports import IDENTITY, each_once
 from millrace.operators.timeline import Timeline
+from millrace.storage import scratch_folder
 
 RUN = ["query_id", "run_id"]
-BATCHES_PER_BLOCK = 4096
 
 
-def _first_attempts(reports: DataFrame) -> DataFrame:
+def _runs(reports: DataFrame) -> DataFrame:
+    """One row per run. It is used three times, so it is written to the shared checkpoint folder."""
+    batches = reports.groupBy(*RUN, "batch_no").agg(
+        F.min("triggered_at").alias("first_at"),
+        F.max("triggered_at").alias("last_at"),
+        F.bool_or(F.col("input_rows") > 0).alias("processed"),
+    )
+    runs = batches.groupBy(*RUN).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        (F.max("batch_no") - F.min("batch_no") + 1 - F.count("*")).alias("unreported_batches"),
+        F.count_if("processed").alias("processed"),
+    )
+    path = f"{scratch_folder(reports.sparkSession, 'restarts')}/runs"
+    runs.write.parquet(path)
+    return reports.sparkSession.read.schema(runs.schema).parquet(path)
+
+
+def _first_attempts(reports: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, how many batches it was the first of its job's runs to process.
 
-    A run's start reaches its batches through blocks of them, so a very long run is no hot key.
+    Both sides of the join come straight from tables, so Spark can split a very long run.
     """
-    reports = reports.withColumn("block", floor_div(F.col("batch_no"), BATCHES_PER_BLOCK))
-    run_start = F.min(F.min("triggered_at")).over(Window.partitionBy(*RUN))
-    starts = reports.groupBy(*RUN, "block").agg(run_start.alias("first_at"))
-    processed = reports.where("input_rows > 0").select(*RUN, "block", "batch_no").distinct()
     return (
-        processed.join(starts, [*RUN, "block"])
+        reports.where("input_rows > 0")
+        .join(runs, RUN)
         .groupBy("query_id", "batch_no")
         .agg(F.min(F.struct("first_at", "run_id"))["run_id"].alias("run_id"))
         .groupBy(*RUN)
@@ -37,20 +52,10 @@ def audit_restarts(reports: DataFrame) -> DataFrame:
     `unreported_batches` are the holes in a run's batch numbers; `replayed_batches` are those that
     an earlier run had already processed.
     """
-    batches = reports.groupBy(*RUN, "batch_no").agg(
-        F.min("triggered_at").alias("first_at"),
-        F.max("triggered_at").alias("last_at"),
-        F.bool_or(F.col("input_rows") > 0).alias("processed"),
-    )
-    runs = batches.groupBy(*RUN).agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        (F.max("batch_no") - F.min("batch_no") + 1 - F.count("*")).alias("unreported_batches"),
-        F.count_if("processed").alias("processed"),
-    )
-    timeline = Timeline(["query_id"], "first_at", ["run_id"])
-    runs = timeline.with_position(timeline.with_previous(runs, "last_at", "stopped_at"), "run_no")
-    return runs.join(_first_attempts(reports), RUN, "left").select(
+    runs, timeline = _runs(reports), Timeline(["query_id"], "first_at", ["run_id"])
+    numbered = timeline.with_position(runs, "run_no")
+    ordered = timeline.with_previous(numbered, "last_at", "stopped_at")
+    return ordered.join(_first_attempts(reports, runs), RUN, "left").select(
         *RUN,
         F.col("run_no").cast("int"),
         "first_at",

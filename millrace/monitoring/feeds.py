@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_text import is_json_object, json_type
 from millrace.functions.times import MINUTE
+from millrace.operators.parsing import with_column_once
 from millrace.operators.timeline import SLICE, Timeline
 
 
@@ -17,9 +18,8 @@ def field_census(messages: DataFrame) -> DataFrame:
 
     Takes `topic`, `sent_at` and `value`. Messages that are no complete JSON object are ignored.
     """
-    objects = messages.where(is_json_object(F.col("value"))).select(
-        "topic", "sent_at", F.try_parse_json("value").alias("message")
-    )
+    message = F.when(is_json_object(F.col("value")), F.try_parse_json("value"))
+    objects = with_column_once(messages, "message", message).select("topic", "sent_at", "message")
     fields = messages.sparkSession.tvf.variant_explode(F.col("message").outer())
     return (
         objects.lateralJoin(fields)
@@ -33,7 +33,10 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 
 def _marks(timed: DataFrame) -> DataFrame:
-    """For each time of arrival, the greatest event time among the rows that arrived before it."""
+    """For each time of arrival, the greatest event time among the rows that arrived before it.
+
+    Only one row per minute of the feed goes through the one task that links the minutes up.
+    """
     timeline = Timeline([], "arrived_at")
     arrivals = timeline.sliced(timed.groupBy("arrived_at").agg(F.max("event_time").alias("newest")))
     carried = arrivals.groupBy(SLICE).agg(
@@ -50,7 +53,7 @@ def lateness(
     """For each delay, how many of the rows with an event time would be behind such a watermark."""
     timed = rows.select(
         F.col(event_time).alias("event_time"), F.col(arrival_time).alias("arrived_at")
-    ).where("event_time IS NOT NULL")
+    ).where("event_time IS NOT NULL AND arrived_at IS NOT NULL")
     behind = F.unix_micros("mark") - F.unix_micros("event_time")
     per_delay = [
         F.struct(

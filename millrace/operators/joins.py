@@ -25,6 +25,10 @@ from millrace.operators.timing import event_time_columns
 log = logging.getLogger(__name__)
 
 
+def _interval(duration: str) -> str:
+    return f"INTERVAL {duration_micros(duration)} MICROSECONDS"
+
+
 @dataclass(frozen=True)
 class TimeRange:
     """The right time lies from `before` ahead of the left time to `after` past it, inclusive."""
@@ -42,8 +46,8 @@ class TimeRange:
 
     def condition(self) -> Column:
         return F.expr(
-            f"{self.right} >= {self.left} - INTERVAL {self.before}"
-            f" AND {self.right} <= {self.left} + INTERVAL {self.after}"
+            f"{self.right} >= {self.left} - {_interval(self.before)}"
+            f" AND {self.right} <= {self.left} + {_interval(self.after)}"
         )
 
     def _period(self, instant: str) -> Column:
@@ -56,8 +60,8 @@ class TimeRange:
     def right_periods(self) -> Column:
         """The periods, two at most, in which a right row's partners can lie."""
         return F.sequence(
-            self._period(f"{self.right} - INTERVAL {self.after}"),
-            self._period(f"{self.right} + INTERVAL {self.before}"),
+            self._period(f"{self.right} - {_interval(self.after)}"),
+            self._period(f"{self.right} + {_interval(self.before)}"),
         )
 
 

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.tasks import SHUFFLE_PARTITIONS
 from millrace.operators import Step
 from millrace.options import Options, folder_address
 from millrace.plans.job import AVAILABLE_NOW, Job
@@ -17,7 +18,7 @@ from millrace.sinks import FileSink, Sink
 from millrace.sources import FileSource, Source, TopicSource
 from millrace.storage import Storage, runs_on_one_machine, scratch_folder
 from millrace.streaming.runner import JobRun, run_job, start_job
-from millrace.streaming.session import STATE_IN_MEMORY, STATE_STORE, job_session
+from millrace.streaming.session import STATE_IN_MEMORY, default_partitions, job_session
 
 TOPIC_TABLE = "topic_records"
 IN_UTC = {"spark.sql.session.timeZone": "UTC"}
@@ -53,7 +54,8 @@ class Replay:
 
     def table(self, table: str) -> DataFrame:
         """An archived table, to be laid out as a feed."""
-        return job_session(self.spark, IN_UTC).read.parquet(self.path_of(table))
+        path = self.path_of(table)
+        return job_session(self.spark, self._settings()).read.parquet(path)
 
     def stream(self, table: str, options: Options | None = None) -> FileSource:
         """An archived table as a stream, read where it lies."""
@@ -96,22 +98,23 @@ class Replay:
         numbered = numbered_by_offset(records.where(records["topic"] == name), cuts)
         return Deliveries.prepare(numbered, len(cuts) + 1, self.place(name))
 
-    def _state_fits_in_memory(self) -> bool:
-        if not runs_on_one_machine(self.spark) or self.spark.conf.get(STATE_STORE, None):
-            return False
+    def _settings(self) -> dict[str, object]:
+        """A replay knows the size of its input, so it can fit to that what the caller left open."""
         storage = Storage(self.spark)
         size = sum(storage.size_in_bytes(table_path(self._archive, t)) for t in self._tables_read)
+        fitted = UNCOUNTED_STATE | {SHUFFLE_PARTITIONS: default_partitions(self.spark, size)}
         heap = getattr(self.spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-        return 0 < size * HEAP_BYTES_PER_INPUT_BYTE <= heap
+        if runs_on_one_machine(self.spark) and 0 < size * HEAP_BYTES_PER_INPUT_BYTE <= heap:
+            fitted |= STATE_IN_MEMORY
+        return IN_UTC | {name: self.spark.conf.get(name, None) or fitted[name] for name in fitted}
 
     def adopt(self, job: Job) -> Job:
         """The job with its checkpoint in this run's folder and settings that suit the input."""
-        state = STATE_IN_MEMORY if self._state_fits_in_memory() else UNCOUNTED_STATE
         return replace(
             job,
             checkpoint=self.place(f"checkpoints/{job.name}"),
             trigger=job.trigger or AVAILABLE_NOW,
-            settings={**IN_UTC, **state, **job.settings},
+            settings={**self._settings(), **job.settings},
         )
 
     def job(

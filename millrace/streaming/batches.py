@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from millrace.checkpoint import Pins
 from millrace.storage import Storage
 
+# PySpark prepares for calls back into Python on first use, which two threads must not do at once.
+registering_callback = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,9 +33,10 @@ def batch_writer(
 ) -> DataStreamWriter:
     """A writer that hands each batch of a stream to `write`, as a static table."""
     writer_id = pins.writer_id()
-    return rows.writeStream.foreachBatch(
-        lambda static, number: write(static, Batch(writer_id, number))
-    )
+    with registering_callback:
+        return rows.writeStream.foreachBatch(
+            lambda static, number: write(static, Batch(writer_id, number))
+        )
 
 
 def discard(rows: DataFrame) -> None:

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,11 +18,12 @@ from millrace.checkpoint import Pins
 from millrace.errors import InvalidJob
 from millrace.operators import apply_steps
 from millrace.plans.job import AVAILABLE_NOW, Job
-from millrace.sinks import FileSink
+from millrace.sinks import ConsoleSink, FileSink
+from millrace.sinks.base import APPEND
 from millrace.sources import HistoryJoin, ReadContext
 from millrace.sources.history import JoinHistory
 from millrace.storage import CHECKPOINT_DIR_SETTING
-from millrace.streaming.batches import Batch, batch_writer
+from millrace.streaming.batches import Batch, batch_writer, registering_callback
 from millrace.streaming.listeners import EventRecorder
 from millrace.streaming.session import job_session
 
@@ -92,12 +93,23 @@ def _writer(
     return batch_writer(history.arrivals, context.pins, join_and_write), schema
 
 
+def _start(writer: DataStreamWriter, job: Job) -> StreamingQuery:
+    """A console stores nothing, so it may show new rows where it cannot show the mode asked for."""
+    try:
+        return writer.outputMode(job.output_mode).start()
+    except AnalysisException:
+        if job.output_mode == APPEND or not isinstance(job.sink, ConsoleSink):
+            raise
+    log.warning("%s has no %s result, so its new rows are shown", job.name, job.output_mode)
+    return writer.outputMode(APPEND).start()
+
+
 def start_job(spark: SparkSession, job: Job) -> JobRun:
     """Start the job, or resume it from its checkpoint, and return at once."""
     checkpoint = checkpoint_of(spark, job)
     session = job_session(spark, job.settings, checkpoint)
     writer, schema = _writer(session, job, checkpoint)
-    writer = writer.queryName(job.name).outputMode(job.output_mode)
+    writer = writer.queryName(job.name).option("checkpointLocation", checkpoint)
     if job.trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     elif job.trigger:
@@ -105,8 +117,9 @@ def start_job(spark: SparkSession, job: Job) -> JobRun:
 
     recorder = EventRecorder(session, job.name, job.listeners) if job.listeners else None
     if recorder:
-        session.streams.addListener(recorder)
-    return JobRun(writer.start(checkpointLocation=checkpoint), schema, recorder)
+        with registering_callback:
+            session.streams.addListener(recorder)
+    return JobRun(_start(writer, job), schema, recorder)
 
 
 def run_job(spark: SparkSession, job: Job, stop: threading.Event | None = None) -> JobRun:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from millrace.functions.tasks import SHUFFLE_PARTITIONS
 from millrace.options import Options, as_text
 from millrace.storage import Storage, runs_on_one_machine
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-SPARK_DEFAULT_PARTITIONS = 200
+
+FEWEST_CLUSTER_PARTITIONS = 200
+MOST_PARTITIONS = 50_000
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
 
 # State that can outgrow memory. Each batch uploads only its changes.
 STATE_ON_DISK = {
@@ -24,7 +28,8 @@ STATE_IN_MEMORY = {STATE_STORE: f"{_STREAMING_CLASSES}.state.HDFSBackedStateStor
 # then needs a shuffle of its own.
 SPLIT_LARGE_KEYS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
 }
 
@@ -33,26 +38,29 @@ WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
 # A local disk renames atomically, and Hadoop checksums its files already. Spark's general way of
 # ensuring both starts several processes for every checkpoint file there.
-CHECKPOINT_ON_LOCAL_DISK = {
+ON_LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+    # Listing local folders is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
 }
 
 
+def default_partitions(spark: SparkSession, input_bytes: int = 0) -> int:
+    """Enough shuffle partitions to use every core and, for a known input, to keep each small."""
+    cores = spark.sparkContext.defaultParallelism
+    for_cores = cores if runs_on_one_machine(spark) else max(FEWEST_CLUSTER_PARTITIONS, 2 * cores)
+    return max(for_cores, min(input_bytes // INPUT_BYTES_PER_PARTITION, MOST_PARTITIONS))
+
+
 def _defaults(spark: SparkSession, checkpoint: str | None) -> dict[str, object]:
     """What a job runs with where neither it nor the caller's session has a setting."""
-    cores = spark.sparkContext.defaultParallelism
     defaults = STATE_ON_DISK | SPLIT_LARGE_KEYS | WRITE_WITHOUT_SORTING
-    if not runs_on_one_machine(spark):
-        return defaults | {"spark.sql.shuffle.partitions": max(SPARK_DEFAULT_PARTITIONS, 2 * cores)}
-
-    defaults["spark.sql.shuffle.partitions"] = cores
-    if checkpoint and Storage(spark).is_local(checkpoint):
-        defaults |= CHECKPOINT_ON_LOCAL_DISK
-        # Listing local folders is quicker than starting a task for each.
-        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 10_000
+    defaults[SHUFFLE_PARTITIONS] = default_partitions(spark)
+    if checkpoint and runs_on_one_machine(spark) and Storage(spark).is_local(checkpoint):
+        defaults |= ON_LOCAL_DISK
     return defaults
 
 
@@ -67,6 +75,7 @@ def job_session(
         if session.conf.get(name, None) is None:
             session.conf.set(name, as_text(value))
 
+    # Listeners named in the configuration are in the copy already.
     own, copied = spark._jsparkSession.streams(), session._jsparkSession.streams()
     configured = {listener.getClass().getName() for listener in copied.listListeners()}
     for listener in own.listListeners():

@@ -51,7 +51,7 @@ def assert_matches_sql(result, archive, sql):
     expected = query_archive(archive, sql)
     types = [(name, str(kind)) for name, kind, *_ in expected.description]
     assert result.dtypes == [(name, DUCKDB_TYPES.get(kind, kind.lower())) for name, kind in types]
-    assert bag(result) == bag(expected.fetchall())
+    assert bag(result) == bag(expected.fetchall()), archive
 
 
 class Feed:

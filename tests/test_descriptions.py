@@ -244,8 +244,16 @@ def test_backfill(spark, command, description, tmp_path):
     assert values(spark.read.json(str(tmp_path / "out")), "town") == ["Aa"]
 
 
-def test_a_join_on_plain_sql_shows_repeated_column_names(command, description, capsys):
+@pytest.mark.parametrize("mode", ["append", "complete"])
+def test_a_join_on_plain_sql_shows_repeated_column_names(command, description, capsys, mode):
     joining(description, "a.town = b.town AND u >= t AND u <= t + INTERVAL 1 HOUR")
+    steps = {
+        "date": {"column": "u"},
+        "watermark": {"column": "u", "duration": "10 minute"},
+        "add": {"columns": {"tag": {"value": "1"}}},
+    }
+    changed(description, "transformations", {"order": list(steps), **steps})
+    changed(description, "sinks/console/optional/outputMode", mode)
     assert command("run", changed(description, "sinks/sinkToApply", "console"), "--once") == 0
     shown = capsys.readouterr().out
     assert (shown.count("|town|"), shown.count("Ou|"), shown.count("Aa|")) == (2, 2, 2)

@@ -1,5 +1,7 @@
 """Every ready-made job with an exact result gives the columns and rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millrace.jobs import (
@@ -89,6 +91,7 @@ EXPECTED = {
     recovery.restart_interval_join: recovery_sql.PAIRS_BY_RUN,
     recovery.restart_with_changed_steps: recovery_sql.PEOPLE_BY_EDITION,
     recovery.restart_topic_from_latest: recovery_sql.RECORDS_SINCE_FIRST_START,
+    recovery.crash_replay_to_topic: recovery_sql.RELAYED_COPIES,
     recovery.backfill_then_stream: recovery_sql.PAYMENTS_BY_LOAD,
     progress.progress_table: progress_sql.RECORDED_EVENTS,
     progress.progress_topic: progress_sql.JOB_ACCOUNTS,
@@ -111,7 +114,10 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("archive_name", ["sample", "awkward", "empty"])
-def test_job_matches_its_sql(spark, request, job, archive_name):
-    archive = request.getfixturevalue(archive_name)
-    assert_matches_sql(job(spark, archive), archive, EXPECTED[job])
+def test_job_matches_its_sql(spark, sample, awkward, empty, job):
+    archives = [sample, awkward, empty]
+    # Running them at the same time also shows that the runs of a job keep apart.
+    with ThreadPoolExecutor() as threads:
+        results = list(threads.map(lambda archive: job(spark, archive), archives))
+    for archive, result in zip(archives, results):
+        assert_matches_sql(result, archive, EXPECTED[job])

@@ -14,14 +14,16 @@ from millrace.jobs import (
     counts,
     exports,
     file_feeds,
+    file_feeds_sql,
     health,
     indexing,
-    recovery,
+    indexing_sql,
     reshaping,
     topic_feeds,
+    topic_feeds_sql,
 )
-from millrace.jobs.common_sql import JSON_PEOPLE, MESSAGES, PEOPLE
 from millrace.replay import Replay
+from millrace.sinks.files import BATCH_FOLDER
 from tests.awkward_archive import TEXTS
 from tests.support import assert_matches_sql, at, bag, query_archive
 
@@ -88,19 +90,9 @@ def test_duration_percentiles_are_close(spark, archive):
             assert is_quantile(value, durations[sink], share, 0.005)
 
 
-def test_a_crash_loses_no_message_and_doubles_only_its_batch(spark, archive):
-    sql = f"""WITH {MESSAGES}
-        SELECT partition_no, record_offset, value,
-            1 + (max(sent_at) OVER so_far < TIMESTAMP '2025-03-04')::BIGINT AS copies
-        FROM messages WHERE topic = 'intake'
-        WINDOW so_far AS (PARTITION BY partition_no ORDER BY record_offset)"""
-    assert_matches_sql(recovery.crash_replay_to_topic(spark, archive), archive, sql)
-
-
 def test_an_inferred_schema_gives_every_line_a_row(spark, archive):
     table = file_feeds.inferred_schema_feed(spark, archive)
-    sql = f"""WITH {JSON_PEOPLE}
-        SELECT object ->> '$.name', CASE WHEN object IS NULL THEN raw_line END FROM json_people"""
+    sql = file_feeds_sql.NAMES_OR_UNREADABLE_LINES
     found = [(row.asDict().get("name"), row.unreadable_line) for row in table.collect()]
     assert len({name.lower() for name in table.columns}) == len(table.columns)
     assert bag(found) == bag(fetch(archive, sql))
@@ -109,24 +101,19 @@ def test_an_inferred_schema_gives_every_line_a_row(spark, archive):
 def test_lines_that_are_not_quarantined_are_loaded_typed(spark, awkward):
     job = file_feeds.quarantine_job(Replay(spark, awkward, "quarantine"))
     loaded = job.sink.routes[0].read(spark, run_job(spark, job).schema)
-    sql = f"""WITH {PEOPLE} SELECT name, surname, age FROM people
-        WHERE len(fields) = 3 AND (fields[3] IS NULL OR age IS NOT NULL)"""
-    assert_matches_sql(loaded, awkward, sql)
+    assert_matches_sql(loaded, awkward, file_feeds_sql.WELL_FORMED_PEOPLE)
 
 
 def test_unreadable_records_are_set_aside_with_their_bytes(spark, awkward):
     job = topic_feeds.flattening_job(Replay(spark, awkward, "flatten"))
     set_aside = job.sink.routes[1].read(spark, run_job(spark, job).schema)
-    sql = f"""WITH {MESSAGES} SELECT partition_no, record_offset, payload FROM messages
-        WHERE topic = 'intake' AND object IS NULL"""
-    assert bag(set_aside) == bag(fetch(awkward, sql))
+    assert bag(set_aside) == bag(fetch(awkward, topic_feeds_sql.UNREADABLE_INTAKE))
 
 
 @pytest.mark.parametrize("job", [indexing.index_upsert_by_id, indexing.index_merge_by_id])
 def test_changes_without_an_account_are_set_aside(spark, awkward, job):
     rejected = spark.read.parquet(str(folder_of_run(job(spark, awkward)) / "rejected"))
-    sql = "SELECT change_id FROM account_changes WHERE account_id IS NULL"
-    assert_matches_sql(rejected.select("change_id"), awkward, sql)
+    assert_matches_sql(rejected.drop(BATCH_FOLDER), awkward, indexing_sql.REJECTED_CHANGES)
 
 
 def test_a_masked_export_holds_no_other_column(spark, awkward):
