@@ -14,6 +14,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.errors import InvalidJob
 from millrace.storage import Storage
 
 Value = TypeVar("Value")
@@ -43,6 +44,14 @@ class Pins:
             storage.create_text(path, json.dumps(decide()))
         return json.loads(storage.read_text(path))
 
+    def require_same(self, name: str, value: object) -> None:
+        """Refuse to go on if `value` is not what it was at the first start."""
+        first = self.value(name, lambda: value)
+        if json.dumps(first) != json.dumps(value):
+            raise InvalidJob(
+                f"stored rows depend on the {name} {first}, so {value} needs a new checkpoint"
+            )
+
     def table(self, name: str, schema: str, decide: Callable[[], DataFrame]) -> DataFrame:
         """A table, computed on first use."""
         if not self._folder:

@@ -7,28 +7,24 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import MILLISECOND, elapsed
 from millrace.monitoring.reports import IDENTITY, each_once
+from millrace.operators.materialize import materialize
 from millrace.operators.timeline import Timeline
-from millrace.storage import scratch_folder
 
 RUN = ["query_id", "run_id"]
 
 
 def _runs(reports: DataFrame) -> DataFrame:
-    """One row per run. It is used three times, so it is written to the shared checkpoint folder."""
     batches = reports.groupBy(*RUN, "batch_no").agg(
         F.min("triggered_at").alias("first_at"),
         F.max("triggered_at").alias("last_at"),
         F.bool_or(F.col("input_rows") > 0).alias("processed"),
     )
-    runs = batches.groupBy(*RUN).agg(
+    return batches.groupBy(*RUN).agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         (F.max("batch_no") - F.min("batch_no") + 1 - F.count("*")).alias("unreported_batches"),
         F.count_if("processed").alias("processed"),
     )
-    path = f"{scratch_folder(reports.sparkSession, 'restarts')}/runs"
-    runs.write.parquet(path)
-    return reports.sparkSession.read.schema(runs.schema).parquet(path)
 
 
 def _first_attempts(reports: DataFrame, runs: DataFrame) -> DataFrame:
@@ -52,7 +48,8 @@ def audit_restarts(reports: DataFrame) -> DataFrame:
     `unreported_batches` are the holes in a run's batch numbers; `replayed_batches` are those that
     an earlier run had already processed.
     """
-    runs, timeline = _runs(reports), Timeline(["query_id"], "first_at", ["run_id"])
+    runs = materialize(_runs(reports), "runs")
+    timeline = Timeline(["query_id"], "first_at", ["run_id"])
     numbered = timeline.with_position(runs, "run_no")
     ordered = timeline.with_previous(numbered, "last_at", "stopped_at")
     return ordered.join(_first_attempts(reports, runs), RUN, "left").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_text import is_json_object, json_type
 from millrace.functions.times import MINUTE
+from millrace.operators.materialize import materialize
 from millrace.operators.parsing import with_column_once
 from millrace.operators.timeline import SLICE, Timeline
 
@@ -63,7 +64,8 @@ def lateness(
         )
         for minutes in delays_minutes
     ]
-    totals = timed.join(_marks(timed), "arrived_at").agg(F.array(*per_delay).alias("per_delay"))
+    marks = materialize(_marks(timed), "marks")
+    totals = timed.join(marks, "arrived_at").agg(F.array(*per_delay).alias("per_delay"))
     return totals.select(F.inline("per_delay"))
 
 

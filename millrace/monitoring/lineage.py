@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.storage import scratch_folder
-
-CHAIN_SCHEMA = "upstream string, downstream string, hops int"
+from millrace.operators.materialize import materialize
 
 
 def direct_links(reports: DataFrame) -> DataFrame:
@@ -41,13 +39,9 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     to the shared checkpoint folder: a lost executor costs at most that pass, and Spark plans the
     next from true sizes, splitting the join on a place that many chains run through.
     """
-    spark = links.sparkSession
-    folder = scratch_folder(spark, "lineage")
-    found, reach, passes = links.withColumn("hops", F.lit(1)), 1, []
-    while True:
-        passes.append(f"{folder}/within-{reach}")
-        found.write.parquet(passes[-1])
-        known = spark.read.schema(CHAIN_SCHEMA).parquet(*passes)
-        if known.where(F.col("hops") == reach).isEmpty():
-            return known
-        found, reach = _longer_chains(known, reach), 2 * reach
+    known = newest = materialize(links.withColumn("hops", F.lit(1)), "chains")
+    reach = 1
+    while not newest.where(F.col("hops") == reach).isEmpty():
+        newest = materialize(_longer_chains(known, reach), "chains")
+        known, reach = known.union(newest), 2 * reach
+    return known

@@ -16,6 +16,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from millrace.errors import InvalidJob
 from millrace.functions.times import SECOND, duration_micros, period_number
@@ -39,9 +40,9 @@ class TimeRange:
     before: str = "0 seconds"
 
     def __post_init__(self):
-        self._span_micros()
+        self.span_micros()
 
-    def _span_micros(self) -> int:
+    def span_micros(self) -> int:
         return duration_micros(self.before) + duration_micros(self.after)
 
     def condition(self) -> Column:
@@ -51,7 +52,7 @@ class TimeRange:
         )
 
     def _period(self, instant: str) -> Column:
-        return period_number(F.expr(instant).cast("timestamp"), max(self._span_micros(), SECOND))
+        return period_number(F.expr(instant).cast("timestamp"), max(self.span_micros(), SECOND))
 
     def left_period(self) -> Column:
         """The period that holds a left row, time being cut into periods as long as the range."""
@@ -70,9 +71,12 @@ class KeyMatch:
     """Equal keys, optionally within a time range and under a further SQL condition.
 
     `left` and `right` are one column or as many on each side, written `input.column`; the left
-    ones come from any one earlier input. Hot keys are measured unless `slices` is given. Then
-    every key's left rows are dealt over that many slices and the right input is stored that many
-    times, which suits a small right input, or a feed that has no rows to measure yet.
+    ones come from any one earlier input.
+
+    Hot keys are measured. For a feed that has no rows to measure yet, `hot_keys` names the values
+    of a one-column key that will be hot on the left. With `slices` nothing is measured: every key's
+    left rows are dealt over that many slices, and the right input, which had better be small, is
+    stored that many times.
     """
 
     left: str | Sequence[str]
@@ -80,6 +84,7 @@ class KeyMatch:
     where: str | None = None
     within: TimeRange | None = None
     slices: int | None = None
+    hot_keys: Sequence[object] = ()
 
     def __post_init__(self):
         for side in ("left", "right"):
@@ -89,6 +94,12 @@ class KeyMatch:
             raise InvalidJob(f"the keys {self.left} and {self.right} do not pair up")
         if self.slices is not None and self.slices < 1:
             raise InvalidJob("a join needs at least one slice")
+        if self.hot_keys and len(self.left) > 1:
+            raise InvalidJob("hot keys can be named only for a key of one column")
+
+    def layout(self) -> list:
+        """Everything in the match, beside hot keys, that decides where a row is stored."""
+        return [self.left, self.right, self.slices, self.within and self.within.span_micros()]
 
 
 Condition = str | KeyMatch
@@ -126,12 +137,16 @@ def check_conditions(names: Sequence[str], conditions: Sequence[Condition]) -> N
             )
 
 
+def _common_types(inputs: Mapping[str, DataFrame], match: KeyMatch) -> list[DataType]:
+    left, right = (inputs[_input_of(keys)].select(*keys) for keys in (match.left, match.right))
+    return [column.dataType for column in left.union(right).schema]
+
+
 def _comparable_keys(
     inputs: Mapping[str, DataFrame], match: KeyMatch
 ) -> tuple[list[Column], list[Column]]:
     """Both sides' keys in a common type, so that equal keys also have equal hashes."""
-    left, right = (inputs[_input_of(keys)].select(*keys) for keys in (match.left, match.right))
-    types = [column.dataType for column in left.union(right).schema]
+    types = _common_types(inputs, match)
     return (
         [F.col(key).cast(common) for key, common in zip(match.left, types)],
         [F.col(key).cast(common) for key, common in zip(match.right, types)],
@@ -161,6 +176,14 @@ def reuses_a_key(conditions: Sequence[Condition]) -> bool:
     )
 
 
+def _named_hot_keys(inputs: Mapping[str, DataFrame], match: KeyMatch) -> skew.Slices:
+    if not match.hot_keys:
+        return {}
+    [key_type] = _common_types(inputs, match)
+    spark = inputs[_input_of(match.left)].sparkSession
+    return skew.assume_hot(spark, [F.lit(value).cast(key_type) for value in match.hot_keys])
+
+
 def find_hot_keys(
     inputs: Mapping[str, DataFrame], conditions: Sequence[Condition]
 ) -> list[HotKeys]:
@@ -177,7 +200,7 @@ def find_hot_keys(
         if not measures_hot_keys(match):
             found.append(HotKeys())
             continue
-        left, right = hot[match.left], hot[match.right]
+        left, right = {**_named_hot_keys(inputs, match), **hot[match.left]}, hot[match.right]
         found.append(HotKeys(*skew.share_slices(left, right)))
         # A key that was hot on either side is hot among the joined rows, too.
         joined = {key: max(left.get(key, 1), right.get(key, 1)) for key in {*left, *right}}

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.tasks import shuffle_partitions
@@ -28,6 +28,7 @@ HOT_KEYS_PER_PARTITION = 4
 FEWEST_HOT_ROWS = 1_000
 # Slices fall on partitions by chance, so they must be much smaller than one to even out.
 SLICES_PER_PARTITION = 16
+ASSUMED_SHARE = 1 / 3
 
 
 def slices_for(share: float, partitions: int) -> int:
@@ -82,6 +83,12 @@ def measure_hot_keys(key_hashes: Sequence[DataFrame]) -> list[dict[int, int]]:
     return found
 
 
+def assume_hot(spark: SparkSession, keys: Sequence[Column]) -> dict[int, int]:
+    """The slices for constant keys that are known to be hot, though not how hot."""
+    hashes = spark.range(1).select(*map(F.xxhash64, keys)).first()
+    return dict.fromkeys(hashes, slices_for(ASSUMED_SHARE, shuffle_partitions(spark)))
+
+
 def slice_count(key_hash: Column, hot_keys: Slices, otherwise: int = 1) -> Column:
     """The number of slices of a row's key: one set lookup for each distinct number."""
     hashes_by_count = defaultdict(list)

@@ -70,6 +70,7 @@ def _condition(conditions: Section, position: int) -> Condition:
         where=match.text("where", None),
         within=_time_range(match.table("within")) if "within" in match else None,
         slices=match.number("slices", default=None),
+        hot_keys=match.texts("hotKeys", required=False),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.operators.materialize import materialize
 from millrace.sources import FileSource
 from millrace.sources.topics import PARTITION, first_offset_from
 from millrace.storage import Storage
@@ -32,8 +33,7 @@ def numbered_by_offset(records: DataFrame, cuts: Sequence[datetime]) -> DataFram
     Senders' clocks do not always rise with the offset, but a partition only grows at its end.
     """
     offsets = F.array(*(first_offset_from(F.lit(cut)) for cut in cuts))
-    # A shuffle of its own lets Spark split a large partition if this side is too big to broadcast.
-    starts = records.groupBy(*PARTITION).agg(offsets.alias("_starts")).hint("rebalance")
+    starts = materialize(records.groupBy(*PARTITION).agg(offsets.alias("_starts")), "starts")
     reached = [F.col("record_offset") >= F.col("_starts")[index] for index in range(len(cuts))]
     return records.join(starts, PARTITION).withColumn(NUMBER, _count_true(reached)).drop("_starts")
 

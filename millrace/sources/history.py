@@ -52,6 +52,7 @@ class JoinHistory:
         if any(map(event_time_columns, inputs.values())):
             raise InvalidJob("a join with its history in tables cannot have watermarks")
         self._names = list(inputs)
+        context.pins.require_same("join_layout", {"tables": self._names})
         tagged = [
             rows.select(F.lit(number).alias(INPUT), F.struct("*").alias(name))
             for number, (name, rows) in enumerate(inputs.items())

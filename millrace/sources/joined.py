@@ -27,7 +27,7 @@ class JoinedSource(Source):
     """The inner join of N inputs by N - 1 conditions. An input may itself be a join.
 
     Hot keys are measured on the rows present at the job's first start. They decide where stored
-    rows lie, so they stay fixed for the life of the checkpoint.
+    rows lie, so they stay fixed for the life of the checkpoint, as must keys, slices and ranges.
     """
 
     inputs: Sequence[JoinInput]
@@ -40,8 +40,13 @@ class JoinedSource(Source):
         joins.check_conditions(names, self.conditions)
 
     def read(self, context: ReadContext) -> DataFrame:
-        hot_keys = self._hot_keys(context) if context.streaming else None
-        return joins.join_inputs(self.read_inputs(context), self.conditions, hot_keys)
+        if not context.streaming:
+            return joins.join_inputs(self.read_inputs(context), self.conditions)
+        hot_keys = self._hot_keys(context)
+        joined = joins.join_inputs(self.read_inputs(context), self.conditions, hot_keys)
+        matches = [item for item in self.conditions if isinstance(item, joins.KeyMatch)]
+        context.pins.require_same("join_layout", {"state": [match.layout() for match in matches]})
+        return joined
 
     def read_inputs(self, context: ReadContext) -> dict[str, DataFrame]:
         """Each input by name, after its own steps."""

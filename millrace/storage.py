@@ -102,9 +102,9 @@ class Storage:
     def append_text(self, path: str, text: str) -> None:
         """Add to the end of a file, creating it if needed."""
         system, located = self._locate(path)
-        if self.is_local(path):
-            # Hadoop's checksummed view of a local disk cannot append; the plain view can.
-            system = system.getLocal(self._configuration).getRaw()
+        # Hadoop's checksummed view of a local disk cannot append; the plain one beneath it can.
+        while self.is_local(path) and (beneath := system.getChildFileSystems()):
+            system = beneath[0]
         stream = system.append(located) if system.exists(located) else system.create(located, False)
         with closing(stream):
             stream.write(text.encode())

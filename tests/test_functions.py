@@ -5,6 +5,7 @@ import json
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ def test_a_json_object_is_complete_exactly_if_python_reads_it(spark):
     texts += damaged_copies(whole, 3_000)
     assert applied(spark, json_text.is_json_object, texts) == list(map(is_object, texts))
 
+    fitting = "name string, device struct<kind: string>, tags array<string>"
+    for schema in (fitting, f"{fitting}, x int"):
+        parsed = applied(spark, partial(json_text.parse_object, schema=schema), texts)
+        assert [fields is not None for fields in parsed] == list(map(is_object, texts))
+
 
 def test_a_field_of_the_wrong_type_leaves_the_others(spark):
     ages = ['"41"', "41.5", "true", "2147483648", "[1]", '{"a":1}']

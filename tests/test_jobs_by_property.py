@@ -18,14 +18,18 @@ from millrace.jobs import (
     health,
     indexing,
     indexing_sql,
+    progress,
     reshaping,
     topic_feeds,
     topic_feeds_sql,
 )
-from millrace.replay import Replay
+from millrace.monitoring import events
+from millrace.options import folder_address
+from millrace.replay import Replay, read_table
+from millrace.sinks import TopicSink
 from millrace.sinks.files import BATCH_FOLDER
 from tests.awkward_archive import TEXTS
-from tests.support import assert_matches_sql, at, bag, query_archive
+from tests.support import assert_matches_sql, at, bag, query_archive, values
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -116,6 +120,18 @@ def test_changes_without_an_account_are_set_aside(spark, awkward, job):
     assert_matches_sql(rejected.drop(BATCH_FOLDER), awkward, indexing_sql.REJECTED_CHANGES)
 
 
+def test_after_a_failed_run_and_a_restart_each_row_is_there_once(spark, awkward):
+    folder = folder_of_run(progress.failed_run_report(spark, awkward))
+    copied = spark.read.parquet(str(folder / "followups")).drop(BATCH_FOLDER)
+    assert bag(copied) == bag(read_table(spark, awkward, "people_followups"))
+
+
+def test_a_relay_publishes_its_own_progress_beside_its_messages(spark, awkward):
+    folder = folder_of_run(topic_feeds.topic_to_enriched_topic(spark, awkward))
+    published = TopicSink(folder_address(str(folder / "broker")), "metrics").messages(spark)
+    assert values(events.parse_events(published), "kind") == ["progress", "started", "terminated"]
+
+
 def test_a_masked_export_holds_no_other_column(spark, awkward):
     export = reshaping.masked_feed_export(spark, awkward)
     assert spark.read.parquet(*export.inputFiles()).columns == export.columns

@@ -3,6 +3,7 @@
 import json
 import logging
 import random
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -109,6 +110,32 @@ def test_stored_rows_stay_joinable_when_another_key_turns_hot(spark, tmp_path):
     assert dict(written.groupBy("key").count().collect()) == {"early": 1_500, "late": 30_000}
 
 
+def test_a_key_named_as_hot_is_spread_though_its_rows_come_later(spark, tmp_path):
+    a, b = feeds(tmp_path)
+    source = joined(JoinedSource, [a, b], [KeyMatch("a.id", "b.id", hot_keys=["7"])])
+    job = small_job(tmp_path, source, [Select(["spark_partition_id() AS task"])])
+    b.add(("x", at(), 7))
+    run_job(spark, job)
+    a.add(*(("x", at(minute), 7) for minute in range(500)))
+    tasks = values(job.sink.read(spark, run_job(spark, job).schema), "task")
+    assert (len(tasks), len(set(tasks))) == (500, 4)
+
+
+def test_changes_that_would_strand_stored_rows_are_refused(spark, tmp_path):
+    a, b = feeds(tmp_path)
+    run_job(spark, small_job(tmp_path / "state", joined(JoinedSource, [a, b], [NEXT_HOUR])))
+    for change in ({"slices": 2}, {"within": TimeRange("a.time", "b.time", "2 hours")}):
+        edited = joined(JoinedSource, [a, b], [replace(NEXT_HOUR, **change)])
+        with pytest.raises(InvalidJob, match="needs a new checkpoint"):
+            run_job(spark, small_job(tmp_path / "state", edited))
+
+    same_key = ["a.key = b.key"]
+    run_job(spark, small_job(tmp_path / "tables", joined(HistoryJoin, [a, b], same_key)))
+    for edited in (joined(HistoryJoin, [b, a], same_key), joined(JoinedSource, [a, b], same_key)):
+        with pytest.raises(InvalidJob, match="needs a new checkpoint"):
+            run_job(spark, small_job(tmp_path / "tables", edited))
+
+
 @BOTH_KINDS
 def test_three_feeds_join_completely_in_any_order_of_arrival(spark, tmp_path, kind):
     inputs = feeds(tmp_path, "abc")
