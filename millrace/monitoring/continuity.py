@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MILLISECOND, elapsed
-from millrace.monitoring.reports import IDENTITY, each_once
+from millrace.monitoring.reports import IDENTITY, RUN, each_once
 from millrace.operators.materialize import materialize
 from millrace.operators.timeline import Timeline
 
-RUN = ["query_id", "run_id"]
-
 
 def _runs(reports: DataFrame) -> DataFrame:
     batches = reports.groupBy(*RUN, "batch_no").agg(

@@ -25,7 +25,8 @@ PROGRESS_SCHEMA = """
     sink struct<description: string>
 """
 
-IDENTITY = ["query_id", "run_id", "batch_no", "triggered_at"]
+RUN = ["query_id", "run_id"]
+IDENTITY = [*RUN, "batch_no", "triggered_at"]
 
 
 def trigger_ms() -> Column:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.monitoring.reports import each_once, sum_of
+from millrace.monitoring.reports import RUN, each_once, sum_of
 from millrace.operators.timeline import SLICE, Timeline
 
-RUN = ["query_id", "run_id"]
 TIMELINE = Timeline(RUN, "triggered_at", ["batch_no"])
 
 

@@ -11,8 +11,9 @@ from millrace.functions.times import utc_hour
 from millrace.monitoring.reports import IDENTITY, each_once, sum_of, trigger_ms
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one part in this many. All sketches of a sink meet in one
+# task, so they are no larger than that needs.
+QUANTILE_ACCURACY = 1_000
 
 
 def _timed_batches(reports: DataFrame, *columns: str) -> DataFrame:

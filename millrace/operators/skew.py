@@ -53,33 +53,32 @@ def share_slices(left: Slices, right: Slices) -> tuple[dict[int, int], dict[int,
     return left, right
 
 
+def _hot_shares(key_hashes: DataFrame, partitions: int) -> DataFrame:
+    sizes = key_hashes.toDF("key_hash").groupBy("key_hash").count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    return (
+        sizes.where(F.col("count") >= FEWEST_HOT_ROWS)
+        .select("key_hash", share.alias("share"))
+        .where(F.col("share") * partitions * HOT_KEYS_PER_PARTITION > 1)
+    )
+
+
 def measure_hot_keys(key_hashes: Sequence[DataFrame]) -> list[dict[int, int]]:
     """The slices needed in each of several static one-column tables of key hashes.
 
-    A key is hot above one part in `partitions * HOT_KEYS_PER_PARTITION`, so fewer than that many
-    keys of a table can be. Only that many, and the table's total, are fetched.
+    Only the hot keys are fetched. Each holds over one part in `partitions * HOT_KEYS_PER_PARTITION`
+    of its table, so there are fewer of them than that, however large the table is.
     """
     if not key_hashes:
         return []
     partitions = shuffle_partitions(key_hashes[0].sparkSession)
-    most_hot_keys = partitions * HOT_KEYS_PER_PARTITION
-    largest = [
-        hashes.toDF("key_hash")
-        .rollup("key_hash")
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") >= FEWEST_HOT_ROWS)
-        .orderBy(F.desc("size"))
-        .limit(most_hot_keys + 1)
-        .withColumn("table_no", F.lit(number))
+    hot = [
+        _hot_shares(hashes, partitions).withColumn("table_no", F.lit(number))
         for number, hashes in enumerate(key_hashes)
     ]
-    groups = reduce(DataFrame.union, largest).collect()
-    totals = {group.table_no: group.size for group in groups if group.key_hash is None}
     found: list[dict[int, int]] = [{} for _ in key_hashes]
-    for group in groups:
-        slices = slices_for(group.size / totals[group.table_no], partitions)
-        if group.key_hash is not None and slices > 1:
-            found[group.table_no][group.key_hash] = slices
+    for key_hash, share, table_no in reduce(DataFrame.union, hot).collect():
+        found[table_no][key_hash] = slices_for(share, partitions)
     return found
 
 

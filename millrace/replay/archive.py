@@ -98,15 +98,26 @@ class Replay:
         numbered = numbered_by_offset(records.where(records["topic"] == name), cuts)
         return Deliveries.prepare(numbered, len(cuts) + 1, self.place(name))
 
+    def _fits_in_memory(self, input_bytes: int) -> bool:
+        heap = getattr(self.spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+        is_small = 0 < input_bytes * HEAP_BYTES_PER_INPUT_BYTE <= heap
+        return is_small and runs_on_one_machine(self.spark)
+
     def _settings(self) -> dict[str, object]:
-        """A replay knows the size of its input, so it can fit to that what the caller left open."""
+        """Settings that suit the size of the input, where the caller's session has none.
+
+        A small replay never has more partitions than cores, as each costs files in every batch.
+        """
         storage = Storage(self.spark)
         size = sum(storage.size_in_bytes(table_path(self._archive, t)) for t in self._tables_read)
-        fitted = UNCOUNTED_STATE | {SHUFFLE_PARTITIONS: default_partitions(self.spark, size)}
-        heap = getattr(self.spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-        if runs_on_one_machine(self.spark) and 0 < size * HEAP_BYTES_PER_INPUT_BYTE <= heap:
+        is_small, partitions = self._fits_in_memory(size), default_partitions(self.spark, size)
+        fitted = UNCOUNTED_STATE | {SHUFFLE_PARTITIONS: partitions}
+        if is_small:
             fitted |= STATE_IN_MEMORY
-        return IN_UTC | {name: self.spark.conf.get(name, None) or fitted[name] for name in fitted}
+        settings = {name: self.spark.conf.get(name, None) or fitted[name] for name in fitted}
+        if is_small:
+            settings[SHUFFLE_PARTITIONS] = min(int(settings[SHUFFLE_PARTITIONS]), partitions)
+        return IN_UTC | settings
 
     def adopt(self, job: Job) -> Job:
         """The job with its checkpoint in this run's folder and settings that suit the input."""

@@ -23,7 +23,9 @@ PIECE = ["file_name", "piece"]
 def land_lines(lines: DataFrame, folder: str) -> None:
     """Write the lines out by file ending, without a shuffle. Which file held which is lost."""
     ending = F.regexp_extract("file_name", r"\.[A-Za-z0-9]{1,16}\z", 0)
-    lines.select(ending.alias("ending"), "raw_line").write.partitionBy("ending").text(folder)
+    # The code keeps '.csv' and '.CSV' apart on file systems that ignore case.
+    subfolder = F.concat(F.hex(ending), ending).alias("ending")
+    lines.select(subfolder, "raw_line").write.partitionBy("ending").text(folder)
 
 
 def land_lines_with_header(lines: DataFrame, folder: str) -> None:

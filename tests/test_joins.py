@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace import InvalidJob, run_job, start_job
 from millrace.operators import KeyMatch, Select, TimeRange, Watermark, WindowCount, joins, skew
 from millrace.sources import HistoryJoin, JoinedSource, JoinInput, history
+from millrace.streaming.session import STATE_IN_MEMORY
 from tests.support import Feed, at, bag, small_job, values
 
 SCHEMA = "key string, time timestamp, id int"
@@ -206,19 +207,27 @@ def test_watermarks_forget_old_rows_and_drop_late_ones(spark, tmp_path):
     assert bag(job.sink.read(spark, run.schema)) == {(1,): 50, (2,): 1}
 
 
-def test_three_watermarked_feeds_join_on_plain_sql(spark, tmp_path):
+def test_three_watermarked_feeds_lose_no_timely_row_and_forget_old_ones(spark, tmp_path):
     def timed(feed):
         name = feed.folder.name
         own_names = Select([f"key AS {name}_key", f"time AS {name}_time"])
-        steps = [own_names, Watermark(f"{name}_time", "10 minutes")]
-        return JoinInput(name, feed.add(("x", at(), 0)).source, steps)
+        return JoinInput(name, feed.source, [own_names, Watermark(f"{name}_time", "10 minutes")])
 
     conditions = [
         f"{x}_key = {y}_key AND {y}_time BETWEEN {x}_time AND {x}_time + INTERVAL 1 HOUR"
         for x, y in ("ab", "bc")
     ]
-    job = small_job(tmp_path, JoinedSource(list(map(timed, feeds(tmp_path, "abc"))), conditions))
-    assert bag(job.sink.read(spark, run_job(spark, job).schema)) == {("x", at()) * 3: 1}
+    inputs, rows = feeds(tmp_path, "abc"), [("x", at(minute)) for minute in (0, 60, 120, 600)]
+    source = JoinedSource(list(map(timed, inputs)), conditions)
+    job = small_job(tmp_path, source, settings=STATE_IN_MEMORY)
+    for row in rows:
+        for feed in inputs:
+            feed.add(row)
+        run = run_job(spark, job)
+
+    expected = [a + b + c for a, b, c in product(rows, repeat=3) if within(a, b) and within(b, c)]
+    assert bag(job.sink.read(spark, run.schema)) == bag(expected)
+    assert [state.numRowsTotal for state in run.query.lastProgress.stateOperators] == [2, 2]
 
 
 def test_a_join_of_streams_without_watermarks_warns(spark, tmp_path, caplog):
