@@ -11,14 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.checkpoint import Pins
+from millrace.errors import InvalidJob
 from millrace.functions.text import quoted
 from millrace.options import Options, merge_options
 from millrace.schemas import Schema, as_struct
 from millrace.sinks.base import APPEND, Sink
 from millrace.sources.files import FileSource
+from millrace.storage import Storage
 from millrace.streaming.batches import Batch, write_once
 
 BATCH_FOLDER = "millrace_batch"
+FILE_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,18 @@ class FileSink(Sink):
         writer = writer.format(self.format).options(**merge_options(self.options))
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
+    def _refuse_if_present(self, spark: SparkSession, other_layout: str) -> None:
+        if Storage(spark).matches_anything(f"{self.path}/{other_layout}"):
+            raise InvalidJob(f"{self.path} cannot be both shared and not: rows would be hidden")
+
     def stream_writer(self, rows: DataFrame, pins: Pins) -> DataStreamWriter:
         if self.takes_static_batches:
             return super().stream_writer(rows, pins)
+        self._refuse_if_present(rows.sparkSession, f"{BATCH_FOLDER}=*")
         return self._configure(rows.writeStream).option("path", self.path)
 
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
+        self._refuse_if_present(rows.sparkSession, FILE_LOG)
         if self.batch_column:
             rows = rows.withColumn(self.batch_column, F.lit(batch.number).cast("bigint"))
         folder = f"{self.path}/{BATCH_FOLDER}={batch.label}"

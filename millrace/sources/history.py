@@ -42,7 +42,7 @@ class HistoryJoin(JoinedSource):
     """
 
 
-class JoinHistory:
+class HistoryTables:
     """The stream of rows that arrive at a `HistoryJoin`, and the tables of those that did."""
 
     def __init__(self, join: HistoryJoin, context: ReadContext, folder: str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -21,7 +21,7 @@ from millrace.plans.job import AVAILABLE_NOW, Job
 from millrace.sinks import ConsoleSink, FileSink
 from millrace.sinks.base import APPEND
 from millrace.sources import HistoryJoin, ReadContext
-from millrace.sources.history import JoinHistory
+from millrace.sources.history import HistoryTables
 from millrace.storage import CHECKPOINT_DIR_SETTING
 from millrace.streaming.batches import Batch, batch_writer, registering_callback
 from millrace.streaming.listeners import EventRecorder
@@ -84,7 +84,7 @@ def _writer(
         rows = job.rows(context)
         return job.sink.stream_writer(rows, context.pins), rows.schema
 
-    history = JoinHistory(job.source, context, f"{checkpoint}/history")
+    history = HistoryTables(job.source, context, f"{checkpoint}/history")
     schema = apply_steps(history.no_rows(), job.steps).schema
 
     def join_and_write(arrived: DataFrame, batch: Batch) -> None:
@@ -156,11 +156,13 @@ def run_jobs(
     stop = stop or threading.Event()
     with ThreadPoolExecutor(max(1, len(jobs)), "job") as threads:
         try:
-            runs = [
-                threads.submit(inheritable_thread_target(spark)(run_job), spark, job, stop)
+            runs = {
+                threads.submit(inheritable_thread_target(spark)(run_job), spark, job, stop): job
                 for job in jobs
-            ]
-            wait(runs)
+            }
+            for run in as_completed(runs):
+                if run.exception() and not all(other.done() for other in runs):
+                    log.error("%s failed; the others go on: %s", runs[run].name, run.exception())
         except BaseException:
             stop.set()
             raise

@@ -3,6 +3,7 @@
 import json
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -167,6 +168,19 @@ def test_one_failing_job_does_not_stop_the_others(spark, tmp_path, feed):
         run_jobs(spark, [sound, sound])
 
 
+def test_a_failure_beside_an_endless_job_is_logged_at_once(spark, tmp_path, feed, caplog):
+    endless = small_job(tmp_path / "a", feed.source, trigger="1 second")
+    failing = small_job(tmp_path / "b", feed.source, [BREAKS], name="failing")
+    stop = threading.Event()
+    with ThreadPoolExecutor() as threads:
+        both = threads.submit(run_jobs, spark, [endless, failing], stop)
+        try:
+            eventually(lambda: "failing failed; the others go on" in caplog.text)
+        finally:
+            stop.set()
+    assert isinstance(both.exception(), StreamingQueryException)
+
+
 def test_history_needs_a_shared_folder_and_loads_once_per_name(spark, tmp_path, feed):
     job = small_job(tmp_path, feed.source, [WATERMARK])
     with pytest.raises(InvalidJob, match="must be shared"):

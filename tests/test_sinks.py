@@ -53,6 +53,18 @@ def test_a_shared_folder_takes_each_writers_batch_once(spark, tmp_path):
     assert bag(sink.read(spark, rows.schema)) == expected
 
 
+@pytest.mark.parametrize("shared_at_first", [False, True])
+def test_a_folder_cannot_change_its_layout(spark, tmp_path, shared_at_first):
+    def job(name, shared):
+        sink = FileSink(str(tmp_path / "out"), shared=shared)
+        return small_job(tmp_path / name, source, sink=sink)
+
+    source = Feed(tmp_path / "in", "id int").add((1,)).source
+    run_job(spark, job("first", shared_at_first))
+    with pytest.raises((InvalidJob, StreamingQueryException), match="rows would be hidden"):
+        run_job(spark, job("second", not shared_at_first))
+
+
 def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
     sink = FileSink(str(tmp_path / "out"), shared=True)
     with pytest.raises(PySparkException):

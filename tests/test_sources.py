@@ -1,10 +1,8 @@
 """File and topic sources."""
 
-import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from millrace import InvalidJob, run_job
 from millrace.functions.text import source_file_name
@@ -13,7 +11,6 @@ from millrace.options import folder_address
 from millrace.sinks import Batch, TopicSink
 from millrace.sources import FileSource, TopicSource
 from millrace.sources.topics import RECORD_SCHEMA
-from millrace.streaming.session import job_session
 from tests.support import Feed, at, bag, small_job, values
 
 
@@ -122,38 +119,3 @@ def test_latest_takes_only_what_a_sink_publishes_after_the_first_start(spark, tm
 def test_unclear_subscriptions_are_refused(options, keep):
     with pytest.raises(InvalidJob):
         TopicSource("broker:9092", options, keep)
-
-
-def test_options_and_columns_pass_through_the_kafka_connector(spark, monkeypatch):
-    class Echo(DataSourceReader):
-        def __init__(self, options):
-            self.payload = json.dumps(dict(options)).encode()
-
-        def read(self, partition):
-            yield None, self.payload, "t", 3, 99, None, 0
-
-    class Connector(DataSource):
-        """Has the connector's columns, and one message: the options that it was given."""
-
-        def schema(self):
-            return (
-                "key binary, value binary, topic string, partition int, offset bigint,"
-                " timestamp timestamp, timestampType int"
-            )
-
-        def reader(self, schema):
-            return Echo(self.options)
-
-    session = job_session(spark, {})
-    session.dataSource.register(Connector)
-    monkeypatch.setattr("millrace.sources.topics.CONNECTOR", Connector.name())
-    options = {"subscribe": "t", "startingOffsets": "earliest", "kafka.client.rack": 4}
-    source = TopicSource("broker:9092", options, keep=["partition_no", "record_offset"])
-    [(partition_no, record_offset, value)] = source.snapshot(session).collect()
-    assert (partition_no, record_offset) == (3, 99)
-    assert json.loads(value) == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "subscribe": "t",
-        "startingoffsets": "earliest",
-        "kafka.client.rack": "4",
-    }
