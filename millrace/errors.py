@@ -3,3 +3,9 @@
 
 class InvalidJob(ValueError):
     """A job or its description cannot run as written. Raised before any output exists."""
+
+
+def require_list(items: object, what: str) -> None:
+    """A lone text would pass for a list of its letters."""
+    if isinstance(items, str):
+        raise InvalidJob(f"{what} must be a list: write [{items!r}]")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import InvalidJob
+from millrace.errors import InvalidJob, require_list
 from millrace.options import as_text
 
 
@@ -47,6 +47,9 @@ class RemoveColumns:
 
     columns: Sequence[str]
 
+    def __post_init__(self):
+        require_list(self.columns, "the columns to remove")
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         qualified = [F.col(name) for name in self.columns if "." in name]
         return rows.drop(*self.columns, *qualified)
@@ -59,6 +62,7 @@ class Select:
     expressions: Sequence[str | Column]
 
     def __post_init__(self):
+        require_list(self.expressions, "the expressions to select")
         if not self.expressions:
             raise InvalidJob("a select step needs at least one expression")
 

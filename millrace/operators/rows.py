@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import InvalidJob
+from millrace.errors import InvalidJob, require_list
 
 LOT_BITS = 32
 
@@ -19,6 +19,9 @@ class Filter:
 
     conditions: Sequence[str | Column]
 
+    def __post_init__(self):
+        require_list(self.conditions, "the conditions of a filter")
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         for condition in self.conditions:
             rows = rows.where(condition)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import InvalidJob
+from millrace.errors import InvalidJob, require_list
 from millrace.functions.text import quoted
 from millrace.functions.times import duration_micros
 
@@ -40,6 +40,7 @@ class WindowCount:
     count_column: str = "count"
 
     def __post_init__(self):
+        require_list(self.keys, "the keys of a count")
         _windows_per_row(self.length, self.slide or self.length)
 
     def __call__(self, rows: DataFrame) -> DataFrame:

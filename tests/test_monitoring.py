@@ -2,9 +2,13 @@
 
 import json
 import random
+from dataclasses import replace
 
-from millrace.monitoring import events, lineage, notices, reports
-from tests.support import bag, values
+from millrace import MetricsFile, run_job, start_job
+from millrace.monitoring import continuity, events, lineage, notices, reports, state, throughput
+from millrace.operators import StampRunTime, Watermark, WindowCount
+from millrace.sinks import FileSink
+from tests.support import Feed, bag, small_job, values
 
 
 def test_lineage_equals_a_breadth_first_search(spark):
@@ -40,3 +44,29 @@ def test_reports_are_recovered_whatever_the_wording_of_the_notices(spark):
     files = spark.createDataFrame([("a.log", text)], "file_name string, log_text string")
     recovered = notices.split_reports(files)
     assert bag(recovered.select("report_no", "batch_no")) == bag([(1, 0), (2, 1)])
+
+
+def test_a_jobs_own_metrics_show_its_replay_its_stall_and_its_growth(spark, tmp_path):
+    feed, metrics = Feed(tmp_path / "in", "id int"), MetricsFile(str(tmp_path / "metrics"))
+    steps = [StampRunTime("t"), Watermark("t", "1 minute"), WindowCount("t", "1 hour", keys=["id"])]
+    only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+    # Spark's own file sink would skip the repeated batch without reading it.
+    sink = FileSink(str(tmp_path / "out"), shared=True)
+    job = small_job(
+        tmp_path, feed.source, steps, sink, listeners=[metrics], settings=only_with_input
+    )
+    with start_job(spark, replace(job, trigger=None)) as run:
+        for number in range(5):
+            feed.add((number,))
+            run.catch_up()
+    (tmp_path / "checkpoint" / "commits" / "4").unlink()
+    run_job(spark, job)
+
+    progress = reports.from_json(spark.read.text(metrics.path))
+    first_run = progress.where(progress["run_id"] == run.query.runId)
+    audit = continuity.audit_restarts(progress)
+    assert sum(values(throughput.per_hour(progress), "input_rows")) == 6
+    assert bag(audit.select("run_no", "replayed_batches")) == bag([(1, 0), (2, 1)])
+    assert values(continuity.offset_breaks(progress), "kind") == ["rewind"]
+    assert values(state.watermark_stalls(first_run), "stall_reports") == [4]
+    assert values(state.state_growth(first_run), "only_grows") == [True]

@@ -98,6 +98,8 @@ def test_rolling_up_equals_counting_in_the_long_windows(spark):
     "make",
     [
         lambda: Select([]),
+        lambda: RemoveColumns("name"),
+        lambda: Filter("age > 1"),
         lambda: WindowCount("time", "1 minute", slide="2 minutes"),
         lambda: WindowCount("time", "a while"),
         lambda: RollUp("90 minutes", "1 hour"),
