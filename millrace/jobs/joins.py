@@ -1,8 +1,8 @@
 """Jobs that join streams.
 
 Every input is narrowed to the columns needed before it is stored. A join with watermarks keeps its
-bounded past in the state store, and measures its hot keys to spread them. A join without keeps its
-whole past in tables, where Spark splits large keys as it finds them.
+bounded past in the state store, and one without keeps its whole past in tables. Both measure their
+hot keys and spread them.
 """
 
 from __future__ import annotations
@@ -237,7 +237,11 @@ def order_feeds_join(spark: SparkSession, sf_dir: str) -> DataFrame:
             feed("customer", "c_custkey", "c_name", "c_nationkey"),
             feed("nation", "n_nationkey", "n_name"),
         ],
-        ["l_orderkey = o_orderkey", "o_custkey = c_custkey", "c_nationkey = n_nationkey"],
+        [
+            KeyMatch("lineitem.l_orderkey", "orders.o_orderkey"),
+            KeyMatch("orders.o_custkey", "customer.c_custkey"),
+            KeyMatch("customer.c_nationkey", "nation.n_nationkey"),
+        ],
     )
     wide = Select([*line, "order_day", "o_orderstatus", "c_custkey", "c_name", "n_name"])
     return replay.run(replay.job(source, [wide]))

@@ -28,10 +28,12 @@ def _runs(reports: DataFrame) -> DataFrame:
 def _first_attempts(reports: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, how many batches it was the first of its job's runs to process.
 
-    Both sides of the join come straight from tables, so Spark can split a very long run.
+    Copies go before the join. Each side has a shuffle of its own, so Spark can split a long run.
     """
     return (
         reports.where("input_rows > 0")
+        .select(*RUN, "batch_no")
+        .distinct()
         .join(runs, RUN)
         .groupBy("query_id", "batch_no")
         .agg(F.min(F.struct("first_at", "run_id"))["run_id"].alias("run_id"))

@@ -11,7 +11,6 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -165,17 +164,6 @@ def measures_hot_keys(condition: Condition) -> bool:
     return isinstance(condition, KeyMatch) and condition.slices is None
 
 
-def reuses_a_key(conditions: Sequence[Condition]) -> bool:
-    """Whether a join is on the very keys by which the join before it has partitioned its rows."""
-    return any(
-        isinstance(earlier, KeyMatch)
-        and isinstance(later, KeyMatch)
-        and not (earlier.within or later.within)
-        and later.left in (earlier.left, earlier.right)
-        for earlier, later in pairwise(conditions)
-    )
-
-
 def _named_hot_keys(inputs: Mapping[str, DataFrame], match: KeyMatch) -> skew.Slices:
     if not match.hot_keys:
         return {}

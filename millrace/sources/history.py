@@ -30,8 +30,8 @@ from millrace.storage import Storage
 from millrace.streaming.batches import write_once
 
 INPUT = "input_no"
-# Below this size no key is large enough to be worth a search for it.
-FEWEST_BYTES_TO_MEASURE = 64 * 2**20
+# In a smaller batch no key is large enough to be worth a search for it.
+FEWEST_BYTES_TO_MEASURE = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,12 @@ class HistoryTables:
         Each such row has a first input from which it takes a new row. It takes old rows from the
         inputs before that one and any from those after, so it comes out exactly once.
         """
-        by_input = arrived.write.partitionBy(INPUT)
-        write_once(arrived, f"{self._folder}/{batch_number}", by_input.parquet)
+        batch_folder = f"{self._folder}/{batch_number}"
+        write_once(arrived, batch_folder, arrived.write.partitionBy(INPUT).parquet)
         old, new = self._folders(batch_number)
-        everything = {name: old[name] + new[name] for name in self._names}
-        hot_keys = self._hot_keys(everything)
+        hot_keys = self._hot_keys(batch_folder, new)
 
-        parts, choice = [], dict(everything)
+        parts, choice = [], {name: old[name] + new[name] for name in self._names}
         for name in self._names:
             choice[name] = new[name]
             if all(choice.values()):
@@ -105,10 +104,15 @@ class HistoryTables:
     ) -> DataFrame:
         return joins.join_inputs(self._tables(folders), self._conditions, hot_keys)
 
-    def _hot_keys(self, folders: Mapping[str, Sequence[str]]) -> list[joins.HotKeys] | None:
-        """Spark splits a large key by itself, except where a join reuses an earlier shuffle."""
-        if not joins.reuses_a_key(self._conditions):
-            return None
-        if self._storage.size_in_bytes(self._folder) < FEWEST_BYTES_TO_MEASURE:
+    def _hot_keys(
+        self, batch_folder: str, new: Mapping[str, Sequence[str]]
+    ) -> list[joins.HotKeys] | None:
+        """The hot keys of a large batch, by their number of rows.
+
+        Spark splits large partitions too, but it goes by compressed bytes, which hide a mass of
+        equal rows, and it cannot split a join that reuses the shuffle of the one before.
+        """
+        if self._storage.size_in_bytes(batch_folder) < FEWEST_BYTES_TO_MEASURE:
             return None
-        return joins.find_hot_keys(self._tables(folders), self._conditions)
+        tables = self._tables({name: new[name] for name in self._names})
+        return joins.find_hot_keys(tables, self._conditions)
