@@ -21,11 +21,12 @@ from millrace import (
     start_job,
     storage,
 )
+from millrace.jobs.topic_feeds import serve_topic_to_index
 from millrace.monitoring import events, reports
 from millrace.operators import Select, StampBatchTime, StampRunTime, Watermark, WindowCount
 from millrace.options import folder_address
 from millrace.replay.faults import FaultySink
-from millrace.sinks import FileSink
+from millrace.sinks import Batch, FileSink, SearchSink, TopicSink
 from millrace.streaming.listeners import Listener
 from millrace.streaming.runner import checkpoint_of
 from millrace.streaming.session import job_session
@@ -159,6 +160,21 @@ def test_an_endless_job_stops_on_request(spark, tmp_path, feed):
     assert values(job.sink.read(spark, run.schema), "id") == [1]
 
 
+def test_the_indexing_service_runs_until_it_is_stopped(spark, tmp_path):
+    brokers, nodes = (folder_address(str(tmp_path / name)) for name in ("broker", "search"))
+    TopicSink(brokers, "intake").write_batch(spark.sql("SELECT 'kim' AS name"), Batch("w", 0))
+    stop = threading.Event()
+    with ThreadPoolExecutor() as threads:
+        service = threads.submit(serve_topic_to_index, spark, brokers, nodes, str(tmp_path), stop)
+        try:
+            eventually(lambda: service.done() or list(tmp_path.glob("checkpoints/*/commits/0")))
+            assert not service.done()
+        finally:
+            stop.set()
+    service.result()
+    assert values(SearchSink("people", nodes=nodes).read(spark, "name string"), "name") == ["kim"]
+
+
 def test_one_failing_job_does_not_stop_the_others(spark, tmp_path, feed):
     sound = small_job(tmp_path / "a", feed.source)
     with pytest.raises(StreamingQueryException, match="broken step"):
