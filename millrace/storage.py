@@ -84,12 +84,15 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Write a new file that readers see whole or not at all."""
 
         def write(hidden: str) -> None:
             system, located = self._locate(hidden)
             with closing(system.create(located, False)) as stream:
-                stream.write(text.encode())
+                stream.write(content)
 
         self.publish(path, write)
 
