@@ -27,6 +27,11 @@ class Storage:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, as Spark reports the files under it."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def is_file(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.isFile(located)
