@@ -8,21 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.embedding_dedup import near_duplicate_vectors
 from millrace.llm.jaccard_join import similar_documents
 from millrace.llm.line_dedup import remove_repeated_lines
 from millrace.llm.mixing import Recipe, cycling_weights, plan_mix
 from millrace.llm.packing import Packing, pack_documents
+from millrace.llm.quality_classifier import score_quality, train_quality
 from millrace.llm.quality_rules import BASE_RULES, apply_rules
 from millrace.llm.sharding import assign_shards, write_shards
+from millrace.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from millrace.replay.archive import read_table
 from millrace.storage import scratch_folder
 
 SHARDS = 8
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCES = Packing(capacity=4096, end_id=1)
+TOXIC_FROM, GOOD_FROM = 0.7, 0.3
+
+# Of so many folds, the one whose labels are kept from each classifier so that it can be evaluated.
+TOXICITY_HOLD_OUT, QUALITY_HOLD_OUT = (3, 1), (5, 0)
 
 
 def quality_rules(spark: SparkSession, corpus: str) -> DataFrame:
@@ -59,6 +66,44 @@ def sharding(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _predictions(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col(score).alias("score"),
+        (F.col(score) >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
+    """A model trained on the corpus's labelled documents outside the held-out fold."""
+    labels = read_table(spark, corpus, "labels").where(~_in_fold(*TOXICITY_HOLD_OUT))
+    return train_toxicity(read_table(spark, corpus, "documents"), labels)
+
+
+def toxicity(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    scored = score_toxicity(read_table(spark, corpus, "documents"), toxicity_model(spark, corpus))
+    return _predictions(scored, "toxicity", TOXIC_FROM, _in_fold(*TOXICITY_HOLD_OUT))
+
+
+def quality_classifier(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's quality score and verdict, learnt from the documents labelled good alone."""
+    docs, held_out = read_table(spark, corpus, "documents"), _in_fold(*QUALITY_HOLD_OUT)
+    trusted = read_table(spark, corpus, "labels").where((F.col("quality") == 1) & ~held_out)
+    scored = score_quality(docs, train_quality(docs, trusted))
+    return _predictions(scored, "quality", GOOD_FROM, held_out)
+
+
+def embedding_dedup(spark: SparkSession, corpus: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of at least 0.9."""
+    return near_duplicate_vectors(read_table(spark, corpus, "embeddings"), threshold=0.9)
+
+
 def jaccard_join(spark: SparkSession, corpus: str) -> DataFrame:
     """The groups of documents that share at least 85% of their four-word shingles."""
     return similar_documents(read_table(spark, corpus, "documents"), 0.85, shingle_words=4)

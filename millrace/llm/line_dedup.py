@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from millrace.llm.common.arrays import mix, opens_run, places
 from millrace.llm.common.frames import let, look_up, one_row_per_id, store, unused_name
 from millrace.llm.common.tasks import Columns, map_portions
-from millrace.llm.common.texts import Texts
+from millrace.llm.common.texts import WORD, Texts
 from millrace.llm.neighbourhoods import EditBound, Keys
 
 _LINE = ["doc_id", "line_no"]
@@ -118,8 +118,9 @@ def remove_repeated_lines(
     bound: EditBound = EditBound(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    removed_column: str = "removed_lines",
 ) -> DataFrame:
-    """The documents without their repeated lines, whose numbers from 0 are in `removed_lines`.
+    """The documents without their repeated lines, whose numbers from 0 are in `removed_column`.
 
     Texts are split at line feeds. A line goes if it matches any earlier line of the corpus, by id
     and then by place in the text, even if that one goes too. Lines without a word always stay, so
@@ -145,7 +146,19 @@ def remove_repeated_lines(
 
     changes = {
         text_column: _without(F.col(text_column), F.col(removed)),
-        "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
+        removed_column: F.coalesce(removed, F.array().cast("array<int>")),
     }
     joined = docs.join(removals, F.col(id_column) == F.col(owner), "left")
     return joined.withColumns(changes).drop(owner, removed)
+
+
+def drop_repeated_lines(
+    docs: DataFrame,
+    bound: EditBound = EditBound(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """`remove_repeated_lines` with no column added, less the documents that lose all words."""
+    removed = unused_name("removed")
+    cleaned = remove_repeated_lines(docs, bound, id_column, text_column, removed)
+    return cleaned.where((F.size(removed) == 0) | F.col(text_column).rlike(WORD)).drop(removed)

@@ -49,7 +49,8 @@ class EditBound:
             for line in (one, other)
         )
         both_long = min(len(left), len(right)) >= self.min_tokens
-        return _within(left, right, self.edits if both_long else 0)
+        has_words = bool(one.strip() and other.strip())
+        return has_words and _within(left, right, self.edits if both_long else 0)
 
     def variants(self, lines: Texts) -> Iterator[Keys]:
         """The deletion neighbourhood of every line that has a word."""

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.text import quoted
 from millrace.llm.common.frames import let
 from millrace.llm.common.texts import WORD
 
@@ -162,7 +163,7 @@ def apply_rules(
     matters. A null text counts as empty, and all its counts are 0.
     """
     added = {*COUNTS, "failed_rules", "kept"}
-    others = [docs[place] for place, name in enumerate(docs.columns) if name.lower() not in added]
+    others = [F.col(quoted(name)) for name in docs.columns if name.lower() not in added]
     text = F.coalesce(F.col(text_column), F.lit(""))
     # As a generator the counts are computed once, even if Spark pushes a filter on `kept` down.
     counted = docs.select(*others, F.inline(F.array(_counts(text, stop_words))))
