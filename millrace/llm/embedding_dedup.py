@@ -8,6 +8,10 @@ an exact cosine check, so no link is false, and the number of tables sets how fe
 Equal vectors are hashed once. A crowded bucket is cut into tiles of bounded size, each checked by
 one matrix product. No pair is ever written: a tile gives a count and a root for each vector, and a
 pair counts only in the first table that brings it together.
+
+A huge group of near copies would still cost the square of its size. But vectors within half the
+threshold's angle of one centre are all linked, so such a clique is counted instead of compared.
+Centres are found in a sample of `CENTRE_SAMPLE` vectors; what they miss is compared as usual.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +29,18 @@ from pyspark.sql import functions as F
 
 from millrace.llm.common.arrays import mix
 from millrace.llm.common.components import connected_components
-from millrace.llm.common.frames import look_up, one_row_per_id, store, with_group_totals
+from millrace.llm.common.frames import look_up, one_row_per_id, store
 from millrace.llm.common.tasks import Columns, map_groups, map_partitions
+from millrace.llm.common.tiles import TILE, around_the_core, into_tiles
 
 CHUNK_VECTORS = 512
+CENTRE_SAMPLE = 2_000
 
 _CELL_WIDTH_IN_RADII = 4
 _STRANGERS_PER_BUCKET = 256
 _FEWEST_PROJECTIONS = 4
+_FEWEST_AROUND_A_CENTRE = 4
+_ROUNDING_MARGIN = 1e-9
 
 
 def _same_cell(width: float) -> float:
@@ -82,14 +91,49 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _hash(batches: Iterator[pa.RecordBatch], tables: HashTables) -> Iterator[Columns]:
-    for batch in batches:
-        dimensions = batch["vector"].value_lengths().to_numpy()
-        for dimension in np.unique(dimensions):
-            alike = batch.filter(dimensions == dimension)
-            buckets = tables.buckets(_units(alike["vector"])).ravel()
-            lists = pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, tables.tables), buckets)
-            yield {name: alike[name] for name in alike.column_names} | {"buckets": lists}
+def _by_dimension(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    dimensions = batch["vector"].value_lengths().to_numpy()
+    return (batch.filter(dimensions == dimension) for dimension in np.unique(dimensions))
+
+
+@dataclass(frozen=True)
+class _Cliques:
+    """Centres, by dimension, such that all vectors within `cosine` of one are linked."""
+
+    centres: dict[int, np.ndarray]
+    cosine: float
+
+    @classmethod
+    def found_in(cls, sample: pa.Table, threshold: float) -> _Cliques:
+        centres = {}
+        for alike in chain.from_iterable(map(_by_dimension, sample.combine_chunks().to_batches())):
+            units, found = _units(alike["vector"]), []
+            near, free = units @ units.T >= threshold, np.ones(len(units), bool)
+            for row in np.argsort(-near.sum(axis=1), kind="stable"):
+                if (around := near[row] & free).sum() >= _FEWEST_AROUND_A_CENTRE:
+                    found.append(units[around].sum(axis=0))
+                    free &= ~around
+            if found:
+                centres[units.shape[1]] = found / np.linalg.norm(found, axis=1, keepdims=True)
+        return cls(centres, math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+
+    def of(self, units: np.ndarray) -> pa.Array:
+        """The number of each vector's first clique, or null."""
+        if (dimension := units.shape[1]) not in self.centres:
+            return pa.nulls(len(units))
+        inside = units @ self.centres[dimension].T >= self.cosine
+        return pa.array(dimension * CENTRE_SAMPLE + inside.argmax(axis=1), mask=~inside.any(axis=1))
+
+
+def _hash(
+    batches: Iterator[pa.RecordBatch], tables: HashTables, cliques: _Cliques
+) -> Iterator[Columns]:
+    for alike in chain.from_iterable(map(_by_dimension, batches)):
+        units = _units(alike["vector"])
+        buckets = tables.buckets(units).ravel()
+        lists = pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, tables.tables), buckets)
+        given = dict(zip(alike.column_names, alike.columns))
+        yield given | {"buckets": lists, "component": cliques.of(units)}
 
 
 def _lowest_nearby(linked: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -100,10 +144,12 @@ def _lowest_nearby(linked: np.ndarray, roots: np.ndarray) -> np.ndarray:
 def _check_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
     """For each vector with new links in the tile, their number and the root that they reach."""
     ids, units = tile["vec_id"].to_numpy(), _units(tile["vector"])
-    chunks = tile["chunk"].to_numpy()
+    chunks, cliques = tile["chunk"].to_numpy(), tile["component"].fill_null(-1).to_numpy()
     linked = np.triu(units @ units.T >= threshold, 1)
-    if chunks.min() != chunks.max():
+    if tile["low"][0] != tile["high"][0]:
         linked &= chunks[:, None] != chunks
+    if cliques.max() >= 0:
+        linked &= (cliques[:, None] != cliques) | (cliques < 0)
     involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
     linked = linked[np.ix_(involved, involved)]
     for buckets in _matrix(tile["earlier"])[involved].T:
@@ -119,22 +165,28 @@ def _check_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
     return {"node": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]}
 
 
-def _tiles(distinct: DataFrame, chunk_vectors: int) -> DataFrame:
-    """Each vector once for each tile, a pair of chunks, of each bucket that it shares."""
-    seats = distinct.select("vec_id", F.posexplode("buckets").alias("table", "bucket"))
-    chunks = F.ceil(F.col("group_size") / chunk_vectors).alias("chunks")
+def _links(distinct: DataFrame, threshold: float, chunk_vectors: int) -> DataFrame:
+    """Rows that give a `node` some `links` and a `root` that it reaches, from tiles and cliques."""
+    seats = distinct.select("vec_id", "component", F.posexplode("buckets").alias("table", "bucket"))
     shared = (
-        with_group_totals(seats, ["bucket"], "vec_id")
+        around_the_core(seats, ["bucket"], "vec_id", chunk_vectors)
         .groupBy("vec_id")
-        .agg(F.collect_list(F.struct("table", "bucket", chunks)).alias("seats"))
+        .agg(F.collect_list(F.struct("table", "bucket", "chunk", "partners")).alias("seats"))
     )
     seated = distinct.join(shared, "vec_id").select("*", F.inline("seats"))
-    paired = seated.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), "chunks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    tile, earlier = ["bucket", *TILE], F.slice("buckets", 1, F.col("table")).alias("earlier")
+    tiled = into_tiles(seated).select(
+        *tile, "chunk", "vec_id", "component", "copies", "vector", earlier
     )
-    tile = F.least("chunk", "other") * F.col("chunks") + F.greatest("chunk", "other")
-    earlier = F.slice("buckets", 1, F.col("table")).alias("earlier")
-    return paired.select("bucket", tile.alias("tile"), "chunk", "vec_id", "copies", "vector", earlier)
+    check = partial(_check_tile, threshold=threshold)
+    compared = map_groups(tiled, tile, check, "node long, root long, links long")
+
+    # There are fewer cliques than vectors in the sample.
+    cliques = distinct.groupBy("component").agg(
+        F.min("vec_id").alias("root"), F.sum("copies").alias("members")
+    )
+    counted = distinct.join(F.broadcast(cliques), "component")
+    return compared.union(counted.select("vec_id", "root", F.col("members") - F.col("copies")))
 
 
 def _has_direction(vector: Column) -> Column:
@@ -176,12 +228,12 @@ def near_duplicate_vectors(
         F.count("*").alias("copies"),
         F.first("vector").alias("vector"),
     )
-    schema = f"{distinct.schema.toNullable().toDDL()}, buckets array<long>"
-    distinct = store(map_partitions(distinct, partial(_hash, tables=tables), schema), "vectors")
-    check = partial(_check_tile, threshold=threshold)
-    tiles = _tiles(distinct, chunk_vectors)
-    found = map_groups(tiles, ["bucket", "tile"], check, "node long, root long, links long")
-    found = store(found, "vector-links")
+    distinct = store(distinct, "vectors")
+    sample = distinct.orderBy(*prints).limit(CENTRE_SAMPLE).select("vector").toArrow()
+    hash_all = partial(_hash, tables=tables, cliques=_Cliques.found_in(sample, threshold))
+    schema = f"{distinct.schema.toDDL()}, buckets array<long>, component long"
+    distinct = store(map_partitions(distinct, hash_all, schema), "hashed-vectors")
+    found = store(_links(distinct, threshold, chunk_vectors), "vector-links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     verdicts = (

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from millrace.llm.common.components import LINKS, connected_components
 from millrace.llm.common.frames import look_up, one_row_per_id, store, with_group_totals
 from millrace.llm.common.tasks import Columns, map_groups, map_portions
+from millrace.llm.common.tiles import TILE, along_a_tree, around_the_core, into_tiles
 from millrace.llm.parity_sketch import ShingleSets, Sketcher
 
 CHUNK_SETS = 128
@@ -130,62 +131,27 @@ class _Join:
 
     def components(self, sets: DataFrame) -> DataFrame:
         """The `root` of each linked `node` among distinct sets."""
-        pools = self.pools(sets).withColumn("chunks", self._chunks_for(F.col("group_size")))
-        links = self._links(pools.withColumn("component", F.col("doc_id")), _tree_tiles(), sets)
-        found = connected_components(links)
+        pools, chunks = self.pools(sets), F.ceil(F.col("group_size") / self._chunk_sets)
+        unlinked = pools.withColumn("component", F.col("doc_id"))
+        found = connected_components(self._links(along_a_tree(unlinked, "doc_id", chunks), sets))
         # One tile holds two chunks, so the first pass has left nothing open in smaller pools.
-        crowded = pools.where("chunks > 2")
+        crowded = pools.where(chunks > 2)
         if crowded.isEmpty():
             return found
-        tiles = _outsider_tiles(*map(self._chunks_for, (F.col("outside"), F.col("inside"))))
-        more = store(self._links(_around_cores(crowded, found), tiles, sets), "links")
+        crowded = _in_components(crowded, found)
+        still_open = around_the_core(crowded, _POOL, "doc_id", self._chunk_sets)
+        more = store(self._links(still_open, sets), "links")
         return found if more.isEmpty() else connected_components(found.union(more))
 
-    def _chunks_for(self, members: Column) -> Column:
-        return F.ceil(members / self._chunk_sets)
+    def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        tiled = into_tiles(members.join(sets, "doc_id"))
+        link, tile = partial(_link_tile, sketcher=self._sketcher), [*_POOL, *TILE]
+        return map_groups(tiled.select(*tile, "component", "shingles"), tile, link, LINKS)
 
-    def _links(self, members: DataFrame, tiles: Column, sets: DataFrame) -> DataFrame:
-        seats = members.select(*_POOL, "doc_id", "component", tiles.alias("tiles"))
-        tiled = seats.join(sets, "doc_id").select(
-            *_POOL, F.explode("tiles").alias("tile"), "component", "shingles"
-        )
-        link = partial(_link_tile, sketcher=self._sketcher)
-        return map_groups(tiled, [*_POOL, "tile"], link, LINKS)
-
-
-def _tree_tiles() -> Column:
-    """A member's tiles if tile `t` holds chunks `t` and `t // 2`, which spans the whole pool."""
-    chunk = F.pmod(F.xxhash64("doc_id"), "chunks")
-    last = F.greatest(F.col("chunks") - 1, F.lit(1))
-    return F.filter(F.array(chunk, 2 * chunk, 2 * chunk + 1), lambda tile: tile.between(1, last))
-
-
-def _around_cores(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of pools that are not yet one component, with the largest one as `core`."""
-    placed = members.join(found, members["doc_id"] == found["node"], "left").select(
-        *_POOL, "doc_id", F.coalesce("root", "doc_id").alias("component")
-    )
-    cores = (
-        placed.groupBy(*_POOL, "component")
-        .count()
-        .groupBy(*_POOL)
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("core"),
-            F.max("count").alias("inside"),
-            (F.sum("count") - F.max("count")).alias("outside"),
-        )
-    )
-    return look_up(placed, cores.where("outside > 0"), _POOL, ["doc_id"])
 
-
-def _outsider_tiles(outer_chunks: Column, inner_chunks: Column) -> Column:
-    """A member's tiles if every chunk outside the core meets every chunk of the pool."""
-    in_core, draw = F.col("component") == F.col("core"), F.xxhash64("doc_id")
-    chunks = outer_chunks + inner_chunks
-    inner, outer = outer_chunks + F.pmod(draw, inner_chunks), F.pmod(draw, outer_chunks)
-    own = F.when(in_core, inner).otherwise(outer)
-    others = F.sequence(F.lit(0), F.when(in_core, outer_chunks).otherwise(chunks) - 1)
-    return F.transform(others, lambda other: F.least(own, other) * chunks + F.greatest(own, other))
+def _in_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    rooted = rows.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
 def similar_documents(
@@ -218,10 +184,8 @@ def similar_documents(
         F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
     )
     distinct = store(distinct, "distinct-sets")
-    found = join.components(distinct)
-    roots = distinct.join(found, distinct["doc_id"] == found["node"], "left").select(
-        "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
-    )
+    roots = _in_components(distinct, join.components(distinct))
+    roots = roots.select("fingerprint", F.col("component").alias("component_id"))
     linked = look_up(copies.drop("shingles"), roots, ["fingerprint"], ["doc_id"])
     alone = loners.union(sets.where(~can_link).select("doc_id", "size"))
     return (

@@ -44,7 +44,8 @@ def test_links_and_components_are_those_of_all_pairs(spark, chunk_vectors):
     chain = [apart[:3]]
     for _ in range(12):
         chain.append(at_cosine(random, chain[-1], 0.91))
-    crowd = at_cosine(random, np.repeat(apart[3:4], 90, axis=0), 0.95)
+    centre = np.repeat(apart[3:4], 90, axis=0)
+    crowd = np.vstack([at_cosine(random, centre, cosine) for cosine in (0.95, 0.98)])
     near_misses, copies = at_cosine(random, apart[4:30], 0.899), np.repeat(crowd[:2], 20, axis=0)
     vectors = np.vstack([apart, *chain, crowd * 7, near_misses, copies])
     ids = random.permutation(len(vectors)).tolist()
@@ -53,6 +54,14 @@ def test_links_and_components_are_those_of_all_pairs(spark, chunk_vectors):
     assert sorted(found.collect()) == all_pairs(ids, vectors)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    # Nearly a billion pairs, which would take minutes to compare in every table.
+    near_copy = "transform(sequence(1, 16), n -> 1 + xxhash64(id, n) % 1000 / 20000) AS embedding"
+    vectors = spark.range(5, 40_005).selectExpr("id AS vec_id", near_copy)
+    found = near_duplicate_vectors(vectors).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(39_999, 5, 40_000)]
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [*enumerate(useless), (20, [1e-300, 0.0]), (21, [1e300, 1.0]), (21, [1e300, 1.0])]
