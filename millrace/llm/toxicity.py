@@ -28,6 +28,8 @@ GRAM_LENGTHS = range(3, 9)
 BUCKET_BITS = 22
 # Every bag is padded with so many zero vectors, lest one n-gram decide a text of a word or two.
 PADDING = 500
+# In choosing the n-grams, one text counts for at most so many uses of each.
+MOST_USES = 3
 
 _NO_GRAM = 0
 # The 32-bit FNV prime, and Knuth's multiplier for hashing by the high bits.
@@ -98,14 +100,14 @@ class ToxicityModel:
         return sigmoid(average + self.biases[1] - self.biases[0])
 
 
-def _shares(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each text and `wanted` bucket that occur together, with the bucket's share of the bag."""
+def _entries(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each text and `wanted` bucket that occur together, how often, and the text's bag size."""
     for portion in portions(texts, 2**17):
         buckets, bounds, sizes = _bags(texts[portion])
         entries = (owners(np.diff(bounds)) << BUCKET_BITS | buckets)[wanted[buckets]]
         entries, counts = np.unique(entries, return_counts=True)
         text, bucket = np.divmod(entries, 2**BUCKET_BITS)
-        yield portion.start + text, bucket, counts / sizes[text]
+        yield portion.start + text, bucket, counts, sizes[text]
 
 
 def _telling_buckets(
@@ -113,8 +115,10 @@ def _telling_buckets(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that the classes use most differently, rising, and the evidence for each."""
     uses = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for text, bucket, _ in _shares(texts, np.arange(2**BUCKET_BITS, dtype=np.int32) != _NO_GRAM):
-        np.add.at(uses.reshape(-1), labels[text] << BUCKET_BITS | bucket, np.int32(1))
+    all_grams = np.arange(2**BUCKET_BITS, dtype=np.int32) != _NO_GRAM
+    for text, bucket, count, _ in _entries(texts, all_grams):
+        counted = np.minimum(count, MOST_USES).astype(np.int32)
+        np.add.at(uses.reshape(-1), labels[text] << BUCKET_BITS | bucket, counted)
     seen = np.flatnonzero(uses[0] + uses[1] > 1)
     observed = uses[:, seen]
     expected = np.outer(uses.sum(axis=1) / max(uses.sum(), 1), observed.sum(axis=0))
@@ -134,9 +138,9 @@ def fit_texts(
     buckets, evidence = _telling_buckets(texts, labels, training)
     wanted = np.zeros(2**BUCKET_BITS, bool)
     wanted[buckets] = True
-    nothing = (np.empty(0, np.int64),) * 3
-    text, bucket, share = map(np.concatenate, zip(nothing, *_shares(texts, wanted)))
-    entry = np.searchsorted(buckets, bucket)
+    nothing = (np.empty(0, np.int64),) * 4
+    text, bucket, count, size = map(np.concatenate, zip(nothing, *_entries(texts, wanted)))
+    entry, share = np.searchsorted(buckets, bucket), count / size
 
     # Vectors are learnt in units that grow with the evidence, so weak n-grams decay soonest.
     units = 100 * np.sqrt(evidence / training.evidence)[:, None]
@@ -145,8 +149,8 @@ def fit_texts(
     weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
     biases = np.zeros(2)
 
-    def summed(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
-        columns = [np.bincount(target, share * column[source], size) for column in values.T]
+    def summed(values: np.ndarray, source: np.ndarray, target: np.ndarray, rows: int) -> np.ndarray:
+        columns = [np.bincount(target, share * column[source], rows) for column in values.T]
         return np.stack(columns, axis=1)
 
     def gradients() -> list[np.ndarray]:
