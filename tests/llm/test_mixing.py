@@ -14,7 +14,7 @@ SCHEMA = "doc_id long, text string, source string"
 
 def test_targets_are_capped_and_reshared_and_epochs_come_first(spark):
     chance = random.Random(1)
-    counts = {"Z": 400, "a": 4, "é": 40, "￿": 60, "😀": 0, None: 96}
+    counts = {"Z": 400, "a": 4, "é": 40, "\uffff": 60, "😀": 0, None: 96}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, support.prose(chance, 10), source) for n, source in enumerate(sources)]
     rows += [(1000, None, "😀"), (None, " ", "Z")]
@@ -24,8 +24,8 @@ def test_targets_are_capped_and_reshared_and_epochs_come_first(spark):
     assert Counter(plan) == Counter(again) and len(plan) == len(rows)
 
     # Of 6,000 words, the capped sources give 120, 1,200 and 0; the rest is shared 1 : 1 : 3.
-    targets = {"Z": 936, "a": 120, "é": 1200, "￿": 936, "😀": 0, None: 2808}
-    copies = {"Z": {0, 1}, "a": {3}, "é": {3}, "￿": {1, 2}, "😀": {0}, None: {2, 3}}
+    targets = {"Z": 936, "a": 120, "é": 1200, "\uffff": 936, "😀": 0, None: 2808}
+    copies = {"Z": {0, 1}, "a": {3}, "é": {3}, "\uffff": {1, 2}, "😀": {0}, None: {2, 3}}
     by_source = defaultdict(list)
     for row in plan:
         by_source[row.source].append(row)
