@@ -4,7 +4,15 @@ from millrace.errors import InvalidJob
 from millrace.plans.description import describe_job, load_job
 from millrace.plans.job import AVAILABLE_NOW, Job, Restarts
 from millrace.streaming.listeners import MetricsFile, MetricsTopic
-from millrace.streaming.runner import JobRun, backfill, output_schema, run_job, run_jobs, start_job
+from millrace.streaming.runner import (
+    JobRun,
+    backfill,
+    check_job,
+    output_schema,
+    run_job,
+    run_jobs,
+    start_job,
+)
 
 __all__ = [
     "AVAILABLE_NOW",
@@ -15,6 +23,7 @@ __all__ = [
     "MetricsTopic",
     "Restarts",
     "backfill",
+    "check_job",
     "describe_job",
     "load_job",
     "output_schema",

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from millrace.errors import InvalidJob
 from millrace.plans.description import load_job
 from millrace.plans.job import AVAILABLE_NOW, Job
-from millrace.streaming.runner import backfill, output_schema, run_jobs
+from millrace.streaming.runner import backfill, check_job, run_jobs
 
 JOB_FAILED, JOB_REFUSED = 1, 2
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
@@ -31,7 +31,7 @@ def _parameter(text: str) -> tuple[str, str]:
 
 def _check(spark: SparkSession, jobs: Sequence[Job], _: argparse.Namespace) -> None:
     for job in jobs:
-        print(f"{job.name} writes {output_schema(spark, job).simpleString()}")
+        print(f"{job.name} writes {check_job(spark, job).simpleString()}")
 
 
 def _run(spark: SparkSession, jobs: Sequence[Job], arguments: argparse.Namespace) -> None:

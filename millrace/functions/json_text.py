@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +22,13 @@ def is_json_object(text: Column) -> Column:
 
     `from_json` stops at the end of the first value and recovers from syntax errors in the fields
     that it is asked for. So the text goes into a list ahead of a marker, and only the marker is
-    asked for: it is reached only if everything before it is sound.
+    asked for: it is reached only if everything before it is sound. The marker's name is drawn
+    anew for every plan, so no sender can put it in a text.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
-    parsed = F.from_json(listed, "array<struct<_end_of_text: boolean>>", STANDARD_JSON)
-    marker_is_second = parsed["_end_of_text"].eqNullSafe(F.array(F.lit(None), F.lit(True)))
+    marker = f"end_{secrets.token_hex(8)}"
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{marker}":true}}]'))
+    parsed = F.from_json(listed, f"array<struct<{marker}: boolean>>", STANDARD_JSON)
+    marker_is_second = parsed[marker].eqNullSafe(F.array(F.lit(None), F.lit(True)))
     return text.rlike(r"\A\s*\{") & marker_is_second
 
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+# Readers drop this character at the very start of their input, where it would be a byte order mark.
+ORDER_MARK = "\ufeff"
 
 
 def quoted(name: str) -> str:
@@ -25,6 +27,11 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def keeping_order_mark(text: Column) -> Column:
+    """The text with a leading `ORDER_MARK` doubled, so that a reader leaves one."""
+    return F.when(text.startswith(ORDER_MARK), F.concat(F.lit(ORDER_MARK), text)).otherwise(text)
+
+
 def text_after(text: Column, prefix: str) -> Column:
     """What follows `prefix`, or null if the text does not start with it."""
     return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1)))

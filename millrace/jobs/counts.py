@@ -19,7 +19,7 @@ from millrace.jobs.common import (
     described,
     with_window_bounds,
 )
-from millrace.jobs.file_feeds import PERSON_CSV_SCHEMA
+from millrace.jobs.file_feeds import ALL_FILES, PERSON_CSV_SCHEMA
 from millrace.operators import (
     AddConstants,
     Filter,
@@ -78,7 +78,7 @@ def arrival_rate_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show the rate of the people CSV feed, which has no event time, by when its files arrived."""
     replay = Replay(spark, sf_dir, "arrival_rate_count")
     folder = replay.folder_of("people_csv", land_files)
-    source = FileSource(f"{folder}/*.csv", "csv", PERSON_CSV_SCHEMA)
+    source = FileSource(f"{folder}/*.csv", "csv", PERSON_CSV_SCHEMA, ALL_FILES, strict=True)
     steps = [
         Select([archived_arrival().alias("arrived_at")]),
         AddConstants({"dummy_num1": "1"}),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from millrace.functions.json_text import EXACT_TIMES
 from millrace.functions.text import is_blank
 from millrace.functions.times import utc_date
 from millrace.jobs.common import BOUNDED_BATCHES, RUN_TIME, described
-from millrace.operators import CheckCsv, Filter, Select
+from millrace.operators import AddConstants, CheckCsv, Filter, Select, Step
 from millrace.replay import Replay
 from millrace.replay.landing import (
     archived_file_name,
@@ -23,7 +22,7 @@ from millrace.replay.landing import (
 )
 from millrace.schemas import Schema, no_rows
 from millrace.sinks import FileSink, Route, RoutedSink
-from millrace.sources import FileSource
+from millrace.sources import FileSource, Source
 
 ALL_FILES = {"recursiveFileLookup": True}
 PERSON_CSV_SCHEMA = "name string, surname string, age int"
@@ -100,22 +99,34 @@ def csv_options_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay.run(described(replay, accounts=accounts))
 
 
-def quarantine_job(replay: Replay) -> Job:
-    """One stream with two routes: typed records to a folder, bad lines to a quarantine."""
+def _people_lines(replay: Replay) -> tuple[Source, list[Step]]:
+    """The people CSV files as a source, and the steps that give `file_name` and `raw_line`."""
     folder = replay.folder_of("people_csv", land_files)
-    lines = FileSource(f"{folder}/*.csv", "text", options=BOUNDED_BATCHES)
     steps = [
         Filter([~is_blank(F.col("value"))]),
         Select([archived_file_name().alias("file_name"), "value AS raw_line"]),
-        CheckCsv(PERSON_CSV_SCHEMA, "raw_line", {"escape": '"'}),
     ]
-    good = [Filter(["reason IS NULL"]), Select(["name", "surname", "age"])]
+    return FileSource(f"{folder}/*.csv", "text", options=ALL_FILES | BOUNDED_BATCHES), steps
+
+
+def _check_people(separator: str) -> CheckCsv:
+    return CheckCsv(PERSON_CSV_SCHEMA, "raw_line", {"sep": separator, "escape": '"'})
+
+
+def _set_bad_lines_aside(folder: str) -> Route:
     bad = [Filter(["reason IS NOT NULL"]), Select(["file_name", "raw_line", "reason"])]
+    return Route(FileSink(folder), bad)
+
+
+def quarantine_job(replay: Replay) -> Job:
+    """One stream with two routes: typed records to a folder, bad lines to a quarantine."""
+    lines, steps = _people_lines(replay)
+    good = [Filter(["reason IS NULL"]), Select(["name", "surname", "age"])]
     routes = [
         Route(FileSink(replay.place("people")), good),
-        Route(FileSink(replay.place("quarantine")), bad),
+        _set_bad_lines_aside(replay.place("quarantine")),
     ]
-    return replay.job(lines, steps, RoutedSink(routes))
+    return replay.job(lines, [*steps, _check_people(",")], RoutedSink(routes))
 
 
 def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,6 +136,32 @@ def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantine.read(spark, run_job(spark, job).schema)
 
 
+def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the people CSV lines, then try the quarantined ones again with semicolons.
+
+    Every line comes back as `loaded` by the first job, `recovered` by the second, or `rejected`.
+    The second job follows the quarantine alone, and starting it again adds nothing.
+    """
+    replay = Replay(spark, sf_dir, "quarantine_replay")
+    people, quarantine = FileSink(replay.place("people"), shared=True), replay.place("quarantine")
+
+    def sorting(status: str, bad_folder: str) -> RoutedSink:
+        record = Select(["file_name", "status", "name", "surname", "age"])
+        good = [Filter(["reason IS NULL"]), AddConstants({"status": status}), record]
+        return RoutedSink([Route(people, good), _set_bad_lines_aside(bad_folder)])
+
+    lines, steps = _people_lines(replay)
+    run_job(spark, replay.job(lines, [*steps, _check_people(",")], sorting("loaded", quarantine)))
+    set_aside = FileSource(f"{quarantine}/*", "parquet", "file_name string, raw_line string")
+    second_sink = sorting("recovered", replay.place("rejects"))
+    second_try = replay.job(set_aside, [_check_people(";")], second_sink, name="second_try")
+    for _ in range(2):
+        run = run_job(spark, second_try)
+    records, rejects = (route.read(spark, run.schema) for route in second_sink.routes)
+    rejects = rejects.selectExpr("file_name", "'rejected' AS status", "raw_line")
+    return records.unionByName(rejects, allowMissingColumns=True)
+
+
 def text_files_without_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collect every line of the roster files as it is, with its file and its length."""
     replay = Replay(spark, sf_dir, "text_files_without_schema")
@@ -140,9 +177,9 @@ def paced_file_catch_up(spark: SparkSession, sf_dir: str, batches: int = 4) -> D
     """
     replay = Replay(spark, sf_dir, "paced_file_catch_up")
     backlog = replay.place("backlog")
-    file_count = land_backlog(replay.table("people_json"), backlog)
+    limit = land_backlog(replay.table("people_json"), backlog, batches)
     # Without its cache of listed files, Spark fills every batch but the last.
-    pace = {"maxFilesPerTrigger": max(1, math.ceil(file_count / batches)), "maxCachedFiles": 0}
+    pace = {"maxFilesPerTrigger": limit, "maxCachedFiles": 0}
     job = replay.job(
         FileSource(backlog, "text", options=ALL_FILES | pace),
         [Select([archived_file_name().alias("file_name"), "value"])],

@@ -74,3 +74,20 @@ NAMES_OR_UNREADABLE_LINES = f"""
 WITH {JSON_PEOPLE}
 SELECT object ->> '$.name' AS name, CASE WHEN object IS NULL THEN raw_line END AS unreadable_line
 FROM json_people"""
+
+
+def _is_person(fields: str) -> str:
+    age = f"{fields}[3]"
+    return f"len({fields}) = 3 AND ({age} IS NULL OR {whole_number(age)} IS NOT NULL)"
+
+
+LINES_BY_OUTCOME = f"""
+WITH {PEOPLE},
+tried AS (
+    SELECT *, CASE WHEN {_is_person("fields")} THEN 'loaded'
+        WHEN {_is_person("other_fields")} THEN 'recovered' ELSE 'rejected' END AS status,
+        CASE status WHEN 'loaded' THEN fields WHEN 'recovered' THEN other_fields END AS good
+    FROM (SELECT *, {csv_fields(";")} AS other_fields FROM people))
+SELECT file_name, status, good[1] AS name, good[2] AS surname, {whole_number("good[3]")} AS age,
+    CASE status WHEN 'rejected' THEN raw_line END AS raw_line
+FROM tried"""

@@ -24,6 +24,7 @@ from millrace.operators import (
     KeyMatch,
     RemoveColumns,
     Select,
+    SqlMatch,
     TimeRange,
     Watermark,
     WindowCount,
@@ -149,6 +150,16 @@ def interval_join_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay.run_in_turn([job] * len(events.numbers), events, followups)
 
 
+def sql_condition_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Start a join on one SQL condition before its feeds exist, and let them arrive day by day."""
+    replay = Replay(spark, sf_dir, "sql_condition_join")
+    events = replay.deliveries("people_events", DAY_BREAKS, [*EVENT_COLUMNS, "site_id"])
+    followup_columns = [*FOLLOWUP_COLUMNS, "outcome", "site_id"]
+    followups = replay.deliveries("people_followups", DAY_BREAKS, followup_columns)
+    job = described(replay, events=events.inbox, followups=followups.inbox)
+    return job.sink.read(spark, replay.follow(job, events, followups).schema)
+
+
 def followup_then_payment_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find carts followed up within an hour and paid within an hour of that, in bounded state."""
     replay = Replay(spark, sf_dir, "followup_then_payment_join")
@@ -276,9 +287,11 @@ def joined_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         ]
         return JoinInput(name, replay.stream(f"people_{name}"), steps)
 
+    same_group = "events.window = followups.window AND events.site_id = followups.site_id"
     source = JoinedSource(
         [hourly("events", "event_count"), hourly("followups", "followup_count")],
-        ["events.window = followups.window AND events.site_id = followups.site_id"],
+        # Each key has one row of counts, so none can be hot.
+        [SqlMatch(same_group, slices=1)],
     )
     side_by_side = Select(["events.*", "followup_count"])
     ratio = "followup_count / event_count AS followups_per_event"

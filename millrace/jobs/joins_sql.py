@@ -120,3 +120,10 @@ SELECT window_start, window_end, site_id, event_count, followup_count,
 FROM e JOIN f USING (window_start, site_id)
 WHERE window_end + INTERVAL 10 MINUTE
     <= least((SELECT max(newest) FROM e), (SELECT max(newest) FROM f))"""
+
+ACCEPTED_OR_ELSEWHERE = f"""
+WITH {EVENTS}, {FOLLOWUPS}
+SELECT event_id, name, e.site_id, e.event_time,
+    followup_id, outcome, f.site_id AS followup_site, f.event_time AS followup_time
+FROM person_events e JOIN followups f ON {FOLLOWED_UP}
+WHERE outcome = 'accepted' OR f.site_id <> e.site_id"""

@@ -26,12 +26,12 @@ from millrace.jobs.joins import (
     followed_up_within_an_hour,
 )
 from millrace.jobs.topic_feeds import POSITION
-from millrace.operators import AddConstants, Filter, Select, Watermark, WindowCount
+from millrace.operators import AddConstants, Filter, Select, Watermark, WindowCount, apply_steps
 from millrace.options import folder_address
 from millrace.replay import Deliveries, Replay
 from millrace.replay.faults import FaultySink
-from millrace.sinks import FileSink, TopicSink
-from millrace.sources import TopicSource
+from millrace.sinks import Batch, FileSink, KeyedTableSink, TopicSink
+from millrace.sources import FileSource, TopicSource
 
 
 def restart_folder_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,14 +121,43 @@ def backfill_then_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
         Select(["event_id", "name", "amount", "date(event_time) AS event_day"]),
     ]
     table = FileSink(replay.place("payments"), shared=True)
-    is_history = F.col("landed_at") < STOP_TIME
+    columns = ["event_id", "name", "activity", "amount", "event_time"]
+    feed = replay.deliveries("people_events", [STOP_TIME], columns)
 
-    def loading(loaded_by: str, share: Filter) -> Job:
-        steps = [share, *payments, AddConstants({"loaded_by": loaded_by})]
-        return replay.job(replay.stream("people_events"), steps, table)
+    def loading(loaded_by: str, source: FileSource) -> Job:
+        return replay.job(source, [*payments, AddConstants({"loaded_by": loaded_by})], table)
 
-    history = loading("backfill", Filter([is_history]))
+    history = loading("backfill", feed.held_back(0))
     backfill(spark, history)
-    run = run_job(spark, loading("stream", Filter([~is_history])))
+    feed.deliver(1)
+    run = run_job(spark, loading("stream", feed.source))
     backfill(spark, history)
     return table.read(spark, run.schema)
+
+
+def late_count_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream hourly counts per site into a table, then correct them for the rows that came late.
+
+    The repair recounts the closed windows from the stored input and upserts only the counts that
+    differ, so its second run finds nothing to write.
+    """
+    replay = Replay(spark, sf_dir, "late_count_repair")
+    feed = replay.deliveries("people_events", DAY_BREAKS, ["site_id", "event_time"])
+    count = [
+        WindowCount("event_time", "1 hour", keys=["site_id"]),
+        with_window_bounds("site_id", "count AS row_count"),
+    ]
+    group = ["window_start", "window_end", "site_id"]
+    as_streamed = Select([*group, "row_count AS streamed_count", "row_count"])
+    table = KeyedTableSink(replay.place("counts"), keys=group, sparse=True)
+    steps = [Watermark("event_time", ALLOWED_LATENESS), *count, as_streamed]
+    schema = replay.follow(replay.job(feed.source, steps, table), feed).schema
+
+    stored = feed.source.snapshot(spark)
+    watermark = stored.selectExpr(f"max(event_time) - INTERVAL {ALLOWED_LATENESS}").scalar()
+    recount = apply_steps(stored, count).where(F.col("window_end") <= watermark)
+    for attempt in range(2):
+        differing = recount.subtract(table.read(spark, schema).drop("streamed_count"))
+        changes = differing.selectExpr(*group, "bigint(NULL) AS streamed_count", "row_count")
+        table.write_batch(changes, Batch("repair", attempt, from_tables=True))
+    return table.read(spark, schema).fillna({"streamed_count": 0})

@@ -7,6 +7,7 @@ from millrace.jobs.common_sql import (
     JSON_PEOPLE,
     MESSAGES,
     STOP_TIME,
+    delivery_of,
     in_windows,
 )
 
@@ -69,3 +70,16 @@ WITH {EVENTS}
 SELECT event_id, name, amount, event_time::DATE AS event_day,
     CASE WHEN landed_at < {STOP_TIME} THEN 'backfill' ELSE 'stream' END AS loaded_by
 FROM person_events WHERE activity = 'pay' AND amount IS NOT NULL"""
+
+REPAIRED_SITE_COUNTS = f"""
+WITH {EVENTS},
+delivered AS (SELECT site_id, event_time, {delivery_of("landed_at")} AS day FROM person_events),
+marks AS (
+    SELECT day, max(max(event_time)) OVER (
+        ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS mark
+    FROM delivered GROUP BY day)
+SELECT window_start, window_end, site_id,
+    count(*) FILTER (mark IS NULL OR window_end > mark) AS streamed_count, count(*) AS row_count
+FROM {in_windows("delivered", "event_time", 60)} JOIN marks USING (day)
+WHERE window_end <= (SELECT max(event_time) FROM delivered) - INTERVAL 10 MINUTE
+GROUP BY ALL"""

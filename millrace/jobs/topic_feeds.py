@@ -46,6 +46,24 @@ def topic_to_enriched_topic(
     return job.sink.messages(spark)
 
 
+def schemaless_topic_enrich(
+    spark: SparkSession, sf_dir: str, run_time: str = RUN_TIME
+) -> DataFrame:
+    """Relay intake objects with whatever fields they have, plus their position, a stamp and tags.
+
+    Records that are no JSON object are set aside in a folder, with their position and bytes.
+    """
+    replay = Replay(spark, sf_dir, "schemaless_topic_enrich")
+    brokers = {"brokers": replay.archived_broker, "output_brokers": replay.service("broker")}
+    job = described(replay, run_time=run_time, **brokers)
+    run_job(spark, job)
+    published, _ = job.sink.routes
+    position = F.from_json("value", "partition_no bigint, record_offset bigint").alias("position")
+    field_names = F.sort_array(F.json_object_keys("value")).alias("field_names")
+    messages = published.sink.messages(spark).select("*", position)
+    return messages.select("position.*", "topic", field_names, "value")
+
+
 def topics_to_json_folder(spark: SparkSession, sf_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """Keep the raw messages of three topics, read under one subscription, as JSON files."""
     replay = Replay(spark, sf_dir, "topics_to_json_folder")
@@ -157,4 +175,5 @@ def live_service_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     outage = FaultySink(job.sink, "search cluster unavailable", armed=True)
     at_once = replace(job.restarts, first_wait=0)
     run = run_job(spark, replace(job, sink=outage, trigger=AVAILABLE_NOW, restarts=at_once))
-    return job.sink.read(spark, run.schema).drop("doc_type")
+    indexed, _ = job.sink.routes
+    return indexed.read(spark, run.schema).drop("doc_type")

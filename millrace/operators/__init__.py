@@ -2,8 +2,8 @@
 
 from millrace.operators.chain import Step, apply_steps
 from millrace.operators.columns import AddConstants, Constant, RemoveColumns, Select
-from millrace.operators.joins import KeyMatch, TimeRange
-from millrace.operators.parsing import CheckCsv, FlattenJson
+from millrace.operators.conditions import KeyMatch, SqlMatch, TimeRange
+from millrace.operators.parsing import CheckCsv, FlattenJson, MergeIntoJson
 from millrace.operators.rows import Filter, SampleByKey
 from millrace.operators.timing import StampBatchTime, StampRunTime, Watermark
 from millrace.operators.windows import RollUp, WindowCount
@@ -15,10 +15,12 @@ __all__ = [
     "Filter",
     "FlattenJson",
     "KeyMatch",
+    "MergeIntoJson",
     "RemoveColumns",
     "RollUp",
     "SampleByKey",
     "Select",
+    "SqlMatch",
     "StampBatchTime",
     "StampRunTime",
     "Step",

@@ -1,221 +1,116 @@
 """Inner joins of any number of named inputs, in a declared order.
 
-A condition is either SQL text, which Spark joins on as it stands, or a `KeyMatch`. Naming the keys
-lets the join spread hot keys over many tasks and look for partners only at nearby times.
+However a condition is written, its hot keys are spread over many tasks, and its time range becomes
+part of the key, so that a row meets only partners near its time.
 """
 
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField, StructType
 
-from millrace.errors import InvalidJob
-from millrace.functions.times import SECOND, duration_micros, period_number
+from millrace.functions.text import quoted
 from millrace.operators import skew
-from millrace.operators.timing import event_time_columns
+from millrace.operators.conditions import Condition, Match, analyse, full_name, in_range
+from millrace.operators.timing import WATERMARK_MARK, event_time_columns, past_first_watermark
 
 log = logging.getLogger(__name__)
 
-
-def _interval(duration: str) -> str:
-    return f"INTERVAL {duration_micros(duration)} MICROSECONDS"
-
-
-@dataclass(frozen=True)
-class TimeRange:
-    """The right time lies from `before` ahead of the left time to `after` past it, inclusive."""
-
-    left: str
-    right: str
-    after: str
-    before: str = "0 seconds"
-
-    def __post_init__(self):
-        self.span_micros()
-
-    def span_micros(self) -> int:
-        return duration_micros(self.before) + duration_micros(self.after)
-
-    def condition(self) -> Column:
-        return F.expr(
-            f"{self.right} >= {self.left} - {_interval(self.before)}"
-            f" AND {self.right} <= {self.left} + {_interval(self.after)}"
-        )
-
-    def _period(self, instant: str) -> Column:
-        return period_number(F.expr(instant).cast("timestamp"), max(self.span_micros(), SECOND))
-
-    def left_period(self) -> Column:
-        """The period that holds a left row, time being cut into periods as long as the range."""
-        return self._period(self.left)
-
-    def right_periods(self) -> Column:
-        """The periods, two at most, in which a right row's partners can lie."""
-        return F.sequence(
-            self._period(f"{self.right} - {_interval(self.after)}"),
-            self._period(f"{self.right} + {_interval(self.before)}"),
-        )
-
-
-@dataclass(frozen=True)
-class KeyMatch:
-    """Equal keys, optionally within a time range and under a further SQL condition.
-
-    `left` and `right` are one column or as many on each side, written `input.column`; the left
-    ones come from any one earlier input.
-
-    Hot keys are measured. For a feed that has no rows to measure yet, `hot_keys` names the values
-    of a one-column key that will be hot on the left. With `slices` nothing is measured: every key's
-    left rows are dealt over that many slices, and the right input, which had better be small, is
-    stored that many times.
-    """
-
-    left: str | Sequence[str]
-    right: str | Sequence[str]
-    where: str | None = None
-    within: TimeRange | None = None
-    slices: int | None = None
-    hot_keys: Sequence[object] = ()
-
-    def __post_init__(self):
-        for side in ("left", "right"):
-            keys = getattr(self, side)
-            object.__setattr__(self, side, (keys,) if isinstance(keys, str) else tuple(keys))
-        if not self.left or len(self.left) != len(self.right):
-            raise InvalidJob(f"the keys {self.left} and {self.right} do not pair up")
-        if self.slices is not None and self.slices < 1:
-            raise InvalidJob("a join needs at least one slice")
-        if self.hot_keys and len(self.left) > 1:
-            raise InvalidJob("hot keys can be named only for a key of one column")
-
-    def layout(self) -> list:
-        """Everything in the match, beside hot keys, that decides where a row is stored."""
-        return [self.left, self.right, self.slices, self.within and self.within.span_micros()]
-
-
-Condition = str | KeyMatch
+# The columns of each input that some joined rows are made of, in order.
+Schemas = Mapping[str, StructType]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are hot on each side of one join."""
+    """The slices of the keys that are hot on each side of a join, and of all other left keys."""
 
     left: skew.Slices = field(default_factory=dict)
     right: skew.Slices = field(default_factory=dict)
+    others: int = 1
 
 
-def _input_of(keys: Sequence[str]) -> str:
-    names = {key.partition(".")[0] for key in keys}
-    if len(names) != 1 or not all("." in key for key in keys):
-        raise InvalidJob(f"write the keys {list(keys)} as input.column, all from one input")
-    return names.pop()
-
-
-def check_conditions(names: Sequence[str], conditions: Sequence[Condition]) -> None:
-    """Refuse conditions that do not attach each further input to the ones before it."""
-    if len(conditions) != len(names) - 1:
-        raise InvalidJob(
-            f"a join needs one condition fewer than inputs, not {len(conditions)} for {len(names)}"
-        )
-    for position, match in enumerate(conditions, start=1):
-        if isinstance(match, KeyMatch) and (
-            _input_of(match.left) not in names[:position]
-            or _input_of(match.right) != names[position]
-        ):
-            raise InvalidJob(
-                f"condition {position} must match keys of an earlier input (left)"
-                f" with keys of {names[position]} (right)"
-            )
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(F.expr, keys or ["0"]))
 
 
-def _common_types(inputs: Mapping[str, DataFrame], match: KeyMatch) -> list[DataType]:
-    left, right = (inputs[_input_of(keys)].select(*keys) for keys in (match.left, match.right))
-    return [column.dataType for column in left.union(right).schema]
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that can match at all: those with no null key."""
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys) or "true")
 
 
-def _comparable_keys(
-    inputs: Mapping[str, DataFrame], match: KeyMatch
-) -> tuple[list[Column], list[Column]]:
-    """Both sides' keys in a common type, so that equal keys also have equal hashes."""
-    types = _common_types(inputs, match)
-    return (
-        [F.col(key).cast(common) for key, common in zip(match.left, types)],
-        [F.col(key).cast(common) for key, common in zip(match.right, types)],
+def relabel(rows: DataFrame, schemas: Schemas) -> DataFrame:
+    """Give the columns, by position, the input's name, own name and metadata from `schemas`."""
+    columns = [column for schema in schemas.values() for column in schema]
+    numbered = rows.toDF(*(f"_old_{n}" for n in range(len(columns)))).select(
+        *(F.col(f"_old_{n}").alias(f"_{n}", metadata=c.metadata) for n, c in enumerate(columns))
     )
-
-
-def _with_keys(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    return rows.where(reduce(and_, (key.isNotNull() for key in keys)))
-
-
-def _named(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: rows.alias(name) for name, rows in inputs.items()}
-
-
-def measures_hot_keys(condition: Condition) -> bool:
-    return isinstance(condition, KeyMatch) and condition.slices is None
-
-
-def _named_hot_keys(inputs: Mapping[str, DataFrame], match: KeyMatch) -> skew.Slices:
-    if not match.hot_keys:
-        return {}
-    [key_type] = _common_types(inputs, match)
-    spark = inputs[_input_of(match.left)].sparkSession
-    return skew.assume_hot(spark, [F.lit(value).cast(key_type) for value in match.hot_keys])
+    unnamed = map(F.col, numbered.columns)
+    named = [[next(unnamed).alias(name) for name in schema.names] for schema in schemas.values()]
+    if len(schemas) == 1:
+        return numbered.select(*named[0]).alias(*schemas)
+    # Only a lateral view puts different names before different columns of one table.
+    packed = numbered.select(*(F.struct(*own).alias(f"_input_{n}") for n, own in enumerate(named)))
+    views = (f"LATERAL VIEW inline(array(_input_{n})) {quoted(x)}" for n, x in enumerate(schemas))
+    stars = ", ".join(f"{quoted(name)}.*" for name in schemas)
+    return rows.sparkSession.sql(f"SELECT {stars} FROM {{packed}} {' '.join(views)}", packed=packed)
+
+
+def hot_keys_of(match: Match, rows: DataFrame, left: skew.Slices, right: skew.Slices) -> HotKeys:
+    """The measured keys and those that the match names as hot among its left `rows`."""
+    if match.hot_keys:
+        [key] = rows.selectExpr(*match.left_keys).schema
+        named = [F.lit(value).cast(key.dataType) for value in match.hot_keys]
+        left = {**skew.assume_hot(rows.sparkSession, named), **left}
+    return HotKeys(*skew.share_slices(left, right))
 
 
 def find_hot_keys(
     inputs: Mapping[str, DataFrame], conditions: Sequence[Condition]
 ) -> list[HotKeys]:
-    """Measure the hot keys of each join on static inputs, reading only their key columns."""
-    inputs = _named(inputs)
-    hashes: dict[Sequence[str], DataFrame] = {}
-    for match in filter(measures_hot_keys, conditions):
-        for names, keys in zip((match.left, match.right), _comparable_keys(inputs, match)):
-            hashes[names] = _with_keys(inputs[_input_of(names)], keys).select(F.xxhash64(*keys))
+    """Measure the hot keys of each join on static inputs, reading only their key columns.
+
+    If a join has no left rows yet and names no hot key, any key may turn hot, so all are spread.
+    """
+    matches, hashes = analyse(inputs, conditions), {}
+    for match in (match for match in matches if match.is_measured):
+        sides = {match.left_input: match.left_keys, match.right_input: match.right_keys}
+        for name, keys in sides.items():
+            hashes[*keys] = with_keys(inputs[name].alias(name), keys).select(key_hash(keys))
     hot = dict(zip(hashes, skew.measure_hot_keys(list(hashes.values()))))
 
-    found = []
-    for match in conditions:
-        if not measures_hot_keys(match):
-            found.append(HotKeys())
-            continue
-        left, right = {**_named_hot_keys(inputs, match), **hot[match.left]}, hot[match.right]
-        found.append(HotKeys(*skew.share_slices(left, right)))
+    def decide(match: Match) -> HotKeys:
+        rows = inputs[match.left_input].alias(match.left_input)
+        left, right = hot[*match.left_keys], hot[*match.right_keys]
+        if not (left or match.hot_keys) and rows.isEmpty():
+            log.warning(
+                "%s has no rows to measure, so all keys are spread and %s is stored %d times;"
+                " give the condition hotKeys or slices, or keep the history in tables",
+                *(match.left_input, match.right_input, skew.UNMEASURED_SLICES),
+            )
+            return HotKeys(right=right, others=skew.UNMEASURED_SLICES)
         # A key that was hot on either side is hot among the joined rows, too.
         joined = {key: max(left.get(key, 1), right.get(key, 1)) for key in {*left, *right}}
-        hot[match.left] = hot[match.right] = joined
-    return found
+        hot[*match.left_keys] = hot[*match.right_keys] = joined
+        return hot_keys_of(match, rows, left, right)
+
+    return [decide(match) if match.is_measured else HotKeys() for match in matches]
 
 
-def _join_on_keys(
-    left: DataFrame,
-    right: DataFrame,
-    match: KeyMatch,
-    keys: tuple[list[Column], list[Column]],
-    hot: HotKeys,
+def join_pair(
+    left: DataFrame, right: DataFrame, match: Match, hot: HotKeys, implied: str = "true"
 ) -> DataFrame:
-    """Join on the keys plus helper keys, named `_left_<part>` and `_right_<part>`."""
-    left_keys, right_keys = keys
-    left_hash, right_hash = F.xxhash64(*left_keys), F.xxhash64(*right_keys)
-    left, right = _with_keys(left, left_keys), _with_keys(right, right_keys)
-    tests = [a == b for a, b in zip(left_keys, right_keys)]
-    parts = []
-
-    every_key = match.slices or 1
-    if hot.left or every_key > 1:
-        left = skew.deal_rows(left, "_left_row", skew.slice_count(left_hash, hot.left, every_key))
-        right = skew.copy_rows(
-            right, "_right_row", skew.slice_count(right_hash, hot.left, every_key)
-        )
+    """Join on the condition, an `implied` test, and helper keys named `_<side>_<part>`."""
+    left_hash, right_hash = key_hash(match.left_keys), key_hash(match.right_keys)
+    left, right = with_keys(left, match.left_keys), with_keys(right, match.right_keys)
+    others, parts = match.slices or hot.others, []
+    if hot.left or others > 1:
+        left = skew.deal_rows(left, "_left_row", skew.slice_count(left_hash, hot.left, others))
+        right = skew.copy_rows(right, "_right_row", skew.slice_count(right_hash, hot.left, others))
         parts.append("row")
     if hot.right:
         right = skew.deal_rows(right, "_right_column", skew.slice_count(right_hash, hot.right))
@@ -225,28 +120,41 @@ def _join_on_keys(
         left = left.withColumn("_left_period", match.within.left_period())
         right = right.withColumn("_right_period", F.explode(match.within.right_periods()))
         parts.append("period")
-        tests.append(match.within.condition())
-    if match.where:
-        tests.append(F.expr(match.where))
 
-    tests += [F.col(f"_left_{part}") == F.col(f"_right_{part}") for part in parts]
+    tests = " AND ".join([implied, *(f"_left_{part} = _right_{part}" for part in parts)])
     helpers = [f"_{side}_{part}" for side in ("left", "right") for part in parts]
-    return left.join(right, reduce(and_, tests)).drop(*helpers)
+    return left.join(right, F.expr(match.sql) & F.expr(tests)).drop(*helpers)
+
+
+def _event_times(schemas: Schemas) -> dict[str, dict]:
+    """The full name and the metadata of each column that carries a watermark."""
+    columns = ((name, column) for name, schema in schemas.items() for column in schema)
+    return {full_name(n, c.name): c.metadata for n, c in columns if WATERMARK_MARK in c.metadata}
 
 
-def _with_one_event_time(rows: DataFrame, next_condition: Condition) -> DataFrame:
-    """Spark allows one event time on each side of a join: keep the one the condition uses."""
-    names = event_time_columns(rows)
-    if len(names) < 2:
-        return rows
-    if any(rows.columns.count(name) > 1 for name in names):
-        raise InvalidJob(f"to join further, give the event times {names} names of their own")
-    words = set(re.findall(r"\w+", str(next_condition)))
-    kept = next((name for name in names if name in words), names[0])
-    for name in names:
-        if name != kept:
-            rows = rows.withMetadata(name, {})
-    return rows
+def _marking_only(schemas: Schemas, kept: str | None) -> dict[str, StructType]:
+    def marked(name: str, column: StructField) -> StructField:
+        stays = WATERMARK_MARK not in column.metadata or full_name(name, column.name) == kept
+        return column if stays else StructField(column.name, column.dataType)
+
+    return {name: StructType([marked(name, c) for c in schema]) for name, schema in schemas.items()}
+
+
+def _timed_side(
+    rows: DataFrame, schemas: Schemas, match: Match, side: str
+) -> tuple[DataFrame, dict[str, StructType]]:
+    """One side of a watermarked join, and the schemas that its columns have afterwards.
+
+    Spark allows one event time on each side: the one that the condition uses. If that is an end of
+    the time range, a helper stands in for it, by which no row is late before there is a watermark.
+    """
+    times, end = _event_times(schemas), match.within and getattr(match.within, side)
+    kept = max(times, key=lambda name: (name == end, name in match.columns), default=None)
+    rows = relabel(rows, _marking_only(schemas, None if kept == end else kept))
+    if end:
+        helper = past_first_watermark(F.expr(end).cast("timestamp"))
+        rows = rows.select("*", helper.alias(f"_{side}_time", metadata=times.get(end, {})))
+    return rows, _marking_only(schemas, kept)
 
 
 def join_inputs(
@@ -259,20 +167,26 @@ def join_inputs(
     The result has every input's columns in order. Where names repeat, conditions and later steps
     tell them apart as `input.column`. Hot keys change how the work is spread, never the result.
     """
-    check_conditions(list(inputs), conditions)
-    inputs = _named(inputs)
+    matches = analyse(inputs, conditions)
     unbounded = [
         name for name, rows in inputs.items() if rows.isStreaming and not event_time_columns(rows)
     ]
     if conditions and unbounded:
         log.warning("no watermark on %s: the join's state will only grow", ", ".join(unbounded))
 
-    joined, *others = inputs.values()
-    for right, condition, hot in zip(others, conditions, hot_keys or [HotKeys()] * len(others)):
-        left = _with_one_event_time(joined, condition)
-        right = _with_one_event_time(right, condition)
-        if isinstance(condition, KeyMatch):
-            joined = _join_on_keys(left, right, condition, _comparable_keys(inputs, condition), hot)
+    first = next(iter(inputs))
+    joined, schemas = inputs[first].alias(first), {first: inputs[first].schema}
+    for match, hot in zip(matches, hot_keys or [HotKeys()] * len(matches)):
+        right = inputs[match.right_input].alias(match.right_input)
+        added = {match.right_input: right.schema}
+        if _event_times(schemas | added):
+            joined, schemas = _timed_side(joined, schemas, match, "left")
+            right, added = _timed_side(right, added, match, "right")
+            helpers = ("_left_time", "_right_time")
+            near = in_range(*helpers, *match.within.reach()) if match.within else "true"
+            joined = join_pair(joined, right, match, hot, near).drop(*helpers)
+            joined = relabel(joined, schemas | added)
         else:
-            joined = left.join(right, F.expr(condition))
+            joined = join_pair(joined, right, match, hot)
+        schemas |= added
     return joined

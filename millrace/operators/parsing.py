@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.functions.json_text import parse_object
-from millrace.functions.text import quoted, strict_cast
-from millrace.options import Options, merge_options
+from millrace.errors import InvalidJob, require_list
+from millrace.functions.json_text import is_json_object, parse_object
+from millrace.functions.text import keeping_order_mark, quoted, strict_cast
+from millrace.options import Options, find_option, merge_options
 from millrace.schemas import Schema, as_struct
 
 PARSED = "_parsed"
 MISSHAPEN = "_misshapen"
+# Spark's CSV parser fails the whole task on a line of more fields than this.
+MOST_CSV_FIELDS = 20_480
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -26,6 +30,25 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(costly)))
 
 
+def split_csv(line: Column, schema: StructType, options: Options) -> Column:
+    """`from_csv` for lines of any width: a line that could be too wide keeps one surplus field."""
+    options = merge_options(options)
+    separator = find_option(options, "sep", find_option(options, "delimiter", ","))
+    separator, quote, escape = (
+        "".join(f"\\x{{{ord(character):x}}}" for character in text or "\0")
+        for text in (
+            separator.replace("\\t", "\t"),
+            find_option(options, "quote", '"'),
+            find_option(options, "escape", "\\"),
+        )
+    )
+    one_field = f"(?:{quote}(?:{escape}{quote}|[^{quote}])*+{quote})?+(?:(?!{separator}).)*+"
+    leading = f"(?s)\\A{one_field}(?:{separator}{one_field}){{0,{len(schema)}}}+"
+    is_long = F.octet_length(line) >= MOST_CSV_FIELDS - 1
+    narrow = F.when(is_long, F.regexp_extract(line, leading, 0)).otherwise(line)
+    return F.from_csv(keeping_order_mark(narrow), schema.toDDL(), options)
+
+
 @dataclass(frozen=True)
 class FlattenJson:
     """Add the declared top-level fields of the JSON object in `column` as columns.
@@ -49,6 +72,35 @@ class FlattenJson:
         return rows.withColumns(columns).drop(PARSED)
 
 
+@dataclass(frozen=True)
+class MergeIntoJson:
+    """Add the columns in `fields` to the JSON object in `column`, which needs no schema.
+
+    They replace members of exactly the same name. An object without such a member keeps its text
+    as it is. Text that is not one complete JSON object becomes null.
+    """
+
+    fields: Sequence[str]
+    column: str = "value"
+
+    def __post_init__(self):
+        require_list(self.fields, "the fields to merge")
+        if not self.fields:
+            raise InvalidJob("a merge step needs at least one field")
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        text = F.col(quoted(self.column))
+        members = F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
+        without_fields = F.to_json(F.map_filter(members, lambda key, _: ~key.isin(*self.fields)))
+        clashes = F.arrays_overlap(F.json_object_keys(text), F.lit(list(self.fields)))
+        own = F.when(clashes, without_fields).otherwise(text)
+        added = F.to_json(F.struct(*map(quoted, self.fields)), {"ignoreNullFields": "false"})
+        insides = (F.regexp_extract(whole, r"(?s)\{\s*+(.*)\}", 1) for whole in (own, added))
+        joined = F.concat_ws(",", *(F.nullif(inside, F.lit("")) for inside in insides))
+        merged = F.when(is_json_object(text), F.concat(F.lit("{"), joined, F.lit("}")))
+        return with_column_once(rows, self.column, merged)
+
+
 @dataclass(frozen=True)
 class CheckCsv:
     """Add the declared fields of the CSV line in `column`, and say what is wrong with the line.
@@ -69,7 +121,7 @@ class CheckCsv:
         options = merge_options(
             self.options, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
         )
-        split = F.from_csv(F.col(quoted(self.column)), all_text.toDDL(), options)
+        split = split_csv(F.col(quoted(self.column)), all_text, options)
 
         values = {item.name: strict_cast(texts[item.name], item.dataType) for item in schema}
         reason = F.when(texts[MISSHAPEN].isNotNull(), "field_count")

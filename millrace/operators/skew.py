@@ -29,6 +29,8 @@ FEWEST_HOT_ROWS = 1_000
 # Slices fall on partitions by chance, so they must be much smaller than one to even out.
 SLICES_PER_PARTITION = 16
 ASSUMED_SHARE = 1 / 3
+# The slices of every key where there was nothing to measure and no advice.
+UNMEASURED_SLICES = 16
 
 
 def slices_for(share: float, partitions: int) -> int:

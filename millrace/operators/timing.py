@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -24,6 +24,15 @@ def event_time_columns(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if WATERMARK_MARK in column.metadata]
 
 
+def past_first_watermark(instant: Column) -> Column:
+    """The instant, or the first one after the start of 1970 if it is no later than that.
+
+    Before any row has come, Spark's watermark stands at the start of 1970, and it drops whatever is
+    no later. Counts and joins therefore let Spark judge lateness by this value instead.
+    """
+    return F.greatest(instant, F.timestamp_micros(F.lit(1)))
+
+
 @dataclass(frozen=True)
 class StampRunTime:
     """Set a column to one instant for the whole run; by default, when the step was made.

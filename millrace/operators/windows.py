@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import InvalidJob, require_list
 from millrace.functions.text import quoted
 from millrace.functions.times import duration_micros
+from millrace.operators.timing import WATERMARK_MARK, past_first_watermark
 
 
 def _windows_per_row(length: str, slide: str) -> float:
@@ -45,7 +46,19 @@ class WindowCount:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         window = F.window(self.time_column, self.length, self.slide or self.length)
-        return rows.groupBy(window, *self.keys).agg(F.count("*").alias(self.count_column))
+        count, windowed = F.count("*").alias(self.count_column), rows.select(window, *self.keys)
+        marks = windowed.schema[0].metadata
+        if WATERMARK_MARK not in marks:
+            return rows.groupBy(window, *self.keys).agg(count)
+
+        def ending_at(end: Column) -> Column:
+            return F.struct("window.start", end.alias("end")).alias("window", metadata=marks)
+
+        keys = [quoted(name) for name in windowed.columns[1:]]
+        timely = windowed.select(ending_at(past_first_watermark(F.col("window.end"))), *keys)
+        true_end = F.timestamp_micros(F.unix_micros("window.start") + duration_micros(self.length))
+        counts = timely.groupBy("window", *keys).agg(count)
+        return counts.select(ending_at(true_end), *keys, quoted(self.count_column))
 
 
 @dataclass(frozen=True)

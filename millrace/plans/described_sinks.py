@@ -69,6 +69,7 @@ def _topic(section: Section) -> Sink:
         topic=section.required_option("topic"),
         options=_writer_options(section, "topic"),
         exact_times=section.flag("exactTimes"),
+        value_column=section.text("valueColumn", None),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from millrace.operators.joins import Condition, KeyMatch, TimeRange
+from millrace.operators.conditions import Condition, KeyMatch, SqlMatch, TimeRange
 from millrace.options import find_option, without_options
 from millrace.plans.described_steps import described_schema, described_steps
 from millrace.plans.section import Section, choose
@@ -60,6 +60,12 @@ def _condition(conditions: Section, position: int) -> Condition:
     if not conditions.holds_table(position):
         return conditions.text(position)
     match = conditions.table(position)
+    advice = {
+        "slices": match.number("slices", default=None),
+        "hot_keys": match.texts("hotKeys", required=False),
+    }
+    if "sql" in match:
+        return SqlMatch(match.text("sql"), **advice)
 
     def keys(side: str) -> str | tuple[str, ...]:
         return match.texts(side) if match.holds_list(side) else match.text(side)
@@ -69,8 +75,7 @@ def _condition(conditions: Section, position: int) -> Condition:
         right=keys("right"),
         where=match.text("where", None),
         within=_time_range(match.table("within")) if "within" in match else None,
-        slices=match.number("slices", default=None),
-        hot_keys=match.texts("hotKeys", required=False),
+        **advice,
     )
 
 

@@ -15,6 +15,7 @@ from millrace.operators import (
     Constant,
     Filter,
     FlattenJson,
+    MergeIntoJson,
     RemoveColumns,
     RollUp,
     SampleByKey,
@@ -40,6 +41,7 @@ def described_steps(section: Section, run_time: datetime) -> tuple[Step, ...]:
         "count": _count,
         "rollup": _roll_up,
         "flatten": _flatten,
+        "merge": _merge,
         "check": _check,
         "sample": _sample,
     }
@@ -109,6 +111,11 @@ def _flatten(section: Section, name: str) -> Step:
     )
 
 
+def _merge(section: Section, name: str) -> Step:
+    step = section.table(name)
+    return MergeIntoJson(step.texts("fields"), step.text("column", "value"))
+
+
 def _check(section: Section, name: str) -> Step:
     step = section.table(name)
     return CheckCsv(

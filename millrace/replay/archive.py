@@ -16,18 +16,13 @@ from millrace.replay import landing
 from millrace.replay.deliveries import Deliveries, numbered_by_offset, numbered_by_time
 from millrace.sinks import FileSink, Sink
 from millrace.sources import FileSource, Source, TopicSource
-from millrace.storage import Storage, runs_on_one_machine, scratch_folder
+from millrace.storage import Storage, scratch_folder
 from millrace.streaming.runner import JobRun, run_job, start_job
-from millrace.streaming.session import STATE_IN_MEMORY, default_partitions, job_session
+from millrace.streaming.session import default_partitions, job_session
 
 TOPIC_TABLE = "topic_records"
 IN_UTC = {"spark.sql.session.timeZone": "UTC"}
 
-# A byte of Parquet becomes up to some 25 bytes of state, which may fill a quarter of the heap.
-HEAP_BYTES_PER_INPUT_BYTE = 100
-# Nobody watches the size of a replay's state, and counting it costs a lookup for every write.
-UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False}
-
 
 class Replay:
     """One run over an archive, with a fresh shared folder for its feeds, checkpoints and output.
@@ -98,26 +93,13 @@ class Replay:
         numbered = numbered_by_offset(records.where(records["topic"] == name), cuts)
         return Deliveries.prepare(numbered, len(cuts) + 1, self.place(name))
 
-    def _fits_in_memory(self, input_bytes: int) -> bool:
-        heap = getattr(self.spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-        is_small = 0 < input_bytes * HEAP_BYTES_PER_INPUT_BYTE <= heap
-        return is_small and runs_on_one_machine(self.spark)
-
     def _settings(self) -> dict[str, object]:
-        """Settings that suit the size of the input, where the caller's session has none.
-
-        A small replay never has more partitions than cores, as each costs files in every batch.
-        """
+        """UTC, and the caller's number of partitions or else one that suits the input's size."""
+        if self.spark.conf.get(SHUFFLE_PARTITIONS, None):
+            return IN_UTC
         storage = Storage(self.spark)
         size = sum(storage.size_in_bytes(table_path(self._archive, t)) for t in self._tables_read)
-        is_small, partitions = self._fits_in_memory(size), default_partitions(self.spark, size)
-        fitted = UNCOUNTED_STATE | {SHUFFLE_PARTITIONS: partitions}
-        if is_small:
-            fitted |= STATE_IN_MEMORY
-        settings = {name: self.spark.conf.get(name, None) or fitted[name] for name in fitted}
-        if is_small:
-            settings[SHUFFLE_PARTITIONS] = min(int(settings[SHUFFLE_PARTITIONS]), partitions)
-        return IN_UTC | settings
+        return IN_UTC | {SHUFFLE_PARTITIONS: default_partitions(self.spark, size)}
 
     def adopt(self, job: Job) -> Job:
         """The job with its checkpoint in this run's folder and settings that suit the input."""
@@ -148,12 +130,13 @@ class Replay:
             run = run_job(self.spark, job)
         return jobs[-1].sink.read(self.spark, run.schema)
 
-    def follow(self, job: Job, feed: Deliveries) -> JobRun:
+    def follow(self, job: Job, *feeds: Deliveries) -> JobRun:
         """Keep one run of a job going while deliveries arrive, each after the last is done."""
         polling = replace(job, trigger=None) if job.trigger == AVAILABLE_NOW else job
         with start_job(self.spark, polling) as run:
-            for number in feed.numbers:
-                feed.deliver(number)
+            for number in feeds[0].numbers:
+                for feed in feeds:
+                    feed.deliver(number)
                 run.catch_up()
         return run
 

@@ -67,8 +67,14 @@ class Deliveries:
     def source(self) -> FileSource:
         return FileSource(self.inbox, self.format, self.schema, {"recursiveFileLookup": True})
 
+    def _waiting(self, number: int) -> str:
+        return f"{self.folder}/waiting/{NUMBER}={number}"
+
+    def held_back(self, number: int) -> FileSource:
+        """A delivery that never reaches the inbox, such as history, where it lies."""
+        return FileSource(self._waiting(number), self.format, self.schema)
+
     def deliver(self, number: int) -> None:
         """Let a delivery arrive, if it has rows. It is one rename, so a job sees all or none."""
-        waiting = f"{self.folder}/waiting/{NUMBER}={number}"
-        if self.storage.exists(waiting):
-            self.storage.move(waiting, f"{self.inbox}/{number}")
+        if self.storage.exists(self._waiting(number)):
+            self.storage.move(self._waiting(number), f"{self.inbox}/{number}")

@@ -7,25 +7,35 @@ names do. So `<folder>/*.csv` picks the lines that it would pick among the origi
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.tasks import row_in_task, shuffle_partitions
-from millrace.functions.text import is_blank
+from millrace.functions.text import ORDER_MARK, is_blank, keeping_order_mark
 from millrace.functions.times import floor_div
+from millrace.operators.materialize import materialize
 from millrace.operators.timeline import Timeline
 from millrace.storage import Storage
 
 LINES_PER_PIECE = 100_000
 PIECE = ["file_name", "piece"]
+# File systems allow names of 255 bytes, of which some go to the arrival.
+NAME_CHARS_PER_FOLDER = 200
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write the lines out by file ending, without a shuffle. Which file held which is lost."""
+    """Write records out by file ending, without a shuffle. Which file held which is lost.
+
+    A line that starts with `ORDER_MARK` is put behind an empty one, which is no record.
+    """
+    line = F.col("raw_line")
+    shielded = F.when(line.startswith(ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     ending = F.regexp_extract("file_name", r"\.[A-Za-z0-9]{1,16}\z", 0)
     # The code keeps '.csv' and '.CSV' apart on file systems that ignore case.
     subfolder = F.concat(F.hex(ending), ending).alias("ending")
-    lines.select(subfolder, "raw_line").write.partitionBy("ending").text(folder)
+    lines.select(subfolder, shielded).write.partitionBy("ending").text(folder)
 
 
 def land_lines_with_header(lines: DataFrame, folder: str) -> None:
@@ -44,56 +54,77 @@ def land_files(lines: DataFrame, folder: str) -> None:
     """
     pieces = lines.withColumn("piece", floor_div(F.col("line_no"), LINES_PER_PIECE))
     arrival = F.min(F.min("landed_at")).over(Window.partitionBy("file_name"))
-    arrivals = pieces.groupBy(*PIECE).agg(F.unix_millis(arrival).alias("arrival_ms"))
+    arrivals = pieces.groupBy(*PIECE).agg(
+        F.unix_millis(arrival).alias("arrival_ms"), F.min("line_no").alias("first_line")
+    )
     spread = pieces.repartition(shuffle_partitions(lines.sparkSession), *PIECE)
-    _write_by_file(spread.join(arrivals, PIECE), folder)
+    _write_by_file(spread.join(arrivals, PIECE), folder, _name_depth(lines))
 
 
-def land_backlog(lines: DataFrame, folder: str) -> int:
-    """Like `land_files`, for jobs that take so many files at a time. Returns the number of files.
+def land_backlog(lines: DataFrame, folder: str, waves: int) -> int:
+    """Like `land_files`, for jobs that take so many files at a time. Returns the size of a wave.
 
-    Each file has to be one physical file, and Spark takes those in order of modification time, to
-    the millisecond. Adding a file's rank to its arrival orders them by arrival and then by name.
+    Spark takes files in the order in which they were written. So they land in equal waves, one
+    after another, by arrival and then by name. Each has to be one physical file, of one task.
     """
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("arrived_at"))
+    files = lines.groupBy("file_name").agg(
+        F.min("landed_at").alias("arrived_at"), F.min("line_no").alias("first_line")
+    )
     ranked = Timeline([], "arrived_at", ["file_name"]).with_position(files, "rank")
-    arrivals = ranked.selectExpr("file_name", "unix_millis(arrived_at) + rank AS arrival_ms")
-    whole = lines.repartition(shuffle_partitions(lines.sparkSession), "file_name")
-    _write_by_file(whole.join(arrivals, "file_name"), folder)
+    ranked = materialize(ranked.withColumn("arrival_ms", F.unix_millis("arrived_at")), "backlog")
+    count, first = ranked.agg(F.count("*"), F.min("rank")).first()
+    size, depth = max(1, math.ceil(count / waves)), _name_depth(ranked)
+    Storage(lines.sparkSession).make_folder(folder)
+    for start in range(0, count, size):
+        wave = ranked.where((F.col("rank") - first).between(start, start + size - 1))
+        whole = lines.join(wave, "file_name").repartition("file_name")
+        _write_by_file(whole.withColumn("piece", F.lit(0)), folder, depth, "append")
+    return size
 
-    storage = Storage(lines.sparkSession)
-    written = storage.matching(f"{folder}/file=*/part-*")
-    for path in written:
-        storage.set_modified(path, int(path.split("/")[-2].removeprefix("file=").partition("@")[0]))
-    return len(written)
 
+def _encoded_name() -> Column:
+    """The name URL-encoded with '!' for '%', which leaves nothing for paths or URLs to escape."""
+    return F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "!")
 
-def _write_by_file(lines: DataFrame, folder: str) -> None:
-    """Subfolders are named `file=<arrival>@<name>`.
 
-    The name is URL-encoded with '!' for '%', which leaves nothing for paths or URLs to escape.
-    """
-    encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    subfolder = F.concat_ws("@", "arrival_ms", F.translate(encoded, "%", "!"))
+def _name_depth(files: DataFrame) -> int:
+    """Over how many nested folders the longest name must be spread."""
+    [longest] = files.select("file_name").distinct().agg(F.max(F.length(_encoded_name()))).first()
+    return math.ceil((longest or 1) / NAME_CHARS_PER_FOLDER)
+
+
+def _write_by_file(lines: DataFrame, folder: str, depth: int, mode: str = "error") -> None:
+    """Each piece goes to `file=<arrival>@<end of name>/name1=@<part before>/.../piece=<number>`."""
+
+    def part_of_name(from_end: int) -> Column:
+        start = from_end * NAME_CHARS_PER_FOLDER + 1
+        return F.reverse(F.substring(F.reverse(_encoded_name()), start, NAME_CHARS_PER_FOLDER))
+
+    names = {"file": F.concat_ws("@", "arrival_ms", part_of_name(0))}
+    names |= {f"name{level}": F.concat(F.lit("@"), part_of_name(level)) for level in range(1, depth)}
+    line, is_first = F.col("raw_line"), F.col("line_no") == F.col("first_line")
+    marked = F.when(is_first, keeping_order_mark(line)).otherwise(line)
     (
-        lines.withColumn("file", subfolder)
-        .sortWithinPartitions("file", "line_no")
-        .select("file", "raw_line")
-        .write.partitionBy("file")
+        lines.withColumns(names)
+        .sortWithinPartitions(*names, "piece", "line_no")
+        .select(*names, "piece", marked)
+        .write.partitionBy(*names, "piece")
         .option("maxRecordsPerFile", 0)
+        .mode(mode)
         .text(folder)
     )
 
 
-def _subfolder() -> Column:
-    return F.substring_index(F.substring_index("_metadata.file_path", "/file=", -1), "/", 1)
+def _subfolders() -> Column:
+    return F.substring_index("_metadata.file_path", "/file=", -1)
 
 
 def archived_file_name() -> Column:
     """For a row read from `land_files` or `land_backlog`: the name of its original file."""
-    return F.url_decode(F.replace(F.substring_index(_subfolder(), "@", -1), F.lit("!"), F.lit("%")))
+    parts = F.reverse(F.regexp_extract_all(_subfolders(), F.lit("@([^/]*)/"), 1))
+    return F.url_decode(F.replace(F.array_join(parts, ""), F.lit("!"), F.lit("%")))
 
 
 def archived_arrival() -> Column:
     """For a row read from `land_files`: when its original file arrived."""
-    return F.timestamp_millis(F.substring_index(_subfolder(), "@", 1).cast("bigint"))
+    return F.timestamp_millis(F.substring_index(_subfolders(), "@", 1).cast("bigint"))

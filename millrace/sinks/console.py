@@ -18,7 +18,7 @@ class ConsoleSink(Sink):
     """Print the first rows of each batch.
 
     Spark's own console sink fetches the whole batch before it prints a few rows. Here every task
-    runs to its end, which state needs, but hands over no more than `num_rows`.
+    of a stream runs to its end, which state needs, but hands over no more than `num_rows`.
     """
 
     num_rows: int = 20
@@ -26,4 +26,6 @@ class ConsoleSink(Sink):
 
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
         print(f"{RULE}\nBatch: {batch.number}\n{RULE}", flush=True)
-        rows.orderBy(F.monotonically_increasing_id()).show(self.num_rows, self.truncate)
+        if not batch.from_tables:
+            rows = rows.orderBy(F.monotonically_increasing_id())
+        rows.show(self.num_rows, self.truncate)

@@ -67,7 +67,7 @@ class FileSink(Sink):
         if self.batch_column:
             rows = rows.withColumn(self.batch_column, F.lit(batch.number).cast("bigint"))
         folder = f"{self.path}/{BATCH_FOLDER}={batch.label}"
-        write_once(rows, folder, self._configure(rows.write).save)
+        write_once(rows, batch, folder, self._configure(rows.write).save)
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The rows written so far, in the given columns and the batch column."""

@@ -11,6 +11,7 @@ from millrace.errors import InvalidJob
 from millrace.operators.chain import Step, apply_steps
 from millrace.schemas import Schema, no_rows
 from millrace.sinks.base import Sink
+from millrace.sinks.console import ConsoleSink
 from millrace.streaming.batches import Batch
 
 
@@ -48,7 +49,9 @@ class RoutedSink(Sink):
         )
 
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        if len(self.routes) > 1:
+        # From tables, a console computes only the few rows that it shows.
+        glances = sum(batch.from_tables and isinstance(r.sink, ConsoleSink) for r in self.routes)
+        if len(self.routes) - glances > 1:
             rows.persist()
         try:
             for route in self.routes:

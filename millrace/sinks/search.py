@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import InvalidJob
 from millrace.functions.json_text import compact_json
 from millrace.functions.text import quoted
 from millrace.options import Options, folder_behind, merge_options
@@ -22,6 +23,11 @@ ACTION_SCHEMA = "index struct<_index: string, _type: string, _id: string>"
 # The bulk format allows a carriage return before a line feed. Putting one only behind documents
 # lets Spark split a bulk file anywhere without parting an action from its document.
 END_OF_REQUEST = "\r\n"
+# Options, written `name=value`, that change what the connector writes rather than how it is sent.
+CHANGES_REQUESTS = re.compile(
+    r"es\.(write\.operation=(?!index$)|mapping\.|update\.|input\.json|ingest\.|resource|spark\.)",
+    re.IGNORECASE,
+)
 
 
 def _fill_pattern(pattern: str) -> Column:
@@ -45,7 +51,8 @@ class SearchSink(Sink):
     `exclude` can route a document without being part of it.
 
     `nodes` and `options` go to the Elasticsearch connector for Spark. If `nodes` is written as
-    `folder:<path>`, bulk requests are appended to files in that folder instead.
+    `folder:<path>`, bulk requests are appended to files in that folder instead, and options that
+    would change the requests are refused.
     """
 
     index: str
@@ -55,6 +62,11 @@ class SearchSink(Sink):
     exclude: Sequence[str] = ()
     options: Options = field(default_factory=dict)
 
+    def __post_init__(self):
+        written = (f"{name}={value}" for name, value in self.options.items())
+        if folder_behind(self.nodes) and (unmet := list(filter(CHANGES_REQUESTS.match, written))):
+            raise InvalidJob(f"bulk files hold plain index requests; only a cluster obeys {unmet}")
+
     @property
     def output_modes(self) -> tuple[str, ...]:
         return super().output_modes if self.id_column else (APPEND,)

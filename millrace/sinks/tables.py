@@ -58,7 +58,7 @@ class SnapshotSink(Sink):
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
         parts = _Parts(rows.sparkSession, self.path)
         if parts.has(batch):
-            discard(rows)
+            discard(rows, batch)
         else:
             parts.add(rows, "whole", batch)
 
@@ -106,7 +106,7 @@ class KeyedTableSink(Sink):
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
         parts = _Parts(rows.sparkSession, self.path)
         if parts.has(batch):
-            discard(rows)
+            discard(rows, batch)
             return
         changes = self._one_per_key(self._stored_form(rows, parts.next_position), F.max)
         earlier = parts.current()

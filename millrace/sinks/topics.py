@@ -25,7 +25,8 @@ from millrace.streaming.batches import Batch
 class TopicSink(Sink):
     """Publish each row as one JSON message without a key, at least once.
 
-    Null fields are left out, and times are cut to milliseconds unless `exact_times` is set.
+    Null fields are left out, and times are cut to milliseconds unless `exact_times` is set. With a
+    `value_column`, the text in that column is published instead, as it is.
 
     `servers` lists Kafka brokers, and `options` go to Spark's Kafka connector. Written as
     `folder:<path>` it names a folder of records that a `TopicSource` can follow. There too, a
@@ -36,8 +37,11 @@ class TopicSink(Sink):
     topic: str
     options: Options = field(default_factory=dict)
     exact_times: bool = False
+    value_column: str | None = None
 
     def _as_messages(self, rows: DataFrame) -> DataFrame:
+        if self.value_column:
+            return rows.select(F.col(self.value_column).alias("value"))
         return rows.select(compact_json("*", exact_times=self.exact_times).alias("value"))
 
     def _to_brokers(self, writer: DataFrameWriter | DataStreamWriter):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.errors import InvalidJob
 from millrace.functions.text import is_blank, is_exact_number, quoted, strict_cast
-from millrace.operators.parsing import FlattenJson
+from millrace.operators.parsing import FlattenJson, split_csv, with_column_once
 from millrace.options import Options, find_option, merge_options
 from millrace.schemas import Schema, as_struct
 from millrace.sources.base import ReadContext, Source
@@ -18,6 +18,17 @@ from millrace.storage import Storage
 
 FORMATS_WITHOUT_TYPES = ("csv", "json")
 TEXT_SCHEMA = "value string"
+# The CSV options, with their defaults, that make a file more than a series of independent lines.
+WHOLE_FILE_OPTIONS = {
+    "header": "false",
+    "multiLine": "false",
+    "comment": "",
+    "encoding": "utf-8",
+    "charset": "utf-8",
+    "mode": "permissive",
+}
+# With such an option Spark's reader does the splitting, and a line may have this many fields.
+WIDE_LINES = {"maxColumns": 1_000_000}
 
 
 @dataclass(frozen=True)
@@ -30,6 +41,8 @@ class FileSource(Source):
     With `strict`, a JSON line gives a row of nulls unless it is exactly one well-formed object,
     and a CSV number is null unless written plainly. Spark's readers alone accept text behind the
     object, or '1,5' as fifteen. The option `columnNameOfCorruptRecord` keeps such a JSON line.
+    Without `WHOLE_FILE_OPTIONS`, every CSV line that is not all spaces then gives a row, however
+    many fields it has.
     """
 
     path: str
@@ -73,12 +86,23 @@ class FileSource(Source):
             path = f"{folder}{slash}{{{name}}}"
         elif not context.streaming and not storage.matches_anything(path):
             path = []
-        reader = context.reader.format(file_format).options(**merge_options(self.options))
+        options = merge_options(WIDE_LINES if file_format == "csv" else {}, self.options)
+        reader = context.reader.format(file_format).options(**options)
         return reader.schema(schema).load(path)
 
+    def _load_lines(self, context: ReadContext) -> DataFrame:
+        return self._load(context, "text", "_line string").where(~is_blank(F.col("_line")))
+
+    def _load_every_record(self, context: ReadContext, schema: StructType) -> DataFrame:
+        usual = WHOLE_FILE_OPTIONS.items()
+        if any(find_option(self.options, name, value).lower() != value for name, value in usual):
+            return self._load(context, "csv", schema)
+        fields = split_csv(F.col("_line"), schema, self.options)
+        return with_column_once(self._load_lines(context), "_fields", fields).select("_fields.*")
+
     def _load_whole_objects(self, context: ReadContext, schema: StructType) -> DataFrame:
-        lines = self._load(context, "text", "_line string").where(~is_blank(F.col("_line")))
-        records = lines.transform(FlattenJson(schema, "_line", flag_column="_readable"))
+        flatten = FlattenJson(schema, "_line", flag_column="_readable")
+        records = self._load_lines(context).transform(flatten)
         if column := find_option(self.options, "columnNameOfCorruptRecord"):
             records = records.withColumn(column, F.expr("IF(_readable, NULL, _line)"))
         return records.drop("_line", "_readable")
@@ -89,6 +113,6 @@ class FileSource(Source):
             StructField(item.name, StringType()) if item.name in numbers else item
             for item in schema
         ]
-        return self._load(context, "csv", StructType(numbers_as_text)).withColumns(
+        return self._load_every_record(context, StructType(numbers_as_text)).withColumns(
             {name: strict_cast(F.col(quoted(name)), kind) for name, kind in numbers.items()}
         )

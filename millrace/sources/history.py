@@ -1,37 +1,39 @@
 """Joins that never forget a row, with their past kept as Parquet tables.
 
 Without watermarks, Spark's own join of streams holds every row in its state store for ever, writes
-each one singly, and can neither broadcast a small input nor split a large key. Here each batch's
-rows are appended to tables in the checkpoint, and the pairs that they add come from ordinary joins,
-which Spark plans anew from the true sizes every time.
+each one singly, and cannot split a key that turns hot later. Here each side of each join is a table
+in the checkpoint, to which a batch adds its new rows. The pairs that these complete come from two
+ordinary joins, and are in turn the new left rows of the next join.
 
-A batch costs far less per new row this way, but it scans the past of the other inputs. So this
-suits large or infrequent batches; for many small ones, the state store is cheaper.
+A batch reads only the part of the past that has its key buckets and times, and measures hot keys
+on just those rows and its own. The past is compacted in tiers and sorted by bucket, so the number
+of its folders grows with the logarithm of the number of batches, and other parts are skipped.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from millrace.errors import InvalidJob
-from millrace.functions.text import quoted
-from millrace.operators import joins
+from millrace.operators import joins, skew
+from millrace.operators.conditions import Match, analyse, micros_of
 from millrace.operators.timing import event_time_columns
+from millrace.schemas import no_rows
 from millrace.sources.base import ReadContext
 from millrace.sources.joined import JoinedSource
 from millrace.storage import Storage
-from millrace.streaming.batches import write_once
+from millrace.streaming.batches import Batch, write_once
 
-INPUT = "input_no"
-# In a smaller batch no key is large enough to be worth a search for it.
-FEWEST_BYTES_TO_MEASURE = 8 * 2**20
+SIDE = "side"
+KEY_BUCKETS = 4_096
+# So many parts of one tier are compacted into one of the next.
+PARTS_PER_TIER = 8
 
 
 @dataclass(frozen=True)
@@ -42,77 +44,163 @@ class HistoryJoin(JoinedSource):
     """
 
 
+def _tiers_before(batch_number: int) -> Iterator[range]:
+    """The earlier batches in as few whole tiers as possible: the digits of the batch number."""
+    end, size = batch_number, 1
+    while end:
+        if end % (size * PARTS_PER_TIER):
+            yield range(end - size, end)
+            end -= size
+        else:
+            size *= PARTS_PER_TIER
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The table of one side of one join: its rows, each with its key's hash and bucket and time."""
+
+    spark: SparkSession
+    folder: str
+    number: int
+    schemas: joins.Schemas
+    keys: Sequence[str]
+    time: str | None
+
+    @property
+    def _row(self) -> StructField:
+        types = [column.dataType for schema in self.schemas.values() for column in schema]
+        columns = [StructField(f"c{place}", kind) for place, kind in enumerate(types)]
+        return StructField(f"row_{self.number}", StructType(columns))
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        names, micros = self._row.dataType.names, micros_of(self.time or "NULL")
+        keyed = joins.with_keys(rows, self.keys).select(joins.key_hash(self.keys), micros, "*")
+        bucket = F.pmod("key_hash", F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+        return keyed.toDF("key_hash", "micros", *names).select(
+            "key_hash", "micros", bucket, F.struct(*names).alias(self._row.name)
+        )
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        return joins.relabel(packed.select(f"{self._row.name}.*"), self.schemas)
+
+    def path(self, batches: range) -> str:
+        return f"{_batches_folder(self.folder, batches)}/{SIDE}={self.number}"
+
+    def read(self, *parts: range) -> DataFrame | None:
+        """The packed rows of these tiers of batches, if they have any."""
+        if not (paths := [self.path(part) for part in parts if self._holds(part)]):
+            return None
+        schema = StructType.fromDDL("key_hash long, micros long, bucket int").add(self._row)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _holds(self, batches: range) -> bool:
+        """Whether a tier has a folder. One of several batches is compacted when first asked for."""
+        storage = Storage(self.spark)
+        if len(batches) > 1 and not storage.exists(self.path(batches)):
+            storage.publish(self.path(batches), partial(self._compact, batches))
+        return storage.exists(self.path(batches))
+
+    def _compact(self, batches: range, path: str) -> None:
+        size = len(batches) // PARTS_PER_TIER
+        rows = self.read(*(range(start, start + size) for start in batches[::size]))
+        if rows is None:
+            Storage(self.spark).make_folder(path)
+            return
+        # The task that a row comes from splits a bucket that a hot key has made large.
+        ranges = rows.withColumn("task", F.spark_partition_id()).repartitionByRange("bucket", "task")
+        ranges.drop("task").sortWithinPartitions("bucket", "micros").write.parquet(path)
+
+
+def _batches_folder(history: str, batches: range) -> str:
+    return f"{history}/{batches[0]}-{batches[-1]}"
+
+
+def _within_reach_of(new: DataFrame, match: Match) -> Column:
+    """A test on packed rows, which Parquet can skip by, that all partners of the new rows pass."""
+    buckets, first, last = new.agg(F.collect_set("bucket"), F.min("micros"), F.max("micros")).first()
+    if not buckets or (match.within and first is None):
+        return F.lit(False)
+    test = F.expr(f"bucket IN ({', '.join(map(str, buckets))})")
+    if match.within:
+        reach = max(match.within.reach())
+        test &= F.col("micros").between(first - reach, last + reach)
+    return test
+
+
+def _new_pairs(left: _Side, right: _Side, match: Match, batch: range) -> DataFrame | None:
+    """New left rows with all right rows, and old left rows with new right rows."""
+    new_left, new_right = left.read(batch), right.read(batch)
+
+    def partners(side: _Side, new: DataFrame | None) -> list[DataFrame]:
+        old = None if new is None else side.read(*_tiers_before(batch.start))
+        return [] if old is None else [old.where(_within_reach_of(new, match))]
+
+    terms = [(old, new_right) for old in partners(left, new_right)]
+    all_right = partners(right, new_left) + ([] if new_right is None else [new_right])
+    if new_left is not None and all_right:
+        terms.append((new_left, reduce(DataFrame.union, all_right)))
+
+    hashes = [rows.select("key_hash") for term in terms for rows in term]
+    slices = skew.measure_hot_keys(hashes) if match.is_measured else [{}] * len(hashes)
+    pairs = []
+    for (some_left, some_right), *measured in zip(terms, slices[::2], slices[1::2]):
+        rows = left.unpack(some_left)
+        hot = joins.hot_keys_of(match, rows, *measured)
+        pairs.append(joins.join_pair(rows, right.unpack(some_right), match, hot))
+    return reduce(DataFrame.union, pairs) if pairs else None
+
+
 class HistoryTables:
-    """The stream of rows that arrive at a `HistoryJoin`, and the tables of those that did."""
+    """The stream of rows that arrive at a `HistoryJoin`, and the tables of those that did.
+
+    Stored rows depend on the inputs' columns, on every join's keys and times, and on all
+    conditions but the last. A restart that changes any of these is refused.
+    """
 
     def __init__(self, join: HistoryJoin, context: ReadContext, folder: str):
-        self._spark, self._folder, self._conditions = context.spark, folder, join.conditions
-        self._storage = Storage(context.spark)
         inputs = join.read_inputs(context)
-        if any(map(event_time_columns, inputs.values())):
-            raise InvalidJob("a join with its history in tables cannot have watermarks")
-        self._names = list(inputs)
-        context.pins.require_same("join_layout", {"tables": self._names})
+        if len(inputs) < 2 or any(map(event_time_columns, inputs.values())):
+            raise InvalidJob("a join with its history in tables needs two inputs and no watermarks")
+        self._spark, self._folder = context.spark, folder
+        self._schemas = {name: rows.schema for name, rows in inputs.items()}
+        self._matches = analyse(inputs, join.conditions)
+        layout = {
+            "tables": {name: schema.simpleString() for name, schema in self._schemas.items()},
+            "joins": [match.layout() for match in self._matches],
+            "conditions": [match.sql for match in self._matches[:-1]],
+        }
+        context.pins.require_same("join_layout", layout)
+
+        self._sides = [self._sides_of(position) for position in range(len(self._matches))]
+        entries = [self._sides[0][0], *(right for _, right in self._sides)]
         tagged = [
-            rows.select(F.lit(number).alias(INPUT), F.struct("*").alias(name))
-            for number, (name, rows) in enumerate(inputs.items())
+            side.pack(rows.alias(name)).withColumn(SIDE, F.lit(side.number))
+            for side, (name, rows) in zip(entries, inputs.items())
         ]
         self.arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
+    def _sides_of(self, position: int) -> tuple[_Side, _Side]:
+        match, side = self._matches[position], partial(_Side, self._spark, self._folder)
+        *earlier, added = list(self._schemas.items())[: position + 2]
+        times = (match.within.left, match.within.right) if match.within else (None, None)
+        return (
+            side(2 * position, dict(earlier), match.left_keys, times[0]),
+            side(2 * position + 1, dict([added]), match.right_keys, times[1]),
+        )
+
     def no_rows(self) -> DataFrame:
         """The joined columns, without any row."""
-        return self._join({name: [] for name in self._names})
-
-    def add(self, arrived: DataFrame, batch_number: int) -> DataFrame:
-        """Store a batch of `arrivals`, and return the joined rows that were not there before.
-
-        Each such row has a first input from which it takes a new row. It takes old rows from the
-        inputs before that one and any from those after, so it comes out exactly once.
-        """
-        batch_folder = f"{self._folder}/{batch_number}"
-        write_once(arrived, batch_folder, arrived.write.partitionBy(INPUT).parquet)
-        old, new = self._folders(batch_number)
-        hot_keys = self._hot_keys(batch_folder, new)
-
-        parts, choice = [], {name: old[name] + new[name] for name in self._names}
-        for name in self._names:
-            choice[name] = new[name]
-            if all(choice.values()):
-                parts.append(self._join(choice, hot_keys))
-            choice[name] = old[name]
-        return reduce(DataFrame.union, parts) if parts else self.no_rows()
-
-    def _folders(self, batch_number: int) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
-        """Each input's folders from earlier batches, and from this one."""
-        old, new = defaultdict(list), defaultdict(list)
-        for path in self._storage.matching(f"{self._folder}/[0-9]*/{INPUT}=*"):
-            *_, batch, subfolder = path.split("/")
-            name = self._names[int(subfolder.removeprefix(f"{INPUT}="))]
-            (new if int(batch) == batch_number else old)[name].append(path)
-        return old, new
-
-    def _tables(self, folders: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
-        return {
-            name: self._spark.read.schema(StructType([self.arrivals.schema[name]]))
-            .parquet(*paths)
-            .select(f"{quoted(name)}.*")
-            for name, paths in folders.items()
-        }
-
-    def _join(
-        self, folders: Mapping[str, Sequence[str]], hot_keys: list[joins.HotKeys] | None = None
-    ) -> DataFrame:
-        return joins.join_inputs(self._tables(folders), self._conditions, hot_keys)
-
-    def _hot_keys(
-        self, batch_folder: str, new: Mapping[str, Sequence[str]]
-    ) -> list[joins.HotKeys] | None:
-        """The hot keys of a large batch, by their number of rows.
-
-        Spark splits large partitions too, but it goes by compressed bytes, which hide a mass of
-        equal rows, and it cannot split a join that reuses the shuffle of the one before.
-        """
-        if self._storage.size_in_bytes(batch_folder) < FEWEST_BYTES_TO_MEASURE:
-            return None
-        tables = self._tables({name: new[name] for name in self._names})
-        return joins.find_hot_keys(tables, self._conditions)
+        columns = StructType([column for schema in self._schemas.values() for column in schema])
+        return joins.relabel(no_rows(self._spark, columns), self._schemas)
+
+    def add(self, arrived: DataFrame, batch: Batch) -> DataFrame:
+        """Store a batch of `arrivals`, and return the joined rows that were not there before."""
+        this, storage = range(batch.number, batch.number + 1), Storage(self._spark)
+        folder = _batches_folder(self._folder, this)
+        write_once(arrived, batch, folder, arrived.write.partitionBy(SIDE).parquet)
+        pairs = None
+        for match, (left, right) in zip(self._matches, self._sides):
+            if pairs is not None and not storage.exists(left.path(this)):
+                storage.publish(left.path(this), left.pack(pairs).write.parquet)
+            pairs = _new_pairs(left, right, match, this)
+        return self.no_rows() if pairs is None else pairs

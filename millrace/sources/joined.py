@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from millrace.errors import InvalidJob
 from millrace.operators import joins
 from millrace.operators.chain import Step, apply_steps
+from millrace.operators.conditions import Condition, analyse, check_conditions
 from millrace.sources.base import ReadContext, Source
 
 
@@ -28,25 +29,25 @@ class JoinedSource(Source):
 
     Hot keys are measured on the rows present at the job's first start. They decide where stored
     rows lie, so they stay fixed for the life of the checkpoint, as must keys, slices and ranges.
+    If there are no rows yet and the condition gives no advice, every key is spread a little.
     """
 
     inputs: Sequence[JoinInput]
-    conditions: Sequence[joins.Condition]
+    conditions: Sequence[Condition]
 
     def __post_init__(self):
         names = [item.name for item in self.inputs]
         if len(set(names)) != len(names):
             raise InvalidJob(f"the inputs of a join need different names, unlike {names}")
-        joins.check_conditions(names, self.conditions)
+        check_conditions(names, self.conditions)
 
     def read(self, context: ReadContext) -> DataFrame:
         if not context.streaming:
             return joins.join_inputs(self.read_inputs(context), self.conditions)
-        hot_keys = self._hot_keys(context)
-        joined = joins.join_inputs(self.read_inputs(context), self.conditions, hot_keys)
-        matches = [item for item in self.conditions if isinstance(item, joins.KeyMatch)]
-        context.pins.require_same("join_layout", {"state": [match.layout() for match in matches]})
-        return joined
+        inputs = self.read_inputs(context)
+        layout = [match.layout() for match in analyse(inputs, self.conditions)]
+        context.pins.require_same("join_layout", {"state": layout})
+        return joins.join_inputs(inputs, self.conditions, self._hot_keys(context))
 
     def read_inputs(self, context: ReadContext) -> dict[str, DataFrame]:
         """Each input by name, after its own steps."""
@@ -55,13 +56,10 @@ class JoinedSource(Source):
             for item in self.inputs
         }
 
-    def _hot_keys(self, context: ReadContext) -> list[joins.HotKeys] | None:
-        if not any(map(joins.measures_hot_keys, self.conditions)):
-            return None
-
+    def _hot_keys(self, context: ReadContext) -> list[joins.HotKeys]:
         def measure() -> list:
             found = joins.find_hot_keys(self.read_inputs(context.static()), self.conditions)
-            return [[sorted(hot.left.items()), sorted(hot.right.items())] for hot in found]
+            return [[sorted(h.left.items()), sorted(h.right.items()), h.others] for h in found]
 
         pinned = context.pins.value("hot_keys", measure)
-        return [joins.HotKeys(dict(left), dict(right)) for left, right in pinned]
+        return [joins.HotKeys(dict(left), dict(right), others) for left, right, others in pinned]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,8 @@ from millrace.options import Options, find_option, folder_behind, merge_options
 from millrace.sources.base import ReadContext, Source
 from millrace.sources.files import FileSource
 
+log = logging.getLogger(__name__)
+
 CONNECTOR = "kafka"
 
 # The columns of a record: their names here, their types, and their names in the Kafka connector.
@@ -32,6 +35,14 @@ RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, (kind, _) in RECORD_COLUMNS
 PARTITION = ["topic", "partition_no"]
 START_SCHEMA = "topic string, partition_no bigint, start_offset bigint"
 SUBSCRIPTION_OPTIONS = ("subscribe", "subscribePattern", "assign")
+# Options that a folder cannot obey: some would pick other records, some only size the batches.
+POSITION_OPTIONS = (
+    "startingOffsetsByTimestamp",
+    "endingOffsets",
+    "endingOffsetsByTimestamp",
+    "endingTimestamp",
+)
+PACING_OPTIONS = ("maxOffsetsPerTrigger", "minOffsetsPerTrigger", "maxTriggerDelay")
 # What the connector's JSON form of starting offsets writes for "latest".
 LATEST_OFFSET = -1
 
@@ -56,6 +67,11 @@ class TopicSource(Source):
             raise InvalidJob(f"a topic source needs exactly one of {SUBSCRIPTION_OPTIONS}")
         if unknown := [name for name in self.keep if name not in RECORD_COLUMNS]:
             raise InvalidJob(f"a record has no {unknown}; choose from {list(RECORD_COLUMNS)}")
+        if folder_behind(self.servers):
+            if unmet := [name for name in POSITION_OPTIONS if find_option(self.options, name)]:
+                raise InvalidJob(f"a folder of records cannot obey {unmet}; only brokers do")
+            if unmet := [name for name in PACING_OPTIONS if find_option(self.options, name)]:
+                log.warning("a folder of records ignores %s; it obeys maxBytesPerTrigger", unmet)
 
     def read(self, context: ReadContext) -> DataFrame:
         folder = folder_behind(self.servers)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable
 from contextlib import closing
 
@@ -44,10 +45,6 @@ class Storage:
         system, located = self._locate(pattern)
         return bool(system.globStatus(located))
 
-    def matching(self, pattern: str) -> list[str]:
-        system, located = self._locate(pattern)
-        return [status.getPath().toString() for status in system.globStatus(located) or []]
-
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, located = self._locate(folder)
@@ -71,12 +68,6 @@ class Storage:
         if not system.rename(self._path(source), located):
             raise OSError(f"could not move {source} to {target}")
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        system, located = self._locate(path)
-        system.setTimes(located, epoch_millis, -1)
-        if system.getFileStatus(located).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {path} does not let modification times be set")
-
     def publish(self, target: str, write: Callable[[str], None]) -> None:
         """Have `write` fill a hidden path, then rename it, so `target` is whole or absent."""
         hidden = f"{target.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
@@ -131,6 +122,12 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def warn_unless_shared(spark: SparkSession, folder: str) -> None:
+    """A local path can be a network mount, so on a cluster it is doubted rather than refused."""
+    if not runs_on_one_machine(spark) and Storage(spark).is_local(folder):
+        warnings.warn(f"{folder} is a local path: every executor must mount it", stacklevel=1)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder that every executor can reach and that outlives any one of them."""
     shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -138,4 +135,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that the cluster shares")
         shared = f"file://{tempfile.gettempdir()}"
+    warn_unless_shared(spark, shared)
     return Storage(spark).make_scratch_folder(shared, f"millrace-{purpose}")

@@ -18,10 +18,15 @@ registering_callback = threading.Lock()
 
 @dataclass(frozen=True)
 class Batch:
-    """Identifies one write. A batch that runs again has the same identity."""
+    """Identifies one write. A batch that runs again has the same identity.
+
+    A stream's own rows must be read once and to their end, for the sake of its state and its
+    progress report. Rows that come `from_tables` may be read in part, or twice, or not at all.
+    """
 
     writer: str
     number: int
+    from_tables: bool = False
 
     @property
     def label(self) -> str:
@@ -39,15 +44,16 @@ def batch_writer(
         )
 
 
-def discard(rows: DataFrame) -> None:
-    """Compute a batch for the sake of its state and its progress report, and write nothing."""
-    rows.write.format("noop").mode("append").save()
+def discard(rows: DataFrame, batch: Batch) -> None:
+    """Write nothing, and compute the rows only if a stream needs that."""
+    if not batch.from_tables:
+        rows.write.format("noop").mode("append").save()
 
 
-def write_once(rows: DataFrame, folder: str, write: Callable[[str], None]) -> None:
+def write_once(rows: DataFrame, batch: Batch, folder: str, write: Callable[[str], None]) -> None:
     """Make `folder` appear whole, unless an earlier attempt at this batch already did."""
     storage = Storage(rows.sparkSession)
     if storage.exists(folder):
-        discard(rows)
+        discard(rows, batch)
     else:
         storage.publish(folder, write)

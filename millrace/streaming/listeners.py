@@ -16,6 +16,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -31,6 +32,9 @@ log = logging.getLogger(__name__)
 
 STARTED, PROGRESS, TERMINATED = "started", "progress", "terminated"
 SECONDS_TO_FINISH = 300
+SECONDS_BETWEEN_RETRIES = 5
+# The pauses before the last tries at a failing listener, once the run has ended.
+LAST_RETRY_SECONDS = (0.2, 1.0)
 
 # Jobs in one process may share a metrics file, but a file takes one appender at a time.
 _appending = threading.Lock()
@@ -80,15 +84,58 @@ class MetricsTopic(Listener):
         self.sink.publish(one_row.select(F.explode(F.lit(list(events))).alias("value")))
 
 
+class _Outbox:
+    """The events that one listener has not taken yet. They outlast the run, in `folder`."""
+
+    def __init__(self, spark: SparkSession, listener: Listener, folder: str):
+        self._spark, self._listener, self._folder = spark, listener, folder
+        self._storage = Storage(spark)
+        names = self._storage.names_in(folder)
+        self._saved = [f"{folder}/{name}" for name in names if name.endswith(".unsent")]
+        self.events: list[str] = []
+
+    def deliver(self) -> None:
+        """Hand over all that waits, oldest first, as far as the listener takes it."""
+        try:
+            while self._saved:
+                path = self._saved[0]
+                self._listener.record(self._spark, self._storage.read_text(path).splitlines())
+                self._storage.move(path, f"{path.removesuffix('.unsent')}.sent")
+                del self._saved[0]
+            if self.events:
+                self._listener.record(self._spark, self.events)
+                self.events = []
+        except Exception as error:
+            log.warning("%s failed, and its events wait: %s", type(self._listener).__name__, error)
+
+    def close(self) -> None:
+        """Try a few more times, and then keep what is left for the job's next start."""
+        for pause in LAST_RETRY_SECONDS:
+            if self.events:
+                time.sleep(pause)
+                self.deliver()
+        if self.events:
+            path = f"{self._folder}/{time.time_ns()}.unsent"
+            self._storage.create_text(path, "\n".join(self.events))
+            log.error("%d events wait in %s for the job's next start", len(self.events), path)
+
+
 class EventRecorder(StreamingQueryListener):
     """Hands the events of one run to its listeners.
 
     A thread of its own does the writing, so a slow or broken listener neither holds up nor stops
-    the job. Events that queue up meanwhile are written together.
+    the job. Events that queue up meanwhile are written together. Every listener gets every event
+    at least once: what it refuses is offered again, if need be at the job's next start.
     """
 
-    def __init__(self, spark: SparkSession, job_name: str, listeners: Sequence[Listener]):
-        self._session, self._job_name, self._listeners = spark, job_name, listeners
+    def __init__(
+        self, spark: SparkSession, job_name: str, listeners: Sequence[Listener], checkpoint: str
+    ):
+        self._session, self._job_name = spark, job_name
+        self._outboxes = [
+            _Outbox(spark, listener, f"{checkpoint}/events/{number}-{type(listener).__name__}")
+            for number, listener in enumerate(listeners)
+        ]
         self._numbers = itertools.count(1)
         self._events: queue.SimpleQueue[dict] = queue.SimpleQueue()
         self._writer = threading.Thread(target=self._write, name=f"events-{job_name}", daemon=True)
@@ -109,7 +156,7 @@ class EventRecorder(StreamingQueryListener):
         """Wait until the end of the run has been recorded."""
         self._writer.join(SECONDS_TO_FINISH)
         if self._writer.is_alive():
-            log.warning("the last events of %s are not recorded yet", self._job_name)
+            raise TimeoutError(f"the last events of {self._job_name} are still not recorded")
 
     def _add(self, kind: str, **fields) -> None:
         number = next(self._numbers)
@@ -118,15 +165,15 @@ class EventRecorder(StreamingQueryListener):
     def _write(self) -> None:
         ended = False
         while not ended:
-            events = [self._events.get()]
+            events = []
+            with suppress(queue.Empty):
+                events.append(self._events.get(timeout=SECONDS_BETWEEN_RETRIES))
             while not self._events.empty():
                 events.append(self._events.get())
-            ended = events[-1]["event"] == TERMINATED
-            lines = [json.dumps(event, separators=(",", ":")) for event in events]
-            for listener in self._listeners:
-                try:
-                    listener.record(self._session, lines)
-                except Exception:
-                    kind = type(listener).__name__
-                    log.exception("%s lost %d events of %s", kind, len(lines), self._job_name)
+            ended = any(event["event"] == TERMINATED for event in events)
+            for outbox in self._outboxes:
+                outbox.events += [json.dumps(event, separators=(",", ":")) for event in events]
+                outbox.deliver()
+        for outbox in self._outboxes:
+            outbox.close()
         self._session.streams.removeListener(self)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -22,7 +24,7 @@ from millrace.sinks import ConsoleSink, FileSink
 from millrace.sinks.base import APPEND
 from millrace.sources import HistoryJoin, ReadContext
 from millrace.sources.history import HistoryTables
-from millrace.storage import CHECKPOINT_DIR_SETTING
+from millrace.storage import CHECKPOINT_DIR_SETTING, warn_unless_shared
 from millrace.streaming.batches import Batch, batch_writer, registering_callback
 from millrace.streaming.listeners import EventRecorder
 from millrace.streaming.session import job_session
@@ -31,6 +33,8 @@ log = logging.getLogger(__name__)
 
 SECONDS_BETWEEN_LOOKS = 1
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class JobRun:
@@ -88,25 +92,27 @@ def _writer(
     schema = apply_steps(history.no_rows(), job.steps).schema
 
     def join_and_write(arrived: DataFrame, batch: Batch) -> None:
-        job.sink.write_batch(apply_steps(history.add(arrived, batch.number), job.steps), batch)
+        rows = apply_steps(history.add(arrived, batch), job.steps)
+        job.sink.write_batch(rows, replace(batch, from_tables=True))
 
     return batch_writer(history.arrivals, context.pins, join_and_write), schema
 
 
-def _start(writer: DataStreamWriter, job: Job) -> StreamingQuery:
+def _in_output_mode(job: Job, attempt: Callable[[str], Result]) -> Result:
     """A console stores nothing, so it may show new rows where it cannot show the mode asked for."""
     try:
-        return writer.outputMode(job.output_mode).start()
+        return attempt(job.output_mode)
     except AnalysisException:
         if job.output_mode == APPEND or not isinstance(job.sink, ConsoleSink):
             raise
     log.warning("%s has no %s result, so its new rows are shown", job.name, job.output_mode)
-    return writer.outputMode(APPEND).start()
+    return attempt(APPEND)
 
 
 def start_job(spark: SparkSession, job: Job) -> JobRun:
     """Start the job, or resume it from its checkpoint, and return at once."""
     checkpoint = checkpoint_of(spark, job)
+    warn_unless_shared(spark, checkpoint)
     session = job_session(spark, job.settings, checkpoint)
     writer, schema = _writer(session, job, checkpoint)
     writer = writer.queryName(job.name).option("checkpointLocation", checkpoint)
@@ -115,11 +121,13 @@ def start_job(spark: SparkSession, job: Job) -> JobRun:
     elif job.trigger:
         writer = writer.trigger(processingTime=job.trigger)
 
-    recorder = EventRecorder(session, job.name, job.listeners) if job.listeners else None
-    if recorder:
+    recorder = None
+    if job.listeners:
+        recorder = EventRecorder(session, job.name, job.listeners, checkpoint)
         with registering_callback:
             session.streams.addListener(recorder)
-    return JobRun(_start(writer, job), schema, recorder)
+    query = _in_output_mode(job, lambda mode: writer.outputMode(mode).start())
+    return JobRun(query, schema, recorder)
 
 
 def run_job(spark: SparkSession, job: Job, stop: threading.Event | None = None) -> JobRun:
@@ -179,10 +187,34 @@ def backfill(spark: SparkSession, job: Job, load: str = "history") -> None:
         raise InvalidJob(f"the folder {job.sink.path} must be shared to take history as well")
     session = job_session(spark, job.settings)
     rows = job.rows(ReadContext(session, Pins(session), streaming=False))
-    job.sink.write_batch(rows, Batch(f"{job.name}-{load}", 0))
+    job.sink.write_batch(rows, Batch(f"{job.name}-{load}", 0, from_tables=True))
 
 
 def output_schema(spark: SparkSession, job: Job) -> StructType:
-    """Have Spark check the job's columns and expressions. Nothing is started or written."""
+    """The columns that the job writes. Nothing is started or written."""
     session = job_session(spark, job.settings)
     return job.rows(ReadContext(session, Pins(session), streaming=False)).schema
+
+
+def _check_stream(rows: DataFrame, output_mode: str) -> None:
+    """Run the checks that Spark makes when a stream starts, which PySpark does not expose."""
+    catalyst = rows.sparkSession._jvm.org.apache.spark.sql.catalyst
+    mode = catalyst.streaming.InternalOutputModes.apply(output_mode)
+    plan = rows._jdf.queryExecution().analyzed()
+    catalyst.analysis.UnsupportedOperationChecker.checkForStreaming(plan, mode)
+
+
+def check_job(spark: SparkSession, job: Job) -> StructType:
+    """Raise what the job's plan would raise at a first start, and return the columns it writes.
+
+    Nothing is started or written, and neither the sink nor the checkpoint is looked at.
+    """
+    session = job_session(spark, job.settings)
+    context = ReadContext(session, Pins(session))
+    if isinstance(job.source, HistoryJoin):
+        history = HistoryTables(job.source, context, folder="")
+        stream, rows = history.arrivals, apply_steps(history.no_rows(), job.steps)
+    else:
+        stream = rows = job.rows(context)
+    _in_output_mode(job, partial(_check_stream, stream))
+    return rows.schema

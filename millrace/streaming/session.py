@@ -21,7 +21,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
-# Quicker, but all state must fit in the executors' heaps.
+# For a job to ask for: quicker, but all its state must fit in the executors' heaps.
 STATE_IN_MEMORY = {STATE_STORE: f"{_STREAMING_CLASSES}.state.HDFSBackedStateStoreProvider"}
 
 # In joins of static tables, split any partition of twice the usual size, even if the next step

@@ -29,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample(spark):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 

@@ -36,6 +36,7 @@ EXPECTED = {
     file_feeds.json_feed_by_name: file_feeds_sql.NESTED_PEOPLE,
     file_feeds.csv_options_typed: file_feeds_sql.TYPED_ACCOUNTS,
     file_feeds.csv_quarantine: file_feeds_sql.QUARANTINED_LINES,
+    file_feeds.quarantine_replay: file_feeds_sql.LINES_BY_OUTCOME,
     file_feeds.text_files_without_schema: file_feeds_sql.ROSTER_LINES,
     file_feeds.paced_file_catch_up: file_feeds_sql.FILES_BY_BATCH,
     topic_feeds.topic_to_enriched_topic: topic_feeds_sql.WRAPPED_MESSAGES,
@@ -59,6 +60,7 @@ EXPECTED = {
     joins.daily_equi_join: joins_sql.EARLIER_CHANGES_BY_RUN,
     joins.interval_join: joins_sql.FOLLOWED_UP_EVENTS,
     joins.interval_join_late_rows: joins_sql.TIMELY_PAIRS,
+    joins.sql_condition_join: joins_sql.ACCEPTED_OR_ELSEWHERE,
     joins.followup_then_payment_join: joins_sql.RECOVERED_CARTS,
     joins.multi_join: joins_sql.EVENTS_AWAY_FROM_HOME,
     joins.pre_join_steps: joins_sql.ACCEPTED_PAYMENTS,
@@ -92,6 +94,7 @@ EXPECTED = {
     recovery.restart_with_changed_steps: recovery_sql.PEOPLE_BY_EDITION,
     recovery.restart_topic_from_latest: recovery_sql.RECORDS_SINCE_FIRST_START,
     recovery.crash_replay_to_topic: recovery_sql.RELAYED_COPIES,
+    recovery.late_count_repair: recovery_sql.REPAIRED_SITE_COUNTS,
     recovery.backfill_then_stream: recovery_sql.PAYMENTS_BY_LOAD,
     progress.progress_table: progress_sql.RECORDED_EVENTS,
     progress.progress_topic: progress_sql.JOB_ACCOUNTS,

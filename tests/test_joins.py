@@ -4,6 +4,7 @@ import json
 import logging
 import random
 from dataclasses import replace
+from datetime import datetime
 from itertools import product
 
 import pytest
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from millrace import InvalidJob, run_job, start_job
 from millrace.operators import KeyMatch, Select, TimeRange, Watermark, WindowCount, joins, skew
+from millrace.operators.conditions import analyse
 from millrace.sources import HistoryJoin, JoinedSource, JoinInput, history
 from millrace.streaming.session import STATE_IN_MEMORY
 from tests.support import Feed, at, bag, small_job, values
 
 SCHEMA = "key string, time timestamp, id int"
 NEXT_HOUR = KeyMatch("a.key", "b.key", within=TimeRange("a.time", "b.time", after="1 hour"))
+NEXT_HOUR_IN_SQL = "a.key = b.key AND b.time >= a.time AND b.time <= a.time + INTERVAL 1 HOUR"
+PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 BOTH_KINDS = pytest.mark.parametrize("kind", [JoinedSource, HistoryJoin])
 
 
@@ -171,24 +175,98 @@ def test_a_batch_of_a_history_join_can_run_again(spark, tmp_path):
     assert values(job.sink.read(spark, run.schema), "id") == [0, 0, 1, 1]
 
 
-def test_a_large_chain_on_one_key_is_measured(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(history, "FEWEST_BYTES_TO_MEASURE", 0)
+def test_a_chain_on_one_key_is_measured_however_few_its_bytes(spark, tmp_path):
     a, b, c = inputs = feeds(tmp_path, "abc")
     a.add(("hot", at(), 0))
     b.add(("hot", at(), 0))
     c.add(*(("hot", at(), number) for number in range(2_000)))
     source = joined(HistoryJoin, inputs, [KeyMatch("a.key", "b.key"), KeyMatch("a.key", "c.key")])
-    plain_shuffles = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.enabled": False,
-    }
     steps = [Select(["c.id", "spark_partition_id() AS task"])]
-    job = small_job(tmp_path, source, steps, settings=plain_shuffles)
+    job = small_job(tmp_path, source, steps, settings=PLAIN_SHUFFLES)
     written = job.sink.read(spark, run_job(spark, job).schema)
     assert values(written, "id") == list(range(2_000))
     assert max(values(written.groupBy("task").count(), "count")) < 1_000
 
 
+@pytest.mark.parametrize(
+    "sql, keys, minutes",
+    [
+        (NEXT_HOUR_IN_SQL, ["a.key"], [0, 60]),
+        ("lower(b.key) = lower(a.key) AND b.id = a.id + 1L", ["lower(a.key)", ...], None),
+        ("a.id = b.id AND a.time BETWEEN b.time - INTERVAL 5 MINUTES AND b.time", ["a.id"], [0, 5]),
+        ("b.time > a.time - INTERVAL 30 MINUTES AND b.time < a.time", [], [30, 0]),
+        ("a.key = b.key AND (b.time >= a.time OR a.id = b.id) AND b.time <= a.time", ["a.key"], None),
+        ("a.key <=> b.key AND a.id = 3 AND b.id = b.id", [], None),
+    ],
+)
+def test_keys_and_ranges_are_read_from_sql_without_changing_its_pairs(spark, sql, keys, minutes):
+    a, b = (spark.createDataFrame(random_rows(seed, 60), SCHEMA) for seed in (5, 6))
+    [match] = analyse({"a": a, "b": b}, [sql])
+    assert len(match.left_keys) == len(keys) and match.left_keys[:1] == keys[:1]
+    assert (match.within and [micros / 6e7 for micros in match.within.reach()]) == minutes
+    spread = joins.join_inputs({"a": a, "b": b}, [sql], [joins.HotKeys(others=3)])
+    assert bag(spread) == bag(a.alias("a").join(b.alias("b"), F.expr(sql)))
+
+
+@BOTH_KINDS
+@pytest.mark.parametrize("first_start", ["with all rows", "on empty folders", "before the partner"])
+def test_a_hot_key_of_a_sql_condition_is_spread_whenever_it_comes(spark, tmp_path, kind, first_start):
+    a, b = feeds(tmp_path)
+    steps = [Select(["spark_partition_id() AS task"])]
+    job = small_job(tmp_path, joined(kind, [a, b], [NEXT_HOUR_IN_SQL]), steps, settings=PLAIN_SHUFFLES)
+    if first_start == "on empty folders":
+        run_job(spark, job)
+    a.add(*(("guest", at(), number) for number in range(2_000)))
+    if first_start == "before the partner":
+        run_job(spark, job)
+    b.add(("guest", at(), 0))
+    sizes = values(job.sink.read(spark, run_job(spark, job).schema).groupBy("task").count(), "count")
+    assert sum(sizes) == 2_000 and max(sizes) <= 1_000
+
+
+def test_a_history_join_refuses_renamed_and_retyped_columns(spark, tmp_path):
+    a, b = feeds(tmp_path)
+
+    def job(*columns):
+        inputs = [JoinInput("a", a.source, [Select(columns)]), JoinInput("b", b.source)]
+        return small_job(tmp_path, HistoryJoin(inputs, ["a.key = b.key"]), [Select(["b.id"])])
+
+    a.add(("x", at(), 0))
+    run_job(spark, job("key", "id"))
+    b.add(("x", at(), 7))
+    for edited in (job("key", "id AS number"), job("key", "string(id) AS id")):
+        with pytest.raises(InvalidJob, match="needs a new checkpoint"):
+            run_job(spark, edited)
+    harmless = job("lower(key) AS key", "id")
+    assert values(harmless.sink.read(spark, run_job(spark, harmless).schema), "id") == [7]
+
+
+def test_a_long_history_is_compacted_and_each_input_costs_two_joins(spark, tmp_path, monkeypatch):
+    assert len(list(history._tiers_before(1_000_000))) == 15
+    monkeypatch.setattr(history, "PARTS_PER_TIER", 2)
+    planned, join_pair = [], joins.join_pair
+    monkeypatch.setattr(joins, "join_pair", lambda *given: planned.append(1) or join_pair(*given))
+    inputs = feeds(tmp_path, "abcd")
+    source = joined(HistoryJoin, inputs, ["a.key = b.key", "b.key = c.key", "a.key = d.key"])
+    job = small_job(tmp_path, source, [Select([f"{name}.id AS {name}" for name in "abcd"])])
+    for number in range(3):
+        planned.clear()
+        for feed in inputs:
+            feed.add(("x", at(), number), (f"{feed.folder.name} alone", at(), number))
+        run = run_job(spark, job)
+    assert len(planned) == 2 * 3 and len(list(tmp_path.glob("checkpoint/history/0-1/side=*"))) == 6
+    assert bag(job.sink.read(spark, run.schema)) == bag(product(range(3), repeat=4))
+
+
+@pytest.mark.parametrize("condition", [NEXT_HOUR, NEXT_HOUR_IN_SQL], ids=["keys", "sql"])
+def test_times_up_to_the_start_of_1970_are_not_late_at_first(spark, tmp_path, condition):
+    times = [datetime(1960, 5, 5), datetime(1970, 1, 1), at()]
+    inputs = [feed.add(*(("x", time, 0) for time in times)) for feed in feeds(tmp_path)]
+    source = joined(JoinedSource, inputs, [condition], [Watermark("time", "10 minutes")])
+    job = small_job(tmp_path, source, [Select(["a.time", "b.time AS later"])])
+    assert bag(job.sink.read(spark, run_job(spark, job).schema)) == bag(zip(times, times))
+
+
 def test_watermarks_forget_old_rows_and_drop_late_ones(spark, tmp_path):
     a, b = feeds(tmp_path)
     source = joined(JoinedSource, [a, b], [NEXT_HOUR], [Watermark("time", "10 minutes")])

@@ -93,12 +93,21 @@ def test_a_long_file_is_landed_by_several_tasks(spark, tmp_path, monkeypatch):
     columns = ["'a.csv' AS file_name", "id AS line_no", "string(id) AS raw_line"]
     lines = spark.range(1, 500).selectExpr(*columns, "timestamp_seconds(id) AS landed_at")
     landing.land_files(lines, str(tmp_path / "landed"))
-    assert len(list(tmp_path.glob("landed/file=1000@a.csv/part-*"))) == 4
+    parts = tmp_path.glob("landed/file=1000@a.csv/piece=*/part-*")
+    assert len({part.name.split("-")[1] for part in parts}) == 4
 
 
-def test_large_replays_get_more_partitions_and_state_on_disk(spark, sample, monkeypatch):
+@pytest.mark.parametrize("input_bytes", [1, 2**40])
+def test_a_replay_of_any_size_keeps_counted_state_on_disk_in_the_callers_partitions(
+    spark, sample, monkeypatch, input_bytes
+):
+    monkeypatch.setattr("millrace.storage.Storage.size_in_bytes", lambda *_: input_bytes)
+    replay = Replay(job_session(spark, {"spark.sql.shuffle.partitions": 11}), sample, "sizes")
+    job = replay.job(replay.stream("events"), last_two_minutes("ts", "event_type"))
+    [state] = run_job(replay.spark, job).query.recentProgress[0].stateOperators
+    assert STATE_STORE not in job.settings and "rocksdbGetCount" in state.customMetrics
+    assert state.numShufflePartitions == 11 and state.numRowsTotal > 0
+
+
+def test_partitions_grow_with_the_input_unless_the_caller_names_them(spark):
     assert default_partitions(spark, 2**40) == 8_192
-    replay = Replay(spark, sample, "sizes")
-    assert STATE_STORE in replay.job(replay.stream("events")).settings
-    monkeypatch.setattr("millrace.storage.Storage.size_in_bytes", lambda *_: 2**40)
-    assert STATE_STORE not in replay.job(replay.stream("events")).settings
