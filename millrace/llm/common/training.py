@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.common.frames import store
@@ -21,6 +22,16 @@ class SampleBound:
     text_bytes: int = 4 * 2**20
 
 
+def lowest_draws(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """The `count` rows with the lowest `draw`, which is a 64-bit hash.
+
+    Draws that are plainly too high are dropped first. Otherwise every task would send on its own
+    lowest `count` rows, which for a table of many partitions is nearly all of it.
+    """
+    share = min(Fraction(2 * count + 100, max(rows.count(), 1)), 1)
+    return rows.where(draw <= int(share * (2**64 - 1)) - 2**63).orderBy(draw).limit(count)
+
+
 def sample_texts(
     texts: DataFrame, classes: Sequence[DataFrame], bound: SampleBound, seed: int
 ) -> list[list[str]]:
@@ -30,16 +41,11 @@ def sample_texts(
     whole, in the order of the draw, if they still fit. A null text counts as empty, and of rows
     that share an id the greatest text is taken.
     """
-    draws = [
-        ids.toDF("doc_id")
-        .dropna()
-        .distinct()
-        .select("doc_id", F.lit(number).alias("class"), F.xxhash64("doc_id", F.lit(seed + number)))
-        .toDF("doc_id", "class", "draw")
-        .orderBy("draw")
-        .limit(bound.rows)
-        for number, ids in enumerate(classes)
-    ]
+    draws = []
+    for number, ids in enumerate(classes):
+        marks = {"class": F.lit(number), "draw": F.xxhash64("doc_id", F.lit(seed + number))}
+        candidates = ids.toDF("doc_id").dropna().distinct().withColumns(marks)
+        draws.append(lowest_draws(candidates, F.col("draw"), bound.rows))
     drawn = texts.join(F.broadcast(reduce(DataFrame.union, draws)), "doc_id")
     text = F.coalesce(F.max("text"), F.lit("")).cast("binary").alias("text")
     drawn = store(drawn.groupBy("class", "draw").agg(text), "sample")

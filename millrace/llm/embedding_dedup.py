@@ -32,6 +32,7 @@ from millrace.llm.common.components import connected_components
 from millrace.llm.common.frames import look_up, one_row_per_id, store
 from millrace.llm.common.tasks import Columns, map_groups, map_partitions
 from millrace.llm.common.tiles import TILE, around_the_core, into_tiles
+from millrace.llm.common.training import lowest_draws
 
 CHUNK_VECTORS = 512
 CENTRE_SAMPLE = 2_000
@@ -229,7 +230,7 @@ def near_duplicate_vectors(
         F.first("vector").alias("vector"),
     )
     distinct = store(distinct, "vectors")
-    sample = distinct.orderBy(*prints).limit(CENTRE_SAMPLE).select("vector").toArrow()
+    sample = lowest_draws(distinct, F.col("high"), CENTRE_SAMPLE).select("vector").toArrow()
     hash_all = partial(_hash, tables=tables, cliques=_Cliques.found_in(sample, threshold))
     schema = f"{distinct.schema.toDDL()}, buckets array<long>, component long"
     distinct = store(map_partitions(distinct, hash_all, schema), "hashed-vectors")

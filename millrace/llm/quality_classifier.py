@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.common.frames import store
 from millrace.llm.common.tasks import text_function
-from millrace.llm.common.training import descend, sigmoid
+from millrace.llm.common.training import descend, lowest_draws, sigmoid
 from millrace.llm.text_features import FEATURES, measure
 
 SCORE_BINS = 200
@@ -124,7 +124,7 @@ def _estimate_prior(measured: DataFrame, ranking: QualityModel) -> float:
 
 def _sample(measured: DataFrame, training: Training) -> np.ndarray:
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "features")
-    rows = measured.orderBy(draw).limit(training.sample_rows).select("features").collect()
+    rows = lowest_draws(measured, draw, training.sample_rows).select("features").collect()
     return np.array([row["features"] for row in rows]).reshape(-1, len(FEATURES))
 
 

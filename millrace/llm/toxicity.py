@@ -32,6 +32,7 @@ PADDING = 500
 MOST_USES = 3
 
 _NO_GRAM = 0
+_STRETCH = 2**16
 # The 32-bit FNV prime, and Knuth's multiplier for hashing by the high bits.
 _STEP, _SPREAD = np.uint32(16777619), np.uint32(2654435761)
 
@@ -53,18 +54,9 @@ class Training:
     seed: int = 0
 
 
-def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram buckets by length and starting character, each text's bounds, and its bag size.
-
-    A space marks each end of a word, and no n-gram crosses one.
-    """
-    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    marked = [f" {text.decode(errors='replace').lower()} " for text in raw]
-    bounds = bounds_of(np.fromiter(map(len, marked), np.int64))
-    joined = "".join(marked) + " " * GRAM_LENGTHS[-1]
-    characters = np.maximum(np.frombuffer(joined.encode("utf-32-le"), np.uint32), ord(" "))
-    in_word, count = characters != ord(" "), bounds[-1]
-
+def _grams(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the n-grams by length and starting character, and how many start at each."""
+    in_word, count = characters != ord(" "), len(characters) - GRAM_LENGTHS[-1]
     buckets = np.empty((len(GRAM_LENGTHS), count), np.uint32)
     hashes = characters[:count] * _STEP ^ characters[1 : count + 1]
     unbroken, grams = np.ones(count, bool), np.zeros(count, np.uint8)
@@ -73,7 +65,23 @@ def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         unbroken &= in_word[length - 2 :][:count]
         grams += unbroken
         np.multiply(hashes * _SPREAD >> (32 - BUCKET_BITS), unbroken, out=buckets[row])
-    return buckets, bounds, reduce_rows(np.add, grams, bounds, np.int64) + PADDING
+    return buckets, grams
+
+
+def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each stretch of the texts: its buckets, each text's bounds in it, and its n-grams there.
+
+    A space marks each end of a word, and no n-gram crosses one.
+    """
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    marked = [f" {text.decode(errors='replace').lower()} " for text in raw]
+    bounds = bounds_of(np.fromiter(map(len, marked), np.int64))
+    joined = "".join(marked) + " " * GRAM_LENGTHS[-1]
+    for start in range(0, bounds[-1], _STRETCH):
+        stretch = joined[start : start + _STRETCH + GRAM_LENGTHS[-1]].encode("utf-32-le")
+        buckets, grams = _grams(np.maximum(np.frombuffer(stretch, np.uint32), ord(" ")))
+        within = np.clip(bounds - start, 0, len(grams))
+        yield buckets, within, reduce_rows(np.add, grams, within, np.int64)
 
 
 @dataclass(frozen=True)
@@ -94,18 +102,22 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        buckets, bounds, sizes = _bags(texts)
-        by_character = sum(self._margins.take(row) for row in buckets)
-        average = reduce_rows(np.add, by_character, bounds, np.float64) / sizes
-        return sigmoid(average + self.biases[1] - self.biases[0])
+        totals, sizes = np.zeros(len(texts)), np.full(len(texts), PADDING)
+        for buckets, bounds, grams in _bags(texts):
+            by_character = sum(self._margins.take(row) for row in buckets)
+            totals += reduce_rows(np.add, by_character, bounds, np.float64)
+            sizes += grams
+        return sigmoid(totals / sizes + self.biases[1] - self.biases[0])
 
 
 def _entries(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Each text and `wanted` bucket that occur together, how often, and the text's bag size."""
-    for portion in portions(texts, 2**17):
-        buckets, bounds, sizes = _bags(texts[portion])
-        entries = (owners(np.diff(bounds)) << BUCKET_BITS | buckets)[wanted[buckets]]
-        entries, counts = np.unique(entries, return_counts=True)
+    for portion in portions(texts, _STRETCH):
+        found, sizes = [], PADDING
+        for buckets, bounds, grams in _bags(texts[portion]):
+            found.append((owners(np.diff(bounds)) << BUCKET_BITS | buckets)[wanted[buckets]])
+            sizes += grams
+        entries, counts = np.unique(np.concatenate(found), return_counts=True)
         text, bucket = np.divmod(entries, 2**BUCKET_BITS)
         yield portion.start + text, bucket, counts, sizes[text]
 
