@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common.frames import look_up, store, unused_name
+from millrace.llm.common.frames import look_up, never_broadcast, store
 from millrace.llm.common.ordering import number_rows, with_sum_before
 from millrace.llm.common.texts import WORD
 
@@ -144,6 +144,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as `plan_mix` gives it copies."""
-    row = unused_name("row")
-    drawn = _draw(_tickets(docs, recipe, F.struct("*").alias(row)), recipe)
-    return drawn.select(row, F.explode(F.array_repeat(F.lit(0), "copies"))).select(f"{row}.*")
+    # The rows are stored with their numbers, so these stay the same if a task is retried.
+    carried = (F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    rows = _tickets(docs, recipe, *carried)
+    drawn = _draw(rows.drop("row"), recipe).where("copies > 0").select("number", "copies")
+    taken = rows.join(never_broadcast(drawn), "number")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
