@@ -89,8 +89,8 @@ def build_trees(
 def _mismatches(nodes: DataFrame, replicas: int) -> DataFrame:
     """The paths at which the replicas do not all have the same digest, with their `copies`."""
     side_by_side = nodes.groupBy("path").agg(F.collect_list(F.struct("*")).alias("copies"))
-    digests = F.col("copies.digest")
-    return side_by_side.where((F.size(digests) < replicas) | (F.size(F.array_distinct(digests)) > 1))
+    versions = F.size(F.array_distinct("copies.digest"))
+    return side_by_side.where((F.size("copies") < replicas) | (versions > 1))
 
 
 def descend(forest: Forest) -> list[DataFrame]:

@@ -112,8 +112,8 @@ def _repeated_starts(windows: Column) -> Column:
 
 
 def _covered_words(starts: Column) -> Column:
-    added = F.transform(starts, lambda s, at: F.least(s - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
-    return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+    steps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+    return F.aggregate(steps, F.lit(0), lambda n, step: n + F.least(step, F.lit(WINDOW_WORDS)))
 
 
 def _repeat_words(words: Column) -> Column:

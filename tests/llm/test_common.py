@@ -71,7 +71,7 @@ def test_components_of_a_long_chain_and_a_hub_across_tasks(scattered):
     links = [*pairwise(chain), *((999, leaf) for leaf in range(100, 400)), (5000, 5000)] * 2
     found = connected_components(table(scattered, links, "node long, root long"))
     expected = smallest_linked({end for link in links for end in link}, links)
-    assert sorted(map(tuple, found.collect())) == sorted(x for x in expected.items() if x[0] != x[1])
+    assert sorted(found.collect()) == sorted(x for x in expected.items() if x[0] != x[1])
 
 
 def test_a_key_that_holds_all_rows_is_spread_over_tasks(scattered):

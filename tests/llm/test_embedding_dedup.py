@@ -66,7 +66,8 @@ def test_vectors_without_a_direction_link_with_nothing(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [*enumerate(useless), (20, [1e-300, 0.0]), (21, [1e300, 1.0]), (21, [1e300, 1.0])]
     rows += [(22, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
-    found = near_duplicate_vectors(support.with_clashing_columns(support.table(spark, rows, SCHEMA)))
+    vectors = support.with_clashing_columns(support.table(spark, rows, SCHEMA))
+    found = near_duplicate_vectors(vectors)
     expected = [(n, 0, n, True) for n in [*range(12), 22, None]]
     assert Counter(found.collect()) == Counter([*expected, (20, 1, 20, True), (21, 1, 20, False)])
 

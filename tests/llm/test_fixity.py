@@ -34,7 +34,8 @@ def test_any_changed_byte_costs_at_most_its_own_record(compress):
 def test_pages_come_back_from_standard_files_and_equal_pages_give_equal_roots(spark, tmp_path):
     chance = random.Random(1)
     pages = [(n, f"http://example.com/{n}", support.prose(chance, 50)) for n in range(30)]
-    pages += [pages[0], (None, None, None), (40, "http://example.com/a\r\nb", "é\0\r\n\r\nWARC/1.1")]
+    pages += [pages[0], (None, None, None)]
+    pages += [(40, "http://example.com/a\r\nb", "é\0\r\n\r\nWARC/1.1")]
     pages += [(41, "http://example.com/long", "long " * 3_500_000)]
     for name, rows in (("one", pages), ("two", pages[::-1])):
         given = support.with_clashing_columns(support.table(spark, rows, SCHEMA))
@@ -77,7 +78,7 @@ def test_the_audit_descends_to_each_damage_and_names_the_replica(spark, tmp_path
         ("tiny.warc", 0): ("disputed", "missing", "disputed"),
     }
     assert [row[:4] for row in findings] == [
-        (*place, *verdict) for place, all_three in expected.items() for verdict in zip("abc", all_three)
+        (*place, *verdict) for place, three in expected.items() for verdict in zip("abc", three)
     ]
     assert findings[8].target_uri == "http://example.com/239"
     assert [level.count() for level in descend(forest)] == [1, 4, 4, 4, 4, 4]

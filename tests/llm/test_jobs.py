@@ -39,7 +39,9 @@ def test_the_listed_shards_hold_every_text(spark, sample):
     assert bag(jobs.sharding(spark, sample).select("doc_id", "size", "text_crc32")) == bag(expected)
 
 
-@pytest.mark.parametrize("job, label", [(jobs.toxicity, "toxic"), (jobs.quality_classifier, "quality")])
+@pytest.mark.parametrize(
+    "job, label", [(jobs.toxicity, "toxic"), (jobs.quality_classifier, "quality")]
+)
 def test_held_out_labels_are_predicted_but_never_read(spark, corpus, tmp_path, job, label):
     scored = job(spark, corpus)
     judged = read_table(spark, corpus, "labels").join(scored, "doc_id")
