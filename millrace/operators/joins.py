@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def relabel(rows: DataFrame, schemas: Schemas) -> DataFrame:
     numbered = rows.toDF(*(f"_old_{n}" for n in range(len(columns)))).select(
         *(F.col(f"_old_{n}").alias(f"_{n}", metadata=c.metadata) for n, c in enumerate(columns))
     )
-    unnamed = map(F.col, numbered.columns)
-    named = [[next(unnamed).alias(name) for name in schema.names] for schema in schemas.values()]
+    # Spark disregards empty metadata inside a struct, and the inner of two merged projections.
+    labelled = (F.col(f"_{n}").alias(c.name, metadata=c.metadata) for n, c in enumerate(columns))
+    named = [list(islice(labelled, len(schema))) for schema in schemas.values()]
     if len(schemas) == 1:
         return numbered.select(*named[0]).alias(*schemas)
     # Only a lateral view puts different names before different columns of one table.

@@ -101,7 +101,7 @@ def _write_by_file(lines: DataFrame, folder: str, depth: int, mode: str = "error
         return F.reverse(F.substring(F.reverse(_encoded_name()), start, NAME_CHARS_PER_FOLDER))
 
     names = {"file": F.concat_ws("@", "arrival_ms", part_of_name(0))}
-    names |= {f"name{level}": F.concat(F.lit("@"), part_of_name(level)) for level in range(1, depth)}
+    names |= {f"name{n}": F.concat(F.lit("@"), part_of_name(n)) for n in range(1, depth)}
     line, is_first = F.col("raw_line"), F.col("line_no") == F.col("first_line")
     marked = F.when(is_first, keeping_order_mark(line)).otherwise(line)
     (

@@ -107,8 +107,9 @@ class _Side:
             Storage(self.spark).make_folder(path)
             return
         # The task that a row comes from splits a bucket that a hot key has made large.
-        ranges = rows.withColumn("task", F.spark_partition_id()).repartitionByRange("bucket", "task")
-        ranges.drop("task").sortWithinPartitions("bucket", "micros").write.parquet(path)
+        by_task = rows.withColumn("task", F.spark_partition_id())
+        ranges = by_task.repartitionByRange("bucket", "task").drop("task")
+        ranges.sortWithinPartitions("bucket", "micros").write.parquet(path)
 
 
 def _batches_folder(history: str, batches: range) -> str:
@@ -117,7 +118,8 @@ def _batches_folder(history: str, batches: range) -> str:
 
 def _within_reach_of(new: DataFrame, match: Match) -> Column:
     """A test on packed rows, which Parquet can skip by, that all partners of the new rows pass."""
-    buckets, first, last = new.agg(F.collect_set("bucket"), F.min("micros"), F.max("micros")).first()
+    extent = new.agg(F.collect_set("bucket"), F.min("micros"), F.max("micros"))
+    buckets, first, last = extent.first()
     if not buckets or (match.within and first is None):
         return F.lit(False)
     test = F.expr(f"bucket IN ({', '.join(map(str, buckets))})")
@@ -142,6 +144,9 @@ def _new_pairs(left: _Side, right: _Side, match: Match, batch: range) -> DataFra
 
     hashes = [rows.select("key_hash") for term in terms for rows in term]
     slices = skew.measure_hot_keys(hashes) if match.is_measured else [{}] * len(hashes)
+    if any(slices):
+        # Equal rows compress so well that Spark, going by bytes, would merge their slices again.
+        left.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     pairs = []
     for (some_left, some_right), *measured in zip(terms, slices[::2], slices[1::2]):
         rows = left.unpack(some_left)

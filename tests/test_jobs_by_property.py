@@ -4,6 +4,7 @@ import gzip
 import json
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -18,6 +19,7 @@ from millrace.jobs import (
     health,
     indexing,
     indexing_sql,
+    joins,
     progress,
     reshaping,
     topic_feeds,
@@ -152,12 +154,35 @@ def test_described_jobs_leave_a_checkpoint_and_a_metrics_file(spark, awkward, jo
     assert list(folder.glob(f"**/checkpoints/{job.__name__}/commits/0"))
 
 
-def test_conversion_to_csv_and_back_changes_no_value(spark, tmp_path):
+def test_conversion_through_all_formats_changes_no_value(spark, tmp_path):
     schema = "first string, time timestamp, last string"
     rows = [(a, at(0, 1), b) for a in TEXTS for b in TEXTS[:-1]] + [(None, None, None)]
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "parquet"))
     replay = Replay(spark, str(tmp_path), "conversion")
-    for source, target in [("parquet", "csv"), ("csv", "orc")]:
+    for source, target in pairwise(["parquet", "csv", "json", "orc"]):
         places = str(tmp_path / source), source, str(tmp_path / target), target
         converted = replay.run(replay.adopt(file_feeds.conversion_job(schema, *places)))
     assert bag(converted) == bag(rows)
+
+
+def test_only_events_filed_under_a_later_day_are_late(spark, tmp_path):
+    times = {1: at(), 2: at(-12 * 60), 3: at(-12 * 60, -1), 4: at(-72 * 60), 5: at(900), 6: None}
+    rows = [(event_id, "ann", time) for event_id, time in times.items()]
+    filed = spark.createDataFrame(rows, "event_id bigint, name string, event_time timestamp")
+    filed.write.parquet(f"{tmp_path}/lake/landed_day={at().date()}")
+    replay = Replay(spark, str(tmp_path), "late")
+    job = file_feeds.late_filing_job(f"{tmp_path}/lake", f"{tmp_path}/late")
+    late = replay.run(replay.adopt(job)).select("event_id", "days_behind")
+    assert bag(late) == bag([(3, 1), (4, 3)])
+
+
+def test_only_visits_with_all_ten_stages_in_order_are_complete(spark, tmp_path):
+    stages = "open search view compare save cart address pay confirm rate".split()
+    visits = {1: stages, 2: stages[:4] + stages[5:], 3: stages[::-1], None: stages}
+    rows = [(s, visit, n, at(n)) for visit, own in visits.items() for n, s in enumerate(own)]
+    schema = "activity string, session_id bigint, event_id bigint, event_time timestamp"
+    staged = spark.createDataFrame(rows, schema).coalesce(1)
+    staged.write.partitionBy("activity").parquet(f"{tmp_path}/stages")
+    replay = Replay(spark, str(tmp_path), "visits")
+    job = joins.complete_visits_job(f"{tmp_path}/stages", f"{tmp_path}/work")
+    assert bag(replay.run(replay.adopt(job))) == bag([(1, 0, at(0), None, 9, at(9))])

@@ -195,7 +195,7 @@ def test_a_chain_on_one_key_is_measured_however_few_its_bytes(spark, tmp_path):
         ("lower(b.key) = lower(a.key) AND b.id = a.id + 1L", ["lower(a.key)", ...], None),
         ("a.id = b.id AND a.time BETWEEN b.time - INTERVAL 5 MINUTES AND b.time", ["a.id"], [0, 5]),
         ("b.time > a.time - INTERVAL 30 MINUTES AND b.time < a.time", [], [30, 0]),
-        ("a.key = b.key AND (b.time >= a.time OR a.id = b.id) AND b.time <= a.time", ["a.key"], None),
+        ("a.key = b.key AND (b.time > a.time OR a.id = b.id) AND b.time < a.time", ["a.key"], None),
         ("a.key <=> b.key AND a.id = 3 AND b.id = b.id", [], None),
     ],
 )
@@ -209,18 +209,20 @@ def test_keys_and_ranges_are_read_from_sql_without_changing_its_pairs(spark, sql
 
 
 @BOTH_KINDS
-@pytest.mark.parametrize("first_start", ["with all rows", "on empty folders", "before the partner"])
-def test_a_hot_key_of_a_sql_condition_is_spread_whenever_it_comes(spark, tmp_path, kind, first_start):
+@pytest.mark.parametrize("start", ["with all rows", "on empty folders", "before the partner"])
+def test_a_hot_key_of_a_sql_condition_is_spread_whenever_it_comes(spark, tmp_path, kind, start):
     a, b = feeds(tmp_path)
     steps = [Select(["spark_partition_id() AS task"])]
-    job = small_job(tmp_path, joined(kind, [a, b], [NEXT_HOUR_IN_SQL]), steps, settings=PLAIN_SHUFFLES)
-    if first_start == "on empty folders":
+    source = joined(kind, [a, b], [NEXT_HOUR_IN_SQL])
+    job = small_job(tmp_path, source, steps, settings=PLAIN_SHUFFLES)
+    if start == "on empty folders":
         run_job(spark, job)
     a.add(*(("guest", at(), number) for number in range(2_000)))
-    if first_start == "before the partner":
+    if start == "before the partner":
         run_job(spark, job)
     b.add(("guest", at(), 0))
-    sizes = values(job.sink.read(spark, run_job(spark, job).schema).groupBy("task").count(), "count")
+    written = job.sink.read(spark, run_job(spark, job).schema)
+    sizes = values(written.groupBy("task").count(), "count")
     assert sum(sizes) == 2_000 and max(sizes) <= 1_000
 
 
@@ -305,7 +307,8 @@ def test_three_watermarked_feeds_lose_no_timely_row_and_forget_old_ones(spark, t
 
     expected = [a + b + c for a, b, c in product(rows, repeat=3) if within(a, b) and within(b, c)]
     assert bag(job.sink.read(spark, run.schema)) == bag(expected)
-    assert [state.numRowsTotal for state in run.query.lastProgress.stateOperators] == [2, 2]
+    # Each join keeps its newest left row, and its newest right row in both of that row's periods.
+    assert [state.numRowsTotal for state in run.query.lastProgress.stateOperators] == [3, 3]
 
 
 def test_a_join_of_streams_without_watermarks_warns(spark, tmp_path, caplog):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace import run_job
 from millrace.jobs import health
 from millrace.jobs.counts import last_two_minutes
-from millrace.operators import Filter, FlattenJson, Select
+from millrace.operators import Filter, FlattenJson, Select, SqlMatch
 from millrace.operators.timeline import Timeline
 from millrace.replay import Replay, landing
 from millrace.sources import HistoryJoin, JoinInput
@@ -68,7 +68,7 @@ def test_one_long_timeline_is_shared_among_tasks(spark):
     assert largest_share(right) < 0.4
 
 
-def test_a_history_join_splits_a_large_key(spark, tmp_path):
+def test_spark_splits_a_large_key_of_a_history_join_that_is_not_spread(spark, tmp_path):
     many, few = Feed(tmp_path / "many", "key int, id int"), Feed(tmp_path / "few", "key int")
     for file in range(8):
         many.add(*((0, file * 2_000 + number) for number in range(2_000)))
@@ -80,7 +80,7 @@ def test_a_history_join_splits_a_large_key(spark, tmp_path):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
     }
-    source = HistoryJoin(inputs, ["many.key = few.key"])
+    source = HistoryJoin(inputs, [SqlMatch("many.key = few.key", slices=1)])
     steps = [Select(["id", "spark_partition_id() AS task"])]
     job = small_job(tmp_path, source, steps, settings=scaled_down)
     joined = job.sink.read(spark, run_job(spark, job).schema)

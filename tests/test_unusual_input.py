@@ -42,8 +42,8 @@ def test_no_csv_line_is_lost_for_its_tabs_its_width_or_its_first_character(spark
     lines = ["\ufeffann,lee,3", "\t", "  ", f"bo,,4{commas}", f'cy,"x""{commas}",5']
     archive = lines_in(spark, tmp_path, "people_csv", {"a.csv": lines})
     loaded = file_feeds.csv_people_to_json_folder(spark, archive).select("name", "surname", "age")
-    expected = [("\ufeffann", "lee", 3), ("\t", None, None), ("bo", None, 4), ("cy", f'x"{commas}', 5)]
-    assert bag(loaded) == bag(expected)
+    expected = [("\ufeffann", "lee", 3), ("\t", None, None), ("bo", None, 4)]
+    assert bag(loaded) == bag([*expected, ("cy", f'x"{commas}', 5)])
     assert values(file_feeds.csv_quarantine(spark, archive), "raw_line") == ["\t", lines[3]]
 
 
@@ -56,8 +56,8 @@ def test_long_file_names_and_leading_marks_come_back_unchanged(spark, tmp_path):
 
 def test_windows_that_end_before_1970_are_counted(spark, tmp_path):
     times = [EPOCH - timedelta(minutes=90), EPOCH - timedelta(seconds=1), EPOCH, at()]
-    rows = [("ann", time) for time in times]
-    archive = archive_of(spark, tmp_path, "people_events", "name string, event_time timestamp", rows)
+    schema, rows = "name string, event_time timestamp", [("ann", time) for time in times]
+    archive = archive_of(spark, tmp_path, "people_events", schema, rows)
     minute, found = timedelta(minutes=1), {-91: 1, -90: 1, -2: 1, -1: 2, 0: 1}
     expected = [(EPOCH + m * minute, EPOCH + (m + 2) * minute, "ann", n) for m, n in found.items()]
     assert bag(counts.sliding_count(spark, archive)) == bag(expected)
@@ -71,13 +71,14 @@ def test_a_message_cannot_imitate_the_end_of_the_text(spark, tmp_path):
 
 def test_enriching_without_a_schema_keeps_every_member(spark, tmp_path):
     members = {"a": None, "A": "7", "é\"": [2, {"dummy_num1": 0.5}, None], "big": 10**30}
-    objects = [{}, members, members | {"dummy_num1": [], "Record_Offset": True, "record_offset": "x"}]
+    clashing = {"dummy_num1": [], "Record_Offset": True, "record_offset": "x"}
+    objects = [{}, members, members | clashing]
     archive = intake_of(spark, tmp_path, *(f" {json.dumps(x, indent=1)}\n" for x in objects), "[1]")
     added = {"spark_process_time": "2025-03-07T06:30:15.000Z", "dummy_num1": "1", "dummy_num2": "2"}
     expected = [x | added | {"partition_no": 0, "record_offset": n} for n, x in enumerate(objects)]
     found = sorted(topic_feeds.schemaless_topic_enrich(spark, archive).collect())
     assert [json.loads(row.value) for row in found] == expected
-    assert [row[1:4] for row in found] == [(n, "enriched", sorted(x)) for n, x in enumerate(expected)]
+    assert [row[1:4] for row in found] == [(n, "enriched", sorted(expected[n])) for n in range(3)]
 
 
 @pytest.mark.parametrize("name", ["live_service_delivery", "schemaless_topic_enrich"])
@@ -91,7 +92,8 @@ def test_unreadable_records_are_set_aside(spark, tmp_path, name):
 
 
 def test_a_repeated_backfill_reads_nothing(spark, tmp_path):
-    feed, table = Feed(tmp_path / "in", "id int").add((1,)), FileSink(f"{tmp_path}/out", shared=True)
+    feed = Feed(tmp_path / "in", "id int").add((1,))
+    table = FileSink(f"{tmp_path}/out", shared=True)
     for expression in ("id", "int(raise_error('read again')) AS id"):
         backfill(spark, small_job(tmp_path, feed.source, [Select([expression])], table))
     assert values(table.read(spark, "id int"), "id") == [1]
