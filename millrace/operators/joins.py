@@ -46,17 +46,13 @@ def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def relabel(rows: DataFrame, schemas: Schemas) -> DataFrame:
     """Give the columns, by position, the input's name, own name and metadata from `schemas`."""
-    columns = [column for schema in schemas.values() for column in schema]
-    numbered = rows.toDF(*(f"_old_{n}" for n in range(len(columns)))).select(
-        *(F.col(f"_old_{n}").alias(f"_{n}", metadata=c.metadata) for n, c in enumerate(columns))
-    )
-    # Spark disregards empty metadata inside a struct, and the inner of two merged projections.
-    labelled = (F.col(f"_{n}").alias(c.name, metadata=c.metadata) for n, c in enumerate(columns))
-    named = [list(islice(labelled, len(schema))) for schema in schemas.values()]
-    if len(schemas) == 1:
-        return numbered.select(*named[0]).alias(*schemas)
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    columns, structs = iter(numbered.columns), []
+    for number, schema in enumerate(schemas.values()):
+        own = F.expr(f"struct({', '.join(islice(columns, len(schema)))})")
+        structs.append(own.cast(schema.toNullable()).alias(f"_input_{number}"))
+    packed = numbered.select(*structs)
     # Only a lateral view puts different names before different columns of one table.
-    packed = numbered.select(*(F.struct(*own).alias(f"_input_{n}") for n, own in enumerate(named)))
     views = (f"LATERAL VIEW inline(array(_input_{n})) {quoted(x)}" for n, x in enumerate(schemas))
     stars = ", ".join(f"{quoted(name)}.*" for name in schemas)
     return rows.sparkSession.sql(f"SELECT {stars} FROM {{packed}} {' '.join(views)}", packed=packed)

@@ -13,11 +13,15 @@ from millrace.checkpoint import Pins
 
 @dataclass(frozen=True)
 class ReadContext:
-    """How to read: in which session, as a stream or not, and with which earlier decisions."""
+    """How to read: in which session, as a stream or not, and with which earlier decisions.
+
+    A stream that is `only_checked` will never run, so nothing is measured for the sake of speed.
+    """
 
     spark: SparkSession
     pins: Pins
     streaming: bool = True
+    only_checked: bool = False
 
     @property
     def reader(self) -> DataStreamReader | DataFrameReader:

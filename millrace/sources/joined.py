@@ -42,7 +42,7 @@ class JoinedSource(Source):
         check_conditions(names, self.conditions)
 
     def read(self, context: ReadContext) -> DataFrame:
-        if not context.streaming:
+        if context.only_checked or not context.streaming:
             return joins.join_inputs(self.read_inputs(context), self.conditions)
         inputs = self.read_inputs(context)
         layout = [match.layout() for match in analyse(inputs, self.conditions)]

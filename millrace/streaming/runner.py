@@ -210,7 +210,7 @@ def check_job(spark: SparkSession, job: Job) -> StructType:
     Nothing is started or written, and neither the sink nor the checkpoint is looked at.
     """
     session = job_session(spark, job.settings)
-    context = ReadContext(session, Pins(session))
+    context = ReadContext(session, Pins(session), only_checked=True)
     if isinstance(job.source, HistoryJoin):
         history = HistoryTables(job.source, context, folder="")
         stream, rows = history.arrivals, apply_steps(history.no_rows(), job.steps)
