@@ -7,7 +7,6 @@ themselves: ever larger groups of them are packed again, up a tree, by their siz
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +24,7 @@ from millrace.llm.common.tasks import Columns, map_groups, map_partitions
 from millrace.llm.common.texts import portions
 from millrace.llm.tokenizing import ID_BYTES, Encoder, as_bytes
 
+_TEXT_BYTES_AT_ONCE = 2**22
 _PIECES = "doc_id long, piece int, length long, ids binary, bin long, offset long, fill long"
 _MOVES = "bin long, sequence_id long, shift long, fill long"
 
@@ -46,7 +46,7 @@ class Packing:
     full_share: float = 0.995
     fan_in: int = 16
     items_at_once: int = 200_000
-    tokens_at_once: int = 2**23
+    tokens_at_once: int = 2**22
 
     def __post_init__(self) -> None:
         if self.capacity < 1 or self.fan_in < 2 or not 0 < self.full_share <= 1:
@@ -83,9 +83,9 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, packing: Packing) -> Iterator[_Piece]:
     end, step = as_bytes([packing.end_id]), packing.capacity * ID_BYTES
     for batch in batches:
-        for portion in portions(batch["text"]):
-            docs = batch[portion].to_pydict()
-            for doc_id, ids in zip(docs["doc_id"], encoder.encode(docs["text"])):
+        for portion in portions(batch["text"], _TEXT_BYTES_AT_ONCE):
+            docs = batch[portion]
+            for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"])):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), step)):
                     yield doc_id, piece, ids[start : start + step]
@@ -172,12 +172,9 @@ def pack_documents(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # A task has one core; the tokenizer would otherwise start a thread for each of the host's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _pack_partition(_cut(batches, Encoder(definition.value), packing), packing)
 
-    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
+    texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
     pieces = store(map_partitions(texts, pack, _PIECES), "pieces")
 
     is_final = F.col("fill") >= packing.full_tokens

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from itertools import chain
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 10_000
-_PROBE = " It's  a\tprobe,\r\n\nof 12 ΣΟΦΟΣ (word) é ́ends . \x0b\x0c字 x "
+_REMEMBERED_WORDS = 800_000
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
+_PROBE = f" It's  a\tprobe,\r\n\nof 12 ΣΟΦΟΣ (word) Ends. ́x \x0b\x0c字 {_LETTERS}. "
 
 
 def as_bytes(ids: Sequence[int]) -> bytes:
@@ -24,33 +27,55 @@ class Encoder:
     """Encodes whole texts, with no special tokens added and nothing truncated.
 
     If the tokenizer drops white space, a text's ids are those of its words end to end. Each word
-    is then encoded once and remembered, which is several times quicker. Other tokenizers are
-    given the texts as they are.
+    is then encoded once and remembered. A word of Latin-1 letters also needs no splitting and is
+    normalised letter by letter, so it goes straight to the tokenizer's model. Both shortcuts are
+    tried on a probe first, and a tokenizer that they do not suit is given the texts as they are.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = [_PROBE.encode()]
-        self.goes_by_word = self._by_word(probe) == self._directly(probe)
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of UTF-8 texts, in the form of `as_bytes`."""
-        return self._by_word(texts) if self.goes_by_word else self._directly(texts)
-
-    def _directly(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [as_bytes(encoding.ids) for encoding in encodings]
-
-    def _by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._directly(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        self._endings = {ending: self._text(ending) for ending in ("", ".", ",")}
+        self._forget()
+        self.goes_by_word = self._by_word(pa.array([_PROBE])) == [self._text(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, in the form of `as_bytes`. A null text has none."""
+        texts = texts.fill_null("")
+        return self._by_word(texts) if self.goes_by_word else list(map(self._text, _decoded(texts)))
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(x for x, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _text(self, text: str) -> bytes:
+        return as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._text(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        return as_bytes([token.id for token in tokens]) + self._endings[plain[2]]
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        known, split = len(self._words), pc.ascii_split_whitespace(texts)
+        # Numbered behind the known words, those keep their numbers and the new ones come last.
+        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        self._words = numbered.dictionary
+        new_ids = pa.array(list(map(self._word, _decoded(self._words[known:]))), pa.binary())
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        by_text = pa.ListArray.from_arrays(split.offsets, self._ids.take(numbered.indices[known:]))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]

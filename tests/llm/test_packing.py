@@ -7,6 +7,7 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,12 +24,13 @@ def vocabulary(name="word_bpe_49k.json"):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     chance = random.Random(1)
-    parts = [*" \n\t\x0b\x1c\x85\xa0́.,'Σİß字😀7", "'s", "It", "word", "<|endoftext|>", "  "]
+    parts = [*" \n\t\x0b\x1c\x85\xa0\u0301.,'ΣİßÉÿµª字😀7"]
+    parts += ["'s", "It", "word", "<|endoftext|>", "  "]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(2000)]
     encoder = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8"))
     expected = Tokenizer.from_file(vocabulary(name)).encode_batch(texts, add_special_tokens=False)
     assert encoder.goes_by_word == name.startswith("word")
-    assert encoder.encode([t.encode() for t in texts]) == [as_bytes(e.ids) for e in expected]
+    assert encoder.encode(pa.array(texts)) == [as_bytes(e.ids) for e in expected]
 
 
 def test_an_item_goes_to_the_fullest_bin_with_room():
