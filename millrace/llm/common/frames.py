@@ -34,6 +34,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a stored table that grows with the corpus; its compressed size says little about it."""
+    return table.hint("merge")
+
+
 def unused_name(purpose: str) -> str:
     """A name for a helper column that no column of the caller has."""
     return f"{purpose}_{uuid.uuid4().int}"

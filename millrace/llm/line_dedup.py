@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.common.arrays import mix, opens_run, places
-from millrace.llm.common.frames import let, look_up, one_row_per_id, store, unused_name
+from millrace.llm.common.frames import (
+    let,
+    look_up,
+    never_broadcast,
+    one_row_per_id,
+    store,
+    unused_name,
+)
 from millrace.llm.common.tasks import Columns, map_portions
 from millrace.llm.common.texts import WORD, Texts
 from millrace.llm.neighbourhoods import EditBound, Keys
@@ -70,9 +77,12 @@ def _suspects(texts: DataFrame, bound: EditBound) -> DataFrame:
         doc_ids = np.repeat(docs["doc_id"].to_numpy(), counts)
         return _combined(doc_ids, places(counts), bound.segments(lines))
 
-    pairs = _paired_with_earliest(map_portions(texts, "text", segments, _KEYED))
+    # What a batch sends depends on its rows, so a retried task must see them in the same order.
+    in_order = texts.sortWithinPartitions("doc_id")
+    pairs = _paired_with_earliest(map_portions(in_order, "text", segments, _KEYED))
     ends = pairs.select(F.stack(F.lit(2), *_LINE, *_FIRST).alias(*_LINE)).distinct()
-    return store(ends.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos")), "suspects")
+    by_document = ends.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos"))
+    return store(by_document, "suspects")
 
 
 def _distinct_lines(texts: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -82,7 +92,7 @@ def _distinct_lines(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.transform("line_nos", lambda at: F.struct(at, lines[at]))
 
     numbered = F.inline(let(F.split("text", "\n"), chosen)).alias("line_no", "line")
-    lines = texts.join(suspects, "doc_id").select("doc_id", numbered)
+    lines = texts.join(never_broadcast(suspects), "doc_id").select("doc_id", numbered)
     firsts = lines.groupBy("line").agg(F.min(F.struct(*_LINE)).alias("first"))
     return store(firsts.select("first.*", F.col("line").cast("binary")), "lines")
 
@@ -148,7 +158,7 @@ def remove_repeated_lines(
         text_column: _without(F.col(text_column), F.col(removed)),
         removed_column: F.coalesce(removed, F.array().cast("array<int>")),
     }
-    joined = docs.join(removals, F.col(id_column) == F.col(owner), "left")
+    joined = docs.join(never_broadcast(removals), F.col(id_column) == F.col(owner), "left")
     return joined.withColumns(changes).drop(owner, removed)
 
 
