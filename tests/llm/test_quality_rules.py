@@ -61,7 +61,7 @@ def test_other_columns_pass_and_a_filtered_plan_counts_once_in_the_jvm(spark, sa
     docs = support.with_clashing_columns(spark.read.parquet(f"{sample}/documents.parquet"))
     kept = apply_rules(docs.withColumnRenamed("n_chars", "n_words")).where("kept")
     plan = support.plan_of(kept)
-    assert not re.search("Exchange|Python|Arrow", plan) and plan.count("regexp_extract_all") == 1
+    assert not re.search("Exchange|Python|Arrow", plan) and plan.count("split(") == 1
     assert kept.columns.count("n_words") == 1
     support.assert_clashing_columns_intact(kept.collect())
     assert apply_rules(docs.limit(0)).isEmpty()
