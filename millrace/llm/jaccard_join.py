@@ -19,11 +19,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.common.components import LINKS, connected_components
-from millrace.llm.common.frames import look_up, one_row_per_id, store, with_group_totals
+from millrace.llm.common.frames import (
+    look_up,
+    never_broadcast,
+    one_row_per_id,
+    store,
+    with_group_totals,
+)
 from millrace.llm.common.tasks import Columns, map_groups, map_portions
 from millrace.llm.common.tiles import TILE, along_a_tree, around_the_core, into_tiles
 from millrace.llm.parity_sketch import ShingleSets, Sketcher
@@ -176,7 +182,7 @@ def similar_documents(
     texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
     texts = one_row_per_id(texts, "doc_id", "text")
     loners = join.loners(texts)
-    sets = join.sets(texts.join(loners, "doc_id", "left_anti"))
+    sets = join.sets(texts.join(never_broadcast(loners), "doc_id", "left_anti"))
 
     can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     copies = sets.where(can_link)
@@ -206,4 +212,4 @@ def drop_near_duplicates(
     groups = similar_documents(docs, threshold, shingle_words, id_column, text_column)
     later = store(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
     docs = one_row_per_id(docs, id_column, text_column)
-    return docs.join(later, docs[id_column] == later["doc_id"], "left_anti")
+    return docs.join(never_broadcast(later), docs[id_column] == later["doc_id"], "left_anti")
