@@ -9,6 +9,9 @@ Equal vectors are hashed once. A crowded bucket is cut into tiles of bounded siz
 one matrix product. No pair is ever written: a tile gives a count and a root for each vector, and a
 pair counts only in the first table that brings it together.
 
+Most vectors meet only strangers. So just their sketches (see `sign_sketch`) go to every tile, and
+a whole vector follows only to those tiles in which another's sketch is close to its own.
+
 A huge group of near copies would still cost the square of its size. But vectors within half the
 threshold's angle of one centre are all linked, so such a clique is counted instead of compared.
 Centres are found in a sample of `CENTRE_SAMPLE` vectors; what they miss is compared as usual.
@@ -29,10 +32,11 @@ from pyspark.sql import functions as F
 
 from millrace.llm.common.arrays import mix
 from millrace.llm.common.components import connected_components
-from millrace.llm.common.frames import look_up, one_row_per_id, store
+from millrace.llm.common.frames import look_up, never_broadcast, one_row_per_id, store
 from millrace.llm.common.tasks import Columns, map_groups, map_partitions
 from millrace.llm.common.tiles import TILE, around_the_core, into_tiles
 from millrace.llm.common.training import lowest_draws
+from millrace.llm.sign_sketch import SignScreen
 
 CHUNK_VECTORS = 512
 CENTRE_SAMPLE = 2_000
@@ -42,6 +46,11 @@ _STRANGERS_PER_BUCKET = 256
 _FEWEST_PROJECTIONS = 4
 _FEWEST_AROUND_A_CENTRE = 4
 _ROUNDING_MARGIN = 1e-9
+# Of the pairs that may be missed, the share that is left to the sketches rather than the tables.
+_SCREEN_SHARE = 0.001
+
+_BUCKET_TILE = ["bucket", *TILE]
+_SEAT = [*_BUCKET_TILE, "chunk", "table", "vec_id"]
 
 
 def _same_cell(width: float) -> float:
@@ -85,6 +94,10 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 def _units(vectors: pa.Array) -> np.ndarray:
     matrix = _matrix(vectors).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
@@ -127,14 +140,33 @@ class _Cliques:
 
 
 def _hash(
-    batches: Iterator[pa.RecordBatch], tables: HashTables, cliques: _Cliques
+    batches: Iterator[pa.RecordBatch], tables: HashTables, screen: SignScreen, cliques: _Cliques
 ) -> Iterator[Columns]:
     for alike in chain.from_iterable(map(_by_dimension, batches)):
         units = _units(alike["vector"])
-        buckets = tables.buckets(units).ravel()
-        lists = pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, tables.tables), buckets)
-        given = dict(zip(alike.column_names, alike.columns))
-        yield given | {"buckets": lists, "component": cliques.of(units)}
+        yield dict(zip(alike.column_names, alike.columns)) | {
+            "buckets": _lists(tables.buckets(units)),
+            "sketch": _lists(screen.sketches(units)),
+            "component": cliques.of(units),
+        }
+
+
+def _own_pairs(tile: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+    """Those of the pairs, once each, that neither another tile of the bucket nor a clique has."""
+    chunks, cliques = tile["chunk"].to_numpy(), tile["component"].fill_null(-1).to_numpy()
+    pairs = np.triu(pairs, 1)
+    if tile["low"][0] != tile["high"][0]:
+        pairs &= chunks[:, None] != chunks
+    if cliques.max() >= 0:
+        pairs &= (cliques[:, None] != cliques) | (cliques < 0)
+    return pairs
+
+
+def _screen_tile(tile: pa.RecordBatch, screen: SignScreen) -> Columns:
+    """The seats of the vectors that may have a link in the tile."""
+    close = _own_pairs(tile, screen.passes(_matrix(tile["sketch"])))
+    involved = close.any(axis=0) | close.any(axis=1)
+    return {name: tile[name].to_numpy()[involved] for name in _SEAT}
 
 
 def _lowest_nearby(linked: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -145,12 +177,7 @@ def _lowest_nearby(linked: np.ndarray, roots: np.ndarray) -> np.ndarray:
 def _check_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
     """For each vector with new links in the tile, their number and the root that they reach."""
     ids, units = tile["vec_id"].to_numpy(), _units(tile["vector"])
-    chunks, cliques = tile["chunk"].to_numpy(), tile["component"].fill_null(-1).to_numpy()
-    linked = np.triu(units @ units.T >= threshold, 1)
-    if tile["low"][0] != tile["high"][0]:
-        linked &= chunks[:, None] != chunks
-    if cliques.max() >= 0:
-        linked &= (cliques[:, None] != cliques) | (cliques < 0)
+    linked = _own_pairs(tile, units @ units.T >= threshold)
     involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
     linked = linked[np.ix_(involved, involved)]
     for buckets in _matrix(tile["earlier"])[involved].T:
@@ -166,21 +193,27 @@ def _check_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
     return {"node": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]}
 
 
-def _links(distinct: DataFrame, threshold: float, chunk_vectors: int) -> DataFrame:
-    """Rows that give a `node` some `links` and a `root` that it reaches, from tiles and cliques."""
+def _promising_seats(distinct: DataFrame, screen: SignScreen, chunk_vectors: int) -> DataFrame:
+    """Each `vec_id` with each tile in which it may have a link. No vector is read."""
     seats = distinct.select("vec_id", "component", F.posexplode("buckets").alias("table", "bucket"))
     shared = (
         around_the_core(seats, ["bucket"], "vec_id", chunk_vectors)
         .groupBy("vec_id")
         .agg(F.collect_list(F.struct("table", "bucket", "chunk", "partners")).alias("seats"))
     )
-    seated = distinct.join(shared, "vec_id").select("*", F.inline("seats"))
-    tile, earlier = ["bucket", *TILE], F.slice("buckets", 1, F.col("table")).alias("earlier")
-    tiled = into_tiles(seated).select(
-        *tile, "chunk", "vec_id", "component", "copies", "vector", earlier
-    )
+    seated = never_broadcast(distinct).join(shared, "vec_id").select("*", F.inline("seats"))
+    tiled = into_tiles(seated).select(*_SEAT, "component", "sketch")
+    sift, schema = partial(_screen_tile, screen=screen), tiled.select(_SEAT).schema.toDDL()
+    return store(map_groups(tiled, _BUCKET_TILE, sift, schema), "seats")
+
+
+def _links(distinct: DataFrame, seats: DataFrame, threshold: float) -> DataFrame:
+    """Rows that give a `node` some `links` and a `root` that it reaches, from tiles and cliques."""
+    earlier = F.slice("buckets", 1, F.col("table")).alias("earlier")
+    seated = distinct.join(never_broadcast(seats), "vec_id")
+    tiled = seated.select(*_SEAT, "component", "copies", "vector", earlier)
     check = partial(_check_tile, threshold=threshold)
-    compared = map_groups(tiled, tile, check, "node long, root long, links long")
+    compared = map_groups(tiled, _BUCKET_TILE, check, "node long, root long, links long")
 
     # There are fewer cliques than vectors in the sample.
     cliques = distinct.groupBy("component").agg(
@@ -220,21 +253,25 @@ def near_duplicate_vectors(
     rows = one_row_per_id(rows, "vec_id", "vector")
     can_link = F.col("vec_id").isNotNull() & _has_direction(F.col("vector"))
     # Two independent 64-bit hashes identify a vector.
-    prints = {"high": F.xxhash64("vector"), "low": F.xxhash64(F.reverse("vector"), F.lit(1))}
+    prints = {"print_1": F.xxhash64("vector"), "print_2": F.xxhash64(F.reverse("vector"), F.lit(1))}
     usable = rows.where(can_link).withColumns(prints)
 
-    tables = HashTables.sized_for(rows.count(), threshold, recall, seed)
+    screened_out = (1 - recall) * _SCREEN_SHARE
+    screen = SignScreen.sized_for(threshold, screened_out, seed)
+    tables = HashTables.sized_for(rows.count(), threshold, recall + screened_out, seed)
     distinct = usable.groupBy(*prints).agg(
         F.min("vec_id").alias("vec_id"),
         F.count("*").alias("copies"),
         F.first("vector").alias("vector"),
     )
     distinct = store(distinct, "vectors")
-    sample = lowest_draws(distinct, F.col("high"), CENTRE_SAMPLE).select("vector").toArrow()
-    hash_all = partial(_hash, tables=tables, cliques=_Cliques.found_in(sample, threshold))
-    schema = f"{distinct.schema.toDDL()}, buckets array<long>, component long"
+    sample = lowest_draws(distinct, F.col("print_1"), CENTRE_SAMPLE).select("vector").toArrow()
+    cliques = _Cliques.found_in(sample, threshold)
+    hash_all = partial(_hash, tables=tables, screen=screen, cliques=cliques)
+    schema = f"{distinct.schema.toDDL()}, buckets array<long>, sketch array<long>, component long"
     distinct = store(map_partitions(distinct, hash_all, schema), "hashed-vectors")
-    found = store(_links(distinct, threshold, chunk_vectors), "vector-links")
+    seats = _promising_seats(distinct, screen, chunk_vectors)
+    found = store(_links(distinct, seats, threshold), "vector-links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     verdicts = (

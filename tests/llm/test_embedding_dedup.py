@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from millrace.llm import embedding_dedup
 from millrace.llm.embedding_dedup import HashTables, near_duplicate_vectors
+from millrace.llm.sign_sketch import SignScreen
 from tests.llm import support
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -37,6 +39,31 @@ def test_pairs_at_the_threshold_meet_with_the_promised_recall(table_size):
     assert (buckets[1:] == buckets[:-1]).mean() * table_size < 1000
 
 
+@pytest.mark.parametrize("dimensions", [64, 768])
+def test_sketches_let_close_pairs_through_and_stop_strangers(dimensions):
+    random = np.random.default_rng(3)
+    vectors = unit(random.normal(size=(1000, dimensions)))
+    screen = SignScreen.sized_for(threshold=0.9, missed=1e-5)
+    passing = screen.passes(screen.sketches(np.vstack([vectors, at_cosine(random, vectors, 0.9)])))
+    assert passing.diagonal(1000).all() and np.triu(passing[:1000, :1000], 1).sum() < 5
+
+
+def test_only_vectors_with_a_close_partner_travel_to_tiles(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    apart = unit(random.normal(size=(600, 256)))
+    vectors = np.vstack([apart, at_cosine(random, apart[:5], 0.97)])
+    travelling, links = set(), embedding_dedup._links
+
+    def watched(distinct, seats, threshold):
+        travelling.update(row.vec_id for row in seats.collect())
+        return links(distinct, seats, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_links", watched)
+    found = near_duplicate_vectors(support.table(spark, enumerate(vectors.tolist()), SCHEMA))
+    assert sorted(found.collect()) == all_pairs(list(range(605)), vectors)
+    assert travelling == {*range(5), *range(600, 605)}
+
+
 @pytest.mark.parametrize("chunk_vectors", [16, 512])
 def test_links_and_components_are_those_of_all_pairs(spark, chunk_vectors):
     random = np.random.default_rng(2)
