@@ -9,7 +9,7 @@ Every pair still meets exactly once.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -28,6 +28,8 @@ HOT_KEYS_PER_PARTITION = 4
 FEWEST_HOT_ROWS = 1_000
 # Slices fall on partitions by chance, so they must be much smaller than one to even out.
 SLICES_PER_PARTITION = 16
+# Keys are first counted in cells, so many that a cell without a hot key rarely looks hot.
+CELLS_PER_PARTITION = 4 * HOT_KEYS_PER_PARTITION
 ASSUMED_SHARE = 1 / 3
 # The slices of every key where there was nothing to measure and no advice.
 UNMEASURED_SLICES = 16
@@ -55,35 +57,42 @@ def share_slices(left: Slices, right: Slices) -> tuple[dict[int, int], dict[int,
     return left, right
 
 
-def _hot_shares(key_hashes: DataFrame, partitions: int) -> DataFrame:
-    sizes = key_hashes.toDF("key_hash").groupBy("key_hash").count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    return (
-        sizes.where(F.col("count") >= FEWEST_HOT_ROWS)
-        .select("key_hash", share.alias("share"))
-        .where(F.col("share") * partitions * HOT_KEYS_PER_PARTITION > 1)
-    )
-
-
 def measure_hot_keys(key_hashes: Sequence[DataFrame]) -> list[dict[int, int]]:
     """The slices needed in each of several static one-column tables of key hashes.
 
-    Only the hot keys are fetched. Each holds over one part in `partitions * HOT_KEYS_PER_PARTITION`
-    of its table, so there are fewer of them than that, however large the table is.
+    All rows are counted, first by cells of keys. A key has no more rows than its cell, so only the
+    keys of crowded cells are then shuffled and counted singly. What is fetched, the cells and the
+    hot keys, is bounded by the number of partitions, however large the tables are.
     """
     if not key_hashes:
         return []
     partitions = shuffle_partitions(key_hashes[0].sparkSession)
-    hot = [
-        _hot_shares(hashes, partitions).withColumn("table_no", F.lit(number))
+    cells = partitions * CELLS_PER_PARTITION
+    in_cells = (
+        hashes.toDF("hash").selectExpr("hash", f"{number * cells} + pmod(hash, {cells}) AS cell")
         for number, hashes in enumerate(key_hashes)
-    ]
+    )
+    rows = reduce(DataFrame.union, in_cells)
+    sizes, totals = rows.groupBy("cell").count().collect(), Counter()
+    for cell, count in sizes:
+        totals[cell // cells] += count
+    shares = partitions * HOT_KEYS_PER_PARTITION
+    hot_from = [max(totals[n] // shares + 1, FEWEST_HOT_ROWS) for n in range(len(key_hashes))]
+
     found: list[dict[int, int]] = [{} for _ in key_hashes]
-    for key_hash, share, table_no in reduce(DataFrame.union, hot).collect():
-        found[table_no][key_hash] = slices_for(share, partitions)
+    if crowded := [cell for cell, count in sizes if count >= hot_from[cell // cells]]:
+        keys = rows.where(among("cell", crowded)).groupBy("cell", "hash").count()
+        is_hot = F.col("count") >= F.lit(hot_from)[F.expr(f"int(cell DIV {cells})")]
+        for cell, key_hash, count in keys.where(is_hot).collect():
+            found[cell // cells][key_hash] = slices_for(count / totals[cell // cells], partitions)
     return found
 
 
+def among(column: str, numbers: Sequence[int]) -> Column:
+    """`isin` for many whole numbers, which go to Spark in one call instead of one each."""
+    return F.expr(f"{quoted(column)} IN ({', '.join(map(str, numbers))})")
+
+
 def assume_hot(spark: SparkSession, keys: Sequence[Column]) -> dict[int, int]:
     """The slices for constant keys that are known to be hot, though not how hot."""
     hashes = spark.range(1).select(*map(F.xxhash64, keys)).first()

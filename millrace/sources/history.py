@@ -15,8 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -34,6 +35,9 @@ SIDE = "side"
 KEY_BUCKETS = 4_096
 # So many parts of one tier are compacted into one of the next.
 PARTS_PER_TIER = 8
+# A row group is the least that a scan can skip or hand to a task. Rows that compress well would
+# make far too few of them, were they cut by bytes alone.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 2**16}
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,10 @@ class HistoryJoin(JoinedSource):
     """
 
 
+def _writer(packed: DataFrame) -> DataFrameWriter:
+    return packed.write.options(**SMALL_ROW_GROUPS)
+
+
 def _tiers_before(batch_number: int) -> Iterator[range]:
     """The earlier batches in as few whole tiers as possible: the digits of the batch number."""
     end, size = batch_number, 1
@@ -109,36 +117,55 @@ class _Side:
         # The task that a row comes from splits a bucket that a hot key has made large.
         by_task = rows.withColumn("task", F.spark_partition_id())
         ranges = by_task.repartitionByRange("bucket", "task").drop("task")
-        ranges.sortWithinPartitions("bucket", "micros").write.parquet(path)
+        _writer(ranges.sortWithinPartitions("bucket", "micros")).parquet(path)
+
+
+class _Meeting(NamedTuple):
+    """The packed past of one side of a join, and the packed new rows of the other."""
+
+    old: DataFrame | None
+    new: DataFrame | None
 
 
 def _batches_folder(history: str, batches: range) -> str:
     return f"{history}/{batches[0]}-{batches[-1]}"
 
 
-def _within_reach_of(new: DataFrame, match: Match) -> Column:
-    """A test on packed rows, which Parquet can skip by, that all partners of the new rows pass."""
-    extent = new.agg(F.collect_set("bucket"), F.min("micros"), F.max("micros"))
-    buckets, first, last = extent.first()
-    if not buckets or (match.within and first is None):
-        return F.lit(False)
-    test = F.expr(f"bucket IN ({', '.join(map(str, buckets))})")
-    if match.within:
-        reach = max(match.within.reach())
-        test &= F.col("micros").between(first - reach, last + reach)
-    return test
+def _within_reach(meetings: Sequence[_Meeting], match: Match) -> list[DataFrame | None]:
+    """Of each meeting's old rows, those that have the buckets and times of its new ones, if any.
+
+    One job finds the extents of all the new rows, and Parquet can skip by the tests on the old.
+    """
+    found: list[DataFrame | None] = [None] * len(meetings)
+    arrived = [
+        new.selectExpr(f"{number} AS meeting", "bucket", "micros")
+        for number, (old, new) in enumerate(meetings)
+        if old is not None and new is not None
+    ]
+    if not arrived:
+        return found
+    extent = (F.collect_set("bucket"), F.min("micros"), F.max("micros"))
+    extents = reduce(DataFrame.union, arrived).groupBy("meeting").agg(*extent)
+    for number, buckets, first, last in extents.collect():
+        old = meetings[number].old.where(skew.among("bucket", buckets))
+        if not match.within:
+            found[number] = old
+        elif first is not None:
+            reach = max(match.within.reach())
+            found[number] = old.where(F.col("micros").between(first - reach, last + reach))
+    return found
 
 
 def _new_pairs(left: _Side, right: _Side, match: Match, batch: range) -> DataFrame | None:
     """New left rows with all right rows, and old left rows with new right rows."""
     new_left, new_right = left.read(batch), right.read(batch)
 
-    def partners(side: _Side, new: DataFrame | None) -> list[DataFrame]:
-        old = None if new is None else side.read(*_tiers_before(batch.start))
-        return [] if old is None else [old.where(_within_reach_of(new, match))]
+    def meeting(side: _Side, new: DataFrame | None) -> _Meeting:
+        return _Meeting(None if new is None else side.read(*_tiers_before(batch.start)), new)
 
-    terms = [(old, new_right) for old in partners(left, new_right)]
-    all_right = partners(right, new_left) + ([] if new_right is None else [new_right])
+    old_left, old_right = _within_reach([meeting(left, new_right), meeting(right, new_left)], match)
+    terms = [] if old_left is None else [(old_left, new_right)]
+    all_right = [rows for rows in (old_right, new_right) if rows is not None]
     if new_left is not None and all_right:
         terms.append((new_left, reduce(DataFrame.union, all_right)))
 
@@ -202,10 +229,10 @@ class HistoryTables:
         """Store a batch of `arrivals`, and return the joined rows that were not there before."""
         this, storage = range(batch.number, batch.number + 1), Storage(self._spark)
         folder = _batches_folder(self._folder, this)
-        write_once(arrived, batch, folder, arrived.write.partitionBy(SIDE).parquet)
+        write_once(arrived, batch, folder, _writer(arrived).partitionBy(SIDE).parquet)
         pairs = None
         for match, (left, right) in zip(self._matches, self._sides):
             if pairs is not None and not storage.exists(left.path(this)):
-                storage.publish(left.path(this), left.pack(pairs).write.parquet)
+                storage.publish(left.path(this), _writer(left.pack(pairs)).parquet)
             pairs = _new_pairs(left, right, match, this)
         return self.no_rows() if pairs is None else pairs

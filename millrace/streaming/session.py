@@ -36,6 +36,9 @@ SPLIT_LARGE_KEYS = {
 # A task that writes to a few subfolders keeps a file open in each instead of sorting its rows.
 WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
+# Spark's own 4 MB is also its smallest split, which can be millions of rows for one core.
+SPLIT_DENSE_FILES = {"spark.sql.files.openCostInBytes": "512KB"}
+
 # A local disk renames atomically, and Hadoop checksums its files already. Spark's general way of
 # ensuring both starts several processes for every checkpoint file there.
 ON_LOCAL_DISK = {
@@ -57,7 +60,7 @@ def default_partitions(spark: SparkSession, input_bytes: int = 0) -> int:
 
 def _defaults(spark: SparkSession, checkpoint: str | None) -> dict[str, object]:
     """What a job runs with where neither it nor the caller's session has a setting."""
-    defaults = STATE_ON_DISK | SPLIT_LARGE_KEYS | WRITE_WITHOUT_SORTING
+    defaults = STATE_ON_DISK | SPLIT_LARGE_KEYS | SPLIT_DENSE_FILES | WRITE_WITHOUT_SORTING
     defaults[SHUFFLE_PARTITIONS] = default_partitions(spark)
     if checkpoint and runs_on_one_machine(spark) and Storage(spark).is_local(checkpoint):
         defaults |= ON_LOCAL_DISK
