@@ -144,13 +144,17 @@ def _timed_side(
     """One side of a watermarked join, and the schemas that its columns have afterwards.
 
     Spark allows one event time on each side: the one that the condition uses. If that is an end of
-    the time range, a helper stands in for it, by which no row is late before there is a watermark.
+    the time range, or the condition uses none, a helper stands in for it, by which no row is late
+    before there is a watermark.
     """
     times, end = _event_times(schemas), match.within and getattr(match.within, side)
     kept = max(times, key=lambda name: (name == end, name in match.columns), default=None)
+    if kept and not end and kept not in match.columns:
+        end = kept if rows.selectExpr(kept).dtypes[0][1] == "timestamp" else None
     rows = relabel(rows, _marking_only(schemas, None if kept == end else kept))
     if end:
-        helper = past_first_watermark(F.expr(end).cast("timestamp"))
+        instant = F.expr(end).cast("timestamp")
+        helper = F.when(instant.isNotNull(), past_first_watermark(instant))
         rows = rows.select("*", helper.alias(f"_{side}_time", metadata=times.get(end, {})))
     return rows, _marking_only(schemas, kept)
 

@@ -73,6 +73,13 @@ def test_hot_keys_are_found_across_key_types_and_beside_maps(spark):
     assert values(joins.join_inputs(inputs, conditions, hot), "big.id") == list(range(3_000))
 
 
+def test_a_crowded_cell_makes_only_its_own_large_keys_hot(spark):
+    cells = 4 * skew.CELLS_PER_PARTITION
+    hashes = [f"id * {cells}", f"IF(id < 3000, -1, id) * {cells}", "id", "IF(id < 999, 0, id)"]
+    tables = [spark.range(9_000).selectExpr(sql) for sql in hashes]
+    assert skew.measure_hot_keys([*tables, spark.range(0)]) == [{}, {-cells: 32}, {}, {}, {}]
+
+
 def test_a_key_that_is_hot_on_both_sides_is_not_copied_more_than_needed():
     assert skew.share_slices({1: 1024, 2: 64}, {1: 1024}) == ({1: 32, 2: 64}, {1: 32})
     assert skew.share_slices({1: 1024}, {1: 16}) == ({1: 256}, {1: 4})
@@ -269,6 +276,14 @@ def test_times_up_to_the_start_of_1970_are_not_late_at_first(spark, tmp_path, co
     assert bag(job.sink.read(spark, run_job(spark, job).schema)) == bag(zip(times, times))
 
 
+def test_early_and_missing_times_are_not_late_in_a_join_without_a_range(spark, tmp_path):
+    times = [datetime(1960, 5, 5), datetime(1970, 1, 1), None, at()]
+    inputs = [feed.add(*((str(time), time, 0) for time in times)) for feed in feeds(tmp_path)]
+    source = joined(JoinedSource, inputs, ["a.key = b.key"], [Watermark("time", "10 minutes")])
+    job = small_job(tmp_path, source, [Select(["a.time", "b.time AS later"])])
+    assert bag(job.sink.read(spark, run_job(spark, job).schema)) == bag(zip(times, times))
+
+
 def test_watermarks_forget_old_rows_and_drop_late_ones(spark, tmp_path):
     a, b = feeds(tmp_path)
     source = joined(JoinedSource, [a, b], [NEXT_HOUR], [Watermark("time", "10 minutes")])
