@@ -9,6 +9,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+_COLUMNS_AT_ONCE = 2**13
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit integers, in which every bit depends on every other."""
@@ -61,6 +63,22 @@ def distinct_in_rows(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     return values[first], bounds_of(reduce_rows(np.add, first, bounds, np.int64))
 
 
+def overlaps(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For rows of so many distinct values, how many every two of them have in common."""
+    _, numbers, holders = np.unique(values, return_inverse=True, return_counts=True)
+    is_shared = holders[numbers] > 1
+    rows, columns = owners(counts)[is_shared], np.cumsum(holders > 1)[numbers[is_shared]] - 1
+    common = np.zeros((len(counts), len(counts)), np.int64)
+    stretches, columns = np.divmod(columns, _COLUMNS_AT_ONCE)
+    for stretch in range(stretches.max(initial=-1) + 1):
+        inside = stretches == stretch
+        held = np.zeros((len(counts), columns[inside].max() + 1), np.float32)
+        held[rows[inside], columns[inside]] = 1
+        common += (held @ held.T).astype(np.int64)
+    np.fill_diagonal(common, counts)
+    return common
+
+
 class RunHasher:
     """Polynomial hashes of any runs of a sequence of tokens, at a constant cost for each."""
 

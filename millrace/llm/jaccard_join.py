@@ -10,6 +10,9 @@
 Only links that connect something new are written, and a large pool is cut into tiles. A first
 pass over a linear number of tiles connects any tight group. A second compares what stayed outside
 that group with the whole pool, so no link that would change a component is missed.
+
+Counting every document's links is optional, as it needs all the tiles of a pool. No pair is written
+then either: a tile gives a count for each set, and a pair counts in the first pool that holds it.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.common.arrays import overlaps
 from millrace.llm.common.components import LINKS, connected_components
 from millrace.llm.common.frames import (
     look_up,
@@ -64,6 +68,19 @@ def _link_tile(tile: pa.RecordBatch, sketcher: Sketcher) -> Columns:
     return {"node": before[before != after], "root": after[before != after]}
 
 
+def _count_tile(tile: pa.RecordBatch, sketcher: Sketcher) -> Columns:
+    """For each set, the documents that it links with in this tile and in no `earlier` pool."""
+    sets, earlier = ShingleSets.from_arrow(tile["shingles"]), tile["earlier"]
+    totals, chunks = sets.sizes[:, None] + sets.sizes, tile["chunk"].to_numpy()
+    linked = totals - 2 * overlaps(sets.hashes, sets.sizes) <= sketcher.widest_difference(totals)
+    linked &= overlaps(earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy()) == 0
+    if tile["low"][0] != tile["high"][0]:
+        linked &= chunks[:, None] != chunks
+    np.fill_diagonal(linked, False)
+    links = linked @ tile["copies"].to_numpy()
+    return {"doc_id": tile["doc_id"].to_numpy()[links > 0], "links": links[links > 0]}
+
+
 class _Join:
     """The steps of the join, for one threshold."""
 
@@ -135,9 +152,23 @@ class _Join:
         members = buckets.select("band", F.col("group_least").alias("pool"), "doc_id").distinct()
         return store(with_group_totals(members, _POOL, "doc_id").drop("group_least"), "pools")
 
-    def components(self, sets: DataFrame) -> DataFrame:
+    def with_link_counts(self, sets: DataFrame, pools: DataFrame) -> DataFrame:
+        """Distinct sets with `n_links`: their own other `copies`, and all those of similar sets."""
+        name, tile = F.xxhash64(*_POOL), [*_POOL, *TILE]
+        before = Window.partitionBy("doc_id").orderBy(name)
+        earlier = F.collect_list(name).over(before.rowsBetween(Window.unboundedPreceding, -1))
+        members = pools.withColumns({"earlier": earlier, "component": F.lit(None).cast("long")})
+        seated = around_the_core(members, _POOL, "doc_id", self._chunk_sets).join(sets, "doc_id")
+        tiled = into_tiles(seated).select(*tile, "chunk", "doc_id", "copies", "earlier", "shingles")
+        count = partial(_count_tile, sketcher=self._sketcher)
+        counts = map_groups(tiled, tile, count, "doc_id long, links long")
+        totals = store(counts.groupBy("doc_id").agg(F.sum("links").alias("links")), "link-counts")
+        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        return sets.join(never_broadcast(totals), "doc_id", "left").withColumn("n_links", n_links)
+
+    def components(self, sets: DataFrame, pools: DataFrame) -> DataFrame:
         """The `root` of each linked `node` among distinct sets."""
-        pools, chunks = self.pools(sets), F.ceil(F.col("group_size") / self._chunk_sets)
+        chunks = F.ceil(F.col("group_size") / self._chunk_sets)
         unlinked = pools.withColumn("component", F.col("doc_id"))
         found = connected_components(self._links(along_a_tree(unlinked, "doc_id", chunks), sets))
         # One tile holds two chunks, so the first pass has left nothing open in smaller pools.
@@ -167,6 +198,7 @@ def similar_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     chunk_sets: int = CHUNK_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Each `doc_id` with its `n_shingles` and the smallest id that it reaches, `component_id`.
 
@@ -174,6 +206,9 @@ def similar_documents(
     Shingles are compared by 64-bit hashes, with A-Z lower-cased. A text of fewer words than a
     shingle is one shingle. One task compares about twice `chunk_sets` sets at a time.
 
+    With `count_links`, `n_links` is the number of other documents that it links with directly.
+    That takes time by the square of the number of different texts in a group.
+
     A null or wordless text has no shingles and links with nothing. Rows that share an id are one
     document, with the greatest of their texts. A row without an id links with nothing and has a
     null component.
@@ -187,16 +222,23 @@ def similar_documents(
     can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     copies = sets.where(can_link)
     distinct = copies.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("shingles").alias("shingles"),
     )
     distinct = store(distinct, "distinct-sets")
-    roots = _in_components(distinct, join.components(distinct))
-    roots = roots.select("fingerprint", F.col("component").alias("component_id"))
+    pools, if_alone = join.pools(distinct), {"component_id": F.col("doc_id")}
+    found = join.components(distinct, pools)
+    if count_links:
+        distinct = join.with_link_counts(distinct, pools)
+        if_alone["n_links"] = F.lit(0)
+    roots = _in_components(distinct, found).withColumnRenamed("component", "component_id")
+    roots = roots.select("fingerprint", *if_alone)
     linked = look_up(copies.drop("shingles"), roots, ["fingerprint"], ["doc_id"])
     alone = loners.union(sets.where(~can_link).select("doc_id", "size"))
     return (
-        alone.withColumn("component_id", F.col("doc_id"))
-        .union(linked.select("doc_id", "size", "component_id"))
+        alone.withColumns(if_alone)
+        .union(linked.select("doc_id", "size", *if_alone))
         .withColumnRenamed("size", "n_shingles")
     )
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millrace.llm.common.arrays import overlaps
 from millrace.llm.common.texts import WORD
 from millrace.llm.jaccard_join import drop_near_duplicates, similar_documents
 from millrace.llm.parity_sketch import ShingleSets, Sketcher
@@ -22,14 +23,18 @@ def shingles(text, width):
     return {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, 1))} - {()}
 
 
-def all_pairs(rows, threshold, width):
-    sets, bound = {doc_id: shingles(text, width) for doc_id, text in rows}, Fraction(str(threshold))
-    links = [
+def links_among(sets, threshold):
+    bound = Fraction(str(threshold))
+    return [
         (a, b)
         for a, b in combinations(sets, 2)
         if (shared := len(sets[a] & sets[b])) and shared >= bound * len(sets[a] | sets[b])
     ]
-    roots = support.smallest_linked(sets, links)
+
+
+def all_pairs(rows, threshold, width):
+    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
+    roots = support.smallest_linked(sets, links_among(sets, threshold))
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
 
 
@@ -65,6 +70,22 @@ def test_components_are_those_of_all_pairs(spark, threshold, width, chunk_sets):
     assert sorted(map(tuple, found.collect())) == all_pairs(rows, threshold, width)
 
 
+def test_every_link_is_counted_once_across_bands_pools_tiles_and_copies(spark):
+    rows = families(7)
+    links = links_among({doc_id: shingles(text, 5) for doc_id, text in rows}, 0.8)
+    counts = Counter(doc_id for link in links for doc_id in link)
+    docs = documents(spark, [*rows, rows[-1], (None, "One")])
+    found = similar_documents(docs, chunk_sets=8, count_links=True)
+    expected = [(*row, counts[row[0]]) for row in all_pairs(rows, 0.8, 5)]
+    assert Counter(map(tuple, found.collect())) == Counter([*expected, (None, 1, None, 0)])
+
+
+def test_overlaps_are_exact_for_long_and_empty_sets():
+    spans = [range(30_000), range(0), range(9_000, 40_000), range(0, 50_000, 7)]
+    found = overlaps(np.concatenate(spans), np.array(list(map(len, spans))))
+    assert found.tolist() == [[len(set(a) & set(b)) for b in spans] for a in spans]
+
+
 def test_one_document_of_each_group_stays_among_odd_rows(spark):
     chance = random.Random(1)
     long, numbers = prose(chance, 150_000), [str(number) for number in range(24)]
@@ -78,5 +99,6 @@ def test_one_document_of_each_group_stays_among_odd_rows(spark):
     support.assert_clashing_columns_intact(kept)
 
 
-def test_an_empty_table_has_no_component(spark):
-    assert similar_documents(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_component(spark, count_links):
+    assert similar_documents(documents(spark, []), count_links=count_links).collect() == []
