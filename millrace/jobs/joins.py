@@ -1,8 +1,8 @@
 """Jobs that join streams.
 
-Every input is narrowed to the columns needed before it is stored. A join with watermarks keeps its
-bounded past in the state store, and one without keeps its whole past in tables. Both measure their
-hot keys and spread them.
+Every input is narrowed to the columns needed before it is stored. A join without watermarks keeps
+its whole past in tables. One with watermarks keeps a bounded past: in tables too, or in the state
+store if it is chained with a count or another join. All measure their hot keys and spread them.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from millrace.operators import (
     WindowCount,
 )
 from millrace.replay import Replay
-from millrace.sources import HistoryJoin, JoinedSource, JoinInput, Source
+from millrace.sources import HistoryJoin, JoinedSource, JoinInput, RecentJoin, Source
 
 EVENT_COLUMNS = ("event_id", "name", "event_time")
 FOLLOWUP_COLUMNS = ("followup_id", "namerino", "event_time")
@@ -53,20 +53,24 @@ def followed_up_within_an_hour(
     event_columns: tuple[str, ...] = EVENT_COLUMNS,
     followup_columns: tuple[str, ...] = FOLLOWUP_COLUMNS,
     lateness: str | None = ALLOWED_LATENESS,
+    to_be_counted: bool = False,
 ) -> JoinedSource:
     """Pair `events` with the `followups` of the same name in the hour after them.
 
     With a `lateness`, later rows are dropped and rows that nothing can match any more forgotten.
-    Rows without a name are left out first, so they do not move the watermark.
+    Rows without a name are left out first, so they do not move the watermark. Pairs that are
+    `to_be_counted` by the same job must stay a stream, so their join uses the state store.
     """
     watermark = [Watermark("event_time", lateness)] if lateness else []
+    in_tables = RecentJoin if lateness else HistoryJoin
+    kind = JoinedSource if to_be_counted else in_tables
 
     def named(name: str, source: Source, key: str, columns: tuple[str, ...]) -> JoinInput:
         steps = [Filter([f"{key} IS NOT NULL"]), Select(columns), *watermark]
         return JoinInput(name, source, steps)
 
     next_hour = TimeRange("events.event_time", "followups.event_time", after="1 hour")
-    return JoinedSource(
+    return kind(
         [
             named("events", events, "name", event_columns),
             named("followups", followups, "namerino", followup_columns),
@@ -136,7 +140,7 @@ def interval_join(spark: SparkSession, sf_dir: str) -> DataFrame:
         "followups.age AS followup_age",
         "followups.event_time AS followup_time",
     ]
-    return replay.run(replay.job(source, [Select(pair)], settings=NO_CLOSING_BATCH))
+    return replay.run(replay.job(source, [Select(pair)]))
 
 
 def interval_join_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -224,12 +228,12 @@ def view_then_click_join(spark: SparkSession, sf_dir: str) -> DataFrame:
         return JoinInput(f"{event_type}s", replay.stream("events"), steps)
 
     next_hour = TimeRange("viewed_at", "clicked_at", after="1 hour")
-    source = JoinedSource(
+    source = RecentJoin(
         [only("view", "viewed_at"), only("click", "clicked_at")],
         [KeyMatch("views.user_id", "clicks.user_id", within=next_hour)],
     )
     pair = Select(["views.*", "click_id", "clicked_at"])
-    return replay.run(replay.job(source, [pair], settings=NO_CLOSING_BATCH))
+    return replay.run(replay.job(source, [pair]))
 
 
 def order_feeds_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -266,6 +270,7 @@ def join_then_count(spark: SparkSession, sf_dir: str) -> DataFrame:
         replay.stream("people_followups"),
         ("name", "event_time"),
         ("namerino", "outcome", "event_time"),
+        to_be_counted=True,
     )
     steps = [
         Select(["followups.event_time", "outcome"]),

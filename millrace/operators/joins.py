@@ -124,7 +124,7 @@ def join_pair(
     return left.join(right, F.expr(match.sql) & F.expr(tests)).drop(*helpers)
 
 
-def _event_times(schemas: Schemas) -> dict[str, dict]:
+def event_times(schemas: Schemas) -> dict[str, dict]:
     """The full name and the metadata of each column that carries a watermark."""
     columns = ((name, column) for name, schema in schemas.items() for column in schema)
     return {full_name(n, c.name): c.metadata for n, c in columns if WATERMARK_MARK in c.metadata}
@@ -147,7 +147,7 @@ def _timed_side(
     the time range, or the condition uses none, a helper stands in for it, by which no row is late
     before there is a watermark.
     """
-    times, end = _event_times(schemas), match.within and getattr(match.within, side)
+    times, end = event_times(schemas), match.within and getattr(match.within, side)
     kept = max(times, key=lambda name: (name == end, name in match.columns), default=None)
     if kept and not end and kept not in match.columns:
         end = kept if rows.selectExpr(kept).dtypes[0][1] == "timestamp" else None
@@ -181,7 +181,7 @@ def join_inputs(
     for match, hot in zip(matches, hot_keys or [HotKeys()] * len(matches)):
         right = inputs[match.right_input].alias(match.right_input)
         added = {match.right_input: right.schema}
-        if _event_times(schemas | added):
+        if event_times(schemas | added):
             joined, schemas = _timed_side(joined, schemas, match, "left")
             right, added = _timed_side(right, added, match, "right")
             helpers = ("_left_time", "_right_time")

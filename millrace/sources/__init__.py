@@ -4,6 +4,7 @@ from millrace.sources.base import ReadContext, Source
 from millrace.sources.files import FileSource
 from millrace.sources.history import HistoryJoin
 from millrace.sources.joined import JoinedSource, JoinInput
+from millrace.sources.recent import RecentJoin
 from millrace.sources.topics import TopicSource
 
 __all__ = [
@@ -12,6 +13,7 @@ __all__ = [
     "JoinInput",
     "JoinedSource",
     "ReadContext",
+    "RecentJoin",
     "Source",
     "TopicSource",
 ]

@@ -12,7 +12,8 @@ of its folders grows with the logarithm of the number of batches, and other part
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -47,8 +48,11 @@ class HistoryJoin(JoinedSource):
     It is a job's own source. The job's steps see one batch at a time, so they cannot count.
     """
 
+    def tables(self, context: ReadContext, folder: str) -> HistoryTables:
+        return HistoryTables(self, context, folder)
 
-def _writer(packed: DataFrame) -> DataFrameWriter:
+
+def table_writer(packed: DataFrame) -> DataFrameWriter:
     return packed.write.options(**SMALL_ROW_GROUPS)
 
 
@@ -88,11 +92,16 @@ class _Side:
             "key_hash", "micros", bucket, F.struct(*names).alias(self._row.name)
         )
 
+    def among(self, arrived: DataFrame) -> DataFrame:
+        """This side's packed rows among those of all sides."""
+        own = arrived.where(F.col(SIDE) == self.number)
+        return own.select("key_hash", "micros", "bucket", self._row.name)
+
     def unpack(self, packed: DataFrame) -> DataFrame:
         return joins.relabel(packed.select(f"{self._row.name}.*"), self.schemas)
 
     def path(self, batches: range) -> str:
-        return f"{_batches_folder(self.folder, batches)}/{SIDE}={self.number}"
+        return f"{batches_folder(self.folder, batches)}/{SIDE}={self.number}"
 
     def read(self, *parts: range) -> DataFrame | None:
         """The packed rows of these tiers of batches, if they have any."""
@@ -117,7 +126,7 @@ class _Side:
         # The task that a row comes from splits a bucket that a hot key has made large.
         by_task = rows.withColumn("task", F.spark_partition_id())
         ranges = by_task.repartitionByRange("bucket", "task").drop("task")
-        _writer(ranges.sortWithinPartitions("bucket", "micros")).parquet(path)
+        table_writer(ranges.sortWithinPartitions("bucket", "micros")).parquet(path)
 
 
 class _Meeting(NamedTuple):
@@ -127,7 +136,7 @@ class _Meeting(NamedTuple):
     new: DataFrame | None
 
 
-def _batches_folder(history: str, batches: range) -> str:
+def batches_folder(history: str, batches: range) -> str:
     return f"{history}/{batches[0]}-{batches[-1]}"
 
 
@@ -168,18 +177,25 @@ def _new_pairs(left: _Side, right: _Side, match: Match, batch: range) -> DataFra
     all_right = [rows for rows in (old_right, new_right) if rows is not None]
     if new_left is not None and all_right:
         terms.append((new_left, reduce(DataFrame.union, all_right)))
+    return join_terms(left, right, match, terms) if terms else None
+
 
+def join_terms(
+    left: _Side, right: _Side, match: Match, terms: Sequence[tuple[DataFrame, DataFrame]]
+) -> DataFrame:
+    """The pairs of each term's packed left and right rows, spread by that term's own hot keys."""
     hashes = [rows.select("key_hash") for term in terms for rows in term]
     slices = skew.measure_hot_keys(hashes) if match.is_measured else [{}] * len(hashes)
-    if any(slices):
-        # Equal rows compress so well that Spark, going by bytes, would merge their slices again.
-        left.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     pairs = []
     for (some_left, some_right), *measured in zip(terms, slices[::2], slices[1::2]):
         rows = left.unpack(some_left)
         hot = joins.hot_keys_of(match, rows, *measured)
         pairs.append(joins.join_pair(rows, right.unpack(some_right), match, hot))
-    return reduce(DataFrame.union, pairs) if pairs else None
+    joined = reduce(DataFrame.union, pairs)
+    if any(slices):
+        # Equal rows compress so well that Spark, going by bytes, would merge their slices again.
+        joined.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return joined
 
 
 class HistoryTables:
@@ -191,17 +207,11 @@ class HistoryTables:
 
     def __init__(self, join: HistoryJoin, context: ReadContext, folder: str):
         inputs = join.read_inputs(context)
-        if len(inputs) < 2 or any(map(event_time_columns, inputs.values())):
-            raise InvalidJob("a join with its history in tables needs two inputs and no watermarks")
         self._spark, self._folder = context.spark, folder
         self._schemas = {name: rows.schema for name, rows in inputs.items()}
         self._matches = analyse(inputs, join.conditions)
-        layout = {
-            "tables": {name: schema.simpleString() for name, schema in self._schemas.items()},
-            "joins": [match.layout() for match in self._matches],
-            "conditions": [match.sql for match in self._matches[:-1]],
-        }
-        context.pins.require_same("join_layout", layout)
+        self._check(inputs)
+        context.pins.require_same("join_layout", self._layout())
 
         self._sides = [self._sides_of(position) for position in range(len(self._matches))]
         entries = [self._sides[0][0], *(right for _, right in self._sides)]
@@ -211,6 +221,17 @@ class HistoryTables:
         ]
         self.arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
+    def _check(self, inputs: Mapping[str, DataFrame]) -> None:
+        if len(inputs) < 2 or any(map(event_time_columns, inputs.values())):
+            raise InvalidJob("a join with its history in tables needs two inputs and no watermarks")
+
+    def _layout(self) -> dict[str, object]:
+        return {
+            "tables": {name: schema.simpleString() for name, schema in self._schemas.items()},
+            "joins": [match.layout() for match in self._matches],
+            "conditions": [match.sql for match in self._matches[:-1]],
+        }
+
     def _sides_of(self, position: int) -> tuple[_Side, _Side]:
         match, side = self._matches[position], partial(_Side, self._spark, self._folder)
         *earlier, added = list(self._schemas.items())[: position + 2]
@@ -225,14 +246,15 @@ class HistoryTables:
         columns = StructType([column for schema in self._schemas.values() for column in schema])
         return joins.relabel(no_rows(self._spark, columns), self._schemas)
 
-    def add(self, arrived: DataFrame, batch: Batch) -> DataFrame:
-        """Store a batch of `arrivals`, and return the joined rows that were not there before."""
+    @contextmanager
+    def adding(self, arrived: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """Store a batch of `arrivals`, and give the joined rows that were not there before."""
         this, storage = range(batch.number, batch.number + 1), Storage(self._spark)
-        folder = _batches_folder(self._folder, this)
-        write_once(arrived, batch, folder, _writer(arrived).partitionBy(SIDE).parquet)
+        folder = batches_folder(self._folder, this)
+        write_once(arrived, batch, folder, table_writer(arrived).partitionBy(SIDE).parquet)
         pairs = None
         for match, (left, right) in zip(self._matches, self._sides):
             if pairs is not None and not storage.exists(left.path(this)):
-                storage.publish(left.path(this), _writer(left.pack(pairs)).parquet)
+                storage.publish(left.path(this), table_writer(left.pack(pairs)).parquet)
             pairs = _new_pairs(left, right, match, this)
-        return self.no_rows() if pairs is None else pairs
+        yield self.no_rows() if pairs is None else pairs

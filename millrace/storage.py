@@ -116,6 +116,22 @@ class Storage:
         return system.makeQualified(located).toString()
 
 
+class RollingStorage(Storage):
+    """Keeps only the newest of the paths that it has itself published, and removes nothing else."""
+
+    def __init__(self, spark: SparkSession, keep: int):
+        super().__init__(spark)
+        self._keep = keep
+        self._published: list[str] = []
+
+    def publish(self, target: str, write: Callable[[str], None]) -> None:
+        super().publish(target, write)
+        self._published.append(target)
+        if len(self._published) > self._keep:
+            system, oldest = self._locate(self._published.pop(0))
+            system.delete(oldest, True)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the whole application lives in a single process."""
     master = spark.sparkContext.master

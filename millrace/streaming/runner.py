@@ -23,7 +23,6 @@ from millrace.plans.job import AVAILABLE_NOW, Job
 from millrace.sinks import ConsoleSink, FileSink
 from millrace.sinks.base import APPEND
 from millrace.sources import HistoryJoin, ReadContext
-from millrace.sources.history import HistoryTables
 from millrace.storage import CHECKPOINT_DIR_SETTING, warn_unless_shared
 from millrace.streaming.batches import Batch, batch_writer, registering_callback
 from millrace.streaming.listeners import EventRecorder
@@ -88,12 +87,12 @@ def _writer(
         rows = job.rows(context)
         return job.sink.stream_writer(rows, context.pins), rows.schema
 
-    history = HistoryTables(job.source, context, f"{checkpoint}/history")
+    history = job.source.tables(context, f"{checkpoint}/history")
     schema = apply_steps(history.no_rows(), job.steps).schema
 
     def join_and_write(arrived: DataFrame, batch: Batch) -> None:
-        rows = apply_steps(history.add(arrived, batch), job.steps)
-        job.sink.write_batch(rows, replace(batch, from_tables=True))
+        with history.adding(arrived, batch) as pairs:
+            job.sink.write_batch(apply_steps(pairs, job.steps), replace(batch, from_tables=True))
 
     return batch_writer(history.arrivals, context.pins, join_and_write), schema
 
@@ -212,7 +211,7 @@ def check_job(spark: SparkSession, job: Job) -> StructType:
     session = job_session(spark, job.settings)
     context = ReadContext(session, Pins(session), only_checked=True)
     if isinstance(job.source, HistoryJoin):
-        history = HistoryTables(job.source, context, folder="")
+        history = job.source.tables(context, folder="")
         stream, rows = history.arrivals, apply_steps(history.no_rows(), job.steps)
     else:
         stream = rows = job.rows(context)
