@@ -45,6 +45,8 @@ PAIR_COLUMNS = (
 
 # An inner join writes each pair on arrival, so a last batch without input would only tidy state.
 NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+# RocksDB would reserve 4 MB for each store, however empty, and a join has four per partition.
+NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": False}
 
 
 def followed_up_within_an_hour(
@@ -277,7 +279,7 @@ def join_then_count(spark: SparkSession, sf_dir: str) -> DataFrame:
         WindowCount("event_time", "1 hour", keys=["outcome"]),
         with_window_bounds("outcome", "count AS pair_count"),
     ]
-    return replay.run(replay.job(source, steps))
+    return replay.run(replay.job(source, steps, settings=NO_RESERVED_DISK))
 
 
 def joined_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

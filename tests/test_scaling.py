@@ -1,12 +1,13 @@
 """Properties of plans that small data would not reveal but large data depends on."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace import run_job
-from millrace.jobs import health
+from millrace.jobs import health, joins
 from millrace.jobs.counts import last_two_minutes
 from millrace.operators import Filter, FlattenJson, Select, SqlMatch
 from millrace.operators.timeline import Timeline
@@ -109,5 +110,14 @@ def test_a_replay_of_any_size_keeps_counted_state_on_disk_in_the_callers_partiti
     assert state.numShufflePartitions == 11 and state.numRowsTotal > 0
 
 
+def test_the_stores_of_a_counted_join_reserve_no_disk_beyond_their_content(spark, sample):
+    local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf())
+    logs = "StateStoreId*/workingDir*/MANIFEST-*"
+    earlier = set(Path(local).glob(logs))
+    joins.join_then_count(spark, sample)
+    allocated = [path.stat().st_blocks * 512 for path in set(Path(local).glob(logs)) - earlier]
+    assert max(allocated, default=0) < 2**20
+
+
 def test_partitions_grow_with_the_input_unless_the_caller_names_them(spark):
     assert default_partitions(spark, 2**40) == 8_192

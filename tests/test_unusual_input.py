@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from millrace import InvalidJob, backfill, check_job, run_job
-from millrace.jobs import counts, file_feeds, topic_feeds
+from millrace.jobs import counts, file_feeds, joins, topic_feeds
 from millrace.jobs.common import described
 from millrace.operators import Select, Watermark, WindowCount
 from millrace.replay import Replay
@@ -54,6 +54,23 @@ def test_long_file_names_and_leading_marks_come_back_unchanged(spark, tmp_path):
     assert bag(file_feeds.text_files_without_schema(spark, archive)) == bag(expected)
 
 
+def test_pair_counts_multiply_repeats_skip_nulls_and_leave_open_hours_out(spark, tmp_path):
+    events = [("ann", at())] * 2 + [("", at()), (None, at()), ("ann", None), ("bo", at(200))]
+    followups = [("ann", "yes", at())] * 2 + [
+        ("ann", None, at(60)),
+        ("ann", None, at(60, 1)),
+        ("ann", "yes", None),
+        ("", "", at(1)),
+        (None, "yes", at()),
+        ("bo", "yes", at(200)),
+    ]
+    archive_of(spark, tmp_path, "people_events", "name string, event_time timestamp", events)
+    schema = "namerino string, outcome string, event_time timestamp"
+    archive = archive_of(spark, tmp_path, "people_followups", schema, followups)
+    expected = [(at(), at(60), "yes", 4), (at(), at(60), "", 1), (at(60), at(120), None, 2)]
+    assert bag(joins.join_then_count(spark, archive)) == bag(expected)
+
+
 def test_windows_that_end_before_1970_are_counted(spark, tmp_path):
     times = [EPOCH - timedelta(minutes=90), EPOCH - timedelta(seconds=1), EPOCH, at()]
     schema, rows = "name string, event_time timestamp", [("ann", time) for time in times]
