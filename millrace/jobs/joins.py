@@ -47,6 +47,9 @@ PAIR_COLUMNS = (
 NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
 # RocksDB would reserve 4 MB for each store, however empty, and a join has four per partition.
 NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": False}
+# To report `numRowsTotal`, Spark looks each key up before it writes or deletes it, which doubles a
+# join's reads. Without that total, progress still has the rows added and removed and their bytes.
+NO_STATE_ROW_TOTAL = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False}
 
 
 def followed_up_within_an_hour(
@@ -279,7 +282,7 @@ def join_then_count(spark: SparkSession, sf_dir: str) -> DataFrame:
         WindowCount("event_time", "1 hour", keys=["outcome"]),
         with_window_bounds("outcome", "count AS pair_count"),
     ]
-    return replay.run(replay.job(source, steps, settings=NO_RESERVED_DISK))
+    return replay.run(replay.job(source, steps, settings=NO_RESERVED_DISK | NO_STATE_ROW_TOTAL))
 
 
 def joined_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

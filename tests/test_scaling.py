@@ -119,5 +119,21 @@ def test_the_stores_of_a_counted_join_reserve_no_disk_beyond_their_content(spark
     assert max(allocated, default=0) < 2**20
 
 
+def test_a_counted_join_writes_its_state_without_looking_it_up_again(spark, sample, monkeypatch):
+    runs = []
+
+    def recording(spark, job):
+        runs.append(run_job(spark, job))
+        return runs[-1]
+
+    monkeypatch.setattr("millrace.replay.archive.run_job", recording)
+    joins.join_then_count(spark, sample)
+    states = [state for report in runs[0].query.recentProgress for state in report.stateOperators]
+    filling, closing = (state for state in states if state.operatorName == "symmetricHashJoin")
+    for state in (filling, closing):
+        assert state.customMetrics["rocksdbGetCount"] < 2 * state.customMetrics["rocksdbPutCount"]
+    assert filling.numRowsUpdated > closing.numRowsRemoved > 0 and closing.memoryUsedBytes > 0
+
+
 def test_partitions_grow_with_the_input_unless_the_caller_names_them(spark):
     assert default_partitions(spark, 2**40) == 8_192
