@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import Job, run_job
 from millrace.functions.json_text import EXACT_TIMES
+from millrace.functions.tasks import SHUFFLE_PARTITIONS, shuffle_partitions
 from millrace.functions.text import is_blank
 from millrace.functions.times import utc_date
 from millrace.jobs.common import BOUNDED_BATCHES, RUN_TIME, described
@@ -25,6 +27,7 @@ from millrace.sinks import FileSink, Route, RoutedSink
 from millrace.sources import FileSource, Source
 
 ALL_FILES = {"recursiveFileLookup": True}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 PERSON_CSV_SCHEMA = "name string, surname string, age int"
 PERSON_JSON_SCHEMA = (
     "name string, surname string, age int, address struct<town: string, district: int>,"
@@ -118,6 +121,16 @@ def _set_bad_lines_aside(folder: str) -> Route:
     return Route(FileSink(folder), bad)
 
 
+def _with_grouped_listing(spark: SparkSession, job: Job) -> Job:
+    """The job, listing its source's folders in one task per partition unless the caller chose.
+
+    Spark would start a task for each folder, and starting one costs far more than its listing.
+    """
+    partitions = job.settings.get(SHUFFLE_PARTITIONS) or shuffle_partitions(spark)
+    tasks = spark.conf.get(LISTING_TASKS, None) or partitions
+    return replace(job, settings={**job.settings, LISTING_TASKS: tasks})
+
+
 def quarantine_job(replay: Replay) -> Job:
     """One stream with two routes: typed records to a folder, bad lines to a quarantine."""
     lines, steps = _people_lines(replay)
@@ -151,7 +164,8 @@ def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
         return RoutedSink([Route(people, good), _set_bad_lines_aside(bad_folder)])
 
     lines, steps = _people_lines(replay)
-    run_job(spark, replay.job(lines, [*steps, _check_people(",")], sorting("loaded", quarantine)))
+    first_try = replay.job(lines, [*steps, _check_people(",")], sorting("loaded", quarantine))
+    run_job(spark, _with_grouped_listing(spark, first_try))
     set_aside = FileSource(f"{quarantine}/*", "parquet", "file_name string, raw_line string")
     second_sink = sorting("recovered", replay.place("rejects"))
     second_try = replay.job(set_aside, [_check_people(";")], second_sink, name="second_try")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import run_job
-from millrace.jobs import health, joins
+from millrace.jobs import file_feeds, health, joins
 from millrace.jobs.counts import last_two_minutes
 from millrace.operators import Filter, FlattenJson, Select, SqlMatch
 from millrace.operators.timeline import Timeline
@@ -30,6 +30,18 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def runs_started_by(module, monkeypatch):
+    """A list that gains each run of a job that the module finishes from now on."""
+    runs = []
+
+    def recording(spark, job):
+        runs.append(run_job(spark, job))
+        return runs[-1]
+
+    monkeypatch.setattr(f"{module}.run_job", recording)
+    return runs
+
+
 def test_a_count_is_taken_before_its_only_shuffle(spark, sample, capsys):
     replay = Replay(spark, sample, "plan")
     job = replay.job(replay.stream("people_events"), last_two_minutes("event_time", "name"))
@@ -98,6 +110,26 @@ def test_a_long_file_is_landed_by_several_tasks(spark, tmp_path, monkeypatch):
     assert len({part.name.split("-")[1] for part in parts}) == 4
 
 
+@pytest.mark.parametrize("job", [file_feeds.quarantine_replay])
+def test_many_csv_files_are_listed_by_one_task_per_partition(spark, tmp_path, monkeypatch, job):
+    # Malformed lines, made up for the test.
+    columns = ["id || '.csv' AS file_name", "1L AS line_no", "'no fields' AS raw_line"]
+    lines = spark.range(40).selectExpr(*columns, "timestamp_seconds(id) AS landed_at")
+    lines.write.parquet(str(tmp_path / "people_csv.parquet"))
+    listed_by_tasks = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 32,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.shuffle.partitions": 3,
+    }
+    runs = runs_started_by("millrace.jobs.file_feeds", monkeypatch)
+    result = job(job_session(spark, listed_by_tasks), str(tmp_path))
+    assert values(result, "file_name") == values(lines, "file_name")
+
+    tracker = spark.sparkContext.statusTracker()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(runs[0].query.runId))
+    assert max(tracker.getStageInfo(n).numTasks for info in started for n in info.stageIds) == 3
+
+
 @pytest.mark.parametrize("input_bytes", [1, 2**40])
 def test_a_replay_of_any_size_keeps_counted_state_on_disk_in_the_callers_partitions(
     spark, sample, monkeypatch, input_bytes
@@ -120,13 +152,7 @@ def test_the_stores_of_a_counted_join_reserve_no_disk_beyond_their_content(spark
 
 
 def test_a_counted_join_writes_its_state_without_looking_it_up_again(spark, sample, monkeypatch):
-    runs = []
-
-    def recording(spark, job):
-        runs.append(run_job(spark, job))
-        return runs[-1]
-
-    monkeypatch.setattr("millrace.replay.archive.run_job", recording)
+    runs = runs_started_by("millrace.replay.archive", monkeypatch)
     joins.join_then_count(spark, sample)
     states = [state for report in runs[0].query.recentProgress for state in report.stateOperators]
     filling, closing = (state for state in states if state.operatorName == "symmetricHashJoin")

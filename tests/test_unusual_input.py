@@ -47,6 +47,23 @@ def test_no_csv_line_is_lost_for_its_tabs_its_width_or_its_first_character(spark
     assert values(file_feeds.csv_quarantine(spark, archive), "raw_line") == ["\t", lines[3]]
 
 
+def test_a_quarantine_keeps_repeated_lines_and_ignores_blank_and_null_ones(spark, tmp_path):
+    # Good and malformed lines, made up for the test.
+    lines = ["ann,lee,3", ",,", "bo;ray;4", "cy,fox,old", "", "  ", None]
+    files = {"a.csv": lines * 2, "b.csv": [""], "c.CSV": lines}
+    archive = lines_in(spark, tmp_path, "people_csv", files)
+    assert bag(file_feeds.csv_quarantine(spark, archive)) == {
+        ("a.csv", "bo;ray;4", "field_count"): 2,
+        ("a.csv", "cy,fox,old", "bad_age"): 2,
+    }
+    assert bag(file_feeds.quarantine_replay(spark, archive)) == {
+        ("a.csv", "loaded", "ann", "lee", 3, None): 2,
+        ("a.csv", "loaded", None, None, None, None): 2,
+        ("a.csv", "recovered", "bo", "ray", 4, None): 2,
+        ("a.csv", "rejected", None, None, None, "cy,fox,old"): 2,
+    }
+
+
 def test_long_file_names_and_leading_marks_come_back_unchanged(spark, tmp_path):
     files = {"名" * 80 + " @%!.csv": ["\ufeffone", "\ufefftwo", ""], "b.csv": ["\ufeff"]}
     archive = lines_in(spark, tmp_path, "roster_csv", files)
