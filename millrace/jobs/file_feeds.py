csv_quarantine: list the feed's folders in one task per partition

Symptom: On a cluster, finding the CSV files took over two fifths of the executors' CPU, and every further folder added three tasks.
Evidence: For 361 folders the stream ran 1,083 listing tasks, which took 7.6 of 17.5 executor CPU seconds, nearly all in task start-up.
Fix: List in as many tasks as the job has shuffle partitions, as quarantine_replay does. Every folder is still listed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 463 -> 377 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1518 -> 1152 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 77 -> 77 MB; with hot keys, at 1 GB of input CPU 453 -> 394 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -139,7 +139,8 @@ def quarantine_job(replay: Replay) -> Job:
         Route(FileSink(replay.place("people")), good),
         _set_bad_lines_aside(replay.place("quarantine")),
     ]
-    return replay.job(lines, [*steps, _check_people(",")], RoutedSink(routes))
+    job = replay.job(lines, [*steps, _check_people(",")], RoutedSink(routes))
+    return _with_grouped_listing(replay.spark, job)
 
 
 def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def test_a_long_file_is_landed_by_several_tasks(spark, tmp_path, monkeypatch):
     assert len({part.name.split("-")[1] for part in parts}) == 4
 
 
-@pytest.mark.parametrize("job", [file_feeds.quarantine_replay])
+@pytest.mark.parametrize("job", [file_feeds.quarantine_replay, file_feeds.csv_quarantine])
 def test_many_csv_files_are_listed_by_one_task_per_partition(spark, tmp_path, monkeypatch, job):
     # Malformed lines, made up for the test.
     columns = ["id || '.csv' AS file_name", "1L AS line_no", "'no fields' AS raw_line"]
